@@ -13,7 +13,7 @@ from daybook.sources.scratch import materialize
 
 _FEATURES = ["log_plays", "skip_share", "hour_sine", "hour_cosine"]
 
-# A smaller deviation is rounding noise in a feature that is really constant.
+# A smaller deviation is rounding noise in a feature that is really constant, which is left out.
 _LEAST_DEVIATION = 1e-9
 
 
@@ -35,16 +35,15 @@ def segment_listeners(plays: DataFrame, segments: int = 4, seed: int = 0) -> Dat
         )
     )
     profile = ["user_id", "plays", "skip_share"]
-    users, *moments = listeners.agg(
-        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)
-    ).first()
-    if not users:
-        return listeners.select(*profile, F.lit(0).alias("segment"))
-
+    moments = listeners.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES))
     standardised = [
-        (F.col(name) - mean) / deviation if deviation > _LEAST_DEVIATION else F.lit(0.0)
-        for name, (mean, deviation) in zip(_FEATURES, moments)
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(_FEATURES, moments.first())
+        if (deviation or 0) > _LEAST_DEVIATION
     ]
+    if not standardised:
+        return listeners.select(*profile, F.lit(0).alias("segment"))
+
     points = listeners.withColumn("features", array_to_vector(F.array(*standardised)))
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
     return k_means.fit(points).transform(points).select(*profile, "segment")

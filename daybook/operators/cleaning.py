@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from daybook.functions.text import from_text
 
@@ -21,14 +22,16 @@ def cast_to_schema(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()
     missing = [name for name in (*schema.names, *keep) if name not in present]
     if missing:
         raise AnalysisException(f"the input lacks the declared columns {missing}: {list(present)}")
+    typed = (_typed(field.name, present[field.name], field.dataType) for field in schema)
+    return rows.select(*typed, *keep)
 
-    def typed(field: StructField) -> Column:
-        value = F.col(f"`{field.name}`")
-        if isinstance(present[field.name], StringType):
-            return from_text(value, field.dataType).alias(field.name)
-        return value.try_cast(field.dataType).alias(field.name)
 
-    return rows.select(*map(typed, schema), *keep)
+@cache
+def _typed(name: str, source: DataType, target: DataType) -> Column:
+    value = F.col(f"`{name}`")
+    if isinstance(source, StringType):
+        return from_text(value, target).alias(name)
+    return value.try_cast(target).alias(name)
 
 
 def split_valid_invalid(rows: DataFrame, is_valid: Column) -> tuple[DataFrame, DataFrame]:

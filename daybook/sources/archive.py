@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StringType, StructType
 
+from daybook.columns import DAY
 from daybook.feeds import PLAYS, USERS
 
-_LINES = "line string, snapshot_date date"
+_LINES = StructType().add("line", StringType()).add(DAY, DateType())
 
 SCHEMAS = {
     # Parsed records, still text, from the first and from a repeated delivery of a day.

@@ -54,16 +54,16 @@ def stream_drops(
 
 
 def with_provenance(rows: DataFrame, day: date | str | None = None) -> DataFrame:
-    """Stamp rows with the load time, and with ``day`` if given.
+    """Add the Bronze columns that the rows lack, and date them if a ``day`` is given.
 
-    Rows keep the file they name. Others get the file they are read from, or empty text if they
-    come from none.
+    The source file is the one that a row is read from, or empty text if it comes from none.
     """
-    stamps = {INGESTED_AT: F.current_timestamp()}
-    if CORRUPTED not in rows.columns:
-        stamps[CORRUPTED] = F.lit(None).cast("string")
-    if SOURCE_FILE not in rows.columns:
-        stamps[SOURCE_FILE] = F.input_file_name()
+    defaults = {
+        CORRUPTED: F.lit(None).cast("string"),
+        SOURCE_FILE: F.input_file_name(),
+        INGESTED_AT: F.current_timestamp(),
+    }
+    stamps = {name: value for name, value in defaults.items() if name not in rows.columns}
     if day is not None:
         stamps[DAY] = F.lit(day_name(day)).cast("date")
     return rows.withColumns(stamps)

@@ -34,9 +34,17 @@ class PublishedTable:
         return Table(self.spark, self.path, schema, EDITION)
 
     def editions(self) -> list[int]:
-        """The published editions, newest first."""
+        """The published editions, newest first.
+
+        A folder with other data in it is refused, so that it is never mistaken for an empty table.
+        """
         markers = files.names_in(self.spark, f"{self.path}/_published")
-        return sorted((int(name) for name in markers if name.isdigit()), reverse=True)
+        editions = sorted((int(name) for name in markers if name.isdigit()), reverse=True)
+        if not editions:
+            for name in files.names_in(self.spark, self.path):
+                if not name.startswith((f"{EDITION}=", "_", ".")):
+                    raise ValueError(f"{self.path} holds {name} but no published edition")
+        return editions
 
     def label(self, edition: int) -> str:
         """The label that an edition was published with."""
@@ -45,16 +53,7 @@ class PublishedTable:
     def read(self) -> DataFrame:
         """The newest edition, or no rows if nothing has been published yet."""
         editions = self.editions()
-        if editions:
-            return self.read_edition(editions[0])
-        foreign = [
-            name
-            for name in files.names_in(self.spark, self.path)
-            if not name.startswith((f"{EDITION}=", "_", "."))
-        ]
-        if foreign:
-            raise ValueError(f"{self.path} holds {foreign[0]} but no published edition")
-        return empty_frame(self.spark, self.schema)
+        return self.read_edition(editions[0]) if editions else empty_frame(self.spark, self.schema)
 
     def read_edition(self, edition: int) -> DataFrame:
         """One edition. Missing or unreadable files are an error, never an empty table."""

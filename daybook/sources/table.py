@@ -69,9 +69,10 @@ class Table:
         """The rows of some partitions, or of all. The files of the others are not even listed."""
         pending = self._note("pending")
         staged = set(pending["partitions"]) if pending else set()
-        stored = self._installed() - staged
-        wanted = stored | staged if partitions is None else set(partitions)
-        rows = self._scan(wanted & stored)
+        installed = self._installed()
+        wanted = installed | staged if partitions is None else set(partitions)
+        folders = sorted(map(self.folder, wanted & (installed - staged)))
+        rows = self._scan([self.path] if folders and len(folders) == len(installed) else folders)
         if wanted & staged:
             is_wanted = self._name_column().isin([name or _NULL_PARTITION for name in wanted])
             rows = rows.unionByName(self._staged_rows(pending).where(is_wanted))
@@ -155,11 +156,11 @@ class Table:
     def _staged_rows(self, plan: dict) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self._journal}/{plan['rows']}")
 
-    def _scan(self, partitions: set[Partition]) -> DataFrame:
-        if not partitions:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(map(self.folder, partitions))).select(*self.schema.names)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; Spark splits a large one across tasks."""
