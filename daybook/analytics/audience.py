@@ -21,8 +21,9 @@ def active_users(
     spread over the following days, not the users.
     """
     by_user = Window.partitionBy("user_id").orderBy(EVENT_DATE)
-    stands_for = F.least(F.datediff(F.lead(EVENT_DATE).over(by_user), EVENT_DATE), F.lit(max(spans)))
-    age = F.col("age")
+    until_next = F.datediff(F.lead(EVENT_DATE).over(by_user), EVENT_DATE)
+    stands_for = F.least(until_next, F.lit(max(spans)))
+    age, users = F.col("age"), F.col("count")
     conditions = {f"active_{span}d": age < span for span in spans}
     conditions["first_time_users"] = F.col("is_first") & (age == 0)
     counts = (
@@ -34,7 +35,7 @@ def active_users(
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add(EVENT_DATE, age).alias("activity_date"))
-        .agg(*(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in conditions.items()))
+        .agg(*(F.sum(F.when(test, users)).alias(name) for name, test in conditions.items()))
     )
     return calendar.join(counts, "activity_date", "left").fillna(0)
 

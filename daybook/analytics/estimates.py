@@ -45,7 +45,7 @@ class ListenerSketches:
             "week": utc.monday_of(EVENT_DATE),
             "all": F.lit(None).cast("date"),
         }
-        periods = F.create_map(*(part for grain in starts for part in (F.lit(grain), starts[grain])))
+        periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
         return (
             self.table.read()
             .select("sketch", "records", F.explode(periods).alias("grain", "period_start"))

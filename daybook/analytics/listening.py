@@ -55,6 +55,7 @@ def plan_country_totals(versioned: DataFrame) -> DataFrame:
 
 def weekly_charts(versioned: DataFrame, top: int = 10) -> DataFrame:
     """The contents with the most listeners per week and country, with last week's rank."""
+    week = utc.monday_of(utc.day_of("played_at")).alias("week_start")
     chart = Window.partitionBy("week_start", "country").orderBy(
         F.desc("listeners"), F.desc("plays"), "content_id"
     )
@@ -62,7 +63,7 @@ def weekly_charts(versioned: DataFrame, top: int = 10) -> DataFrame:
     charted_last_week = F.datediff("week_start", F.lag("week_start").over(career)) == 7
     return (
         versioned.dropna(subset=["country", "content_id"])
-        .groupBy(utc.monday_of(utc.day_of("played_at")).alias("week_start"), "country", "content_id")
+        .groupBy(week, "country", "content_id")
         .agg(F.count_distinct("user_id").alias("listeners"), F.count("*").alias("plays"))
         .withColumn("chart_rank", F.row_number().over(chart))
         .where(F.col("chart_rank") <= top)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.activity import SESSION_GAP
 from daybook.functions import utc
-from daybook.operators.graph import component_roots, page_rank
+from daybook.operators.components import component_roots
+from daybook.operators.numbering import consecutive_rows
 from daybook.operators.overlap import top_overlaps
+from daybook.operators.page_rank import page_rank
 from daybook.operators.skew import salted_join
-from daybook.operators.sliced import with_next
 from daybook.sources.scratch import materialize
 
 
@@ -46,11 +47,10 @@ def account_groups(plays: DataFrame) -> DataFrame:
 
 def content_flow(plays: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
     """PageRank of contents over the steps that listeners take from one play to the next."""
-    order = ["played_at", "play_id", "content_id"]
-    used = materialize(plays.select("user_id", *order).dropna())
+    used = materialize(plays.select("user_id", "played_at", "play_id", "content_id").dropna())
     pause = F.unix_micros("next.played_at") - F.unix_micros("played_at")
     links = materialize(
-        with_next(used, ["user_id"], order, "next")
+        consecutive_rows(used, ["user_id"], ["played_at", "play_id"], ["played_at", "content_id"])
         .where(pause <= gap_seconds * utc.MICROS_PER_SECOND)
         .select(F.col("content_id").alias("source"), F.col("next.content_id").alias("target"))
         .where(F.col("source") != F.col("target"))

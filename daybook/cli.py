@@ -1,4 +1,4 @@
-"""The command line: run the loads and their upkeep in one environment."""
+"""The command line: run the loads and their upkeep in an environment, or a query."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from daybook.columns import DAY
-from daybook.declaration import Feed
 from daybook.feeds import FEEDS
 from daybook.plans import compaction, daily_run
 from daybook.plans.loads import Locations, open_load
+from daybook.queries import all_queries
 from daybook.session import build_session
 
 EXIT_MISSING_DROP = 3
@@ -27,42 +27,55 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         options.last = options.last or options.first
         if options.last < options.first:
             parser.error("--to lies before --from")
-    feeds = [feed for name, feed in FEEDS.items() if name in options.feeds]
-    return options.command(spark or build_session(), feeds, options)
+    if "feeds" in options:
+        options.feeds = [feed for name, feed in FEEDS.items() if name in options.feeds]
+    return options.command(spark or build_session(), options)
 
 
-def _load(spark: SparkSession, feeds: list[Feed], options: argparse.Namespace) -> int:
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take the drops of a range of days to Bronze, Silver and quarantine."""
-    missing = daily_run.run_days(spark, options.root, feeds, options.first, options.last)
+    missing = daily_run.run_days(spark, options.root, options.feeds, options.first, options.last)
     for feed, day in missing:
         print(f"{feed}: no drop for {day}; its tables were left as they were", file=sys.stderr)
     return EXIT_MISSING_DROP if missing else 0
 
 
-def _account(spark: SparkSession, feeds: list[Feed], options: argparse.Namespace) -> int:
+def _account(spark: SparkSession, options: argparse.Namespace) -> int:
     """Print what became of the rows delivered on a range of days, as tab-separated lines."""
-    report = daily_run.account_for_rows(spark, options.root, feeds, options.first, options.last)
+    report = daily_run.account_for_rows(
+        spark, options.root, options.feeds, options.first, options.last
+    )
     for line in [report.columns, *report.orderBy("feed", DAY).collect()]:
         print(*line, sep="\t")
     return 0
 
 
-def _backfill(spark: SparkSession, feeds: list[Feed], options: argparse.Namespace) -> int:
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild Silver and quarantine from stored Bronze, for example after a rule has changed."""
-    for feed in feeds:
+    for feed in options.feeds:
         load = open_load(spark, feed, Locations.under(options.root, feed))
         print(f"{feed.name}: rebuilt {len(load.backfill(options.first, options.last))} day(s)")
     return 0
 
 
-def _compact(spark: SparkSession, feeds: list[Feed], options: argparse.Namespace) -> int:
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rewrite the Bronze days that consist of small files."""
-    for feed in feeds:
+    for feed in options.feeds:
         load = open_load(spark, feed, Locations.under(options.root, feed))
         print(f"{feed.name}: compacted {len(compaction.compact(load.bronze))} day(s)")
     return 0
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a query on an archive of deliveries, and write its result or show its first rows."""
+    result = options.query(spark, options.archive)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     environment = argparse.ArgumentParser(add_help=False)
     environment.add_argument(
@@ -72,9 +85,14 @@ def _parser() -> argparse.ArgumentParser:
         "--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS), help="default: all"
     )
     days = argparse.ArgumentParser(add_help=False)
-    days.add_argument("--from", dest="first", required=True, type=_day, help="first day, yyyy-MM-dd")
+    days.add_argument("--from", dest="first", required=True, type=_day, help="first day")
     days.add_argument("--to", dest="last", type=_day, help="last day; default: the first")
 
+    query = argparse.ArgumentParser(add_help=False)
+    query.add_argument("query", type=_named_query, help="name of the query")
+    query.add_argument("--archive", required=True, type=_root, help="folder of the archive")
+    query.add_argument("--output", help="new folder for the result, as Parquet")
+
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command, arguments in (
@@ -82,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         ("account", _account, [environment, days]),
         ("backfill", _backfill, [environment, days]),
         ("compact", _compact, [environment]),
+        ("query", _query, [query]),
     ):
         summary = {"help": command.__doc__, "description": command.__doc__}
         commands.add_parser(name, parents=arguments, **summary).set_defaults(command=command)
@@ -90,10 +109,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _root(text: str) -> str:
     if not text.strip("/"):
-        raise argparse.ArgumentTypeError("the root must name a folder")
+        raise argparse.ArgumentTypeError("a folder is needed")
     return text.rstrip("/")
 
 
+def _named_query(name: str):
+    known = all_queries()
+    if name not in known:
+        raise argparse.ArgumentTypeError(f"no query {name!r}; there are {', '.join(sorted(known))}")
+    return known[name]
+
+
 def _day(text: str) -> date:
     try:
         return date.fromisoformat(text)

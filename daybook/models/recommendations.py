@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.columns import EVENT_DATE
-from daybook.operators.numbering import numbered
+from daybook.operators.numbering import consecutive_rows, numbered
 from daybook.operators.skew import repeat_rows, salted_join
-from daybook.operators.sliced import with_next
 from daybook.sources.scratch import materialize
 
 # Strengths are whole millionths, so their sums do not depend on the order of adding.
@@ -29,19 +28,23 @@ def recommend(plays: DataFrame, cut_off: date, picks: int = 10, neighbours: int
 
     Where the model has too few to offer, the most listened-to unplayed contents follow at score 0.
     """
-    order = ["played_at", "play_id", "content_id"]
-    earlier = materialize(plays.where(F.col(EVENT_DATE) < cut_off).select("user_id", *order).dropna())
+    order = ["played_at", "play_id"]
+    earlier = materialize(
+        plays.where(F.col(EVENT_DATE) < cut_off).select("user_id", "content_id", *order).dropna()
+    )
     played = materialize(earlier.select("user_id", "content_id").distinct())
     audiences = played.groupBy("content_id").agg(F.count("*").alias("listeners"))
     chart = numbered(audiences, [F.desc("listeners"), "content_id"], "place")
 
-    model = _neighbourhoods(with_next(earlier, ["user_id"], order, "next"), chart, neighbours)
+    steps = consecutive_rows(earlier, ["user_id"], order, ["content_id"])
+    model = _neighbourhoods(steps, chart, neighbours)
     suggested = salted_join(played, model, ["content_id"]).select(
         "user_id", F.col("neighbour").alias("content_id"), "strength", F.lit(None).alias("place")
     )
     learned = materialize(_best_unplayed(suggested, played, picks))
-    filled = _fill_from_chart(learned, played, chart, picks)
-    return filled.select("user_id", "pick_rank", "content_id", (F.col("strength") / _UNIT).alias("score"))
+    return _fill_from_chart(learned, played, chart, picks).select(
+        "user_id", "pick_rank", "content_id", (F.col("strength") / _UNIT).alias("score")
+    )
 
 
 def _neighbourhoods(steps: DataFrame, chart: DataFrame, neighbours: int) -> DataFrame:
@@ -64,9 +67,14 @@ def _neighbourhoods(steps: DataFrame, chart: DataFrame, neighbours: int) -> Data
 def _best_unplayed(offers: DataFrame, played: DataFrame, picks: int) -> DataFrame:
     best_first = Window.partitionBy("user_id").orderBy(F.desc("strength"), "place", "content_id")
     return (
-        offers.groupBy("user_id", "content_id")
-        .agg(F.sum("strength").alias("strength"), F.min(F.col("place").cast("long")).alias("place"))
-        .join(played, ["user_id", "content_id"], "left_anti")
+        offers.unionByName(played.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        .groupBy("user_id", "content_id")
+        .agg(
+            F.sum("strength").alias("strength"),
+            F.min(F.col("place").cast("long")).alias("place"),
+            F.max("known").alias("known"),
+        )
+        .where(F.isnull("known"))
         .withColumn("pick_rank", F.row_number().over(best_first))
         .where(F.col("pick_rank") <= picks)
     )
@@ -80,6 +88,6 @@ def _fill_from_chart(
     short = materialize(played.groupBy("user_id").count().join(served, "user_id", "left_anti"))
     places = repeat_rows(short, F.col("count") + picks, "place")
     popular = salted_join(places, chart, ["place"]).withColumn("strength", F.lit(0))
-    offers = learned.join(short, "user_id", "left_semi").unionByName(popular, allowMissingColumns=True)
-    complete = learned.join(short, "user_id", "left_anti")
+    partial, complete = (learned.join(short, "user_id", how) for how in ("left_semi", "left_anti"))
+    offers = partial.unionByName(popular, allowMissingColumns=True)
     return complete.unionByName(_best_unplayed(offers, played, picks))

@@ -30,34 +30,28 @@ def predict_skips(plays: DataFrame, cut_off: date) -> DataFrame:
     training play is left out of its own features, so the model learns how far they can be trusted.
     """
     marked = materialize(
-        plays.where(F.isnotnull(EVENT_DATE)).select(
-            "play_id",
-            *_PRIOR_PLAYS,
-            is_skipped().alias("skipped"),
-            (F.col(EVENT_DATE) < cut_off).alias("training"),
-        )
+        plays.select("play_id", EVENT_DATE, *_PRIOR_PLAYS, is_skipped().alias("skipped"))
     )
-    training = marked.where("training")
+    is_earlier = F.col(EVENT_DATE) < cut_off
+    training = marked.where(is_earlier).drop("play_id")
     (overall,) = training.agg((F.count_if("skipped") + 1) / (F.count("*") + 2)).first()
-    own_play = F.col("training").cast("int")
-    own_skip = (F.col("training") & F.col("skipped")).cast("int")
+    seen = F.col("seen") - is_earlier.cast("int")
+    skips = F.col("skips") - (is_earlier & F.col("skipped")).cast("int")
 
-    described = marked
+    examples, later = training, marked.where(~is_earlier)
     for column, prior in _PRIOR_PLAYS.items():
+        salting = Salting.of(marked, [column])
         habits = training.groupBy(column).agg(
             F.count("*").alias("seen"), F.count_if("skipped").alias("skips")
         )
-        smoothed = (F.col("skips") - own_skip + prior * overall) / (F.col("seen") - own_play + prior)
-        share = F.coalesce(smoothed, F.lit(overall))
-        described = (
-            Salting.of(marked, [column])
-            .join(described, habits, "left")
+        share = F.coalesce((skips + prior * overall) / (seen + prior), F.lit(overall))
+        examples, later = (
+            salting.join(part, habits, "left")
             .withColumn(f"{column}_odds", F.log(share / (1 - share)))
             .drop("seen", "skips")
+            for part in (examples, later)
         )
 
     features = [f"{column}_odds" for column in _PRIOR_PLAYS]
-    probability = fit_probability(described.where("training"), features, "skipped")
-    return described.where(~F.col("training")).select(
-        "play_id", "skipped", probability.alias("skip_probability")
-    )
+    probability = fit_probability(examples, features, "skipped")
+    return later.select("play_id", "skipped", probability.alias("skip_probability"))

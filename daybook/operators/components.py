@@ -1,4 +1,4 @@
-"""Connected components and PageRank as iterated joins.
+"""Connected components as iterated joins.
 
 Each pass is written to shared storage, so plans stay short and a lost executor costs one pass at
 most. Hubs are salted in every join and combined before every shuffle.
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from daybook.operators.skew import Salting
 from daybook.sources.scratch import materialize
 
-_STEPS_PER_PASS = 7
-
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Map each ``node`` of the links ``(a, b)`` to ``root``, the least node of its component.
@@ -57,41 +55,3 @@ def _star_steps(edges: DataFrame) -> DataFrame:
         )
         .agg(F.max(F.col("moved") | handed_on).alias("moved"))
     )
-
-
-def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.005
-) -> DataFrame:
-    """The ``score`` of each ``node`` under weighted links ``(source, target, weight)``.
-
-    Up to a common factor, the scores solve ``x = 1 + damping * inflow(x)``. That also covers nodes
-    without links, whose walkers jump evenly like all others. If ``x - damping * inflow(x)`` is the
-    same for all nodes within ``tolerance``, every single score is right within ``tolerance``, so
-    the iteration stops on that proof and not after a fixed number of steps.
-    """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie in [0, 1) and tolerance above 0")
-    nodes = materialize(nodes.select("node"))
-    salting = Salting.of(links, ["source"])
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(salting.join(links, outgoing).select("source", "target", share))
-
-    def plus_inflow(base: DataFrame, scores: DataFrame) -> DataFrame:
-        inflow = salting.join(shares, scores.withColumnRenamed("node", "source")).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("score")
-        )
-        return base.unionByName(inflow).groupBy("node").agg(F.sum("score").alias("score"))
-
-    jump = 1 - damping
-    scores = nodes.withColumn("score", F.lit(1.0))
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            scores = plus_inflow(nodes.withColumn("score", F.lit(jump)), scores)
-        scores = materialize(scores)
-        implied = plus_inflow(scores, scores.withColumn("score", -F.col("score")))
-        # Going on with the mean implied jump removes the slowest part of the error, the scale.
-        low, jump, high = implied.agg(F.min("score"), F.avg("score"), F.max("score")).first()
-        if low is None or high <= low * (1 + tolerance):
-            (total,) = scores.agg(F.sum("score")).first()
-            return scores.withColumn("score", F.col("score") / F.lit(total))

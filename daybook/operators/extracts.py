@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.columns import DAY, EFFECTIVE_AT
@@ -28,9 +28,10 @@ def change_feed(feed: DimensionFeed, raw: DataFrame, compared: Sequence[str]) ->
     states = _with_next_day(refine.daily_snapshots(feed, raw), raw).select(
         *feed.key, DAY, _NEXT_DAY, F.struct(*compared).alias("now")
     )
+    was_present = F.lag(_NEXT_DAY).over(by_day) == F.col(DAY)
     linked = states.withColumns(
         {
-            "before": F.when(F.lag(_NEXT_DAY).over(by_day) == F.col(DAY), F.lag("now").over(by_day)),
+            "before": F.when(was_present, F.lag("now").over(by_day)),
             "leaves": _missing_from_next_extract(by_day),
         }
     )
@@ -62,9 +63,9 @@ def presence_history(feed: DimensionFeed, raw: DataFrame) -> DataFrame:
     ``closed_by`` is ``change`` or ``absence``. A key with only invalid rows counts as present and
     unchanged, and one that returns opens a new version even with its old values.
     """
-    typed = refine.with_change_time(feed, refine.typed_rows(feed, raw)).dropna(subset=list(feed.key))
-    candidate = F.when(feed.is_valid(), F.struct(EFFECTIVE_AT, *feed.schema.names))
-    present = typed.groupBy(*feed.key, DAY).agg(F.max(candidate).alias("row"))
+    typed = refine.with_change_time(feed, refine.typed_rows(feed, raw))
+    valid = F.when(feed.is_valid(), F.struct(EFFECTIVE_AT, *feed.schema.names))
+    present = typed.dropna(subset=feed.key).groupBy(*feed.key, DAY).agg(F.max(valid).alias("row"))
 
     by_day = Window.partitionBy(*feed.key).orderBy(DAY)
     state = F.struct(*(F.col("row")[name].alias(name) for name in feed.tracked))
@@ -100,5 +101,5 @@ def _with_next_day(rows: DataFrame, raw: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(calendar), DAY)
 
 
-def _missing_from_next_extract(by_day) -> Column:
+def _missing_from_next_extract(by_day: WindowSpec) -> Column:
     return ~F.lead(DAY).over(by_day).eqNullSafe(F.col(_NEXT_DAY))

@@ -1,17 +1,19 @@
-"""Consecutive row numbers without a global window."""
+"""Consecutive row numbers without a global window, and consecutive rows by way of them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.sources.scratch import materialize
 
 # Spark's increasing ids keep the partition above this many bits of row number.
 _ROW_BITS = 33
+# Consecutive rows are paired in blocks of 2**12.
+_BLOCK_BITS = 12
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -26,3 +28,23 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     offset = F.get(F.expr(f"array({', '.join(f'{value}L' for value in offsets)})"), task)
     return stored.withColumn(name, offset + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
+
+
+def consecutive_rows(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The key and ``values`` of each row that has a successor in its key, and those of ``next``.
+
+    The distributed sort cuts its ranges by sampling, so this stays balanced even where a key's
+    rows all share one instant. Each block of numbers also gets the first row of the following one.
+    """
+    own, before = (F.shiftright(F.col("_number") - step, _BLOCK_BITS) for step in (0, 1))
+    in_block = Window.partitionBy("_block").orderBy("_number")
+    return (
+        numbered(rows, [*key, *order], "_number")
+        .withColumn("_block", F.explode(F.sequence(before, own)))
+        .withColumn("_next_key", F.lead(F.struct(*key)).over(in_block))
+        .withColumn("next", F.lead(F.struct(*values)).over(in_block))
+        .where(F.col("_next_key") == F.struct(*key))
+        .select(*key, *values, "next")
+    )

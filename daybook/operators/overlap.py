@@ -42,10 +42,12 @@ def top_overlaps(
     coded = Salting.of(distinct, ["item"]).join(distinct, items).drop("item")
     held = materialize(Salting.of(distinct, ["member"]).join(coded, reaches))
 
-    counts = _count_small(held.where(F.col("reach") <= small_reach))
+    pairs = _count_small(held.where(F.col("reach") <= small_reach))
     large = held.where(F.col("reach") > small_reach)
-    if not large.isEmpty():
-        counts = _add_large(materialize(counts), large, top, min_shared, small_reach)
+    if large.isEmpty():
+        counts = _both_ways(pairs)
+    else:
+        counts = _add_large(_both_ways(materialize(pairs)), large, top, min_shared, small_reach)
 
     best = materialize(_ranked(counts, top, min_shared))
     names = items.select(F.col("a").alias("b"), F.col("item").alias("neighbour"))
@@ -69,39 +71,47 @@ def _ranked(counts: DataFrame, top: int, min_shared: int) -> DataFrame:
 
 
 def _count_small(small: DataFrame) -> DataFrame:
-    """Shared small members of each pair, counted once and given in both directions."""
+    """Shared small members of each pair, with the lesser item as ``a``."""
     baskets = (
         small.repartition(shuffle_width(small.sparkSession), "member")
         .groupBy("member")
         .agg(F.sort_array(F.collect_list(F.struct("a", "size_a"))).alias("basket"))
     )
     later = F.slice("basket", F.col("position") + 2, F.size("basket"))
-    once = (
+    return (
         baskets.select("basket", F.posexplode("basket").alias("position", "one"))
         .select("one.*", F.inline(later).alias("b", "size_b"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )
-    both_ways = F.stack(F.lit(2), *_PAIR, "b", "size_b", "a", "size_a").alias(*_PAIR)
-    return once.select(both_ways, "shared")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    directions = F.stack(F.lit(2), *_PAIR, "b", "size_b", "a", "size_a")
+    return pairs.select(directions.alias(*_PAIR), "shared")
 
 
 def _add_large(
     counts: DataFrame, large: DataFrame, top: int, min_shared: int, chunk_items: int
 ) -> DataFrame:
     """Exact counts for every pair that can be among an item's best."""
-    by_item = Salting.of(large, ["a"])
+
+    def can_reach_floor(uncounted: str) -> Column:
+        at_most = F.least(F.col("shared") + F.col(uncounted), F.col("size_b"))
+        return (at_most >= min_shared) & (_jaccard(at_most) >= F.col("floor"))
+
     plan = materialize(_plan(counts, large, top, min_shared))
-    planned = by_item.join(large, plan.select("a", "left_out_from"))
+    by_item = Salting.of(large, ["a"])
+    planned = by_item.join(large, plan).fillna(0, ["floor", "left_out"])
     is_left_out = (F.col("reach") >= F.col("left_out_from")).eqNullSafe(True)
 
-    met = _meet(planned.where(~is_left_out), large, chunk_items)
-    known = counts.unionByName(met).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-    at_most = F.least(F.col("shared") + F.coalesce("left_out", F.lit(0)), F.col("size_b"))
+    hopeful = Salting.of(counts, ["a"]).join(counts, plan, "left").fillna(0)
     candidates = materialize(
-        Salting.of(counts, ["a"])
-        .join(known, plan, "left")
-        .where((at_most >= min_shared) & (_jaccard(at_most) >= F.coalesce("floor", F.lit(0.0))))
+        _meet(planned.where(~is_left_out), large, chunk_items)
+        .unionByName(hopeful.where(can_reach_floor("large_members")), allowMissingColumns=True)
+        .groupBy(*_PAIR, "floor", "left_out")
+        .agg(F.sum("shared").alias("shared"))
+        .where(can_reach_floor("left_out"))
         .select(*_PAIR, "shared")
     )
     confirmed = (
@@ -129,6 +139,7 @@ def _plan(counts: DataFrame, large: DataFrame, top: int, min_shared: int) -> Dat
         .join(floors.select("a", F.col("similarity").alias("floor")), "a", "full")
         .groupBy("a", "floor")
         .agg(
+            F.max("as_large").alias("large_members"),
             F.max(F.when(spare, F.col("as_large"))).alias("left_out"),
             F.min(F.when(spare, F.col("reach"))).alias("left_out_from"),
         )
@@ -138,10 +149,10 @@ def _plan(counts: DataFrame, large: DataFrame, top: int, min_shared: int) -> Dat
 def _meet(probes: DataFrame, large: DataFrame, chunk_items: int) -> DataFrame:
     """Lead each probe to the other items of its member, which are cut into chunks for the join."""
     chunks = F.ceil(F.col("reach") / max(chunk_items, 1))
-    partners = large.withColumnsRenamed(_AS_PARTNER).withColumn("chunk", F.pmod(F.hash("b"), chunks))
+    partners = large.withColumn("chunk", F.pmod(F.hash("a"), chunks)).drop("reach")
     return (
         repeat_rows(probes, chunks, "chunk")
-        .join(partners.drop("reach"), ["member", "chunk"])
+        .join(partners.withColumnsRenamed(_AS_PARTNER), ["member", "chunk"])
         .where(F.col("a") != F.col("b"))
-        .select(*_PAIR, F.lit(1).alias("shared"))
+        .withColumn("shared", F.lit(1))
     )

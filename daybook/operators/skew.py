@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +40,29 @@ class Salting:
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows to a lookup that has few rows per key but may be of any size.
 
-        Rows of a hot key are dealt out over ``ways`` salts and its lookup rows are repeated for
-        each. The partition id goes into the salt so that identical rows are spread as well.
+        A hot key's rows are dealt out over ``ways`` salts, and its lookup rows repeated for each.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted {how} join would repeat rows of the lookup")
-        salts = F.when(F.xxhash64(*self.key).isin(list(self.hot)), self.ways).otherwise(1)
-        dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return rows.withColumn(_SALT, dealt).join(repeated, [*self.key, _SALT], how).drop(_SALT)
+        dealt = rows if _SALT in rows.columns else self.deal(rows)
+        repeated = lookup.withColumn(_SALT, self._each_salt)
+        return dealt.join(repeated, [*self.key, _SALT], how).drop(_SALT)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Salt rows in advance, for those that are stored and then joined many times.
+
+        The partition id goes into the salt so that identical rows are spread as well.
+        """
+        draw = F.hash(*rows.columns, F.spark_partition_id())
+        return rows.withColumn(_SALT, F.pmod(draw, self._salts))
+
+    @cached_property
+    def _salts(self) -> Column:
+        return F.when(F.xxhash64(*self.key).isin(list(self.hot)), self.ways).otherwise(1)
+
+    @cached_property
+    def _each_salt(self) -> Column:
+        return F.explode(F.sequence(F.lit(0), self._salts - 1))
 
 
 def salted_join(

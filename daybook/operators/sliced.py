@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import utc
@@ -23,29 +23,19 @@ SLICE = "_slice"
 _EDGE = "_edge"
 
 
-def with_next(
-    rows: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str],
-    name: str,
-    ties: Sequence[Column] = (),
-) -> DataFrame:
+def with_next(rows: DataFrame, key: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """Add a struct of ``columns`` from the key's next row, or null in its last row.
 
-    Rows are ordered by ``columns``, of which the first is a timestamp, and then by ``ties``.
+    Rows are ordered by ``columns``, of which the first is a timestamp.
     """
-    return _with_neighbour(rows, key, columns, name, ties, side=1)
+    return _with_neighbour(rows, key, columns, name, side=1)
 
 
 def with_previous(
-    rows: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str],
-    name: str,
-    ties: Sequence[Column] = (),
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], name: str
 ) -> DataFrame:
     """Like :func:`with_next`, for the row before."""
-    return _with_neighbour(rows, key, columns, name, ties, side=-1)
+    return _with_neighbour(rows, key, columns, name, side=-1)
 
 
 def with_running_totals(
@@ -62,10 +52,11 @@ def with_running_totals(
     own = rows.withColumns({SLICE: utc.slot(time, slice_seconds), _EDGE: F.lit(0)})
     result = own.withColumns({name: F.col(value) for name in totals})
     for name, key in totals.items():
+        earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         openings = (
             own.groupBy(*key, SLICE)
             .agg(F.sum(value).alias(name))
-            .withColumns({name: F.sum(name).over(earlier_slices(key)), _EDGE: F.lit(-1)})
+            .withColumns({name: F.sum(name).over(earlier), _EDGE: F.lit(-1)})
             .where(F.col(name) != 0)
         )
         result = result.unionByName(openings, allowMissingColumns=True)
@@ -75,18 +66,8 @@ def with_running_totals(
     return result.where(F.col(_EDGE) == 0).drop(SLICE, _EDGE)
 
 
-def earlier_slices(key: Sequence[str]):
-    """The window over a key's summary rows that come before the present slice."""
-    return Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _with_neighbour(
-    rows: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str],
-    name: str,
-    ties: Sequence[Column],
-    side: int,
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], name: str, side: int
 ) -> DataFrame:
     nearest, shift = (F.min, F.lead) if side > 0 else (F.max, F.lag)
     own = rows.withColumns(
@@ -99,7 +80,7 @@ def _with_neighbour(
         .withColumns({name: shift(name).over(across), _EDGE: F.lit(side)})
         .where(F.isnotnull(name))
     )
-    within = Window.partitionBy(*key, SLICE).orderBy(_EDGE, *columns, *ties)
+    within = Window.partitionBy(*key, SLICE).orderBy(_EDGE, *columns)
     return (
         own.unionByName(handed_over, allowMissingColumns=True)
         .withColumn(name, shift(name).over(within))

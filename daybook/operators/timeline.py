@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.columns import VALID_FROM, VALID_TO
 from daybook.functions import utc
 from daybook.operators.skew import salted_join
-from daybook.operators.sliced import SLICE, earlier_slices, with_next
+from daybook.operators.sliced import SLICE, with_next
 from daybook.sources.scratch import materialize
 
 SINCE = "since"
@@ -79,14 +79,15 @@ def join_as_of(events: DataFrame, spans: DataFrame, key: Sequence[str], time: st
     beginning = spans.select(
         *key, utc.slot(SINCE, utc.HOUR).alias(SLICE), F.struct(SINCE, UNTIL, *values).alias("span")
     )
+    lasts = beginning.groupBy(*key, SLICE).agg(F.max("span").alias("last"))
+    so_far = Window.partitionBy(*key).orderBy(SLICE, F.isnotnull("last"))
     carried = (
-        sliced.select(*key, SLICE, F.lit(True).alias("needed"))
-        .unionByName(beginning, allowMissingColumns=True)
-        .groupBy(*key, SLICE)
-        .agg(F.max("span").alias("span"), F.max("needed").alias("needed"))
-        .withColumn("span", F.last("span", ignorenulls=True).over(earlier_slices(key)))
-        .where("needed")
-        .drop("needed")
+        sliced.select(*key, SLICE)
+        .distinct()
+        .unionByName(lasts, allowMissingColumns=True)
+        .withColumn("span", F.last("last", ignorenulls=True).over(so_far))
+        .where(F.isnull("last"))
+        .drop("last")
     )
     left, right = sliced.alias("event"), beginning.unionByName(carried).alias("piece")
     at, span = F.col(f"event.{time}"), F.col("piece.span")

@@ -1,9 +1,11 @@
 """Auditing, repairing and compacting a stored type-2 history.
 
 Nothing is assumed about its soundness. A key's versions are taken in *stored order*: by
-``valid_from``, ``valid_to`` and then the other columns, all ascending with nulls last. Identical
-rows are counted instead of sorted, and the order is followed in time slices, so neither a heap of
-copies nor a key with a very long history ends up in one task.
+``valid_from``, ``valid_to`` and then the other columns, all ascending with nulls last.
+
+Of the versions that begin at one instant, only the last is followed by a later start. An
+aggregation finds it, and only these last versions are put in order, in time slices. So neither a
+heap of copies nor a key with a very long history ends up in one task.
 """
 
 from __future__ import annotations
@@ -26,49 +28,57 @@ def repair(history: DataFrame, key: Sequence[str]) -> DataFrame:
 
     No row is added or removed. ``repaired`` marks the rows that changed.
     """
-    distinct = _counted(history)
-    spare_copies = repeat_rows(distinct, F.col("_copies") - 1, "_copy").drop("_copy")
-    rows = _with_next_start(distinct, key).unionByName(
-        spare_copies.withColumn("_next", F.col(VALID_FROM))
+    lasts = _last_per_start(history, key)
+    # This is exceptAll, but for spreading a row with very many copies over several tasks.
+    remainder = (
+        history.withColumn("_copies", F.lit(1))
+        .unionByName(lasts.withColumn("_copies", F.lit(-1)))
+        .groupBy(*history.columns)
+        .agg(F.sum("_copies").alias("_copies"))
     )
-    last = F.isnull("_next")
-    intact = F.col(VALID_TO).eqNullSafe(F.col("_next")) & F.col(IS_CURRENT).eqNullSafe(last)
-    fixed = rows.withColumns({VALID_TO: F.col("_next"), IS_CURRENT: last, REPAIRED: ~intact})
-    return fixed.select(*history.columns, REPAIRED)
-
-
-def audit(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Count each key's versions and their faults, and say whether the key is ``sound``."""
-    start, end, copies = F.col(VALID_FROM), F.col(VALID_TO), F.col("_copies")
+    others = repeat_rows(remainder, F.col("_copies"), "_copy").select(*history.columns)
+    rows = _with_next_start(lasts, key).unionByName(others.withColumn("_next", F.col(VALID_FROM)))
 
-    def count(condition: Column, weight: Column = copies) -> Column:
-        return F.sum(F.when(condition, weight).otherwise(0))
+    is_open = F.isnull("_next")
+    intact = F.col(VALID_TO).eqNullSafe(F.col("_next")) & F.col(IS_CURRENT).eqNullSafe(is_open)
+    fixed = rows.withColumns({VALID_TO: F.col("_next"), IS_CURRENT: is_open, REPAIRED: ~intact})
+    return fixed.drop("_next")
 
-    def count_against_next(condition) -> Column:
-        """One copy of a row is followed by the next version, the others by a copy."""
-        return count(condition(F.col("_next")), F.lit(1)) + count(condition(start), copies - 1)
 
-    def leaves_gap(following: Column) -> Column:
-        return end < following
-
-    def overlaps(following: Column) -> Column:
-        return following.isNotNull() & (end.isNull() | (end > following))
+def audit(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count each key's versions and their faults, and say whether the key is ``sound``.
 
-    findings = (
-        _with_next_start(_counted(history), key)
+    Every version is first judged as if followed by one with the same start. For the last of each
+    start, that verdict is then exchanged for the one against the real successor.
+    """
+    start, end = F.col(VALID_FROM), F.col(VALID_TO)
+
+    def against(following: Column) -> dict[str, Column]:
+        runs_on = following.isNotNull() & (end.isNull() | (end > following))
+        return {"gaps": F.count_if(end < following), "overlapping": F.count_if(runs_on)}
+
+    provisional = against(start)
+    tallies = {
+        "versions": F.count("*"),
+        "current_rows": F.count_if(IS_CURRENT),
+        **provisional,
+        "backward": F.count_if(end < start),
+        "empty_intervals": F.count_if(end == start),
+        "wrong_flags": F.count_if(~F.col(IS_CURRENT).eqNullSafe(end.isNull())),
+    }
+    totals = {name: F.sum(name) for name in tallies}
+    for name, final in against(F.col("_next")).items():
+        totals[name] += final - provisional[name]
+
+    validity = history.select(*key, VALID_FROM, VALID_TO, IS_CURRENT)
+    lasts = _last_per_start(validity, key, *(tally.alias(name) for name, tally in tallies.items()))
+    faults = F.col("gaps") + F.col("overlapping") + F.col("backward") + F.col("wrong_flags")
+    return (
+        _with_next_start(lasts, key)
         .groupBy(*key)
-        .agg(
-            F.sum(copies).alias("versions"),
-            count(F.col(IS_CURRENT)).alias("current_rows"),
-            count_against_next(leaves_gap).alias("gaps"),
-            count_against_next(overlaps).alias("overlapping"),
-            count(end < start).alias("backward"),
-            count(end == start).alias("empty_intervals"),
-            count(~F.col(IS_CURRENT).eqNullSafe(end.isNull())).alias("wrong_flags"),
-        )
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumn("sound", (F.col("current_rows") == 1) & (faults == 0))
     )
-    faults = F.col("gaps") + F.col("overlapping") + F.col("backward") + F.col("wrong_flags")
-    return findings.withColumn("sound", (F.col("current_rows") == 1) & (faults == 0))
 
 
 def changes(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -76,16 +86,9 @@ def changes(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> D
 
     Of versions that begin at the same instant only the last ever held, so only it is considered.
     """
-    order = [part for name in _tie_columns(history, key) for part in (F.isnull(name), F.col(name))]
-    held = (
-        history.groupBy(*key, VALID_FROM)
-        .agg(F.max(F.struct(*order)).alias("_last"))
-        .select(*key, VALID_FROM, "_last.*")
-        .select(*history.columns)
-    )
     before = F.col("_before")
     return (
-        with_previous(held, key, [VALID_FROM, *tracked], "_before")
+        with_previous(_last_per_start(history, key), key, [VALID_FROM, *tracked], "_before")
         .where(before.isNull() | differs(before, F.struct(*tracked), tracked))
         .drop("_before")
     )
@@ -93,21 +96,20 @@ def changes(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> D
 
 def compact(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Drop versions that never held, and join neighbours with equal tracked values."""
-    linked = with_next(changes(history, key, tracked), key, [VALID_FROM], "_next")
-    ends = {VALID_TO: F.col("_next")[VALID_FROM], IS_CURRENT: F.isnull("_next")}
-    return linked.withColumns(ends).drop("_next")
+    ends = {VALID_TO: F.col("_next"), IS_CURRENT: F.isnull("_next")}
+    return _with_next_start(changes(history, key, tracked), key).withColumns(ends).drop("_next")
 
 
-def _counted(history: DataFrame) -> DataFrame:
-    return history.groupBy(*history.columns).agg(F.count("*").alias("_copies"))
-
-
-def _tie_columns(history: DataFrame, key: Sequence[str]) -> list[str]:
+def _last_per_start(history: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     others = [name for name in history.columns if name not in (*key, VALID_FROM, VALID_TO)]
-    return [VALID_TO, *others]
+    nulls_last = [part for name in (VALID_TO, *others) for part in (F.isnull(name), F.col(name))]
+    groups = history.groupBy(*key, VALID_FROM).agg(
+        F.max(F.struct(*nulls_last)).alias("_last"), *aggregates
+    )
+    added = [name for name in groups.columns if name not in (*history.columns, "_last")]
+    return groups.select("*", "_last.*").select(*history.columns, *added)
 
 
-def _with_next_start(distinct: DataFrame, key: Sequence[str]) -> DataFrame:
-    ties = [F.asc_nulls_last(name) for name in _tie_columns(distinct, key)]
-    linked = with_next(distinct, key, [VALID_FROM], "_next", ties)
+def _with_next_start(lasts: DataFrame, key: Sequence[str]) -> DataFrame:
+    linked = with_next(lasts, key, [VALID_FROM], "_next")
     return linked.withColumn("_next", F.col("_next")[VALID_FROM])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.columns import IS_CURRENT
 from daybook.declaration import DimensionFeed
@@ -31,7 +33,7 @@ class StopsAfterSilver(EventLoad):
 
 
 class FailsWritingHistory(DimensionLoad):
-    """Dies with a part of the new history on disk: its current versions, but no closed one."""
+    """Gets the current versions of the new history on disk, and fails while writing the rest."""
 
     def __init__(self, spark: SparkSession, feed: DimensionFeed, locations: Locations) -> None:
         super().__init__(spark, feed, locations)
@@ -41,4 +43,9 @@ class FailsWritingHistory(DimensionLoad):
 class _TornTable(PublishedTable):
     def write_files(self, rows: DataFrame, folder: str) -> None:
         super().write_files(rows.where(IS_CURRENT), folder)
-        raise Interrupted(f"stopped while writing {folder}")
+        fault = self.spark.range(1).select(F.raise_error("recovery drill").alias(IS_CURRENT))
+        rest = rows.where(~F.col(IS_CURRENT)).unionByName(fault, allowMissingColumns=True)
+        try:
+            rest.write.mode("append").parquet(folder)
+        except PySparkException as error:
+            raise Interrupted(f"stopped while writing {folder}") from error

@@ -83,7 +83,10 @@ class FeedLoad(ABC):
         self._rebuild(self.bronze, days)
 
     def backfill(
-        self, first: date | str = date.min, last: date | str = date.max, raw: DataFrame | None = None
+        self,
+        first: date | str = date.min,
+        last: date | str = date.max,
+        raw: DataFrame | None = None,
     ) -> list[str]:
         """Rebuild Silver and quarantine for the stored days of a range, and return those days.
 

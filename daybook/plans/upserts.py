@@ -17,7 +17,7 @@ from daybook.operators.cleaning import keep_latest
 from daybook.session import run_together
 from daybook.sources.published import PublishedTable
 from daybook.sources.scratch import materialize
-from daybook.sources.table import Partition, Table, partitions_of
+from daybook.sources.table import Partition, Table, in_partitions, partitions_of
 
 
 class LatestEvents:
@@ -37,20 +37,26 @@ class LatestEvents:
         def quarantine() -> None:
             self.quarantine.overwrite(refine.rejected_rows(self.feed, raw), partitions_of(raw))
 
-        run_together(self.spark, [lambda: self.upsert(raw), quarantine])
+        run_together(self.spark, [lambda: self.upsert(*self.match(raw)), quarantine])
 
-    def upsert(self, raw: DataFrame, label: str | None = None) -> list[Partition]:
-        """Merge the valid rows of any batch, and return the event days that were rewritten.
+    def match(self, raw: DataFrame) -> tuple[DataFrame, list[Partition]]:
+        """The distinct events of any batch, and the days that its known ones are on or move to.
 
-        A correction can move an event to any day, so the stored keys are searched in full. Whole
-        rows are read and written only for the days that an event leaves or enters.
+        A correction can move an event to any day, so the stored keys are searched in full.
         """
         key = list(self.feed.key)
         incoming = materialize(refine.distinct_events(self.feed, raw))
-        matched = self.table.read().join(incoming.select(*key), key, "left_semi")
-        days = partitions_of(matched.unionByName(incoming), EVENT_DATE)
-        merged = refine.best_overall(self.feed, self.table.read(days).unionByName(incoming))
-        return self.table.rewrite(merged, days, label=label)
+        moves = self.table.read().join(incoming.select(*key, F.col(EVENT_DATE).alias("_to")), key)
+        ends = moves.select(F.explode(F.array(EVENT_DATE, "_to")).alias(EVENT_DATE))
+        return incoming, partitions_of(ends, EVENT_DATE)
+
+    def upsert(self, incoming: DataFrame, contested: list[Partition]) -> None:
+        """Store what :meth:`match` found. Only contested days are rewritten; others just grow."""
+        is_contested = in_partitions(contested, EVENT_DATE)
+        if contested:
+            rivals = self.table.read(contested).unionByName(incoming.where(is_contested))
+            self.table.rewrite(refine.best_overall(self.feed, rivals), contested)
+        self.table.append(incoming.where(~is_contested))
 
 
 class LatestStates:

@@ -3,3 +3,35 @@
 A query is a function of ``(spark, sf_dir)``, where ``sf_dir`` is the folder of the archive. Those
 that write tables do so in a new scratch folder and return what they read back from there.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The modules whose public functions are queries.
+_TOPICS = (
+    "loads",
+    "landing",
+    "cleaning",
+    "history",
+    "maintenance",
+    "quality",
+    "listening",
+    "streams",
+    "predictions",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in _TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -33,7 +33,8 @@ _TRACKING = (USERS.key, USERS.tracked, EFFECTIVE_AT)
 
 def scd2_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored history after the next extract, with its intervals made sound."""
-    return scd2.apply_snapshot(_sound_history(spark, sf_dir), _next_snapshot(spark, sf_dir), *_TRACKING)
+    history = _sound_history(spark, sf_dir)
+    return scd2.apply_snapshot(history, _next_snapshot(spark, sf_dir), *_TRACKING)
 
 
 def scd2_change_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def scd2_current_history_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scd2_union_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All versions after the next extract, each with the ``action`` that the extract took on it."""
-    return scd2.trace_snapshot(_sound_history(spark, sf_dir), _next_snapshot(spark, sf_dir), *_TRACKING)
+    history = _sound_history(spark, sf_dir)
+    return scd2.trace_snapshot(history, _next_snapshot(spark, sf_dir), *_TRACKING)
 
 
 def scd2_open_versions(spark: SparkSession, sf_dir: str) -> DataFrame:

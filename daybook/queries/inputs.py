@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,8 @@ def new_load(spark: SparkSession, feed: Feed) -> FeedLoad:
 
 def published(rows: DataFrame) -> PublishedTable:
     """A new table with the rows as its first edition."""
-    table = PublishedTable(rows.sparkSession, scratch_folder(rows.sparkSession, "table"), rows.schema)
+    spark = rows.sparkSession
+    table = PublishedTable(spark, scratch_folder(spark, "table"), rows.schema)
     table.publish(rows)
     return table
 
@@ -70,9 +73,11 @@ def around_latest_day(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return raw.where(~latest), raw.where(latest), raw.where(in_partitions(days[:1]))
 
 
-def for_both_feeds(report) -> DataFrame:
+def for_both_feeds(report: Callable[[Feed], DataFrame]) -> DataFrame:
     """The results of ``report(feed)`` for plays and users, with the feed's name in front."""
-    plays, users = (report(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in (PLAYS, USERS))
+    plays, users = (
+        report(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in (PLAYS, USERS)
+    )
     return plays.unionByName(users)
 
 

@@ -19,7 +19,7 @@ from daybook.sources import landing
 from daybook.sources.archive import read_archive
 from daybook.sources.catalog import CatalogBronze
 from daybook.sources.scratch import scratch_folder
-from daybook.sources.table import Table, partitions_of
+from daybook.sources.table import Table
 
 
 def json_drop_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,8 +78,9 @@ def merge_insert_only(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored plays after the re-sent ones were merged in twice by id and day."""
     table = Table(spark, f"{scratch_folder(spark, 'lake')}/plays", PLAYS.raw_schema)
     table.append(inputs.records(spark, sf_dir, PLAYS))
+    resent = read_archive(spark, sf_dir, "play_redrops")
     for _ in range(2):
-        merges.insert_unmatched(table, read_archive(spark, sf_dir, "play_redrops"), ["play_id", DAY])
+        merges.insert_unmatched(table, resent, ["play_id", DAY])
     return table.read()
 
 
@@ -108,8 +109,7 @@ def bronze_catalog_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A catalog table made from the users declaration, holding each day's distinct records."""
     bronze = _new_catalog_table(spark, USERS)
     bronze.create()
-    raw = inputs.records(spark, sf_dir, USERS)
-    merges.merge_into_bronze(bronze, USERS, raw, partitions_of(raw))
+    merges.merge_into_bronze(bronze, USERS, inputs.records(spark, sf_dir, USERS))
     return spark.table(bronze.name).select(*USERS.schema.names, DAY, SOURCE_FILE)
 
 

@@ -101,5 +101,6 @@ def dev_user_sample(
     tables = {name: read_archive(spark, sf_dir, name) for name in _USER_TABLES}
     copies = copy_user_sample(spark, tables, scratch_folder(spark, "sample"), rate, salt)
     tagged = (rows.select("user_id", F.lit(name).alias("table")) for name, rows in copies.items())
-    counts = (F.count_if(F.col("table") == name).alias(title) for name, title in _USER_TABLES.items())
+    table = F.col("table")
+    counts = (F.count_if(table == name).alias(title) for name, title in _USER_TABLES.items())
     return reduce(DataFrame.unionByName, tagged).groupBy("user_id").agg(*counts)

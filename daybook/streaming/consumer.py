@@ -42,7 +42,7 @@ class Consumer(ABC):
 
     @abstractmethod
     def consume(self, batch: DataFrame, label: str) -> None:
-        """Store one batch. After a stop it comes again under the same label, and must count once."""
+        """Store one batch. After a stop it comes again under its label, and must count once."""
 
     def start(self, rows: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""

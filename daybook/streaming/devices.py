@@ -11,6 +11,7 @@ from daybook.feeds import PLAYS
 from daybook.functions import utc
 from daybook.operators import refine
 from daybook.operators.sessions import merge_spans
+from daybook.sources.scratch import materialize
 from daybook.sources.table import Table, partitions_of
 from daybook.streaming.consumer import Consumer
 
@@ -36,7 +37,7 @@ class DeviceSessions(Consumer):
         return self.sessions.read().drop(_SPAN)
 
     def consume(self, batch: DataFrame, label: str) -> None:
-        arrivals = (
+        plays = (
             refine.valid_rows(PLAYS, batch)
             .where(F.isnotnull("played_at") & (F.col("device_id") != ""))
             .select(
@@ -46,17 +47,20 @@ class DeviceSessions(Consumer):
                 F.lit(1).alias("records"),
             )
         )
+        arrivals = materialize(self._merged(plays))
         reached = partitions_of(arrivals.select(_day_span(self.gap_seconds)), _SPAN)
         touched = [
             stored
             for stored in self.sessions.partitions()
             if any(_overlap(stored, span) for span in reached)
         ]
-        spans = self.sessions.read(touched).drop(_SPAN).unionByName(arrivals)
-        merged = merge_spans(
+        merged = self._merged(self.sessions.read(touched).drop(_SPAN).unionByName(arrivals))
+        self.sessions.rewrite(merged.select("*", _day_span(0)), touched, label=label)
+
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(
             spans, ["device_id"], "session_start", "last_start", self.gap_seconds, ["records"]
         )
-        self.sessions.rewrite(merged.select("*", _day_span(0)), touched, label=label)
 
 
 def _day_span(margin_seconds: int) -> Column:

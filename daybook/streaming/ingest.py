@@ -14,7 +14,7 @@ from daybook.operators.cleaning import keep_latest
 from daybook.session import run_together
 from daybook.sources import landing
 from daybook.sources.published import PublishedTable
-from daybook.sources.table import Table, partitions_of
+from daybook.sources.table import Table, in_partitions, partitions_of
 from daybook.streaming.consumer import Consumer
 
 
@@ -48,7 +48,11 @@ class BronzeIngest:
 
 
 class SilverEvents(Consumer):
-    """Silver and quarantine from batches that may split a day and come in any order."""
+    """Silver and quarantine from batches that may split a day and come in any order.
+
+    Silver keeps the best row, which a replay cannot change. Quarantine keeps every row, so it
+    takes each batch under its label.
+    """
 
     def __init__(self, spark: SparkSession, feed: EventFeed, root: str) -> None:
         super().__init__(spark, f"{root}/checkpoint")
@@ -60,9 +64,13 @@ class SilverEvents(Consumer):
         days = partitions_of(batch)
 
         def merge_valid() -> None:
-            stored = self.silver.read(days).drop(EVENT_DATE)
-            candidates = stored.unionByName(refine.valid_rows(self.feed, batch))
-            self.silver.rewrite(refine.best_per_drop(self.feed, candidates), days, label=label)
+            valid = refine.valid_rows(self.feed, batch)
+            begun = set(days) & set(self.silver.partitions())
+            is_begun = in_partitions(begun)
+            self.silver.overwrite(refine.best_per_drop(self.feed, valid.where(~is_begun)))
+            if begun:
+                rivals = self.silver.read(begun).drop(EVENT_DATE).unionByName(valid.where(is_begun))
+                self.silver.rewrite(refine.best_per_drop(self.feed, rivals), begun)
 
         def add_invalid() -> None:
             rows = self.quarantine.read(days).unionByName(refine.rejected_rows(self.feed, batch))

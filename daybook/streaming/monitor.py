@@ -17,8 +17,8 @@ from daybook.streaming.consumer import Consumer
 class QualityMonitor(Consumer):
     """Counts per file of rows delivered, failing each rule (``failed_<rule>``) and rejected.
 
-    ``alert`` is set while more than ``tolerated_share`` of a file's rows are rejected. Spark's state
-    store keeps the running counts, one row per file, so a file may be split over batches.
+    ``alert`` is set while more than ``tolerated_share`` of a file's rows are rejected. Spark's
+    state store keeps the running counts, one row per file, so a file may be split over batches.
     """
 
     def __init__(

@@ -17,6 +17,7 @@ from daybook.operators import refine
 from daybook.operators.cleaning import split_valid_invalid
 from daybook.plans.upserts import LatestEvents
 from daybook.session import run_together
+from daybook.sources import files
 from daybook.sources.published import PublishedTable
 from daybook.sources.scratch import materialize
 from daybook.sources.table import Table, in_partitions, partitions_of
@@ -47,10 +48,20 @@ class HourlyListening(Consumer):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, f"{root}/checkpoint")
         self.plays = LatestEvents(spark, IDENTIFIED_PLAYS, root)
-        self.totals = PublishedTable(spark, f"{root}/totals", _totals_schema("hour_start timestamp"))
+        self.touched = f"{root}/touched"
+        schema = _totals_schema("hour_start timestamp")
+        self.totals = PublishedTable(spark, f"{root}/totals", schema)
 
     def consume(self, batch: DataFrame, label: str) -> None:
-        days = [day for day in self.plays.upsert(batch, label) if day]
+        incoming, contested = self.plays.match(batch)
+        # Noted before the upsert, because a replay no longer finds a moved play on its old day.
+        note = f"{self.touched}/{label}"
+        if not files.exists(self.spark, note):
+            touched = {*contested, *partitions_of(incoming, EVENT_DATE)} - {None}
+            files.write_note(self.spark, note, " ".join(sorted(touched)))
+        self.plays.upsert(incoming, contested)
+
+        days = files.read_note(self.spark, note).split()
         hour = utc.hour_of("played_at").alias("hour_start")
         untouched = (
             self.totals.read()

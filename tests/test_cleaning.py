@@ -45,7 +45,8 @@ def test_an_undecided_condition_counts_as_invalid(spark):
 def test_the_latest_row_wins_whatever_the_row_order(spark, direction, cluster_by_key):
     winners = [("a", "x", 2), ("b", "y", 1), ("c", "a", 0), (None, "n", None), ("", None, None)]
     losers = [("a", "z", 1), ("b", "x", 1), ("b", None, 1), ("c", "z", None), (None, "m", None)]
-    source = frame(spark, "id string, text string, n int", (winners + losers + winners)[::direction])
+    records = (winners + losers + winners)[::direction]
+    source = frame(spark, "id string, text string, n int", records)
 
     assert bag(keep_latest(source, ["id"], ["n"], cluster_by_key=cluster_by_key)) == bag(winners)
 

@@ -97,4 +97,5 @@ def test_a_hot_value_is_found_even_if_a_long_tail_follows_it(spark):
     key = F.when(number < 1000, None).when(number < 2000, "").when(number < 2999, "nearly")
     raw = spark.range(100_000, numPartitions=3).select(key.otherwise(F.hex(number)).alias("key"))
 
-    assert bag(hot_values(raw, ["key"])) == bag(("key", value, 1000, 100_000) for value in (None, ""))
+    expected = [("key", value, 1000, 100_000) for value in (None, "")]
+    assert bag(hot_values(raw, ["key"])) == bag(expected)

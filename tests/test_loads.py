@@ -37,8 +37,8 @@ def test_a_drop_is_landed_whole_then_cleaned_and_quarantined(spark, source, loca
         load.run(str(source), june(2))
 
     assert load.bronze.read().count() == 5
-    late_play = ("1", 45_000, june(1), june(2))
-    assert rows(load.silver.read(), "play_id", "ms_played", "event_date", "snapshot_date") == [late_play]
+    silver = rows(load.silver.read(), "play_id", "ms_played", "event_date", "snapshot_date")
+    assert silver == [("1", 45_000, june(1), june(2))]
     assert bag(load.quarantine.read(), "play_id", "ms_played", "failed_rules") == bag(
         [("2", -3, "ms_played"), ("3", None, "ms_played"), (None, None, "user_id,ms_played")]
     )
@@ -82,7 +82,8 @@ def test_a_stopped_event_load_leaves_earlier_days_alone(spark, source, locations
     load.run(str(source), june(1))
     first_day = data_files(tmp_path)
 
-    for drill, sizes in ((drills.StopsAfterBronze, [4, 1, 1]), (drills.StopsAfterSilver, [4, 2, 1])):
+    stops = {drills.StopsAfterBronze: [4, 1, 1], drills.StopsAfterSilver: [4, 2, 1]}
+    for drill, sizes in stops.items():
         with pytest.raises(drills.Interrupted):
             drill(spark, PLAYS, locations).run(str(source), june(2))
         assert [t.read().count() for t in (load.bronze, load.silver, load.quarantine)] == sizes

@@ -36,7 +36,8 @@ def test_a_correction_moves_its_play_and_rewrites_no_other_day(spark, tmp_path):
     assert bystanders < data_files(tmp_path)
     events.merge(first)
 
-    assert bag(events.table.read(), "play_id", "event_date", "first_delivered", "last_delivered") == bag(
+    days = ("event_date", "first_delivered", "last_delivered")
+    assert bag(events.table.read(), "play_id", *days) == bag(
         [("1", None, june(1), june(5)), ("2", june(2), june(1), june(1))]
     )
     assert rows(events.quarantine.read(), "failed_rules") == [("play_id",)]
@@ -93,7 +94,8 @@ def test_compaction_splits_a_large_day_and_skips_a_tidy_one(spark, tmp_path):
     before = bag(table.read())
 
     assert compaction.compact(table, target_bytes=100_000) == ["2025-06-02"]
-    assert bag(compaction.file_counts(table), "snapshot_date", "files") == bag([(june(1), 1), (june(2), 3)])
+    files = dict(rows(compaction.file_counts(table), "snapshot_date", "files"))
+    assert files == {june(1): 1, june(2): 3}
     assert bag(table.read()) == before
     assert compaction.compact(table, target_bytes=100_000) == []
 
@@ -151,7 +153,8 @@ def test_a_higher_rate_keeps_the_sample_and_another_salt_changes_it(spark):
 
 
 def test_a_new_sample_replaces_the_old_one(spark, archives, tmp_path):
-    tables = {name: read_archive(spark, archives["odd"], name) for name in ("user_drops", "user_versions")}
+    names = ("user_drops", "user_versions")
+    tables = {name: read_archive(spark, archives["odd"], name) for name in names}
     everything = copy_user_sample(spark, tables, str(tmp_path), 1, "a")
     for name, copy in everything.items():
         assert bag(copy) == bag(tables[name].dropna(subset="user_id"))

@@ -51,7 +51,8 @@ def test_the_catalog_table_is_commented_and_laid_out_by_day(spark, bronze):
 
 @pytest.mark.parametrize("column", ["snapshot_date", "source_file", "ingested_at"])
 def test_a_batch_with_missing_provenance_is_refused_whole(spark, bronze, column):
-    batch = landing.with_provenance(frame(spark, PLAYS.raw_schema, delivered(1, play("1"), play("2"))))
+    raw = frame(spark, PLAYS.raw_schema, delivered(1, play("1"), play("2")))
+    batch = landing.with_provenance(raw)
     faulty = batch.withColumn(column, F.when(F.col("play_id") == "1", F.col(column)))
 
     with pytest.raises(PySparkException, match=f"{column} is null"):

@@ -85,7 +85,8 @@ def test_skips_are_predicted_better_than_by_each_users_own_share(spark, archives
     if archive != "odd":
         overall = before.skipped.mean()
         own_share = after.user_id.map(before.groupby("user_id").skipped.mean()).fillna(overall)
-        assert area_under_curve(after.skipped, predicted) > area_under_curve(after.skipped, own_share)
+        by_habit = area_under_curve(after.skipped, own_share)
+        assert area_under_curve(after.skipped, predicted) > by_habit
         assert ((predicted - after.skipped) ** 2).mean() < ((overall - after.skipped) ** 2).mean()
 
 
@@ -93,7 +94,8 @@ def test_skips_are_predicted_better_than_by_each_users_own_share(spark, archives
 def test_segments_are_tight_clusters(spark, archives, archive):
     plays = clean_plays(archives[archive]).dropna(subset="played_at")
     angle = np.radians(plays.played_at.dt.hour * 15)
-    habits = pd.DataFrame({"skip": plays.ms_played < 30000, "sin": np.sin(angle), "cos": np.cos(angle)})
+    skipped = plays.ms_played < 30000
+    habits = pd.DataFrame({"skip": skipped, "sin": np.sin(angle), "cos": np.cos(angle)})
     by_user = habits.groupby(plays.user_id)
     features = by_user.mean().assign(volume=np.log(by_user.size()))
     result = predictions.listener_segments(spark, archives[archive]).toArrow()
@@ -111,7 +113,8 @@ def test_segments_are_tight_clusters(spark, archives, archive):
 
 
 def test_listeners_who_are_all_alike_share_a_segment(spark):
-    plays = frame(spark, "user_id string, played_at timestamp, ms_played long", [(u, at(0), 1) for u in "abc"])
+    alike = [(user, at(0), 1) for user in "abc"]
+    plays = frame(spark, "user_id string, played_at timestamp, ms_played long", alike)
 
     assert bag(segment_listeners(plays), "segment") == {(0,): 3}
 
@@ -120,8 +123,9 @@ def test_later_plays_have_no_influence_on_recommendations_or_churn(odd_plays):
     earlier = odd_plays.where(F.col("event_date") < predictions.CUT_OFF)
 
     def outputs(plays):
+        picks = recommend(plays, predictions.CUT_OFF)
         churn = predict_churn(plays, predictions.CUT_OFF)
-        return bag(recommend(plays, predictions.CUT_OFF)), bag(churn, "user_id", "churn_probability")
+        return bag(picks), bag(churn, "user_id", "churn_probability")
 
     assert outputs(earlier) == outputs(odd_plays)
 
@@ -136,6 +140,7 @@ def test_later_durations_have_no_influence_on_skip_predictions(odd_plays):
 
 def test_a_past_with_one_outcome_still_gives_probabilities(odd_plays):
     never_skipped = odd_plays.withColumn("ms_played", F.lit(60_000))
-    [(probability,)] = set(rows(predict_skips(never_skipped, predictions.CUT_OFF), "skip_probability"))
+    predicted = predict_skips(never_skipped, predictions.CUT_OFF)
+    [(probability,)] = set(rows(predicted, "skip_probability"))
 
     assert 0 < probability < 0.01

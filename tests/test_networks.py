@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 
 from daybook.analytics.networks import account_groups
-from daybook.operators.graph import page_rank
 from daybook.operators.overlap import top_overlaps
+from daybook.operators.page_rank import page_rank
 from daybook.queries import listening
 from tests.helpers import bag, clean_plays, frame, rows
 
@@ -57,9 +57,10 @@ def test_accounts_are_linked_through_a_long_chain_and_a_crowded_device(spark):
 @pytest.mark.parametrize("archive", ["sf0.001", "odd"])
 def test_content_rank(spark, archives, archive):
     plays = clean_plays(archives[archive]).dropna(subset=["content_id", "played_at"])
+    in_order = plays.sort_values(["user_id", "played_at", "play_id"])
     weights = Counter(
         (one.content_id, other.content_id)
-        for one, other in pairwise(plays.sort_values(["user_id", "played_at", "play_id"]).itertuples())
+        for one, other in pairwise(in_order.itertuples())
         if one.user_id == other.user_id
         and one.content_id != other.content_id
         and other.played_at - one.played_at <= timedelta(minutes=30)
@@ -78,13 +79,16 @@ def test_content_rank(spark, archives, archive):
 def test_page_rank_is_accurate_on_a_chain_with_a_trap_a_dead_end_and_a_loner(spark):
     weights = Counter({**dict.fromkeys(pairwise(range(20)), 1), (19, 18): 1, (5, 20): 3})
     nodes = frame(spark, "node int", [(node,) for node in range(22)])
-    links = frame(spark, "source int, target int, weight long", [(*k, w) for k, w in weights.items()])
+    weighted = [(*ends, weight) for ends, weight in weights.items()]
+    links = frame(spark, "source int, target int, weight long", weighted)
 
     expected = scores_by_solving(list(range(22)), weights)
     assert dict(rows(page_rank(nodes, links))) == pytest.approx(expected, rel=0.005)
 
 
-@pytest.mark.parametrize(("small_reach", "min_shared"), [(0, 2), (6, 1), (12, 2), (25, 3), (999, 2)])
+@pytest.mark.parametrize(
+    ("small_reach", "min_shared"), [(0, 2), (6, 1), (12, 2), (25, 3), (999, 2)]
+)
 def test_overlaps_are_exact_however_the_members_are_divided(spark, small_reach, min_shared):
     draw = Random(5)
     holdings = [(member, str(item)) for member in (-1, -2) for item in range(70 + member)]

@@ -15,7 +15,9 @@ from daybook.sources.archive import read_archive
 from daybook.sources.scratch import materialize
 from tests.helpers import at, bag, frame, june, rows
 
-HISTORY = "id int, plan string, note string, valid_from timestamp, valid_to timestamp, is_current boolean"
+HISTORY = (
+    "id int, plan string, note string, valid_from timestamp, valid_to timestamp, is_current boolean"
+)
 SNAPSHOTS = "snapshot_date date, id int, plan string, note string, changed timestamp"
 TRACKING = (["id"], ["plan"], "changed")
 
@@ -98,9 +100,10 @@ def test_a_compacted_history_is_sound_and_cannot_shrink_further(spark, archives)
 def test_events_get_the_latest_version_that_holds_in_a_tangled_history(spark):
     draw = Random(2)
     anchors = [datetime(1, 1, 2), datetime(1970, 1, 1), at(0), at(20), at(60), datetime(9999, 1, 1)]
-    instants = [anchor + timedelta(microseconds=step) for anchor in anchors for step in range(-2, 3)]
+    instants = [anchor + timedelta(microseconds=n) for anchor in anchors for n in range(-2, 3)]
+    ends = [None, *instants]
     stored = [
-        (key, draw.choice("abc"), None, draw.choice(instants), draw.choice([None, *instants]), False)
+        (key, draw.choice("abc"), None, draw.choice(instants), draw.choice(ends), False)
         for key in range(40)
         for _ in range(key)
     ]

@@ -9,11 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daybook.operators import timeline
-from daybook.operators.numbering import numbered
+from daybook.operators.numbering import consecutive_rows, numbered
 from daybook.operators.sessions import merge_spans
 from daybook.operators.skew import repeat_rows, salted_join
 from daybook.operators.sliced import with_next, with_previous, with_running_totals
-from tests.helpers import at, bag, frame, rows
+from tests.helpers import at, bag, frame
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def large(spark):
 def skewed(large):
     """Events over three weeks, half of which belong to key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    return large.range(30_000).select(key.alias("key"), F.timestamp_seconds(F.col("id") * 60).alias("at"))
+    return large.range(30_000).select(key, F.timestamp_seconds(F.col("id") * 60)).toDF("key", "at")
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +72,7 @@ def test_neighbours_are_found_across_slices(events, operator, shift):
 
 def test_running_totals_carry_over_slices(events):
     keys = {"overall": [], "of_key": ["key"], "of_part": ["key", "part"]}
-    plain = {name: F.sum("n").over(Window.partitionBy(*key).orderBy("at")) for name, key in keys.items()}
+    plain = {name: F.sum("n").over(Window.partitionBy(*keys[name]).orderBy("at")) for name in keys}
 
     assert bag(with_running_totals(events, "at", "n", keys)) == bag(events.withColumns(plain))
 
@@ -100,9 +100,32 @@ def test_numbers_are_consecutive_across_tasks(large):
     assert bag(result) == bag((999 - place, place) for place in range(1000))
 
 
+def test_consecutive_rows_are_paired_across_tasks_and_blocks_but_not_across_keys(large):
+    source = large.range(10_000).withColumn("key", F.when(F.col("id") >= 10, "hot"))
+    pairs = consecutive_rows(source, ["key"], ["id"], ["id"]).select("id", F.expr("next.id later"))
+
+    assert bag(pairs) == bag((number, number + 1) for number in range(9_999) if number != 9)
+
+
+def test_spark_can_split_the_as_of_join_where_a_single_hour_is_hot(large):
+    session = large.newSession()
+    for setting, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    numbers = session.range(50_000, numPartitions=8)
+    burst = numbers.selectExpr("id div 50000 key", "timestamp_micros(id) at")
+    spans = session.range(5).selectExpr("id key", "timestamp(0) since", "timestamp(9) until", "id")
+
+    assert largest_task_share(timeline.join_as_of(burst, spans, ["key"], "at")) < 0.3
+
+
 def test_a_gap_of_exactly_the_limit_keeps_a_session_and_a_long_span_bridges_others(spark):
     spans = [(0, 5), (35, 36), (66.001, 300), (100, 101), (329, 329), (400, 400), (400, 401)]
-    source = frame(spark, "key int, a timestamp, b timestamp, n int", [(1, at(a), at(b), 1) for a, b in spans])
+    records = [(1, at(start), at(end), 1) for start, end in spans]
+    source = frame(spark, "key int, a timestamp, b timestamp, n int", records)
 
     assert bag(merge_spans(source, ["key"], "a", "b", 1800, ["n"])) == bag(
         [(1, at(0), at(36), 2), (1, at(66.001), at(329), 3), (1, at(400), at(401), 2)]

@@ -182,5 +182,6 @@ def test_an_old_file_that_appears_late_is_landed_once_under_its_day(spark, tmp_p
     stream.catch_up()
     stream.catch_up()
 
-    landed = bag(stream.read().dropna(subset=["source_file", "ingested_at"]), "user_id", "snapshot_date")
+    stamped = stream.read().dropna(subset=["source_file", "ingested_at"])
+    landed = bag(stamped, "user_id", "snapshot_date")
     assert landed == {("1", june(1)): 1, ("1", june(2)): 2, ("2", june(1)): 1}
