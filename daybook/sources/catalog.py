@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import CORRUPTED, DAY, INGESTED_AT, SOURCE_FILE
 from daybook.declaration import Feed
-from daybook.sources.table import Partition, in_partitions
+from daybook.sources.table import Partition, append_options, in_partitions
 
 # The provenance columns, which no row may lack, with their catalog comments.
 _PROVENANCE = {
@@ -76,7 +76,12 @@ class CatalogBronze:
             for column in _PROVENANCE
         }
         checked = rows.withColumns(guards).select(*self.feed.bronze_schema.names)
-        checked.hint("rebalance", DAY).write.insertInto(self.name)
+        # Only the SQL form of an insert takes write options.
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in append_options().items())
+        self.spark.sql(
+            f"INSERT INTO {self.name} WITH ({options}) SELECT * FROM {{rows}}",
+            rows=checked.hint("rebalance", DAY),
+        )
 
 
 def _quoted(text: str) -> str:

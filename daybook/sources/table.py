@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -44,6 +45,15 @@ def in_partitions(partitions: Iterable[Partition], column: str = DAY) -> Column:
     return listed | F.isnull(column) if None in wanted else listed & F.isnotnull(column)
 
 
+def append_options() -> dict[str, str]:
+    """Write options under which an append adds its own rows and no others.
+
+    By default all appends to a folder share one working directory, and a commit also takes in the
+    finished tasks that a killed application left there. An attempt id of its own prevents that.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+
+
 @dataclass(frozen=True)
 class Table:
     """The table at ``path``, laid out by the ``partition`` column of its ``schema``."""
@@ -81,7 +91,8 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave every stored file as it is."""
         self.finish_rewrite()
-        self._balanced(rows).write.mode("append").partitionBy(self.partition).parquet(self.path)
+        writer = self._balanced(rows).write.mode("append").options(**append_options())
+        writer.partitionBy(self.partition).parquet(self.path)
 
     def overwrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace the partitions that the rows fall into, and the listed ones even with no rows.

@@ -38,6 +38,20 @@ def test_a_drop_adds_only_the_lines_that_its_day_lacks(bronze, tmp_path):
     assert size_after(2, play("1")) == 7
 
 
+@pytest.mark.parametrize("in_catalog", [True, False])
+def test_the_tasks_of_a_killed_merge_do_not_join_the_rerun(spark, bronze, tmp_path, in_catalog):
+    folder = tmp_path / "owner's" / "plays"
+    table = bronze if in_catalog else Table(spark, str(folder), PLAYS.bronze_schema)
+    batch = landing.with_provenance(frame(spark, PLAYS.raw_schema, delivered(1, play("1"))))
+    # What the output committer leaves behind if the application dies before it commits the job.
+    leftover = folder / "_temporary" / "0" / "task_202506010000_0001_m_000000"
+    batch.write.partitionBy("snapshot_date").parquet(str(leftover))
+
+    merges.merge_into_bronze(table, PLAYS, batch)
+
+    assert table.read().count() == 1
+
+
 def test_the_catalog_table_is_commented_and_laid_out_by_day(spark, bronze):
     merges.merge_into_bronze(bronze, PLAYS, frame(spark, PLAYS.raw_schema, delivered(1, play("1"))))
     bronze.create()
