@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,7 @@ def compact(table: Table, target_bytes: int = TARGET_BYTES) -> list[Partition]:
     if not wanted:
         return []
 
-    def per_partition(values) -> Column:
+    def per_partition(values: Iterable[int]) -> Column:
         entries = (F.lit(part) for key, value in zip(wanted, values) for part in (key or "", value))
         return F.create_map(*entries)[F.coalesce(name, F.lit(""))]
 

@@ -18,7 +18,7 @@ from daybook.declaration import Feed
 from daybook.plans.loads import Locations, days_between, open_load
 from daybook.quality.health import row_counts
 from daybook.session import run_together
-from daybook.sources.landing import MissingDrop
+from daybook.sources.landing import has_drop
 
 
 def landing_folder(root: str, feed: Feed) -> str:
@@ -29,7 +29,7 @@ def landing_folder(root: str, feed: Feed) -> str:
 def run_days(
     spark: SparkSession, root: str, feeds: Sequence[Feed], first: date, last: date
 ) -> list[tuple[str, date]]:
-    """Load each feed's days in order, the feeds side by side.
+    """Load the days of a range for each feed, the feeds side by side.
 
     Returns the feed and day of each missing drop. Such a day changes no table and does not hold
     up the days after it.
@@ -39,14 +39,11 @@ def run_days(
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
     def run_feed(feed: Feed) -> list[tuple[str, date]]:
-        load = open_load(spark, feed, Locations.under(root, feed))
-        missing = []
-        for day in days:
-            try:
-                load.run(landing_folder(root, feed), day)
-            except MissingDrop:
-                missing.append((feed.name, day))
-        return missing
+        source = landing_folder(root, feed)
+        delivered = [day for day in days if has_drop(spark, source, day)]
+        if delivered:
+            open_load(spark, feed, Locations.under(root, feed)).run(source, *delivered)
+        return [(feed.name, day) for day in days if day not in delivered]
 
     outcomes = run_together(spark, (partial(run_feed, feed) for feed in feeds))
     return [gap for missing in outcomes for gap in missing]

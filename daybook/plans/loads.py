@@ -64,17 +64,21 @@ class FeedLoad(ABC):
         self.bronze = Table(spark, locations.bronze, feed.bronze_schema)
         self.quarantine = Table(spark, locations.quarantine, feed.quarantine_schema)
 
-    def run(self, source: str, day: date | str) -> None:
-        """Load the drop in ``<source>/<day>``. Without that folder, no table is touched."""
-        days = [landing.day_name(day)]
-        self.land(source, day)
-        self.write_silver(self.bronze, days)
-        self.write_quarantine(self.bronze.read(days), days)
-
-    def land(self, source: str, day: date | str) -> None:
-        """Replace one day of Bronze with its drop."""
-        rows = landing.read_drops(self.spark, self.feed, source, [day])
-        self.bronze.overwrite(rows, [landing.day_name(day)])
+    def run(self, source: str, *days: date | str) -> None:
+        """Load the drop in ``<source>/<day>``. Without that folder, no table is touched.
+
+        Several days are loaded in one pass, with the same result as a run for each in order.
+        """
+        if landed := self.land(source, *days):
+            self.write_silver(self.bronze, landed)
+            self.write_quarantine(self.bronze.read(landed), landed)
+
+    def land(self, source: str, *days: date | str) -> list[str]:
+        """Replace days of Bronze with their drops, without a shuffle. Returns the days' names."""
+        names = sorted(set(map(landing.day_name, days)))
+        rows = landing.read_drops(self.spark, self.feed, source, names)
+        self.bronze.overwrite(rows, names, balance=False)
+        return names
 
     def deliver(self, raw: DataFrame) -> None:
         """Load parsed records of any number of whole days, each replacing its earlier delivery."""
@@ -122,7 +126,8 @@ class EventLoad(FeedLoad):
         self.silver = Table(spark, locations.silver, feed.silver_schema)
 
     def write_silver(self, source: RawDays, days: Sequence[str]) -> None:
-        self.silver.overwrite(refine.daily_events(self.feed, source.read(days)), days)
+        events = refine.daily_events(self.feed, source.read(days))
+        self.silver.overwrite(events, days, balance=len(days) > 1)
 
 
 class DimensionLoad(FeedLoad):

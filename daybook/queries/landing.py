@@ -115,9 +115,9 @@ def bronze_catalog_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _landed(spark: SparkSession, sf_dir: str, feed: Feed) -> Table:
     source, days = inputs.landing_zone(spark, sf_dir, feed)
-    bronze = inputs.new_load(spark, feed).bronze
-    bronze.overwrite(landing.read_drops(spark, feed, source, days), days)
-    return bronze
+    load = inputs.new_load(spark, feed)
+    load.land(source, *days)
+    return load.bronze
 
 
 def _new_catalog_table(spark: SparkSession, feed: Feed) -> CatalogBronze:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import CORRUPTED, DAY, INGESTED_AT, SOURCE_FILE
 from daybook.declaration import Feed
+from daybook.sources import files
 from daybook.sources.table import Partition, append_options, in_partitions
 
 # The provenance columns, which no row may lack, with their catalog comments.
@@ -26,7 +27,8 @@ class CatalogBronze:
     """The table ``<namespace>_bronze.<feed>``.
 
     ``namespace`` tells environments apart and may begin with a catalog, as in ``lake.prod``.
-    ``location`` is the folder of its schema; without one the warehouse decides.
+    With a ``location``, the files are kept in ``<location>/<feed>`` and outlive the catalog entry.
+    Without one, the warehouse decides.
     """
 
     spark: SparkSession
@@ -44,25 +46,22 @@ class CatalogBronze:
         return f"{self.namespace}_bronze.{self.feed.name}"
 
     def create(self) -> None:
-        """Create the schema and the table where they are missing."""
-        place = f"LOCATION {_quoted(self.location)}" if self.location else ""
+        """Create the schema and the table where they are missing, and register all stored days."""
+        schema_place = table_place = ""
+        if self.location:
+            folder = files.make_folder(self.spark, f"{self.location}/{self.feed.name}")
+            schema_place = f"LOCATION {_quoted(folder.rpartition('/')[0])}"
+            table_place = f"LOCATION {_quoted(folder)}"
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.namespace}_bronze "
-            f"COMMENT 'Delivered text and where it came from' {place}"
-        )
-        comments = {field.name: field.metadata.get("comment", "") for field in self.feed.schema}
-        comments |= {CORRUPTED: "Whole text of a line that is not valid JSON", **_PROVENANCE}
-        definitions = ", ".join(
-            f"`{field.name}` {field.dataType.simpleString()}"
-            f"{' NOT NULL' if field.name in _PROVENANCE else ''}"
-            f" COMMENT {_quoted(comments[field.name])}"
-            for field in self.feed.bronze_schema
+            f"COMMENT 'Delivered text and where it came from' {schema_place}"
         )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({definitions}) "
-            f"USING parquet PARTITIONED BY ({DAY}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_column_definitions(self.feed)}) "
+            f"USING parquet PARTITIONED BY ({DAY}) {table_place} "
             f"COMMENT 'Each distinct row of each {self.feed.name} drop. Rows are only ever added.'"
         )
+        self.spark.catalog.recoverPartitions(self.name)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some days, or of all."""
@@ -84,5 +83,16 @@ class CatalogBronze:
         )
 
 
+def _column_definitions(feed: Feed) -> str:
+    comments = {field.name: field.metadata.get("comment", "") for field in feed.schema}
+    comments |= {CORRUPTED: "Whole text of a line that is not valid JSON", **_PROVENANCE}
+    return ", ".join(
+        f"`{field.name}` {field.dataType.simpleString()}"
+        f"{' NOT NULL' if field.name in _PROVENANCE else ''}"
+        f" COMMENT {_quoted(comments[field.name])}"
+        for field in feed.bronze_schema
+    )
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

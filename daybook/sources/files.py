@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,15 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
-    system, location = locate(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+    return sorted(_names(spark, folder))
+
+
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one entry of a folder, or None if it is empty or missing."""
+    return next((f"{folder}/{name}" for name in _names(spark, folder)), None)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and any missing parents."""
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full URI."""
     system, location = locate(spark, folder)
     system.mkdirs(location)
+    return system.makeQualified(location).toString()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -65,3 +70,9 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return (entry.getPath().getName() for entry in entries)

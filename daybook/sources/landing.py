@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType
 
 from daybook.columns import CORRUPTED, DAY, INGESTED_AT, SOURCE_FILE
@@ -19,7 +20,12 @@ from daybook.sources import files
 from daybook.sources.scratch import scratch_folder
 from daybook.sources.table import Table
 
-_READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPTED, **STRICT_JSON}
+_READ_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPTED,
+    "lineSep": "\n",
+    **STRICT_JSON,
+}
 
 
 class MissingDrop(FileNotFoundError):
@@ -31,26 +37,32 @@ def day_name(day: date | str) -> str:
     return date.fromisoformat(str(day)).isoformat()
 
 
+def has_drop(spark: SparkSession, source: str, day: date | str) -> bool:
+    """Whether the source has delivered a folder for the day, be it empty."""
+    return files.exists(spark, f"{source}/{day_name(day)}")
+
+
 def read_drops(
     spark: SparkSession, feed: Feed, source: str, days: Sequence[date | str]
 ) -> DataFrame:
     """The days' drops as Bronze rows: declared fields as text, malformed lines, and provenance."""
-    folders = [f"{source}/{day_name(day)}" for day in days]
-    for folder in folders:
-        if not files.exists(spark, folder):
-            raise MissingDrop(folder)
-    return _bronze_rows(spark.read, feed, folders)
+    for day in days:
+        if not has_drop(spark, source, day):
+            raise MissingDrop(f"{source} has no folder for {day}")
+    return _bronze_rows(spark.read, feed, [f"{source}/{day_name(day)}" for day in days])
 
 
 def stream_drops(
     spark: SparkSession, feed: Feed, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """All drops as a stream of Bronze rows, including files that join an old day late."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark overlooks a file whose timestamp is a week behind the newest one.
-    return _bronze_rows(reader.option("maxFileAge", "36500d"), feed, f"{source}/????-??-??")
+    return _bronze_rows(file_stream(spark, files_per_batch), feed, f"{source}/????-??-??")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default skips those dated over a week back."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def with_provenance(rows: DataFrame, day: date | str | None = None) -> DataFrame:
@@ -96,7 +108,9 @@ def write_drops(rows: DataFrame, target: str) -> list[str]:
     return days
 
 
-def _bronze_rows(reader, feed: Feed, path: str | list[str]) -> DataFrame:
+def _bronze_rows(
+    reader: DataFrameReader | DataStreamReader, feed: Feed, path: str | list[str]
+) -> DataFrame:
     """A row for each line that is not blank, dated by the folder that holds its file.
 
     The parser can leave some fields of a malformed line filled in; they are cleared here.

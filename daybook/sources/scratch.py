@@ -1,22 +1,46 @@
-"""Working space in the folder that the cluster shares, ``spark.checkpoint.dir``."""
+"""Working space in the folder that the cluster shares, ``spark.checkpoint.dir``.
+
+Every folder here is newly made under a random name, and only such folders are ever removed.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources import files
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder that every executor can reach. It goes when the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/daybook-{purpose}-{uuid.uuid4().hex}"
+    folder = files.make_folder(spark, f"{_shared_root(spark)}/daybook-{purpose}-{uuid.uuid4().hex}")
     system, location = files.locate(spark, folder)
-    system.mkdirs(location)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made inside the block at its end, as a long-lived stream must."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

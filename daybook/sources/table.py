@@ -12,12 +12,14 @@ import secrets
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.columns import DAY
+from daybook.session import run_together
 from daybook.sources import files
 
 Partition = str | None
@@ -84,8 +86,9 @@ class Table:
         folders = sorted(map(self.folder, wanted & (installed - staged)))
         rows = self._scan([self.path] if folders and len(folders) == len(installed) else folders)
         if wanted & staged:
-            is_wanted = self._name_column().isin([name or _NULL_PARTITION for name in wanted])
-            rows = rows.unionByName(self._staged_rows(pending).where(is_wanted))
+            name = F.coalesce(F.col(self.partition).cast("string"), F.lit(""))
+            is_wanted = name.isin([partition or "" for partition in wanted])
+            rows = rows.unionByName(self._staged(pending["rows"]).where(is_wanted))
         return rows
 
     def append(self, rows: DataFrame) -> None:
@@ -94,14 +97,16 @@ class Table:
         writer = self._balanced(rows).write.mode("append").options(**append_options())
         writer.partitionBy(self.partition).parquet(self.path)
 
-    def overwrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+    def overwrite(
+        self, rows: DataFrame, partitions: Iterable[Partition] = (), *, balance: bool = True
+    ) -> None:
         """Replace the partitions that the rows fall into, and the listed ones even with no rows.
 
         The rows must come from somewhere else, so that a stopped write can simply be run again.
+        ``balance=False`` saves a shuffle where the rows' tasks already make good files.
         """
-        partitions = set(partitions)
         self.finish_rewrite()
-        self._replace(rows if len(partitions) == 1 else self._balanced(rows), partitions)
+        self._replace(self._balanced(rows) if balance else rows, partitions)
 
     def rewrite(
         self,
@@ -126,25 +131,23 @@ class Table:
 
         name = uuid.uuid4().hex
         staging = f"{self._journal}/{name}"
-        observed, seen = self._watch_partitions(self._balanced(rows) if balance else rows)
-        observed.write.parquet(staging)
-        covered, filled = set(partitions), _from_names(seen.get["names"])
-        unread = (filled - covered) & self._installed()
-        if unread:
+        arranged = self._balanced(rows) if balance else rows
+        arranged.select(*self.schema.names).write.parquet(staging)
+        listed, filled = set(partitions), set(partitions_of(self._staged(name), self.partition))
+        if unread := (filled - listed) & self._installed():
             raise ValueError(f"rows would replace unlisted partitions of {self.path}: {unread}")
-        written = _in_order(covered | filled)
 
-        plan = {"label": label or name, "rows": name, "partitions": written}
+        plan = {"label": label or name, "rows": name, "partitions": _in_order(listed | filled)}
         files.write_note(self.spark, f"{self._journal}/pending", json.dumps(plan))
         self.finish_rewrite()
         system, own_staging = files.locate(self.spark, staging)
         system.delete(own_staging, True)
-        return written
+        return plan["partitions"]
 
     def finish_rewrite(self) -> None:
         """Install the staged rows of a rewrite, if one is pending. Every write begins with this."""
         if plan := self._note("pending"):
-            self._replace(self._staged_rows(plan), set(plan["partitions"]))
+            self._replace(self._staged(plan["rows"]), plan["partitions"])
             done = f"{self._journal}/done/{plan['label']}"
             files.move(self.spark, f"{self._journal}/pending", done)
 
@@ -159,13 +162,11 @@ class Table:
     def _installed(self) -> set[Partition]:
         prefix = f"{self.partition}="
         names = files.names_in(self.spark, self.path)
-        return _from_names(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return {None if value == _NULL_PARTITION else value for value in values}
 
-    def _name_column(self) -> Column:
-        return F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
-
-    def _staged_rows(self, plan: dict) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self._journal}/{plan['rows']}")
+    def _staged(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self._journal}/{name}")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -177,23 +178,24 @@ class Table:
         """Gather each partition's rows into few files; Spark splits a large one across tasks."""
         return rows.select(*self.schema.names).hint("rebalance", self.partition)
 
-    def _watch_partitions(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
-        seen = Observation()
-        names = F.collect_set(self._name_column()).alias("names")
-        return rows.select(*self.schema.names).observe(seen, names), seen
+    def _replace(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        """Spark replaces only partitions with rows. One that kept an old file got none."""
+        folders = map(self.folder, partitions)
+        old_files = {folder: files.any_entry(self.spark, folder) for folder in folders}
+        writer = rows.select(*self.schema.names).write.partitionBy(self.partition)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _replace(self, rows: DataFrame, partitions: set[Partition]) -> None:
-        folders = {partition: self.folder(partition) for partition in partitions}
-        observed, seen = self._watch_partitions(rows)
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
-        for partition in partitions - _from_names(seen.get["names"]):
-            nothing = empty_frame(self.spark, self.schema).drop(self.partition)
-            nothing.write.mode("overwrite").parquet(folders[partition])
+        def got_no_rows(folder: str) -> bool:
+            if old_files[folder] is None:
+                return files.any_entry(self.spark, folder) is None
+            return files.exists(self.spark, old_files[folder])
 
+        def write_no_rows(folder: str) -> None:
+            nothing = empty_frame(self.spark, self.schema).drop(self.partition)
+            nothing.write.mode("overwrite").parquet(folder)
 
-def _from_names(names: Iterable[str]) -> set[Partition]:
-    return {None if name == _NULL_PARTITION else name for name in names}
+        emptied = filter(got_no_rows, old_files)
+        run_together(self.spark, (partial(write_no_rows, folder) for folder in emptied))
 
 
 def _in_order(partitions: Iterable[Partition]) -> list[Partition]:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.declaration import Feed
+from daybook.sources.landing import file_stream
+from daybook.sources.scratch import scratch_scope
 
 
 def stream_records(
@@ -23,10 +25,7 @@ def stream_records(
     Consumers that need whole days get them if each day is moved into the inbox as a finished
     folder and ``files_per_batch`` is left unset.
     """
-    reader = spark.readStream.schema(feed.raw_schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{inbox}/*")
+    return file_stream(spark, files_per_batch).schema(feed.raw_schema).parquet(f"{inbox}/*")
 
 
 class Consumer(ABC):
@@ -50,7 +49,8 @@ class Consumer(ABC):
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Batch ids begin anew with each checkpoint; the query id tells checkpoints apart.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.consume(batch, f"{query_id}-{batch_id}")
+            with scratch_scope(self.spark):
+                self.consume(batch, f"{query_id}-{batch_id}")
 
         writer = self.prepare(rows).writeStream.outputMode("update").foreachBatch(handle)
         writer = writer.option("checkpointLocation", self.checkpoint)

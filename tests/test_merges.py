@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -63,6 +64,17 @@ def test_the_catalog_table_is_commented_and_laid_out_by_day(spark, bronze):
     assert [column.name for column in columns if column.isPartition] == ["snapshot_date"]
 
 
+def test_a_new_catalog_entry_finds_the_days_stored_under_an_earlier_one(spark, bronze):
+    batch = frame(spark, PLAYS.raw_schema, delivered(1, play("1")))
+    merges.merge_into_bronze(bronze, PLAYS, batch)
+
+    successor = replace(bronze, namespace=f"{bronze.namespace}_again")
+    successor.create()
+    merges.merge_into_bronze(successor, PLAYS, batch)
+
+    assert successor.read().count() == 1
+
+
 @pytest.mark.parametrize("column", ["snapshot_date", "source_file", "ingested_at"])
 def test_a_batch_with_missing_provenance_is_refused_whole(spark, bronze, column):
     raw = frame(spark, PLAYS.raw_schema, delivered(1, play("1"), play("2")))

@@ -5,8 +5,10 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
+from daybook.session import run_together
+from daybook.sources import files
 from daybook.sources.published import PublishedTable
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import materialize, scratch_folder, scratch_scope
 from daybook.sources.table import Table
 from tests.helpers import bag, data_files, frame, june, rows
 
@@ -142,3 +144,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
 
     assert bag(stored) == bag(STORED)
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
+
+
+def test_a_scope_frees_the_scratch_folders_made_in_it_and_no_others(spark):
+    def make() -> str:
+        return scratch_folder(spark, "test")
+
+    before = make()
+    with scratch_scope(spark):
+        inside = [make(), *run_together(spark, [make])]
+
+    assert [files.exists(spark, folder) for folder in (before, *inside)] == [True, False, False]
