@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.columns import EVENT_DATE
@@ -39,7 +37,10 @@ def hourly_peaks(plays: DataFrame) -> DataFrame:
     in_minute = Window.partitionBy("minute").orderBy("at")
     is_start = F.col("started") > 0
     minutes = materialize(
-        _starts_and_ends(plays, [])
+        _intervals(plays)
+        .select(_start_and_end(F.lit(1)))
+        .groupBy("at")
+        .agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
         .withColumn("minute", F.timestamp_seconds(utc.slot("at", utc.MINUTE) * utc.MINUTE))
         .withColumn("rise", F.sum("change").over(in_minute))
         .groupBy("minute")
@@ -66,13 +67,19 @@ def device_clashes(plays: DataFrame) -> DataFrame:
     """Per user and day: plays that began while the user was playing on another device.
 
     A play clashes when more of the user's plays are running than of those on its own device, so
-    two running counts take the place of comparing plays with each other.
+    two running counts take the place of comparing plays with each other. Of the plays that begin
+    together on a device, the longest stands for all.
     """
-    changes = _starts_and_ends(plays.where(F.col("device_id") != ""), ["user_id", "device_id"])
+    changes = (
+        _intervals(plays.where(F.col("device_id") != ""))
+        .groupBy("user_id", "device_id", "played_at")
+        .agg(F.max("end").alias("end"), F.count("*").alias("plays"))
+        .select("user_id", "device_id", _start_and_end(F.col("plays")))
+    )
     counts = {"on_any_device": ["user_id"], "on_this_device": ["user_id", "device_id"]}
     clashing = F.when(F.col("on_any_device") > F.col("on_this_device"), F.col("started"))
     return (
-        with_running_totals(materialize(changes), "at", "change", counts)
+        with_running_totals(changes, "at", "change", counts)
         .where(F.col("started") > 0)
         .groupBy("user_id", utc.day_of("at").alias(EVENT_DATE), "device_id")
         .agg(F.sum("started").alias("plays"), F.sum(clashing).alias("clashing"))
@@ -86,13 +93,13 @@ def device_clashes(plays: DataFrame) -> DataFrame:
     )
 
 
-def _starts_and_ends(plays: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key and instant: the plays ``started``, and the ``change`` in the number running."""
-    end = utc.plus_millis("played_at", "ms_played")
-    edges = F.stack(F.lit(2), F.col("played_at"), F.lit(1), end, F.lit(-1)).alias("at", "change")
-    return (
-        plays.where(F.isnotnull("played_at") & (F.col("ms_played") > 0))
-        .select(*key, edges)
-        .groupBy(*key, "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
-    )
+def _intervals(plays: DataFrame) -> DataFrame:
+    """The plays that run for some time, with their ``end``."""
+    running = plays.where(F.isnotnull("played_at") & (F.col("ms_played") > 0))
+    return running.withColumn("end", utc.plus_millis("played_at", "ms_played"))
+
+
+def _start_and_end(started: Column) -> Column:
+    """Two rows for an interval: the ``change`` in the number running ``at`` each of its ends."""
+    start, end = (F.col("played_at"), F.lit(1), started), (F.col("end"), F.lit(-1), started * 0)
+    return F.stack(F.lit(2), *start, *end).alias("at", "change", "started")

@@ -1,15 +1,18 @@
 """Exact top-k Jaccard neighbours among the items that members hold.
 
 Counting shared members by joining a member's items with each other is quadratic in the largest
-member. Here no member is ever expanded against itself in full:
+member. So members are treated by their *reach*, the number of items they hold:
 
 1. Members with at most ``small_reach`` items are counted directly, at a bounded cost per row.
 2. Those counts give each item a floor that its k-th neighbour is sure to reach, and so a number
    of members that any true neighbour must share with it.
 3. An item can therefore leave out a few of its largest members and still meet every true
    neighbour through the rest. This is the prefix filter of Bayardo et al., "Scaling Up All Pairs
-   Similarity Search", 2007. The largest member of all is left out by every item.
+   Similarity Search", 2007. A member larger than all others is never expanded.
 4. The members left out are looked up only for candidates that could still reach the floor.
+
+The work is still quadratic in the items that several huge members hold and no small one does,
+since all those pairs qualify and nothing gives them a floor.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from daybook.operators.skew import Salting, repeat_rows
 from daybook.session import shuffle_width
 from daybook.sources.scratch import materialize
 
+# An item and its partner, by their codes, each with its number of members.
 _PAIR = ["a", "size_a", "b", "size_b"]
 _AS_PARTNER = {"a": "b", "size_a": "size_b"}
 

@@ -54,7 +54,7 @@ def page_rank(
         if least > 0 and spread * _error_growth(damping, least / total) <= 1 - 1 / (1 + tolerance):
             return scores.withColumn("score", score / total)
 
-        # What is left fades slowly, so overshooting halves the steps. Where that does worse than
+        # What is left fades slowly, so overshooting can halve the steps. Where it does worse than
         # plain steps are sure to, as on graphs with closed cycles, it is given up.
         if residue > last_residue * damping**_STEPS_PER_PASS:
             stride = 1.0

@@ -18,6 +18,20 @@ _MAX_WAYS = 1000
 _BLOCK_ROWS = 10_000
 
 
+def frequent_hashes(
+    rows: DataFrame, keys: Sequence[Sequence[str]], share: float
+) -> list[list[int]]:
+    """For each key, the ``xxhash64`` of every value that over ``share`` of the rows have.
+
+    One pass fills a frequent-items sketch, which may name other values too, but never more than
+    ``1 / share``. The scan's tasks are limited so that few sketches are left to merge.
+    """
+    spark = rows.sparkSession
+    hashes = rows.select(*(F.xxhash64(*key).alias(f"key_{n}") for n, key in enumerate(keys)))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    return list(hashes.coalesce(tasks).freqItems(hashes.columns, support=share).first())
+
+
 @dataclass(frozen=True)
 class Salting:
     """Which values of ``key`` are hot, by hash, and over how many tasks each is spread."""
@@ -28,13 +42,9 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> Salting:
-        """Find every key with more rows than the average task gets, in one pass without shuffle.
-
-        The frequent-items sketch may name a few harmless keys too, and never more than ``ways``.
-        """
+        """Treat as hot every key with more rows than the average task of a shuffle gets."""
         ways = max(2, min(shuffle_width(rows.sparkSession), _MAX_WAYS))
-        hashes = rows.select(F.xxhash64(*key).alias("key"))
-        (hot,) = hashes.freqItems(["key"], support=1 / ways).first()
+        (hot,) = frequent_hashes(rows, [key], share=1 / ways)
         return cls(tuple(key), tuple(hot), ways)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import utc
+from daybook.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -43,14 +44,20 @@ def with_running_totals(
     time: str,
     value: str,
     totals: Mapping[str, Sequence[str]],
-    slice_seconds: int = utc.HOUR,
+    slice_seconds: int | None = None,
 ) -> DataFrame:
     """Add sums of ``value`` up to and including each row's time, one per ``{name: key}``.
 
-    If each key extends the one before it, all totals share a single shuffle of the rows.
+    Each key must extend the one before it, so that all totals share one shuffle of the rows.
+    Without ``slice_seconds``, the slices are cut from a sample to hold equally many rows, which
+    also spreads a burst within a single hour.
     """
-    own = rows.withColumns({SLICE: utc.slot(time, slice_seconds), _EDGE: F.lit(0)})
-    result = own.withColumns({name: F.col(value) for name in totals})
+    if slice_seconds:
+        own = rows.withColumn(SLICE, utc.slot(time, slice_seconds))
+    else:
+        ranges = rows.repartitionByRange(*next(iter(totals.values())), time)
+        own = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    result = own.withColumns({_EDGE: F.lit(0), **{name: F.col(value) for name in totals}})
     for name, key in totals.items():
         earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         openings = (

@@ -48,8 +48,8 @@ def repair(history: DataFrame, key: Sequence[str]) -> DataFrame:
 def audit(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count each key's versions and their faults, and say whether the key is ``sound``.
 
-    Every version is first judged as if followed by one with the same start. For the last of each
-    start, that verdict is then exchanged for the one against the real successor.
+    Every version is first counted as if followed by one with the same start. For the last of each
+    start, that count is then exchanged for the one against the real successor.
     """
     start, end = F.col(VALID_FROM), F.col(VALID_TO)
 

@@ -12,6 +12,7 @@ from daybook.columns import CORRUPTED, DAY
 from daybook.declaration import Feed
 from daybook.functions.json_fields import field_types
 from daybook.functions.text import from_text
+from daybook.operators.skew import frequent_hashes
 
 
 def profile_columns(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -73,8 +74,7 @@ def hot_values(raw: DataFrame, columns: Sequence[str], share: float = 0.01) -> D
     A frequent-items sketch names a bounded number of candidates per column, and a second scan
     counts only those. So the counts are exact although the long tail is never shuffled.
     """
-    hashes = raw.select(*(F.xxhash64(name).alias(name) for name in columns))
-    candidates = hashes.freqItems(list(columns), support=share / 2).first()
+    candidates = frequent_hashes(raw, [[name] for name in columns], share / 2)
     total = raw.count()
     entries = [
         F.when(

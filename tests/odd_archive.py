@@ -17,7 +17,8 @@ from daybook.sources.archive import SCHEMAS
 from tests.helpers import arrow_table
 
 # Ids that differ only in padding, case or Unicode form, or that sort differently in UTF-16.
-TRICKY = ["", " 7", "7", "007", "10", "9", "a", "A", "é", "é", "ﬁ", "\U0001f3a7", 'q"\\']
+TRICKY = ["", " 7", "7", "007", "10", "9", "a", "A"]
+TRICKY += ["\u00e9", "e\u0301", "\ufb01", "\U0001f3a7", 'q"\\']
 USER_IDS = TRICKY + [f"u{number}" for number in range(25)]
 UNREADABLE_TIMES = ["", "n/a", "2025-02-30T10:00:00", "03/10/2025 10:00", "0000-00-00 00:00:00"]
 FAR_TIMES = [datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(1970, 1, 1), datetime(2035, 1, 1)]

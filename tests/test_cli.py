@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 
 from daybook import cli
-from tests.helpers import data_files, june, play, user, write_drop
+from daybook.queries.history import users_as_of
+from tests.helpers import bag, data_files, june, play, user, write_drop
 
 RANGE = ["--from", "2025-06-01", "--to", "2025-06-03"]
 
@@ -11,7 +12,8 @@ RANGE = ["--from", "2025-06-01", "--to", "2025-06-03"]
 def test_a_run_reports_missing_days_and_accounts_for_the_others(spark, tmp_path, capsys):
     for environment in ("dev", "prod"):
         landing = tmp_path / environment / "landing"
-        write_drop(landing / "plays", june(1), play("1"), play("1"), "made-up broken line")
+        # The corrupted line is made up for the test.
+        write_drop(landing / "plays", june(1), play("1"), play("1"), "broken line")
         write_drop(landing / "plays", june(3), "")
         write_drop(landing / "users", june(1), user("1"))
     dev = ["--root", str(tmp_path / "dev")]
@@ -37,6 +39,14 @@ def test_a_run_reports_missing_days_and_accounts_for_the_others(spark, tmp_path,
     assert data_files(tmp_path / "prod") == production
 
 
+def test_a_query_can_be_written_to_a_folder(spark, archives, tmp_path):
+    output = str(tmp_path / "result")
+    arguments = ["query", "users_as_of", "--archive", archives["odd"], "--output", output]
+
+    assert cli.main(arguments, spark) == 0
+    assert bag(spark.read.parquet(output)) == bag(users_as_of(spark, archives["odd"]))
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -85,7 +85,7 @@ def test_field_types_tell_quoted_values_from_bare_ones(spark):
         '{"q\\"":"\\\\","":"' + '\\"' * 20_000 + '"}': ':string q":string',
         " {} ": "",
     }
-    # Lines corrupted on purpose.
+    # These corrupted lines are made up for the test.
     expected |= dict.fromkeys(["", "7", "null", '[{"a":1}]', '{"a":1', "{'a':1}", '{"a":NaN}'])
     expected |= dict.fromkeys(['{"a":1} x', '{"a":1},{"b":1}', '{"a":1},{"end":null}]'])
 

@@ -30,7 +30,7 @@ def test_values_arrive_as_text_under_their_exact_names(spark, tmp_path):
 
 
 def test_a_malformed_line_keeps_its_text_and_none_of_its_fields(spark, tmp_path):
-    # Lines corrupted on purpose.
+    # These corrupted lines are made up for the test.
     broken = ['{"play_id":"1","user_id":{"x":}', '{"play_id":"1', " Oops ", "{'play_id':'1'}", "7"]
     found = read_lines(spark, tmp_path, "", *broken, " \t\x0c", play("2"))
 

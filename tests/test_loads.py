@@ -30,7 +30,8 @@ def plans(load) -> list[str]:
 
 def test_a_drop_is_landed_whole_then_cleaned_and_quarantined(spark, source, locations):
     correction = play("1", created_at="2025-06-01T15:00:00", ms_played="45000")
-    faulty = [play("2", ms_played="-3"), play("3", ms_played="NaN"), "made-up broken line"]
+    # The corrupted line is made up for the test.
+    faulty = [play("2", ms_played="-3"), play("3", ms_played="NaN"), "broken line"]
     write_drop(source, june(2), play("1"), correction, *faulty)
     load = open_load(spark, PLAYS, locations)
     for _ in range(2):

@@ -32,7 +32,8 @@ def test_a_drop_adds_only_the_lines_that_its_day_lacks(bronze, tmp_path):
         assert stored <= data_files(tmp_path)
         return bronze.read().count()
 
-    lines = [play("1"), play("1"), play("1", ms_played="5"), "{}", "made-up junk", "other junk"]
+    # The corrupted lines are made up for the test.
+    lines = [play("1"), play("1"), play("1", ms_played="5"), "{}", "junk", "other junk"]
     assert size_after(1, *lines) == 5
     assert size_after(1, *lines) == 5
     assert size_after(1, *lines, play(None), name="b.json") == 6

@@ -19,7 +19,7 @@ from tests.helpers import at, bag, clean_plays, frame, rows
 
 CUT_OFF = pd.Timestamp(predictions.CUT_OFF)
 
-# Accuracy is judged on the sample data only; the odd rows are random and have nothing to learn.
+# Accuracy is checked on the sample data only; the odd rows are random and have nothing to learn.
 ARCHIVES = ["sf0.01", "odd"]
 
 
