@@ -17,3 +17,9 @@ LAST_DELIVERED = "last_delivered"
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 IS_CURRENT = "is_current"
+
+RESERVED = frozenset(
+    (DAY, SOURCE_FILE, INGESTED_AT, CORRUPTED)
+    + (EVENT_DATE, EFFECTIVE_AT, FAILED_RULES, FIRST_DELIVERED, LAST_DELIVERED)
+    + (VALID_FROM, VALID_TO, IS_CURRENT)
+)

@@ -71,6 +71,14 @@ class Feed:
         absent = sorted(set(self._named_columns()) - set(self.schema.names))
         if absent:
             raise DeclarationError(f"feed {self.name!r} names columns its schema lacks: {absent}")
+        taken = sorted(columns.RESERVED.intersection(map(str.lower, self.schema.names)))
+        if taken:
+            raise DeclarationError(f"feed {self.name!r} uses names that the loads add: {taken}")
+
+    def _check_are_times(self, *names: str) -> None:
+        for name in names:
+            if not isinstance(self.schema[name].dataType, TimestampType):
+                raise DeclarationError(f"feed {self.name!r} must declare {name} as a timestamp")
 
     def _named_columns(self) -> list[str]:
         return [*self.key, *(column for rule in self.rules for column in rule.columns)]
@@ -132,6 +140,10 @@ class EventFeed(Feed):
     order: tuple[str, ...]
     event_time: str
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._check_are_times(self.event_time)
+
     def _named_columns(self) -> list[str]:
         return [*super()._named_columns(), *self.order, self.event_time]
 
@@ -154,6 +166,7 @@ class DimensionFeed(Feed):
     def __post_init__(self) -> None:
         super().__post_init__()
         self.check_key_is_required()
+        self._check_are_times(*self.change_time)
         if not any(required(column) in self.rules for column in self.change_time):
             raise DeclarationError(f"feed {self.name!r} must require one of {self.change_time}")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def field_types(line: Column) -> Column:
     return _once(parsed, _fields_of_first)
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` a single time per row, however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)
 

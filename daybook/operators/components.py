@@ -25,11 +25,16 @@ def component_roots(links: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .distinct()
     )
-    while True:
-        stepped = materialize(_star_steps(edges))
-        edges = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return edges
+    while not _are_stars(edges):
+        edges = materialize(_star_steps(edges))
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to another has no further edge."""
+    ends = F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)).alias("end", "points")
+    degrees = edges.select(ends).groupBy("end").agg(F.max("points") & (F.count("*") > 1))
+    return degrees.toDF("end", "unsettled").where("unsettled").isEmpty()
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:
@@ -41,17 +46,14 @@ def _star_steps(edges: DataFrame) -> DataFrame:
     shortened = (
         Salting.of(edges, ["root"])
         .join(edges, onward, "left")
-        .groupBy("node", F.coalesce("least", "root").alias("root"))
-        .agg(F.max(F.isnotnull("least")).alias("moved"))
+        .select("node", F.coalesce("least", "root").alias("root"))
+        .distinct()
     )
     # Small star: a node keeps the edge to its least neighbour and hands it the others.
-    handed_on = F.col("root") != F.col("least")
+    pointer = F.coalesce(F.nullif(F.col("root"), F.col("least")), F.col("node"))
     return (
         Salting.of(edges, ["node"])
         .join(shortened, least_neighbours(shortened))
-        .groupBy(
-            F.when(handed_on, F.col("root")).otherwise(F.col("node")).alias("node"),
-            F.col("least").alias("root"),
-        )
-        .agg(F.max(F.col("moved") | handed_on).alias("moved"))
+        .select(pointer.alias("node"), F.col("least").alias("root"))
+        .distinct()
     )

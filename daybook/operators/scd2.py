@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import DAY, IS_CURRENT, VALID_FROM, VALID_TO
 
-ACTION = "action"
+ACTION = "_action"
 
 
 def split_current(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +54,7 @@ def trace_snapshot(
     tracked: Sequence[str],
     change_time: str,
 ) -> DataFrame:
-    """Like :func:`apply_snapshot`, with an ``action`` that says what happened to each version.
+    """Like :func:`apply_snapshot`, with an ``_action`` that says what happened to each version.
 
     It is ``opened``, ``closed``, ``carried`` (still current) or ``past`` (closed before). Only
     current versions meet the snapshot, in one join; past ones pass through without a shuffle.

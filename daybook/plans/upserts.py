@@ -14,6 +14,7 @@ from daybook.columns import DAY, EFFECTIVE_AT, EVENT_DATE, FIRST_DELIVERED, LAST
 from daybook.declaration import DimensionFeed, EventFeed, extended
 from daybook.operators import refine
 from daybook.operators.cleaning import keep_latest
+from daybook.operators.matching import possible_matches
 from daybook.session import run_together
 from daybook.sources.published import PublishedTable
 from daybook.sources.scratch import materialize
@@ -45,8 +46,12 @@ class LatestEvents:
         A correction can move an event to any day, so the stored keys are searched in full.
         """
         key = list(self.feed.key)
-        incoming = materialize(refine.distinct_events(self.feed, raw))
-        moves = self.table.read().join(incoming.select(*key, F.col(EVENT_DATE).alias("_to")), key)
+        incoming = refine.distinct_events(self.feed, raw)
+        if not self.table.partitions():
+            return incoming, []
+        incoming = materialize(incoming)
+        stored = possible_matches(self.table.read(), incoming, key)
+        moves = stored.join(incoming.select(*key, F.col(EVENT_DATE).alias("_to")), key)
         ends = moves.select(F.explode(F.array(EVENT_DATE, "_to")).alias(EVENT_DATE))
         return incoming, partitions_of(ends, EVENT_DATE)
 

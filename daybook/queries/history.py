@@ -54,7 +54,8 @@ def scd2_current_history_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scd2_union_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All versions after the next extract, each with the ``action`` that the extract took on it."""
     history = _sound_history(spark, sf_dir)
-    return scd2.trace_snapshot(history, _next_snapshot(spark, sf_dir), *_TRACKING)
+    traced = scd2.trace_snapshot(history, _next_snapshot(spark, sf_dir), *_TRACKING)
+    return traced.withColumnRenamed(scd2.ACTION, "action")
 
 
 def scd2_open_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -161,4 +162,4 @@ def _all_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _versions_that_were(spark: SparkSession, sf_dir: str, action: str) -> DataFrame:
-    return scd2_union_versions(spark, sf_dir).where(F.col(scd2.ACTION) == action).drop(scd2.ACTION)
+    return scd2_union_versions(spark, sf_dir).where(F.col("action") == action).drop("action")

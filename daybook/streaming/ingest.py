@@ -11,6 +11,7 @@ from daybook.columns import DAY, EFFECTIVE_AT, EVENT_DATE
 from daybook.declaration import DimensionFeed, EventFeed, Feed, extended
 from daybook.operators import refine, scd2, versions
 from daybook.operators.cleaning import keep_latest
+from daybook.operators.matching import possible_matches
 from daybook.session import run_together
 from daybook.sources import landing
 from daybook.sources.published import PublishedTable
@@ -123,4 +124,5 @@ class FirstArrivals(Consumer):
         key = list(self.feed.key)
         valid = refine.valid_rows(self.feed, batch).withColumn("_earliness", -F.unix_date(DAY))
         firsts = keep_latest(valid, key, ["_earliness", *self.feed.order], cluster_by_key=True)
-        self.output.append(firsts.join(self.output.read().select(*key), key, "left_anti"))
+        passed_on = possible_matches(self.output.read().select(*key), valid, key)
+        self.output.append(firsts.join(passed_on, key, "left_anti"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -28,13 +28,13 @@ def _totals_schema(groups: str) -> StructType:
     return StructType.fromDDL(f"{groups}, plays long, total_ms long")
 
 
-def _count_plays(plays: DataFrame, *groups) -> DataFrame:
+def _count_plays(plays: DataFrame, *groups: Column | str) -> DataFrame:
     return plays.groupBy(*groups).agg(
         F.count("*").alias("plays"), F.sum("ms_played").alias("total_ms")
     )
 
 
-def _add_up(totals: DataFrame, *groups) -> DataFrame:
+def _add_up(totals: DataFrame, *groups: Column | str) -> DataFrame:
     return totals.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in ("plays", "total_ms")))
 
 
@@ -117,6 +117,7 @@ class ClosedDays(Consumer):
         self.closed.overwrite(_add_up(fresh, EVENT_DATE))
 
     def _closes(self, drop: str) -> str:
+        """The latest event day that is closed once this drop has been read."""
         return str(date.fromisoformat(drop) - timedelta(self.wait_days))
 
 

@@ -76,6 +76,8 @@ def test_a_rule_can_compare_columns(spark):
         (PLAYS, {"order": ("absent",)}),
         (PLAYS, {"event_time": "absent"}),
         (PLAYS, {"rules": (required("absent"),)}),
+        (PLAYS, {"event_time": "ms_played"}),
+        (PLAYS, {"schema": PLAYS.silver_schema}),
         (USERS, {"tracked": ("absent",)}),
         (USERS, {"change_time": ("updated_at",)}),
         (USERS, {"rules": (required("created_at"),)}),

@@ -4,8 +4,18 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
-
-from daybook import PLAYS, USERS, Locations, MissingDrop, at_least, open_load
+from pyspark.sql.types import StructType
+
+from daybook import (
+    PLAYS,
+    USERS,
+    DimensionFeed,
+    Locations,
+    MissingDrop,
+    at_least,
+    open_load,
+    required,
+)
 from daybook.plans import drills
 from tests.helpers import bag, data_files, frame, june, play, rows, user, write_drop
 
@@ -129,6 +139,27 @@ def test_a_late_or_corrected_extract_restates_the_history(spark, source, locatio
     assert plans_after(1, moved_to("student", 1)) == ["student", "basic", "family", "plus"]
 
 
+def test_another_dimension_can_have_a_typed_composite_key(spark, source, locations):
+    prices = DimensionFeed(
+        name="prices",
+        schema=StructType.fromDDL("shop int, sku long, action string, version int, at timestamp"),
+        key=("shop", "sku"),
+        rules=(required("shop"), required("sku"), required("at")),
+        tracked=("action",),
+        change_time=("at",),
+    )
+    first = {"shop": 1, "sku": 7, "version": 1, "at": "2025-06-01"}
+    write_drop(source, june(1), first, first | {"shop": 2})
+    write_drop(source, june(2), first | {"sku": "007", "action": "sale", "version": 2})
+    load = open_load(spark, prices, locations)
+    expected = [(1, None, 1, False), (1, "sale", 2, True), (2, None, 1, True)]
+
+    for runs in ([[june(1)], [june(2)]], [[june(1), june(2)]]):
+        for days in runs:
+            load.run(str(source), *days)
+        assert bag(load.silver.read(), "shop", "action", "version", "is_current") == bag(expected)
+
+
 def test_loads_continue_an_imported_history(spark, source, locations):
     load = open_load(spark, USERS, locations)
     opened = {"created_at": datetime(2020, 1, 1), "valid_from": datetime(2020, 1, 1)}

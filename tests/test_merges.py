@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from daybook import PLAYS
+from daybook.operators.matching import possible_matches
 from daybook.plans import merges
 from daybook.sources import landing
 from daybook.sources.catalog import CatalogBronze
@@ -100,3 +101,17 @@ def test_an_insert_only_merge_never_matches_null_keys(spark, tmp_path):
         merges.insert_unmatched(table, frame(spark, schema, records), ["id", "snapshot_date"])
 
     assert bag(table.read(), "id", "n") == {("1", 1): 1, ("", 2): 2, (None, 2): 2}
+
+
+def test_the_filter_before_a_merge_keeps_every_match_and_few_other_rows(spark):
+    stored, batch = spark.range(100_000), spark.range(95_000, 105_000)
+    kept = possible_matches(stored, batch, ["id"])
+
+    assert kept.where("id >= 95000").count() == 5_000
+    assert kept.where("id < 95000").count() < 95_000 * 0.02
+
+
+def test_the_keys_of_too_large_a_batch_are_not_broadcast(spark):
+    stored = spark.range(100)
+
+    assert possible_matches(stored, spark.range(11), ["id"], max_rows=10) is stored

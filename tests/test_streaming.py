@@ -102,6 +102,16 @@ def test_first_arrivals(spark, tmp_path, feed_with_crash, expected):
     assert bag(stream.output.read()) == expected("stream_distinct_plays")
 
 
+def test_first_arrivals_from_batches_that_are_small_beside_the_past(
+    spark, tmp_path, feed_with_crash, expected
+):
+    stream = ingest.FirstArrivals(spark, IDENTIFIED_PLAYS, str(tmp_path))
+    last_two_days = "int(snapshot_date > '2025-10-06') + int(snapshot_date > '2025-10-07')"
+    feed_with_crash(stream, PLAYS, last_two_days)
+
+    assert bag(stream.output.read()) == expected("stream_distinct_plays")
+
+
 def test_hourly_totals(spark, tmp_path, feed_with_crash, expected):
     stream = totals.HourlyListening(spark, str(tmp_path))
     feed_with_crash(stream, PLAYS, SHUFFLED_ROWS)
