@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import DAY
 from daybook.feeds import FEEDS
@@ -20,16 +21,22 @@ EXIT_MISSING_DROP = 3
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command and return its exit status. Without a session, one is built."""
+    """Run a command and return its exit status. Without a session, set up that and logging."""
     parser = _parser()
     options = parser.parse_args(argv)
+    if options.command is _queries:
+        return _queries()
     if "first" in options:
         options.last = options.last or options.first
         if options.last < options.first:
             parser.error("--to lies before --from")
     if "feeds" in options:
         options.feeds = [feed for name, feed in FEEDS.items() if name in options.feeds]
-    return options.command(spark or build_session(), options)
+    if spark is None:
+        logging.basicConfig(format="%(message)s")
+        logging.getLogger("daybook").setLevel(logging.INFO)
+        spark = build_session()
+    return options.command(spark, options)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -76,6 +83,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _queries() -> int:
+    """List the queries and what each returns."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     environment = argparse.ArgumentParser(add_help=False)
     environment.add_argument(
@@ -101,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         ("backfill", _backfill, [environment, days]),
         ("compact", _compact, [environment]),
         ("query", _query, [query]),
+        ("queries", _queries, []),
     ):
         summary = {"help": command.__doc__, "description": command.__doc__}
         commands.add_parser(name, parents=arguments, **summary).set_defaults(command=command)
@@ -113,10 +128,10 @@ def _root(text: str) -> str:
     return text.rstrip("/")
 
 
-def _named_query(name: str):
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     known = all_queries()
     if name not in known:
-        raise argparse.ArgumentTypeError(f"no query {name!r}; there are {', '.join(sorted(known))}")
+        raise argparse.ArgumentTypeError(f"no query {name!r}; 'daybook queries' lists them")
     return known[name]
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,14 @@ def cast_to_schema(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()
     missing = [name for name in (*schema.names, *keep) if name not in present]
     if missing:
         raise AnalysisException(f"the input lacks the declared columns {missing}: {list(present)}")
-    typed = (_typed(field.name, present[field.name], field.dataType) for field in schema)
+    context = rows.sparkSession.sparkContext
+    typed = (_typed(context, field.name, present[field.name], field.dataType) for field in schema)
     return rows.select(*typed, *keep)
 
 
-@cache
-def _typed(name: str, source: DataType, target: DataType) -> Column:
+@lru_cache(maxsize=1024)
+def _typed(context: SparkContext, name: str, source: DataType, target: DataType) -> Column:
+    """Building a cast takes many calls to the JVM, so it is kept for the life of the context."""
     value = F.col(f"`{name}`")
     if isinstance(source, StringType):
         return from_text(value, target).alias(name)

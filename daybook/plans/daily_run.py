@@ -18,7 +18,7 @@ from daybook.declaration import Feed
 from daybook.plans.loads import Locations, days_between, open_load
 from daybook.quality.health import row_counts
 from daybook.session import run_together
-from daybook.sources.landing import has_drop
+from daybook.sources.landing import missing_days
 
 
 def landing_folder(root: str, feed: Feed) -> str:
@@ -40,10 +40,10 @@ def run_days(
 
     def run_feed(feed: Feed) -> list[tuple[str, date]]:
         source = landing_folder(root, feed)
-        delivered = [day for day in days if has_drop(spark, source, day)]
-        if delivered:
+        missing = missing_days(spark, source, days)
+        if delivered := set(days) - set(missing):
             open_load(spark, feed, Locations.under(root, feed)).run(source, *delivered)
-        return [(feed.name, day) for day in days if day not in delivered]
+        return [(feed.name, day) for day in missing]
 
     outcomes = run_together(spark, (partial(run_feed, feed) for feed in feeds))
     return [gap for missing in outcomes for gap in missing]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import IS_CURRENT
 from daybook.declaration import DimensionFeed
-from daybook.plans.loads import DimensionLoad, EventLoad, Locations, RawDays
+from daybook.plans.loads import DimensionLoad, EventLoad, FeedLoad, Locations, RawDays
 from daybook.sources.published import PublishedTable
 
 
@@ -18,6 +18,15 @@ class Interrupted(RuntimeError):
     """A drill has stopped the run."""
 
 
+def rehearse(drill: FeedLoad, source: str, day: str) -> None:
+    """Run a day with one of the loads below, and make sure that it did break off."""
+    try:
+        drill.run(source, day)
+    except Interrupted:
+        return
+    raise RuntimeError(f"{type(drill).__name__} ran to its end")
+
+
 class StopsAfterBronze(EventLoad):
     """Writes Bronze and neither of the other tables."""
 

@@ -7,6 +7,7 @@ run that stopped anywhere is finished by running the same day again.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from daybook.sources import landing
 from daybook.sources.published import PublishedTable
 from daybook.sources.table import Table, empty_frame, in_partitions, partitions_of
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -72,6 +75,7 @@ class FeedLoad(ABC):
         if landed := self.land(source, *days):
             self.write_silver(self.bronze, landed)
             self.write_quarantine(self.bronze.read(landed), landed)
+            _log.info("%s: loaded %s", self.feed.name, ", ".join(landed))
 
     def land(self, source: str, *days: date | str) -> list[str]:
         """Replace days of Bronze with their drops, without a shuffle. Returns the days' names."""
@@ -153,6 +157,7 @@ class DimensionLoad(FeedLoad):
             snapshots = refine.daily_snapshots(self.feed, raw)
             history = scd2.replay_snapshots(history, snapshots, *tracking)
         self.silver.publish(history, label=f"days {pending[0]} {pending[-1]}")
+        _log.info("%s: history updated for %s to %s", self.feed.name, pending[0], pending[-1])
 
     def _starting_point(self, day: str, stored: list[str]) -> tuple[DataFrame, list[str]]:
         """The newest history that owes nothing to ``day`` or later, and the days to apply to it.

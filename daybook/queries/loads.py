@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +69,7 @@ def plays_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     for day in days:
         if day == days[-1]:
             for stopping_load in (drills.StopsAfterBronze, drills.StopsAfterSilver):
-                with suppress(drills.Interrupted):
-                    stopping_load(spark, PLAYS, locations).run(source, day)
+                drills.rehearse(stopping_load(spark, PLAYS, locations), source, day)
         EventLoad(spark, PLAYS, locations).run(source, day)
     return _both_layers(EventLoad(spark, PLAYS, locations))
 
@@ -84,8 +82,7 @@ def users_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     for day in days[:-1]:
         load.run(source, day)
     for day in days[-1:]:
-        with suppress(drills.Interrupted):
-            drills.FailsWritingHistory(spark, USERS, locations).run(source, day)
+        drills.rehearse(drills.FailsWritingHistory(spark, USERS, locations), source, day)
     failed = load.silver.read().select(F.lit("failed").alias("stage"), "*")
     for day in days[-1:]:
         load.run(source, day)

@@ -15,7 +15,7 @@ _PARALLEL_JOBS = 8
 def build_session(app_name: str = "daybook") -> SparkSession:
     """A session for the command line. Master, memory and storage come from ``spark-submit``.
 
-    No result depends on these settings, so any other session works as well.
+    It opens no web UI. No result depends on these settings, so any other session works as well.
     """
     return (
         SparkSession.builder.appName(app_name)

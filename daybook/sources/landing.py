@@ -17,7 +17,7 @@ from daybook.functions.json_fields import STRICT_JSON
 from daybook.functions.text import to_text
 from daybook.session import run_together
 from daybook.sources import files
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import scratch_folder, scratch_scope
 from daybook.sources.table import Table
 
 _READ_OPTIONS = {
@@ -37,18 +37,18 @@ def day_name(day: date | str) -> str:
     return date.fromisoformat(str(day)).isoformat()
 
 
-def has_drop(spark: SparkSession, source: str, day: date | str) -> bool:
-    """Whether the source has delivered a folder for the day, be it empty."""
-    return files.exists(spark, f"{source}/{day_name(day)}")
+def missing_days(spark: SparkSession, source: str, days: Sequence[date | str]) -> list:
+    """Those of the days for which the source has delivered no folder, not even an empty one."""
+    folders = set(files.names_in(spark, source))
+    return [day for day in days if day_name(day) not in folders]
 
 
 def read_drops(
     spark: SparkSession, feed: Feed, source: str, days: Sequence[date | str]
 ) -> DataFrame:
     """The days' drops as Bronze rows: declared fields as text, malformed lines, and provenance."""
-    for day in days:
-        if not has_drop(spark, source, day):
-            raise MissingDrop(f"{source} has no folder for {day}")
+    if missing := missing_days(spark, source, days):
+        raise MissingDrop(f"{source} has no folder for {', '.join(map(str, missing))}")
     return _bronze_rows(spark.read, feed, [f"{source}/{day_name(day)}" for day in days])
 
 
@@ -95,16 +95,16 @@ def write_drops(rows: DataFrame, target: str) -> list[str]:
     spark = rows.sparkSession
     fields = [field for field in rows.schema if field.name != DAY]
     spelled = [to_text(F.col(field.name), field.dataType).alias(field.name) for field in fields]
-    text = rows.select(*spelled, DAY)
-    by_day = Table(spark, scratch_folder(spark, "export"), text.schema)
-    by_day.append(text)
-    days = [day_name(day) for day in by_day.partitions()]
 
-    def export(day: str) -> None:
-        records = spark.read.schema(text.schema).parquet(by_day.folder(day)).drop(DAY)
+    def export(folder: str, day: str) -> None:
+        records = spark.read.schema(rows.schema).parquet(folder).select(*spelled)
         records.write.mode("overwrite").json(f"{target}/{day}")
 
-    run_together(spark, (partial(export, day) for day in days))
+    with scratch_scope(spark):
+        by_day = Table(spark, scratch_folder(spark, "export"), rows.schema)
+        by_day.append(rows)
+        days = [day_name(day) for day in by_day.partitions()]
+        run_together(spark, (partial(export, by_day.folder(day), day) for day in days))
     return days
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.declaration import Feed
+from daybook.sources import files
 from daybook.sources.landing import file_stream
 from daybook.sources.scratch import scratch_scope
+from daybook.sources.table import partitions_of
 
 
 def stream_records(
@@ -59,3 +61,31 @@ class Consumer(ABC):
     def catch_up(self, rows: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
         self.start(rows, availableNow=True).awaitTermination()
+
+
+class WholeDayConsumer(Consumer):
+    """A consumer whose results are only right if each day comes in a single batch.
+
+    It notes the batch of each day beside its checkpoint, and stops the stream before writing
+    anything if a day comes in two batches, or out of order where ``needs_order`` is set.
+    """
+
+    needs_order = True
+
+    @abstractmethod
+    def consume_days(self, batch: DataFrame, days: list[str], label: str) -> None:
+        """Store a batch that holds all rows of ``days``."""
+
+    def consume(self, batch: DataFrame, label: str) -> None:
+        days = partitions_of(batch)
+        if not days:
+            return
+        ledger = f"{self.checkpoint}/days"
+        noted = [day for day in files.names_in(self.spark, ledger) if not day.startswith("_")]
+        for day in noted:
+            conflicts = day >= days[0] if self.needs_order else day in days
+            if conflicts and files.read_note(self.spark, f"{ledger}/{day}") != label:
+                raise ValueError(f"rows of {days} came after {day} had been processed as a whole")
+        for day in set(days) - set(noted):
+            files.write_note(self.spark, f"{ledger}/{day}", label)
+        self.consume_days(batch, days, label)

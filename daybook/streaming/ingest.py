@@ -16,7 +16,7 @@ from daybook.session import run_together
 from daybook.sources import landing
 from daybook.sources.published import PublishedTable
 from daybook.sources.table import Table, in_partitions, partitions_of
-from daybook.streaming.consumer import Consumer
+from daybook.streaming.consumer import Consumer, WholeDayConsumer
 
 
 class BronzeIngest:
@@ -80,7 +80,7 @@ class SilverEvents(Consumer):
         run_together(self.spark, [merge_valid, add_invalid])
 
 
-class DimensionHistory(Consumer):
+class DimensionHistory(WholeDayConsumer):
     """A type-2 history from batches of whole extracts, in order of their days."""
 
     def __init__(self, spark: SparkSession, feed: DimensionFeed, root: str) -> None:
@@ -94,7 +94,7 @@ class DimensionHistory(Consumer):
         if not self.history.editions():
             self.history.publish(versions.repair(history, self.feed.key))
 
-    def consume(self, batch: DataFrame, label: str) -> None:
+    def consume_days(self, batch: DataFrame, days: list[str], label: str) -> None:
         def advance() -> None:
             snapshots = refine.daily_snapshots(self.feed, batch)
             advanced = scd2.replay_snapshots(
@@ -103,7 +103,7 @@ class DimensionHistory(Consumer):
             self.history.publish_once(advanced, label)
 
         def quarantine() -> None:
-            self.quarantine.overwrite(refine.rejected_rows(self.feed, batch))
+            self.quarantine.overwrite(refine.rejected_rows(self.feed, batch), days)
 
         run_together(self.spark, [advance, quarantine])
 

@@ -21,7 +21,7 @@ from daybook.sources import files
 from daybook.sources.published import PublishedTable
 from daybook.sources.scratch import materialize
 from daybook.sources.table import Table, in_partitions, partitions_of
-from daybook.streaming.consumer import Consumer
+from daybook.streaming.consumer import Consumer, WholeDayConsumer
 
 
 def _totals_schema(groups: str) -> StructType:
@@ -73,7 +73,7 @@ class HourlyListening(Consumer):
         self.totals.publish_once(untouched.unionByName(recounted).hint("rebalance"), label)
 
 
-class ClosedDays(Consumer):
+class ClosedDays(WholeDayConsumer):
     """Publishes each event day's totals once, from whole drops in order.
 
     A day closes when a drop dated ``wait_days`` after it has been read. Only the drops' dates move
@@ -89,10 +89,7 @@ class ClosedDays(Consumer):
         self.by_drop = Table(spark, f"{root}/by_drop", extended(schema, {DAY: DateType()}))
         self.set_aside = Table(spark, f"{root}/set_aside", PLAYS.silver_schema)
 
-    def consume(self, batch: DataFrame, label: str) -> None:
-        days = partitions_of(batch)
-        if not days:
-            return
+    def consume_days(self, batch: DataFrame, days: list[str], label: str) -> None:
         in_time, others = split_valid_invalid(
             materialize(refine.daily_events(PLAYS, batch)),
             F.datediff(DAY, EVENT_DATE).between(0, self.wait_days),
@@ -109,28 +106,30 @@ class ClosedDays(Consumer):
         drops = self.by_drop.partitions()
         earlier = [drop for drop in drops if drop < days[0]]
         closed_before = self._closes(max(earlier)) if earlier else str(date.min)
-        published = [day for day in self.closed.partitions() if day > closed_before]
+        published = self.closed.read(d for d in self.closed.partitions() if d > closed_before)
         day = F.col(EVENT_DATE)
         due = (day > closed_before) & (day <= self._closes(days[-1]))
         counts = self.by_drop.read(drop for drop in drops if drop > closed_before)
-        fresh = counts.where(due & ~in_partitions(published, EVENT_DATE))
-        self.closed.overwrite(_add_up(fresh, EVENT_DATE))
+        totals = _add_up(counts.where(due), EVENT_DATE)
+        self.closed.append(totals.join(published, EVENT_DATE, "left_anti"))
 
     def _closes(self, drop: str) -> str:
         """The latest event day that is closed once this drop has been read."""
         return str(date.fromisoformat(drop) - timedelta(self.wait_days))
 
 
-class PlanListening(Consumer):
+class PlanListening(WholeDayConsumer):
     """Totals per event day and the plan in force at play time, from whole drops in any order."""
 
+    needs_order = False
+
     def __init__(self, spark: SparkSession, root: str, history: DataFrame) -> None:
         super().__init__(spark, f"{root}/checkpoint")
         self.spans = user_spans(history)
         schema = _totals_schema("event_date date, plan_tier string")
         self.totals = PublishedTable(spark, f"{root}/totals", schema)
 
-    def consume(self, batch: DataFrame, label: str) -> None:
+    def consume_days(self, batch: DataFrame, days: list[str], label: str) -> None:
         plays = with_user_version(refine.daily_events(PLAYS, batch), self.spans)
         both = self.totals.read().unionByName(_count_plays(plays, EVENT_DATE, "plan_tier"))
         self.totals.publish_once(_add_up(both, EVENT_DATE, "plan_tier"), label)

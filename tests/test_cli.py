@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from daybook import cli
+from daybook.queries import all_queries
 from daybook.queries.history import users_as_of
 from tests.helpers import bag, data_files, june, play, user, write_drop
 
@@ -47,6 +48,14 @@ def test_a_query_can_be_written_to_a_folder(spark, archives, tmp_path):
     assert bag(spark.read.parquet(output)) == bag(users_as_of(spark, archives["odd"]))
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert cli.main(["queries"]) == 0
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+
+    assert purposes.keys() == all_queries().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -180,6 +180,19 @@ def test_a_closed_day_is_never_touched_again(spark, tmp_path, send):
     assert data_files(tmp_path / "closed") == published
 
 
+@pytest.mark.parametrize("straggling_day", [2, 3])
+def test_a_split_or_overtaken_day_stops_a_stream_that_needs_whole_days(
+    spark, tmp_path, send, straggling_day
+):
+    stream = totals.ClosedDays(spark, str(tmp_path / "tables"))
+    send(stream, 3, play("1"))
+    stored = data_files(tmp_path / "tables")
+
+    with pytest.raises(StreamingQueryException, match="processed as a whole"):
+        send(stream, 4, play("2", snapshot_date=june(straggling_day)))
+    assert data_files(tmp_path / "tables") == stored
+
+
 def test_an_old_file_that_appears_late_is_landed_once_under_its_day(spark, tmp_path):
     source = tmp_path / "users"
     stream = ingest.BronzeIngest(spark, USERS, str(source), str(tmp_path))
