@@ -12,6 +12,7 @@ days AS (
             ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows
     FROM calendar LEFT JOIN drops USING (feed, snapshot_date)
 )
-SELECT *, CASE WHEN delivered_rows = 0 THEN 'missing' WHEN delivered_rows < usual_rows / 2 THEN 'low'
+SELECT *, CASE WHEN delivered_rows = 0 THEN 'missing'
+    WHEN delivered_rows < usual_rows / 2 THEN 'low'
     WHEN delivered_rows > usual_rows * 1.5 THEN 'high' ELSE 'ok' END AS status
 FROM days

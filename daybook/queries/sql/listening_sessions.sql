@@ -6,7 +6,7 @@ flagged AS (
     FROM timed
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY played_at) AS session
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY user_id ORDER BY played_at) AS session
     FROM flagged
 )
 SELECT user_id, min(played_at) AS session_start, max(ended_at) AS session_end,

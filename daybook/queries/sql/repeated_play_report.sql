@@ -1,6 +1,7 @@
 WITH @plays,
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY play_id ORDER BY created_at DESC NULLS LAST) = 1 AS is_latest
+    SELECT *,
+        rank() OVER (PARTITION BY play_id ORDER BY created_at DESC NULLS LAST) = 1 AS is_latest
     FROM records WHERE play_id IS NOT NULL
 )
 SELECT play_id, count(*) AS copies, count(DISTINCT place) AS variants,

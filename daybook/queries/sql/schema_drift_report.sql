@@ -12,6 +12,7 @@ fields AS (
     QUALIFY row_number() OVER (PARTITION BY line_no, field.key ORDER BY field.id DESC) = 1
 )
 SELECT feed, snapshot_date, field_name, json_type, count(*) AS line_count,
-    field_name IN string_split(if(feed = 'plays', '@play_fields', '@user_fields'), ', ') AS declared,
+    field_name IN string_split(if(feed = 'plays', '@play_fields', '@user_fields'), ', ')
+        AS declared,
     min(snapshot_date) OVER (PARTITION BY feed, field_name, json_type) AS first_seen
 FROM fields GROUP BY feed, snapshot_date, field_name, json_type

@@ -6,7 +6,7 @@ flagged AS (
     FROM records WHERE is_valid AND played_at IS NOT NULL AND device_id <> ''
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_id ORDER BY played_at) AS session
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY device_id ORDER BY played_at) AS session
     FROM flagged
 )
 SELECT device_id, min(played_at) AS session_start, max(played_at) AS last_start, count(*) AS records
