@@ -32,7 +32,8 @@ def hourly_peaks(plays: DataFrame) -> DataFrame:
     """The most plays running at once in each hour, and when that was first reached.
 
     Each minute finds its peak by itself, relative to the number running when it began. Those
-    opening numbers are a running sum over the minutes, itself taken a day at a time.
+    opening numbers are a running sum over the minutes, itself taken a day at a time, so the only
+    window without a partition sees one row per day.
     """
     in_minute = Window.partitionBy("minute").orderBy("at")
     is_start = F.col("started") > 0

@@ -9,6 +9,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.analytics.networks import account_groups
 from daybook.operators.overlap import top_overlaps
@@ -111,3 +112,11 @@ def test_overlaps_are_exact_however_the_members_are_divided(spark, small_reach,
 
     source = frame(spark, "member int, item string", holdings)
     assert bag(top_overlaps(source, 3, min_shared, small_reach)) == bag(expected)
+
+
+def test_a_member_that_holds_everything_is_counted_without_its_billions_of_pairs(spark):
+    items = spark.range(100_000).toDF("item")
+    couples = items.withColumn("member", F.expr("item div 2"))
+    found = top_overlaps(couples.unionByName(items.withColumn("member", F.lit(-1))))
+
+    assert bag(found) == bag((item, 1, item ^ 1, 2, 1.0) for item in range(100_000))

@@ -13,7 +13,9 @@ from daybook.operators.numbering import consecutive_rows, numbered
 from daybook.operators.sessions import merge_spans
 from daybook.operators.skew import repeat_rows, salted_join
 from daybook.operators.sliced import with_next, with_previous, with_running_totals
-from tests.helpers import at, bag, frame
+from daybook.session import shuffle_width
+from daybook.sources.table import Table
+from tests.helpers import at, bag, data_files, frame, june
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +124,23 @@ def test_spark_can_split_the_as_of_join_where_a_single_hour_is_hot(large):
     assert largest_task_share(timeline.join_as_of(burst, spans, ["key"], "at")) < 0.3
 
 
+def test_a_write_splits_only_the_shuffle_partition_of_a_large_day(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    offset = (F.col("id") % 100).cast("int")
+    day = F.when(offset < 5, F.date_add(F.lit(june(1)), offset)).otherwise(june(2))
+    records = session.range(100_000, numPartitions=8).withColumn("snapshot_date", day)
+    table = Table(session, str(tmp_path), records.schema)
+
+    table.overwrite(records)
+
+    target = F.pmod(F.hash("snapshot_date"), F.lit(shuffle_width(session))).alias("target")
+    targets = dict(rows(records.select("snapshot_date", target).distinct()))
+    for stored_day, partition in targets.items():
+        files = len(data_files(table.folder(str(stored_day))))
+        assert files >= 4 if partition == targets[june(2)] else files == 1
+
+
 def test_a_gap_of_exactly_the_limit_keeps_a_session_and_a_long_span_bridges_others(spark):
     spans = [(0, 5), (35, 36), (66.001, 300), (100, 101), (329, 329), (400, 400), (400, 401)]
     records = [(1, at(start), at(end), 1) for start, end in spans]
