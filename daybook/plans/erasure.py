@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from daybook.operators.skew import salted_join
 from daybook.sources.scratch import materialize
 from daybook.sources.table import Table, in_partitions, partitions_of
 
+_log = logging.getLogger(__name__)
+
 
 def departed_users(extracts: DataFrame, history: DataFrame, recent_days: int = 3) -> DataFrame:
     """Known users with no row, valid or not, in the latest extracts.
@@ -48,6 +52,8 @@ def erase(table: Table, users: DataFrame) -> DataFrame:
     affected = partitions_of(before.where(F.col("users_erased") > 0), table.partition)
     if affected:
         table.rewrite(salted_join(table.read(affected), users, ["user_id"], "left_anti"), affected)
+    for folder in table.leftovers():
+        _log.warning("%s was left by a killed write and may still hold erased rows", folder)
     after = table.read().groupBy(table.partition).agg(F.count("*").alias("rows_after"))
     return (
         before.join(after, table.partition, "left")

@@ -151,6 +151,16 @@ class Table:
             done = f"{self._journal}/done/{plan['label']}"
             files.move(self.spark, f"{self._journal}/pending", done)
 
+    def leftovers(self) -> list[str]:
+        """Working folders of killed writes. Nothing reads them, and the library leaves them be."""
+        in_use = ("done", "pending", (self._note("pending") or {}).get("rows"))
+        staged = [name for name in files.names_in(self.spark, self._journal) if name not in in_use]
+        return [f"{self._journal}/{name}" for name in staged] + [
+            f"{self.path}/{name}"
+            for name in files.names_in(self.spark, self.path)
+            if name.startswith(("_temporary", ".spark-staging"))
+        ]
+
     @property
     def _journal(self) -> str:
         return f"{self.path}/_rewrites"

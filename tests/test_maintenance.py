@@ -130,6 +130,20 @@ def test_erasure_reaches_superseded_editions(spark, tmp_path):
     assert set(rows(spark.read.parquet(*map(str, data_files(tmp_path))))) == {("stays",)}
 
 
+def test_erasure_names_the_leftovers_that_it_cannot_clean(spark, tmp_path, caplog):
+    extracts = frame(spark, USERS.raw_schema, delivered(1, user("gone")))
+    table = Table(spark, str(tmp_path), USERS.raw_schema)
+    table.overwrite(extracts)
+    abandoned = [f"{tmp_path}/_rewrites/abandoned", f"{tmp_path}/.spark-staging-abandoned"]
+    for folder in abandoned:
+        extracts.write.parquet(folder)
+
+    erasure.erase(table, extracts)
+
+    assert table.leftovers() == abandoned
+    assert all(folder in caplog.text for folder in abandoned)
+
+
 @pytest.mark.parametrize("archive", ["sf0.01", "odd"])
 def test_a_sample_has_about_its_share_of_users_with_all_their_rows(spark, archives, archive):
     counts = [

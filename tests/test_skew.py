@@ -15,7 +15,7 @@ from daybook.operators.skew import repeat_rows, salted_join
 from daybook.operators.sliced import with_next, with_previous, with_running_totals
 from daybook.session import shuffle_width
 from daybook.sources.table import Table
-from tests.helpers import at, bag, data_files, frame, june
+from tests.helpers import at, bag, data_files, frame, june, rows
 
 
 @pytest.fixture(scope="module")
