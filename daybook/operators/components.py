@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import Salting
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import materialize, release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_star_steps(edges))
+        finished, edges = edges, materialize(_star_steps(edges))
+        release(finished)
     return edges
 
 

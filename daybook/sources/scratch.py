@@ -10,12 +10,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,9 +40,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            system, location = files.locate(spark, folder)
-            system.delete(location, True)
-            system.cancelDeleteOnExit(location)
+            _free(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,17 +49,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives any executor, and its known size and columnar layout let
     Spark plan the steps that follow.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. No other frame is accepted."""
+    for rows in stored:
+        _free(rows.sparkSession, _folder_of.pop(rows))
+
+
+def _free(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session in a single process may go without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
