@@ -7,12 +7,29 @@ two runs can be compared cheaply.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import decontamination, exact, language, lines, urls
+from daybook.llm import (
+    bpe,
+    decontamination,
+    exact,
+    language,
+    lines,
+    near_duplicates,
+    pii,
+    substrings,
+    token_files,
+    urls,
+)
+from daybook.llm.minhash import MinHash
 from daybook.llm.urls import ALLOW, BLOCK, UrlRule
+from daybook.sources.scratch import scratch_folder
 
+NEAR_DUPLICATES = MinHash(shingle_words=4, percent=80)
 URL_RULES = (
     UrlRule(ALLOW, "com"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -26,6 +43,17 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def byte_codec(folder: str | None = None) -> bpe.BytePairCodec:
+    """The byte-level vocabulary in a folder of tokenizers, by default ``$TOKENIZER_DIR``."""
+    return bpe.BytePairCodec.from_file(_tokenizer_file(folder, "byte_bpe_50k.tiktoken"))
+
+
+def word_encoder(folder: str | None = None) -> token_files.TextEncoder:
+    """The word-level tokenizer in such a folder, ending each document with id 1."""
+    path = _tokenizer_file(folder, "word_bpe_49k.json")
+    return token_files.TextEncoder.from_file(path, end_id=1, by_word=True)
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the ``held_out`` quarter."""
     docs = read_table(spark, sf_dir)
@@ -56,6 +84,39 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact.exact_duplicates(_texts(spark, sf_dir))
 
 
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses with the passages of 50 words or more that an earlier one holds."""
+    cleaned = substrings.remove_repeated_passages(_texts(spark, sf_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256("kept_text", "kept"))
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their 4-word shingles, link by link."""
+    return near_duplicates.near_duplicates(_texts(spark, sf_dir), NEAR_DUPLICATES)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's base spans, counted by kind and as a digest, and a list of all its spans."""
+    model = pii.SpanModel.fit(pii.starter_examples(spark))
+    base = F.filter("pii_spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        own = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return pii.find_personal_data(_texts(spark, sf_dir), model).select(
+        "doc_id",
+        *map(count, pii.KINDS),
+        _sha256(_span_list(base), "base"),
+        _span_list(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
+    return bpe.round_trip(_texts(spark, sf_dir), byte_codec()).select("doc_id", *token_digests())
+
+
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document belong to benchmark passages, and to which items."""
     benchmark = read_table(spark, sf_dir, "benchmark")
@@ -69,6 +130,38 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def token_stream_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the corpus as entropy-coded token files, and describe each document as read back."""
+    path = f"{scratch_folder(spark, 'tokens')}/stream"
+    token_files.write_tokens(_texts(spark, sf_dir), path, word_encoder())
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def token_digests() -> list[Column]:
+    """``n_tokens``, and digests of the ``token_ids`` in decimal and of the ``decoded`` bytes."""
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " "), "ids"),
+        _sha256("decoded", "decoded"),
+    ]
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` of each span, by kind and then start, joined by commas."""
+
+    def sortable(span: Column) -> Column:
+        label = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("label")
+        return F.struct(F.array_position(F.lit(list(pii.KINDS)), span["kind"]), span, label)
+
+    return F.array_join(F.sort_array(F.transform(spans, sortable))["label"], ",")
+
+
+def _tokenizer_file(folder: str | None, name: str) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder).select("doc_id", "text")
 
