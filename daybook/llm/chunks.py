@@ -64,10 +64,10 @@ def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     data, text_bounds = buffers(texts)
     raw = data.tobytes()
     is_space, is_solid = (np.frombuffer(raw.translate(kind), np.bool_) for kind in (_SPACE, _SOLID))
-    before_word = is_space[:-1] & is_solid[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(before_word)] = before_word
-    is_cut[1 : len(before_word) + 1] |= before_word & (data[:-1] != ord(" "))
     is_cut[text_bounds] = True
+    before_word = is_space[:-1] & is_solid[1:] & ~is_cut[1:-1]
+    is_cut[:-2] |= before_word
+    is_cut[1:-1] |= before_word & (data[:-1] != ord(" "))
     cuts = np.flatnonzero(is_cut)
     return cut_at(raw, cuts), np.searchsorted(cuts, text_bounds)
