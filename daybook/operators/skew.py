@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.session import shuffle_width
 
-_SALT = "_salt"
+SALT = "_salt"
 
 # Upper limit on the number of hot keys, and on the number of tasks that share each.
 _MAX_WAYS = 1000
@@ -54,9 +54,9 @@ class Salting:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted {how} join would repeat rows of the lookup")
-        dealt = rows if _SALT in rows.columns else self.deal(rows)
-        repeated = lookup.withColumn(_SALT, self._each_salt)
-        return dealt.join(repeated, [*self.key, _SALT], how).drop(_SALT)
+        dealt = rows if SALT in rows.columns else self.deal(rows)
+        repeated = lookup.withColumn(SALT, self._each_salt)
+        return dealt.join(repeated, [*self.key, SALT], how).drop(SALT)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Salt rows in advance, for those that are stored and then joined many times.
@@ -64,11 +64,22 @@ class Salting:
         The partition id goes into the salt so that identical rows are spread as well.
         """
         draw = F.hash(*rows.columns, F.spark_partition_id())
-        return rows.withColumn(_SALT, F.pmod(draw, self._salts))
+        return rows.withColumn(SALT, F.pmod(draw, self._salts))
+
+    def with_aggregates(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add aggregates over each row's key in one shuffle; for a hot key, over one salt of it."""
+        part = Window.partitionBy(*self.key, SALT)
+        windowed = {name: aggregate.over(part) for name, aggregate in aggregates.items()}
+        return self.deal(rows).withColumns(windowed).drop(SALT)
+
+    @cached_property
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of those that are spread."""
+        return F.xxhash64(*self.key).isin(list(self.hot))
 
     @cached_property
     def _salts(self) -> Column:
-        return F.when(F.xxhash64(*self.key).isin(list(self.hot)), self.ways).otherwise(1)
+        return F.when(self.is_hot, self.ways).otherwise(1)
 
     @cached_property
     def _each_salt(self) -> Column:
