@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql.types import DataType, IntegralType, TimestampType
 
 from daybook.functions import utc
 
@@ -49,8 +49,15 @@ def format_timestamp(instant: Column) -> Column:
 
 
 def from_text(text: Column, target: DataType) -> Column:
-    """Read text as the target type; unreadable text gives null."""
-    return parse_timestamp(text) if isinstance(target, TimestampType) else text.try_cast(target)
+    """Read text as the target type; unreadable text gives null.
+
+    An integer is checked first, because a bare cast also skips control characters around it.
+    """
+    if isinstance(target, TimestampType):
+        return parse_timestamp(text)
+    if isinstance(target, IntegralType):
+        return F.when(text.rlike(r"^\s*+[+-]?[0-9]++\s*+\z"), text.try_cast(target))
+    return text.try_cast(target)
 
 
 def to_text(value: Column, source: DataType) -> Column:

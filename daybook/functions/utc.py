@@ -16,8 +16,7 @@ FULL_DAY = 24 * HOUR
 
 MICROS_PER_SECOND = 1_000_000
 
-# About 31,000 years: past every four-digit year, yet safe to add in 64-bit microseconds.
-_FOREVER_MS = 10**15
+_LAST_MICROSECOND = 2**63 - 1
 
 
 def slot(instant: Column | str, seconds: int) -> Column:
@@ -58,8 +57,13 @@ def next_midnight_day(instant: Column | str) -> Column:
 
 
 def plus_millis(instant: Column | str, millis: Column | str) -> Column:
-    """An instant moved forward by a duration. Absurd durations saturate instead of overflowing."""
-    return F.timestamp_micros(F.unix_micros(instant) + F.least(millis, F.lit(_FOREVER_MS)) * 1000)
+    """An instant moved by a duration. Past the last instant that Spark can hold, it is that one."""
+    micros = F.unix_micros(instant)
+    fraction = F.pmod(micros, F.lit(1000))
+    whole = F.try_add(F.call_function("div", micros - fraction, F.lit(1000)), millis)
+    moved = F.try_add(F.try_multiply(whole, F.lit(1000)), fraction)
+    overflowed = F.when(F.isnotnull(instant) & F.isnotnull(millis), _LAST_MICROSECOND)
+    return F.timestamp_micros(F.coalesce(moved, overflowed))
 
 
 def millis_between(start: Column | str, end: Column | str) -> Column:

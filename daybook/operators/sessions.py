@@ -34,10 +34,10 @@ def merge_spans(
 
     in_order = Window.partitionBy(*key).orderBy("_slot")
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    silence = F.unix_micros(start) - F.unix_micros(reach)
+    gap_before = F.unix_micros(start) - gap_seconds * utc.MICROS_PER_SECOND
     breaks = F.count_if("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        slots.withColumn("_opens", silence > gap_seconds * utc.MICROS_PER_SECOND)
+        slots.withColumn("_opens", gap_before > F.unix_micros(reach))
         .withColumn("_session", breaks)
         .groupBy(*key, "_session")
         .agg(*merged)

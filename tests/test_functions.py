@@ -77,6 +77,21 @@ def test_the_largest_duration_ends_after_every_readable_time(spark):
     assert applied(spark, outlasts, "long", [1, 2**63 - 1]) == {1: False, 2**63 - 1: True}
 
 
+def test_a_very_long_duration_is_added_exactly(spark):
+    def end(millis):
+        return F.unix_micros(utc.plus_millis(F.timestamp_micros(F.lit(-1500)), millis))
+
+    longest = (2**63 + 1499) // 1000
+    expected = {millis: 1000 * millis - 1500 for millis in (0, 2 * 10**15, longest)}
+    assert applied(spark, end, "long", [*expected, None]) == expected | {None: None}
+
+
+def test_only_white_space_may_surround_an_integer(spark):
+    expected = {" +12\t": 12, "-0\n": 0, "\x0112": None, "12\x7f": None, "1 2": None, "١٢": None}
+
+    assert applied(spark, lambda text: from_text(text, LongType()), "string", expected) == expected
+
+
 def test_field_types_tell_quoted_values_from_bare_ones(spark):
     expected = {
         '{"a":"1","b":1,"c":"true","d":true}': "a:string b:number c:string d:boolean",
