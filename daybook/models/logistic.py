@@ -17,12 +17,11 @@ def fit_probability(
 ) -> Column:
     """Learn the probability of a boolean ``label``, and return it as an expression of the features.
 
-    The features should be on a logarithmic or similar scale. Examples that agree in them to one
-    decimal become a single weighted row, so the solver's passes stay cheap however many there are.
+    Every example counts with its exact values; identical ones become a single weighted row.
     Without both outcomes there is nothing to learn, and the result is the smoothed overall share.
     """
-    coarse = [F.round(name, 1).cast("double").alias(name) for name in features]
-    tallies = materialize(examples.groupBy(*coarse, label).count())
+    values = [F.col(name).cast("double").alias(name) for name in features]
+    tallies = materialize(examples.groupBy(*values, label).count())
     outcomes = dict(tallies.groupBy(label).sum("count").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))

@@ -1,8 +1,9 @@
 """Recommending contents from what other listeners play next to the ones a user knows.
 
-This is an item-to-item neighbourhood model. It learns from consecutive plays only, and a user is
-scored only against the neighbours of their own contents, so the work grows in proportion to the
-plays and no user is ever paired with the whole catalogue.
+This is an item-to-item neighbourhood model that learns from consecutive plays. A content's score is
+its strongest link from anything that the user has played. Every link counts, but a content's links
+are followed from the strongest down and only as far as they could still change the user's picks,
+so no user is ever paired with the whole catalogue.
 """
 
 from __future__ import annotations
@@ -14,19 +15,19 @@ from pyspark.sql import functions as F
 
 from daybook.columns import EVENT_DATE
 from daybook.operators.numbering import consecutive_rows, numbered
-from daybook.operators.skew import repeat_rows, salted_join
-from daybook.sources.scratch import materialize
+from daybook.operators.skew import Salting, repeat_rows, salted_join
+from daybook.sources.scratch import materialize, release
 
-# Strengths are whole millionths, so their sums do not depend on the order of adding.
-_UNIT = 1_000_000
 # Listeners added to each content's audience, which tempers what rare contents suggest.
-_PRIOR_LISTENERS = 3
+_PRIOR_LISTENERS = 10
+_WIDENING = 16
 
 
-def recommend(plays: DataFrame, cut_off: date, picks: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(plays: DataFrame, cut_off: date, picks: int = 10, first_links: int = 16) -> DataFrame:
     """Per user with a play before the cut-off: the best contents they had not played by then.
 
     Where the model has too few to offer, the most listened-to unplayed contents follow at score 0.
+    The search begins with ``first_links`` links of each content, which does not change its result.
     """
     order = ["played_at", "play_id"]
     earlier = materialize(
@@ -37,31 +38,54 @@ def recommend(plays: DataFrame, cut_off: date, picks: int = 10, neighbours: int
     chart = numbered(audiences, [F.desc("listeners"), "content_id"], "place")
 
     steps = consecutive_rows(earlier, ["user_id"], order, ["content_id"])
-    model = _neighbourhoods(steps, chart, neighbours)
-    suggested = salted_join(played, model, ["content_id"]).select(
-        "user_id", F.col("neighbour").alias("content_id"), "strength", F.lit(None).alias("place")
-    )
-    learned = materialize(_best_unplayed(suggested, played, picks))
+    learned = _follow_links(materialize(_links(steps, chart)), played, picks, first_links)
     return _fill_from_chart(learned, played, chart, picks).select(
-        "user_id", "pick_rank", "content_id", (F.col("strength") / _UNIT).alias("score")
+        "user_id", "pick_rank", "content_id", F.col("strength").alias("score")
     )
 
 
-def _neighbourhoods(steps: DataFrame, chart: DataFrame, neighbours: int) -> DataFrame:
-    """Per content: those that the largest share of its listeners played just before or after."""
+def _links(steps: DataFrame, chart: DataFrame) -> DataFrame:
+    """The share of a content's listeners who played a ``neighbour`` just before or after it."""
     one, other = F.col("content_id"), F.col("next.content_id")
-    closest_first = Window.partitionBy("content_id").orderBy(F.desc("users"), "neighbour")
-    strength = F.ceil(F.col("users") * _UNIT / (F.col("listeners") + _PRIOR_LISTENERS))
-    return (
+    pairs = materialize(
         steps.where(one != other)
         .groupBy(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
         .agg(F.count_distinct("user_id").alias("users"))
         .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("content_id", "neighbour"), "users")
-        .withColumn("closeness", F.row_number().over(closest_first))
-        .where(F.col("closeness") <= neighbours)
-        .join(chart, "content_id")
-        .select("content_id", "neighbour", strength.alias("strength"))
     )
+    strength = (F.col("users") / (F.col("listeners") + _PRIOR_LISTENERS)).alias("strength")
+    return salted_join(pairs, chart, ["content_id"]).select("content_id", "neighbour", strength)
+
+
+def _follow_links(links: DataFrame, played: DataFrame, picks: int, depth: int) -> DataFrame:
+    """Each user's best picks, widening the lists whose next link would still beat the last pick."""
+    order = Window.partitionBy("content_id").orderBy(F.desc("strength"), "neighbour")
+    ranked = links.withColumn("closeness", F.row_number().over(order))
+    unsettled, earlier = played, []
+    while True:
+        heads = materialize(ranked.where(F.col("closeness") <= depth + 1))
+        offers = salted_join(unsettled, heads.where(F.col("closeness") <= depth), ["content_id"])
+        offers = offers.select("user_id", F.col("neighbour").alias("content_id"), "strength")
+        for best in earlier[:1]:
+            offers = offers.union(best.select(offers.columns))
+        best = materialize(_best_unplayed(offers.withColumn("place", F.lit(None)), played, picks))
+
+        next_links = heads.where(F.col("closeness") > depth)
+        last_picks = best.where(F.col("pick_rank") == picks).select(
+            "user_id", F.struct(-F.col("strength"), "content_id").alias("last_pick")
+        )
+        beats_it = F.struct(-F.col("strength"), "neighbour") < F.col("last_pick")
+        waiting = salted_join(unsettled, next_links, ["content_id"])
+        unsettled = materialize(
+            Salting.of(unsettled, ["user_id"])
+            .join(waiting, last_picks, "left")
+            .where(F.isnull("last_pick") | beats_it)
+            .select("user_id", "content_id")
+        )
+        release(heads, *earlier)
+        if unsettled.isEmpty():
+            return best
+        depth, earlier = depth * _WIDENING, [best, unsettled]
 
 
 def _best_unplayed(offers: DataFrame, played: DataFrame, picks: int) -> DataFrame:
@@ -70,7 +94,7 @@ def _best_unplayed(offers: DataFrame, played: DataFrame, picks: int) -> DataFram
         offers.unionByName(played.withColumn("known", F.lit(True)), allowMissingColumns=True)
         .groupBy("user_id", "content_id")
         .agg(
-            F.sum("strength").alias("strength"),
+            F.max("strength").alias("strength"),
             F.min(F.col("place").cast("long")).alias("place"),
             F.max("known").alias("known"),
         )
@@ -87,7 +111,7 @@ def _fill_from_chart(
     served = learned.where(F.col("pick_rank") == picks)
     short = materialize(played.groupBy("user_id").count().join(served, "user_id", "left_anti"))
     places = repeat_rows(short, F.col("count") + picks, "place")
-    popular = salted_join(places, chart, ["place"]).withColumn("strength", F.lit(0))
+    popular = salted_join(places, chart, ["place"]).withColumn("strength", F.lit(0.0))
     partial, complete = (learned.join(short, "user_id", how) for how in ("left_semi", "left_anti"))
     offers = partial.unionByName(popular, allowMissingColumns=True)
     return complete.unionByName(_best_unplayed(offers, played, picks))

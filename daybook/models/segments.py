@@ -17,10 +17,13 @@ _FEATURES = ["log_plays", "skip_share", "hour_sine", "hour_cosine"]
 _LEAST_DEVIATION = 1e-9
 
 
-def segment_listeners(plays: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+def segment_listeners(
+    plays: DataFrame, segments: int = 4, seed: int = 0, max_rounds: int = 1000
+) -> DataFrame:
     """Each listener's ``segment``, from k-means on standardised features.
 
-    The hour is placed on a circle, so that 23:00 lies next to midnight.
+    The hour is placed on a circle, so that 23:00 lies next to midnight. Centres that still move
+    after ``max_rounds`` are an error, not a result.
     """
     angle = F.radians(utc.hour_of_day("played_at") * 15)
     listeners = materialize(
@@ -45,5 +48,8 @@ def segment_listeners(plays: DataFrame, segments: int = 4, seed: int = 0) -> Dat
         return listeners.select(*profile, F.lit(0).alias("segment"))
 
     points = listeners.withColumn("features", array_to_vector(F.array(*standardised)))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
-    return k_means.fit(points).transform(points).select(*profile, "segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=max_rounds, tol=0.005, predictionCol="segment")
+    model = k_means.fit(points)
+    if model.summary.numIter >= max_rounds:
+        raise RuntimeError(f"the segments did not settle within {max_rounds} rounds")
+    return model.transform(points).select(*profile, "segment")

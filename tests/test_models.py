@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.models.churn import predict_churn
+from daybook.models.logistic import fit_probability
 from daybook.models.recommendations import recommend
 from daybook.models.segments import segment_listeners
 from daybook.models.skips import predict_skips
@@ -144,3 +145,22 @@ def test_a_past_with_one_outcome_still_gives_probabilities(odd_plays):
     [(probability,)] = set(rows(predicted, "skip_probability"))
 
     assert 0 < probability < 0.01
+
+
+def test_recommendations_do_not_depend_on_how_many_links_are_tried_first(spark, archives):
+    plays = materialize(inputs.distinct_plays(spark, archives["sf0.01"]))
+    widened, whole = (recommend(plays, predictions.CUT_OFF, first_links=n) for n in (1, 10**6))
+
+    assert bag(widened) == bag(whole)
+
+
+def test_a_fit_sees_the_finest_difference_between_features(spark):
+    examples = frame(spark, "x double, outcome boolean", [(0.01, False), (0.02, True)] * 20)
+    chance = fit_probability(examples, ["x"], "outcome")
+
+    assert examples.where((chance > 0.9) == F.col("outcome")).count() == 40
+
+
+def test_segments_that_have_not_settled_are_an_error(odd_plays):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segment_listeners(odd_plays, max_rounds=1)
