@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import EVENT_DATE
 from daybook.functions import utc
+from daybook.functions.totals import WIDE, narrowed
 from daybook.operators.sessions import merge_spans
 from daybook.operators.sliced import with_running_totals
 from daybook.sources.scratch import materialize
@@ -21,11 +22,12 @@ def user_sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame
         F.col("played_at").alias("session_start"),
         utc.plus_millis("played_at", "ms_played").alias("session_end"),
         F.lit(1).alias("plays"),
-        F.col("ms_played").alias("total_ms"),
+        F.col("ms_played").cast(WIDE).alias("total_ms"),
     )
-    return merge_spans(
+    sessions = merge_spans(
         spans, ["user_id"], "session_start", "session_end", gap_seconds, ["plays", "total_ms"]
     )
+    return narrowed(sessions)
 
 
 def hourly_peaks(plays: DataFrame) -> DataFrame:

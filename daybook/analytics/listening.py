@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import DAY, EVENT_DATE
 from daybook.functions import utc
+from daybook.functions.totals import final_sum, wide_sum
 from daybook.operators import timeline
 
 PLAN_AND_COUNTRY = ["country", "plan_tier"]
@@ -30,7 +31,7 @@ def daily_totals(silver: DataFrame) -> DataFrame:
     """Plays, listening time, listeners and late plays per event day."""
     return silver.groupBy(EVENT_DATE).agg(
         F.count("*").alias("plays"),
-        F.sum("ms_played").alias("total_ms"),
+        final_sum("ms_played").alias("total_ms"),
         F.count_distinct("user_id").alias("listeners"),
         F.count_if(F.col(EVENT_DATE) < F.col(DAY)).alias("late_plays"),
     )
@@ -41,12 +42,12 @@ def plan_country_totals(versioned: DataFrame) -> DataFrame:
     level = F.lit(["both", "country", "plan", "all"])[F.grouping_id().cast("int")]
     return (
         versioned.groupBy(*PLAN_AND_COUNTRY, "user_id")
-        .agg(F.count("*").alias("plays"), F.sum("ms_played").alias("total_ms"))
+        .agg(F.count("*").alias("plays"), wide_sum("ms_played").alias("total_ms"))
         .cube(*PLAN_AND_COUNTRY)
         .agg(
             level.alias("level"),
             F.sum("plays").alias("plays"),
-            F.sum("total_ms").alias("total_ms"),
+            final_sum("total_ms").alias("total_ms"),
             F.count_distinct("user_id").alias("listeners"),
         )
         .select("level", *PLAN_AND_COUNTRY, "plays", "total_ms", "listeners")
@@ -82,13 +83,13 @@ def listener_profiles(plays: DataFrame) -> DataFrame:
     counted = plays.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
         (F.grouping(EVENT_DATE) == 0).alias("by_day"),
         F.count("*").alias("plays"),
-        F.sum("ms_played").alias("total_ms"),
+        wide_sum("ms_played").alias("total_ms"),
         F.max("played_at").alias("last_played"),
     )
     favour = F.when(F.isnotnull("content_id"), F.struct(-F.col("plays"), "content_id"))
     return counted.groupBy("user_id").agg(
         F.sum(F.when(F.col("by_day"), F.col("plays"))).alias("plays"),
-        F.sum(F.when(F.col("by_day"), F.col("total_ms"))).alias("total_ms"),
+        final_sum(F.when(F.col("by_day"), F.col("total_ms"))).alias("total_ms"),
         F.count("content_id").alias("contents"),
         F.count("device_id").alias("devices"),
         F.min(favour)["content_id"].alias("top_content"),

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from daybook.columns import DAY, EVENT_DATE
-from daybook.declaration import extended
 from daybook.feeds import PLAYS
+from daybook.functions.totals import WIDE, final_sum, wide_sum
 from daybook.operators import refine
 from daybook.sources.scratch import materialize
 from daybook.sources.table import Partition, Table, in_partitions, partitions_of
@@ -22,9 +22,11 @@ class ContentTotals:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = StructType.fromDDL("event_date date, content_id string, plays long, total_ms long")
-        self.totals = Table(spark, f"{root}/totals", schema, EVENT_DATE)
-        self.by_drop = Table(spark, f"{root}/by_drop", extended(schema, {DAY: DateType()}))
+        shared = "event_date date, content_id string, plays long"
+        final = StructType.fromDDL(f"{shared}, total_ms long")
+        partial = StructType.fromDDL(f"{shared}, total_ms {WIDE}, {DAY} date")
+        self.totals = Table(spark, f"{root}/totals", final, EVENT_DATE)
+        self.by_drop = Table(spark, f"{root}/by_drop", partial)
 
     def refresh(self, raw: DataFrame) -> list[Partition]:
         """Take in whole drops, and return the event days whose totals were rewritten.
@@ -36,7 +38,7 @@ class ContentTotals:
         new = materialize(
             refine.daily_events(PLAYS, raw)
             .groupBy(DAY, EVENT_DATE, "content_id")
-            .agg(F.count("*").alias("plays"), F.sum("ms_played").alias("total_ms"))
+            .agg(F.count("*").alias("plays"), wide_sum("ms_played").alias("total_ms"))
         )
         touched = partitions_of(self.by_drop.read(drops).unionByName(new), EVENT_DATE)
         other_drops = self.by_drop.read(set(self.by_drop.partitions()) - set(drops))
@@ -44,7 +46,7 @@ class ContentTotals:
             other_drops.where(in_partitions(touched, EVENT_DATE))
             .unionByName(new)
             .groupBy(EVENT_DATE, "content_id")
-            .agg(F.sum("plays").alias("plays"), F.sum("total_ms").alias("total_ms"))
+            .agg(F.sum("plays").alias("plays"), final_sum("total_ms").alias("total_ms"))
         )
         self.totals.overwrite(totals, touched)
         self.by_drop.overwrite(new, drops)

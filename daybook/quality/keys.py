@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.columns import DAY
 from daybook.declaration import EventFeed, Feed
 from daybook.feeds import USERS
+from daybook.functions.totals import final_sum
 from daybook.operators import refine
 from daybook.operators.skew import salted_join
 from daybook.sources.scratch import materialize
@@ -91,7 +92,7 @@ def unknown_listeners(plays: DataFrame, history: DataFrame, extracts: DataFrame)
     """
     listeners = plays.groupBy("user_id").agg(
         F.count("*").alias("plays"),
-        F.sum("ms_played").alias("total_ms"),
+        final_sum("ms_played").alias("total_ms"),
         F.min("played_at").alias("first_played"),
         F.max("played_at").alias("last_played"),
     )
