@@ -9,10 +9,13 @@ member. So members are treated by their *reach*, the number of items they hold:
 3. An item can therefore leave out a few of its largest members and still meet every true
    neighbour through the rest. This is the prefix filter of Bayardo et al., "Scaling Up All Pairs
    Similarity Search", 2007. A member larger than all others is never expanded.
-4. The members left out are looked up only for candidates that could still reach the floor.
+4. Items with the same large members form a class. Without a small member in common, they differ to
+   any other item only in size and id, so only the first k + 1 of them, the class's *leaders*, can
+   rank that way. Large members lead to these alone.
+5. The large members not yet counted are looked up for candidates that could still reach the floor.
 
-The work is still quadratic in the items that several huge members hold and no small one does,
-since all those pairs qualify and nothing gives them a floor.
+So the work under a large member is its items times its classes, of which a few huge members make
+only a few.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.numbering import numbered
-from daybook.operators.skew import Salting, repeat_rows
+from daybook.operators.skew import Salting, repeat_rows, salted_join
 from daybook.session import shuffle_width
 from daybook.sources.scratch import materialize
 
@@ -109,21 +112,42 @@ def _add_large(
     planned = by_item.join(large, plan).fillna(0, ["floor", "left_out"])
     is_left_out = (F.col("reach") >= F.col("left_out_from")).eqNullSafe(True)
 
-    hopeful = Salting.of(counts, ["a"]).join(counts, plan, "left").fillna(0)
+    followers = materialize(_followers(large, top))
+    leaders = materialize(by_item.join(large, followers, "left_anti"))
+    with_floor = Salting.of(counts, ["a"]).join(counts, plan, "left").fillna(0)
+    hopeful = Salting.of(counts, ["b"]).join(
+        with_floor.where(can_reach_floor("large_members")),
+        followers.select(F.col("a").alias("b"), F.lit(True).alias("follows")),
+        "left",
+    )
+    # No probe meets a follower, so for such a partner every large member is still uncounted.
+    uncounted = F.when(F.col("follows"), F.col("large_members")).otherwise(F.col("left_out"))
     candidates = materialize(
-        _meet(planned.where(~is_left_out), large, chunk_items)
-        .unionByName(hopeful.where(can_reach_floor("large_members")), allowMissingColumns=True)
-        .groupBy(*_PAIR, "floor", "left_out")
+        _meet(planned.where(~is_left_out), leaders, chunk_items)
+        .unionByName(hopeful, allowMissingColumns=True)
+        .groupBy(*_PAIR, "floor", "follows", uncounted.alias("uncounted"))
         .agg(F.sum("shared").alias("shared"))
-        .where(can_reach_floor("left_out"))
-        .select(*_PAIR, "shared")
+        .where(can_reach_floor("uncounted"))
+        .select(*_PAIR, "follows", "shared")
     )
-    confirmed = (
-        by_item.join(planned.where(is_left_out).select("member", "a"), candidates)
-        .join(large.withColumnsRenamed(_AS_PARTNER), ["member", "b"], "left_semi")
-        .select(*_PAIR, F.lit(1).alias("shared"))
+    lookups = materialize(
+        by_item.join(planned.select("member", "a", is_left_out.alias("spared")), candidates)
+        .where(F.col("spared") | F.col("follows"))
+        .select("member", *_PAIR, F.lit(1).alias("shared"))
     )
-    return candidates.unionByName(confirmed).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    held = large.select("member", F.col("a").alias("b"))
+    confirmed = salted_join(lookups, held, ["member", "b"], "left_semi").drop("member")
+    both = candidates.drop("follows").unionByName(confirmed)
+    return both.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _followers(large: DataFrame, top: int) -> DataFrame:
+    """The items that are not leaders. A class is known by 128 bits hashed from its members."""
+    halves = {f"half_{n}": F.bit_xor(F.xxhash64(F.lit(n), "member")) for n in range(2)}
+    classed = large.groupBy("a", "size_a").agg(*(half.alias(n) for n, half in halves.items()))
+    place = F.row_number().over(Window.partitionBy(*halves).orderBy("size_a", "a"))
+    leaders = classed.withColumn("place", place).where(F.col("place") <= top + 1)
+    return classed.join(leaders, "a", "left_anti").select("a")
 
 
 def _plan(counts: DataFrame, large: DataFrame, top: int, min_shared: int) -> DataFrame:
@@ -150,12 +174,15 @@ def _plan(counts: DataFrame, large: DataFrame, top: int, min_shared: int) -> Dat
     )
 
 
-def _meet(probes: DataFrame, large: DataFrame, chunk_items: int) -> DataFrame:
-    """Lead each probe to the other items of its member, which are cut into chunks for the join."""
-    chunks = F.ceil(F.col("reach") / max(chunk_items, 1))
-    partners = large.withColumn("chunk", F.pmod(F.hash("a"), chunks)).drop("reach")
+def _meet(probes: DataFrame, leaders: DataFrame, chunk_items: int) -> DataFrame:
+    """Lead each probe to its member's leaders, which are cut into chunks for the join."""
+    chunks = F.ceil(F.count("*") / max(chunk_items, 1)).alias("chunks")
+    sizes = leaders.groupBy("member").agg(chunks)
+    partners = salted_join(leaders, sizes, ["member"]).select(
+        "member", "a", "size_a", F.pmod(F.hash("a"), F.col("chunks")).alias("chunk")
+    )
     return (
-        repeat_rows(probes, chunks, "chunk")
+        repeat_rows(salted_join(probes, sizes, ["member"]), F.col("chunks"), "chunk")
         .join(partners.withColumnsRenamed(_AS_PARTNER), ["member", "chunk"])
         .where(F.col("a") != F.col("b"))
         .withColumn("shared", F.lit(1))

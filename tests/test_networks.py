@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.analytics.networks import account_groups
+from daybook.operators import overlap
 from daybook.operators.overlap import top_overlaps
 from daybook.operators.page_rank import page_rank
 from daybook.queries import listening
@@ -120,3 +121,23 @@ def test_a_member_that_holds_everything_is_counted_without_its_billions_of_pairs
     found = top_overlaps(couples.unionByName(items.withColumn("member", F.lit(-1))))
 
     assert bag(found) == bag((item, 1, item ^ 1, 2, 1.0) for item in range(100_000))
+
+
+@pytest.mark.parametrize("count", [25_000, 100_000])
+def test_members_that_share_everything_cost_a_fixed_number_of_pairs_an_item(
+    spark, monkeypatch, count
+):
+    met, meet = [], overlap._meet
+
+    def counted(*arguments):
+        pairs = meet(*arguments)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(overlap, "_meet", counted)
+    holdings = spark.range(count).toDF("item").withColumn("member", F.explode(F.lit([1, 2, 3])))
+    found = top_overlaps(holdings)
+
+    in_id_order = "neighbour = rank - if(rank > item, 0, 1) AND shared = 3 AND similarity = 1"
+    assert found.count() == found.where(in_id_order).distinct().count() == 10 * count
+    assert sum(met) <= 33 * count
