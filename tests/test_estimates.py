@@ -76,20 +76,32 @@ def test_every_redelivery_is_flagged_and_hardly_anything_else(spark, archives, a
 
     assert bag(row[:2] for row in found) == bag(set(zip(records.snapshot_date, records.play_id)))
     assert all(flag for day, play_id, flag in found if first_day[play_id] < day)
-    assert sum(flag for day, play_id, flag in found if first_day[play_id] == day) <= 1
+    of_new_ids = [flag for day, play_id, flag in found if first_day[play_id] == day]
+    assert sum(of_new_ids) <= 0.005 * len(of_new_ids) + 1
 
 
 def test_a_reopened_store_screens_a_new_day_from_its_small_summaries(spark, tmp_path):
     def drop(day: int, numbers: range):
-        ids = [(f"{number:0200}", june(day)) for number in numbers]
+        ids = [(str(number), june(day)) for number in numbers]
         return frame(spark, "id string, snapshot_date date", ids)
 
     DeliveredIds(spark, str(tmp_path), "id", rows_per_day=5000).record(drop(1, range(5000)))
     reopened = DeliveredIds(spark, str(tmp_path), "id", rows_per_day=10**6)
 
-    flags = bag(reopened.screen(drop(2, range(4000, 7000))), "maybe_seen")
-    assert flags == {(True,): 1000, (False,): 2000}
-    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 5 * 5000
+    flagged = rows(reopened.screen(drop(2, range(4000, 7000))).where("maybe_seen"), "id")
+    assert {int(value) for (value,) in flagged} >= set(range(4000, 5000))
+    assert len(flagged) < 1005
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 2.7 * 5000
+
+
+def test_a_screening_opens_only_the_summaries_of_earlier_days(spark, tmp_path):
+    raw = frame(spark, "id string, snapshot_date date", [("a", june(day)) for day in (1, 2, 3)])
+    store = DeliveredIds(spark, str(tmp_path), "id", rows_per_day=1)
+    store.record(raw)
+    screened = store.screen(raw.where(F.col("snapshot_date") == june(2)))
+
+    assert {path.split("/")[-2] for path in screened.inputFiles()} == {"snapshot_date=2025-06-01"}
+    assert "explode" not in screened._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_hot_value_is_found_even_if_a_long_tail_follows_it(spark):
