@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import Salting
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import materialize, release
 
 _STEPS_PER_PASS = 6
 
@@ -33,12 +33,14 @@ def page_rank(
     score = F.col("score")
     scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - damping
     stride, last_residue = 0.75 / (1 - damping), math.inf
+    finished: list[DataFrame] = []
 
     while True:
         jumps = nodes.withColumn("score", F.lit(jump))
         for _ in range(_STEPS_PER_PASS):
             scores = plus_inflow(jumps, scores)
         scores = materialize(scores)
+        release(*finished)
 
         # The jump that would make each score exact. Going on with their mean corrects the scale.
         implied = plus_inflow(scores, scores.withColumn("score", -score)).toDF("node", "jump")
@@ -58,6 +60,7 @@ def page_rank(
         # plain steps are sure to, as on graphs with closed cycles, it is given up.
         if residue > last_residue * damping**_STEPS_PER_PASS:
             stride = 1.0
+        finished = [scores, checked]
         scores = checked.select("node", (score + stride * residual).alias("score"))
         last_residue = residue
 

@@ -72,7 +72,8 @@ def join_as_of(events: DataFrame, spans: DataFrame, key: Sequence[str], time: st
 
     Events and spans meet on the key and an hour, which spreads a busy key over many tasks and
     keeps its events from being compared with its whole history. Each hour with events gets the
-    spans that begin in it and the last one that began before.
+    spans that begin in it and the last one that began before. Events without a time match nothing,
+    and are scattered so that they do not gather under one key either.
     """
     values = [name for name in spans.columns if name not in (*key, SINCE, UNTIL)]
     sliced = events.withColumn(SLICE, utc.slot(time, utc.HOUR))
@@ -89,7 +90,9 @@ def join_as_of(events: DataFrame, spans: DataFrame, key: Sequence[str], time: st
         .where(F.isnull("last"))
         .drop("last")
     )
-    left, right = sliced.alias("event"), beginning.unionByName(carried).alias("piece")
+    scattered = F.coalesce(SLICE, F.xxhash64(*events.columns, F.spark_partition_id()))
+    left = sliced.withColumn(SLICE, scattered).alias("event")
+    right = beginning.unionByName(carried).alias("piece")
     at, span = F.col(f"event.{time}"), F.col("piece.span")
     matches = [F.col(f"event.{name}") == F.col(f"piece.{name}") for name in (*key, SLICE)]
     matches += [span[SINCE] <= at, span[UNTIL].isNull() | (at < span[UNTIL])]
