@@ -18,8 +18,11 @@ VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 IS_CURRENT = "is_current"
 
+# In a set of changes: 1 for a row to add, and -1 for a row to take out.
+CHANGE = "_change"
+
 RESERVED = frozenset(
     (DAY, SOURCE_FILE, INGESTED_AT, CORRUPTED)
     + (EVENT_DATE, EFFECTIVE_AT, FAILED_RULES, FIRST_DELIVERED, LAST_DELIVERED)
-    + (VALID_FROM, VALID_TO, IS_CURRENT)
+    + (VALID_FROM, VALID_TO, IS_CURRENT, CHANGE)
 )

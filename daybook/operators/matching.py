@@ -7,38 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.columns import DAY
+from daybook.columns import CHANGE, DAY
 from daybook.operators.skew import salted_join
 from daybook.sources.table import in_partitions, partitions_of
 
-# A Bloom filter with five keys per 64-bit word lets about 1% of all other keys through. At the
-# limit it has four million words, which bounds the broadcast to 64 MB of values.
-_KEYS_PER_WORD = 5
-_MAX_FILTERED_ROWS = 20_000_000
 
-
-def possible_matches(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], max_rows: int = _MAX_FILTERED_ROWS
-) -> DataFrame:
-    """Every stored row whose key is in the batch, and few others, found without a shuffle.
-
-    Put before a join, this keeps a table's whole past from being shuffled for each batch. All
-    stored rows are returned if the batch has more than ``max_rows``, or is so large a part of them
-    that building a filter would not pay.
-    """
-    limit = min(max_rows, stored.count() // 4)
-    if not limit or (size := batch.count()) > limit:
-        return stored
-    stored, batch = (rows.withColumn("_hash", F.xxhash64(*key)) for rows in (stored, batch))
-    hashed = F.col("_hash")
-    word = F.pmod(F.shiftright(hashed, 24), F.lit(size // _KEYS_PER_WORD + 1))
-    bits = F.lit(0)
-    for shift in (0, 6, 12, 18):
-        position = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return stored.join(F.broadcast(words), is_set, "left_semi").drop("_hash")
+def signed_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two sets has, with ``_change`` -1 for the old one, else 1."""
+    return (
+        old.withColumn(CHANGE, F.lit(-1))
+        .unionByName(new.withColumn(CHANGE, F.lit(1)))
+        .groupBy(*old.columns)
+        .agg(F.sum(CHANGE).alias(CHANGE))
+        .where(F.col(CHANGE) != 0)
+    )
 
 
 def unmatched_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

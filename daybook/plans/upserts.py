@@ -6,31 +6,47 @@ make no difference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
-from daybook.columns import DAY, EFFECTIVE_AT, EVENT_DATE, FIRST_DELIVERED, LAST_DELIVERED
+from daybook.columns import CHANGE, DAY, EFFECTIVE_AT, EVENT_DATE, FIRST_DELIVERED, LAST_DELIVERED
 from daybook.declaration import DimensionFeed, EventFeed, extended
 from daybook.operators import refine
 from daybook.operators.cleaning import keep_latest
-from daybook.operators.matching import possible_matches
+from daybook.operators.matching import signed_changes
 from daybook.session import run_together
+from daybook.sources import files
+from daybook.sources.index import KeyIndex
 from daybook.sources.published import PublishedTable
-from daybook.sources.scratch import materialize
-from daybook.sources.table import Partition, Table, in_partitions, partitions_of
+from daybook.sources.scratch import materialize, scratch_scope
+from daybook.sources.table import Table, empty_frame, partitions_of
 
 
 class LatestEvents:
-    """One row per event over all drops, laid out by the day it happened."""
+    """One row per event over all drops, laid out by the day it happened.
+
+    A correction can come at any time and move its event to any day. So a narrow index, bucketed by
+    key, has an entry for every row ever stored: its day, its rank, its delivery days and a digest.
+    The index tells which incoming rows are news, and the only days where their rivals can be.
+
+    Entries are added before their rows, so that no stored row is ever unknown. Until their write is
+    marked as finished they only say where to look, not what is there.
+    """
 
     def __init__(self, spark: SparkSession, feed: EventFeed, root: str) -> None:
         feed.check_key_is_required()
         self.spark = spark
         self.feed = feed
+        self._writes = f"{root}/writes"
         days = dict.fromkeys((EVENT_DATE, FIRST_DELIVERED, LAST_DELIVERED), DateType())
         self.table = Table(spark, f"{root}/events", extended(feed.schema, days), EVENT_DATE)
         self.quarantine = Table(spark, f"{root}/quarantine", feed.quarantine_schema)
+        entries = self._entries(empty_frame(spark, self.table.schema), "")
+        self.index = KeyIndex(f"{root}/index", entries.schema, feed.key)
 
     def merge(self, raw: DataFrame) -> None:
         """Take in whole drops: upsert their valid rows and quarantine the others."""
@@ -38,30 +54,68 @@ class LatestEvents:
         def quarantine() -> None:
             self.quarantine.overwrite(refine.rejected_rows(self.feed, raw), partitions_of(raw))
 
-        run_together(self.spark, [lambda: self.upsert(*self.match(raw)), quarantine])
+        run_together(self.spark, [lambda: self.upsert(raw), quarantine])
 
-    def match(self, raw: DataFrame) -> tuple[DataFrame, list[Partition]]:
-        """The distinct events of any batch, and the days that its known ones are on or move to.
+    def upsert(
+        self, raw: DataFrame, before_writing: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Store the valid rows of any batch. A day is rewritten only if one of its rows changes.
 
-        A correction can move an event to any day, so the stored keys are searched in full.
+        ``before_writing`` is shown the rows that go and come, with their ``_change``, if any do.
         """
-        key = list(self.feed.key)
-        incoming = refine.distinct_events(self.feed, raw)
-        if not self.table.partitions():
-            return incoming, []
-        incoming = materialize(incoming)
-        stored = possible_matches(self.table.read(), incoming, key)
-        moves = stored.join(incoming.select(*key, F.col(EVENT_DATE).alias("_to")), key)
-        ends = moves.select(F.explode(F.array(EVENT_DATE, "_to")).alias(EVENT_DATE))
-        return incoming, partitions_of(ends, EVENT_DATE)
-
-    def upsert(self, incoming: DataFrame, contested: list[Partition]) -> None:
-        """Store what :meth:`match` found. Only contested days are rewritten; others just grow."""
-        is_contested = in_partitions(contested, EVENT_DATE)
-        if contested:
-            rivals = self.table.read(contested).unionByName(incoming.where(is_contested))
-            self.table.rewrite(refine.best_overall(self.feed, rivals), contested)
-        self.table.append(incoming.where(~is_contested))
+        self.table.finish_rewrite()
+        with scratch_scope(self.spark):
+            changes = self._changes(refine.distinct_events(self.feed, raw))
+            if changes.isEmpty():
+                return
+            if before_writing:
+                before_writing(changes)
+            write = uuid.uuid4().hex
+            files.write_note(self.spark, f"{self._writes}/begun/{write}", "")
+            self.index.add(self._entries(changes.where(F.col(CHANGE) > 0), write))
+            self.table.apply(changes)
+            files.move(self.spark, f"{self._writes}/begun/{write}", f"{self._writes}/done/{write}")
+
+    def _changes(self, incoming: DataFrame) -> DataFrame:
+        key, names = list(self.feed.key), self.table.schema.names
+        unfinished = files.names_in(self.spark, f"{self._writes}/begun")
+
+        def absorbs(entry: Column) -> Column:
+            return (
+                ((entry["_digest"] == self._digest()) | (entry["_rank"] > self._rank()))
+                & (entry[FIRST_DELIVERED] <= F.col(FIRST_DELIVERED))
+                & (entry[LAST_DELIVERED] >= F.col(LAST_DELIVERED))
+                & ~entry["_write"].isin(unfinished)
+            )
+
+        looked_up = self.index.look_up(incoming, "_entries")
+        news = materialize(looked_up.where(~F.exists("_entries", absorbs)))
+        contested = news.where(F.size("_entries") > 0)
+        days = partitions_of(contested.select(F.inline("_entries")), EVENT_DATE)
+        fresh = news.where(F.size("_entries") == 0).select(*names, F.lit(1).alias(CHANGE))
+        if not days:
+            return fresh
+        rivals = self.table.read(days).join(contested.select(*key), key, "left_semi")
+        winners = refine.best_overall(self.feed, rivals.unionByName(contested.select(*names)))
+        return fresh.unionByName(materialize(signed_changes(rivals, winners)))
+
+    def _entries(self, events: DataFrame, write: str) -> DataFrame:
+        return events.select(
+            *self.feed.key,
+            EVENT_DATE,
+            FIRST_DELIVERED,
+            LAST_DELIVERED,
+            self._rank().alias("_rank"),
+            self._digest().alias("_digest"),
+            F.lit(write).alias("_write"),
+        )
+
+    def _rank(self) -> Column:
+        return F.struct(F.lit(0), *self.feed.order)
+
+    def _digest(self) -> Column:
+        names = self.feed.schema.names
+        return F.xxhash64(*names, *map(F.isnull, names))
 
 
 class LatestStates:

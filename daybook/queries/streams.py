@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.columns import CORRUPTED, DAY
 from daybook.declaration import Feed
 from daybook.feeds import IDENTIFIED_PLAYS, PLAYS, USERS
+from daybook.functions.totals import narrowed
 from daybook.queries import inputs
 from daybook.sources.replay import replay_in_waves, replay_lines
 from daybook.sources.scratch import scratch_folder
@@ -59,7 +60,7 @@ def stream_hourly_listening(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly totals that took in late plays and took back corrected ones."""
     stream = totals.HourlyListening(spark, scratch_folder(spark, "stream"))
     _replay(spark, sf_dir, PLAYS, stream, split_days=True)
-    return stream.totals.read()
+    return narrowed(stream.totals.read())
 
 
 def stream_closed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def stream_plan_listening(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = inputs.user_history(spark, sf_dir)
     stream = totals.PlanListening(spark, scratch_folder(spark, "stream"), history)
     _replay(spark, sf_dir, PLAYS, stream)
-    return stream.totals.read()
+    return narrowed(stream.totals.read())
 
 
 def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:

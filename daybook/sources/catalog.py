@@ -1,4 +1,4 @@
-"""Append-only Bronze as a named, commented table in the session's catalog."""
+"""Names in the session's catalog: append-only Bronze as a commented table, and views."""
 
 from __future__ import annotations
 
@@ -37,8 +37,7 @@ class CatalogBronze:
     location: str | None = None
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"\w+(\.\w+){1,2}", self.name, re.ASCII):
-            raise ValueError(f"{self.name!r} is not a plain table name")
+        check_name(self.name)
 
     @property
     def name(self) -> str:
@@ -50,8 +49,8 @@ class CatalogBronze:
         schema_place = table_place = ""
         if self.location:
             folder = files.make_folder(self.spark, f"{self.location}/{self.feed.name}")
-            schema_place = f"LOCATION {_quoted(folder.rpartition('/')[0])}"
-            table_place = f"LOCATION {_quoted(folder)}"
+            schema_place = f"LOCATION {quoted(folder.rpartition('/')[0])}"
+            table_place = f"LOCATION {quoted(folder)}"
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.namespace}_bronze "
             f"COMMENT 'Delivered text and where it came from' {schema_place}"
@@ -75,24 +74,58 @@ class CatalogBronze:
             for column in _PROVENANCE
         }
         checked = rows.withColumns(guards).select(*self.feed.bronze_schema.names)
-        # Only the SQL form of an insert takes write options.
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in append_options().items())
-        self.spark.sql(
-            f"INSERT INTO {self.name} WITH ({options}) SELECT * FROM {{rows}}",
-            rows=checked.hint("rebalance", DAY),
-        )
+        insert_into(self.name, checked.hint("rebalance", DAY))
+
+    def partitions(self) -> list[Partition]:
+        """The stored days in order, those of empty drops included."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(folder.partition("=")[2] for (folder,) in listed)
+
+    def add_partitions(self, days: Iterable[str]) -> None:
+        """Make days known even if they have no rows."""
+        if wanted := " ".join(f"PARTITION ({DAY} = {quoted(day)})" for day in days):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {wanted}")
+
+    def add_columns(self) -> None:
+        """Add the fields that the declaration has gained. Stored rows read them as null."""
+        present = self.spark.table(self.name).columns
+        if missing := [name for name in self.feed.schema.names if name not in present]:
+            definitions = _column_definitions(self.feed, missing)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({definitions})")
+
+
+def insert_into(name: str, rows: DataFrame) -> None:
+    """Append to a catalog table. Only the SQL form of an insert takes write options."""
+    options = ", ".join(f"'{option}' = '{value}'" for option, value in append_options().items())
+    statement = f"INSERT INTO {name} WITH ({options}) BY NAME SELECT * FROM {{rows}}"
+    rows.sparkSession.sql(statement, rows=rows)
+
+
+def point_view(spark: SparkSession, name: str, folder: str) -> None:
+    """Make a view show the Parquet files of a folder. An existing one is switched in one step."""
+    query = f"SELECT * FROM parquet.`{files.make_folder(spark, folder).replace('`', '``')}`"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+
+def check_name(name: str) -> None:
+    """Refuse anything but a plain table name with its schema, before it can become SQL."""
+    if not re.fullmatch(r"\w+(\.\w+){1,2}", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a plain table name")
 
 
-def _column_definitions(feed: Feed) -> str:
+def _column_definitions(feed: Feed, only: list[str] | None = None) -> str:
     comments = {field.name: field.metadata.get("comment", "") for field in feed.schema}
     comments |= {CORRUPTED: "Whole text of a line that is not valid JSON", **_PROVENANCE}
     return ", ".join(
         f"`{field.name}` {field.dataType.simpleString()}"
         f"{' NOT NULL' if field.name in _PROVENANCE else ''}"
-        f" COMMENT {_quoted(comments[field.name])}"
+        f" COMMENT {quoted(comments[field.name])}"
         for field in feed.bronze_schema
+        if only is None or field.name in only
     )
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """Text as an SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
 from daybook.declaration import extended
-from daybook.sources import files
+from daybook.sources import catalog, files
 from daybook.sources.table import Table, empty_frame
 
 EDITION = "edition"
@@ -21,11 +21,18 @@ class PublishedTable:
     A failed write leaves no marker, so neither readers nor the next writer see its files. Nothing
     is overwritten: a running reader keeps its edition, and how long superseded editions stay is up
     to the store's retention policy. A table has one writer at a time.
+
+    With a ``name``, a catalog view of that name follows the newest edition for plain SQL readers.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    name: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.name is not None:
+            catalog.check_name(self.name)
 
     @property
     def storage(self) -> Table:
@@ -57,24 +64,34 @@ class PublishedTable:
 
     def read_edition(self, edition: int) -> DataFrame:
         """One edition. Missing or unreadable files are an error, never an empty table."""
+        if self.storage.is_pending(str(edition)):
+            return self.storage.read([str(edition)]).drop(EDITION)
         return self.spark.read.schema(self.schema).parquet(self.storage.folder(str(edition)))
 
     def publish(self, rows: DataFrame, label: str = "") -> None:
         """Replace the table. The rows may be computed from the present edition."""
+        self.storage.finish_rewrite()
         used = [*self.editions(), *map(int, self.storage.partitions())]
         edition = max(used, default=0) + 1
         self.write_files(rows.select(*self.schema.names), self.storage.folder(str(edition)))
         files.write_note(self.spark, self._marker(edition), label)
+        self._announce(edition)
 
     def publish_once(self, rows: DataFrame, label: str) -> None:
         """Publish unless the newest edition has this label, as after a replayed stream batch."""
         editions = self.editions()
         if not editions or self.label(editions[0]) != label:
             self.publish(rows, label)
+        else:
+            self._announce(editions[0])
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write the files of an edition that no reader can see yet."""
         rows.write.parquet(folder)
 
+    def _announce(self, edition: int) -> None:
+        if self.name:
+            catalog.point_view(self.spark, self.name, self.storage.folder(str(edition)))
+
     def _marker(self, edition: int) -> str:
         return f"{self.path}/_published/{edition}"

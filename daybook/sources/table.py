@@ -11,14 +11,15 @@ import re
 import secrets
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from daybook.columns import DAY
+from daybook.columns import CHANGE, DAY
+from daybook.declaration import extended
 from daybook.session import run_together
 from daybook.sources import files
 
@@ -40,10 +41,12 @@ def partitions_of(rows: DataFrame, column: str = DAY) -> list[Partition]:
     return _in_order(value for (value,) in values)
 
 
-def in_partitions(partitions: Iterable[Partition], column: str = DAY) -> Column:
-    """Whether a row's date column names one of the partitions."""
+def in_partitions(
+    partitions: Iterable[Partition], column: str = DAY, kind: DataType | str = "date"
+) -> Column:
+    """Whether a row's column, of the given type, names one of the partitions."""
     wanted = set(partitions)
-    listed = F.col(column).isin([F.lit(day).cast("date") for day in sorted(wanted - {None})])
+    listed = F.col(column).isin([F.lit(name).cast(kind) for name in sorted(wanted - {None})])
     return listed | F.isnull(column) if None in wanted else listed & F.isnotnull(column)
 
 
@@ -75,20 +78,21 @@ class Table:
     def partitions(self) -> list[Partition]:
         """The table's partitions in order, those that were written empty included."""
         pending = self._note("pending")
-        return _in_order(self._installed() | set(pending["partitions"] if pending else ()))
+        return _in_order(self._installed() | set(_touched(pending) if pending else ()))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, or of all. The files of the others are not even listed."""
         pending = self._note("pending")
         staged = set(pending["partitions"]) if pending else set()
+        growing = set(pending["growing"]) if pending else set()
         installed = self._installed()
-        wanted = installed | staged if partitions is None else set(partitions)
+        wanted = installed | staged | growing if partitions is None else set(partitions)
         folders = sorted(map(self.folder, wanted & (installed - staged)))
         rows = self._scan([self.path] if folders and len(folders) == len(installed) else folders)
         if wanted & staged:
-            name = F.coalesce(F.col(self.partition).cast("string"), F.lit(""))
-            is_wanted = name.isin([partition or "" for partition in wanted])
-            rows = rows.unionByName(self._staged(pending["rows"]).where(is_wanted))
+            rows = rows.unionByName(self._staged(pending["rows"]).where(self._is_in(wanted)))
+        if wanted & growing:
+            rows = rows.unionByName(self._additions(pending["rows"]).read(wanted))
         return rows
 
     def append(self, rows: DataFrame) -> None:
@@ -108,11 +112,29 @@ class Table:
         self.finish_rewrite()
         self._replace(self._balanced(rows) if balance else rows, partitions)
 
+    def apply(self, changes: DataFrame, label: str | None = None) -> list[Partition]:
+        """Take out the rows whose ``_change`` is negative and put in the others, all or nothing.
+
+        Only partitions that lose a row are rewritten; the others keep their files. The changes are
+        read several times, so they should be stored. Returns the partitions that changed.
+        """
+        removed, added = (changes.where(f"{CHANGE} {sign} 0") for sign in "<>")
+        losing = partitions_of(removed, self.partition)
+        whole = F.struct(*self.schema.names).alias("_row")
+        staying = self.read(losing).select(whole).join(removed.select(whole), "_row", "left_anti")
+        rows = staying.select("_row.*").unionByName(added.where(self._is_in(losing)).drop(CHANGE))
+        return self.rewrite(rows, losing, added=added.where(~self._is_in(losing)), label=label)
+
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add rows, all or nothing, unless a write with this label has been made."""
+        self.rewrite(empty_frame(self.spark, self.schema), (), added=rows, label=label)
+
     def rewrite(
         self,
         rows: DataFrame,
         partitions: Iterable[Partition],
         *,
+        added: DataFrame | None = None,
         label: str | None = None,
         balance: bool = True,
     ) -> list[Partition]:
@@ -120,37 +142,77 @@ class Table:
 
         Spark's overwrite swaps partitions one by one, and a stop in between would lose the very
         rows a rerun needs. So the new rows are staged in full and noted as pending first. From
-        then on :meth:`read` serves them, and the next write finishes installing them.
+        then on :meth:`read` serves them, and the next write finishes installing them. The ``added``
+        rows belong to other partitions, and are staged too and moved in beside the stored files.
 
         A rewrite whose ``label`` has been used before is skipped, which makes a replayed stream
         batch harmless. ``balance=False`` keeps the caller's split of the rows into files.
         """
         self.finish_rewrite()
         if label and (done := self._note(f"done/{label}")):
-            return done["partitions"]
+            return _touched(done)
 
         name = uuid.uuid4().hex
         staging = f"{self._journal}/{name}"
         arranged = self._balanced(rows) if balance else rows
-        arranged.select(*self.schema.names).write.parquet(staging)
+        arranged.select(*self.schema.names).write.parquet(f"{staging}/rows")
         listed, filled = set(partitions), set(partitions_of(self._staged(name), self.partition))
         if unread := (filled - listed) & self._installed():
             raise ValueError(f"rows would replace unlisted partitions of {self.path}: {unread}")
 
-        plan = {"label": label or name, "rows": name, "partitions": _in_order(listed | filled)}
+        additions = self._additions(name)
+        if added is not None:
+            additions.append(added)
+        if clashing := (listed | filled) & set(additions.partitions()):
+            raise ValueError(f"cannot add to replaced partitions of {self.path}: {clashing}")
+
+        plan = {
+            "label": label or name,
+            "rows": name,
+            "partitions": _in_order(listed | filled),
+            "growing": additions.partitions(),
+        }
         files.write_note(self.spark, f"{self._journal}/pending", json.dumps(plan))
         self.finish_rewrite()
         system, own_staging = files.locate(self.spark, staging)
         system.delete(own_staging, True)
-        return plan["partitions"]
+        return _touched(plan)
 
     def finish_rewrite(self) -> None:
         """Install the staged rows of a rewrite, if one is pending. Every write begins with this."""
         if plan := self._note("pending"):
-            self._replace(self._staged(plan["rows"]), plan["partitions"])
+            if plan["partitions"]:
+                self._replace(self._staged(plan["rows"]), plan["partitions"])
+            for partition in plan["growing"]:
+                waiting = self._additions(plan["rows"]).folder(partition)
+                for name in files.names_in(self.spark, waiting):
+                    files.move(self.spark, f"{waiting}/{name}", f"{self.folder(partition)}/{name}")
             done = f"{self._journal}/done/{plan['label']}"
             files.move(self.spark, f"{self._journal}/pending", done)
 
+    def is_pending(self, partition: Partition) -> bool:
+        """Whether a stopped rewrite has left the partition's folder unfit for reading directly."""
+        plan = self._note("pending")
+        return plan is not None and partition in _touched(plan)
+
+    def record_schema(self) -> None:
+        """Note beside the data that the table has these columns. It may only ever gain some."""
+        versions = self._schema_versions()
+        known, wanted = (
+            {field.name: field.dataType for field in schema}
+            for schema in (self.as_recorded().schema, self.schema)
+        )
+        if retyped := [name for name in wanted if known.get(name, wanted[name]) != wanted[name]]:
+            raise ValueError(f"{self.path} already has {retyped} with another type")
+        if not versions or wanted.keys() - known.keys():
+            merged = extended(self.schema, {n: known[n] for n in known if n not in wanted})
+            files.write_note(self.spark, f"{self.path}/_schemas/{versions + 1}", merged.json())
+
+    def as_recorded(self) -> Table:
+        """The table with every column that it has gained, whichever declaration opened it."""
+        text = files.read_note(self.spark, f"{self.path}/_schemas/{self._schema_versions()}")
+        return replace(self, schema=StructType.fromJson(json.loads(text))) if text else self
+
     def leftovers(self) -> list[str]:
         """Working folders of killed writes. Nothing reads them, and the library leaves them be."""
         in_use = ("done", "pending", (self._note("pending") or {}).get("rows"))
@@ -169,6 +231,9 @@ class Table:
         text = files.read_note(self.spark, f"{self._journal}/{name}")
         return None if text is None else json.loads(text)
 
+    def _schema_versions(self) -> int:
+        return sum(map(str.isdigit, files.names_in(self.spark, f"{self.path}/_schemas")))
+
     def _installed(self) -> set[Partition]:
         prefix = f"{self.partition}="
         names = files.names_in(self.spark, self.path)
@@ -176,7 +241,13 @@ class Table:
         return {None if value == _NULL_PARTITION else value for value in values}
 
     def _staged(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self._journal}/{name}")
+        return self.spark.read.schema(self.schema).parquet(f"{self._journal}/{name}/rows")
+
+    def _additions(self, name: str) -> Table:
+        return replace(self, path=f"{self._journal}/{name}/added")
+
+    def _is_in(self, partitions: Iterable[Partition]) -> Column:
+        return in_partitions(partitions, self.partition, self.schema[self.partition].dataType)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -208,5 +279,9 @@ class Table:
         run_together(self.spark, (partial(write_no_rows, folder) for folder in emptied))
 
 
+def _touched(plan: dict) -> list[Partition]:
+    return _in_order({*plan["partitions"], *plan["growing"]})
+
+
 def _in_order(partitions: Iterable[Partition]) -> list[Partition]:
     return sorted(partitions, key=lambda partition: partition or "")

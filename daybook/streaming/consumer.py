@@ -37,10 +37,6 @@ class Consumer(ABC):
         self.spark = spark
         self.checkpoint = checkpoint
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Transform the stream itself, before it is cut into batches."""
-        return rows
-
     @abstractmethod
     def consume(self, batch: DataFrame, label: str) -> None:
         """Store one batch. After a stop it comes again under its label, and must count once."""
@@ -54,8 +50,7 @@ class Consumer(ABC):
             with scratch_scope(self.spark):
                 self.consume(batch, f"{query_id}-{batch_id}")
 
-        writer = self.prepare(rows).writeStream.outputMode("update").foreachBatch(handle)
-        writer = writer.option("checkpointLocation", self.checkpoint)
+        writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", self.checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, rows: DataFrame) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +13,7 @@ from daybook.analytics.activity import SESSION_GAP
 from daybook.feeds import PLAYS
 from daybook.functions import utc
 from daybook.operators import refine
+from daybook.operators.matching import signed_changes
 from daybook.operators.sessions import merge_spans
 from daybook.sources.scratch import materialize
 from daybook.sources.table import Table, partitions_of
@@ -23,7 +27,8 @@ class DeviceSessions(Consumer):
     """Sessions from batches of any size and order; a late play extends or joins stored ones.
 
     A session is stored under the numbers of its first and last day, such as ``20350_20351``. The
-    folder names alone then tell which sessions a batch can touch, however long they are.
+    folder names alone then tell which sessions a batch can touch, however long they are. Only
+    those of the batch's devices are merged, and a folder is rewritten only if one of them changes.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP) -> None:
@@ -37,6 +42,7 @@ class DeviceSessions(Consumer):
         return self.sessions.read().drop(_SPAN)
 
     def consume(self, batch: DataFrame, label: str) -> None:
+        self.sessions.finish_rewrite()
         plays = (
             refine.valid_rows(PLAYS, batch)
             .where(F.isnotnull("played_at") & (F.col("device_id") != ""))
@@ -49,13 +55,10 @@ class DeviceSessions(Consumer):
         )
         arrivals = materialize(self._merged(plays))
         reached = partitions_of(arrivals.select(_day_span(self.gap_seconds)), _SPAN)
-        touched = [
-            stored
-            for stored in self.sessions.partitions()
-            if any(_overlap(stored, span) for span in reached)
-        ]
-        merged = self._merged(self.sessions.read(touched).drop(_SPAN).unionByName(arrivals))
-        self.sessions.rewrite(merged.select("*", _day_span(0)), touched, label=label)
+        nearby = self.sessions.read(_overlapping(self.sessions.partitions(), reached))
+        rivals = nearby.join(arrivals.select("device_id").distinct(), "device_id", "left_semi")
+        merged = self._merged(rivals.drop(_SPAN).unionByName(arrivals)).select("*", _day_span(0))
+        self.sessions.apply(materialize(signed_changes(rivals, merged)), label)
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         return merge_spans(
@@ -70,7 +73,10 @@ def _day_span(margin_seconds: int) -> Column:
     return F.concat_ws("_", first, last).alias(_SPAN)
 
 
-def _overlap(one: str, other: str) -> bool:
-    first, last = map(int, one.split("_"))
-    other_first, other_last = map(int, other.split("_"))
-    return first <= other_last and other_first <= last
+def _overlapping(stored: list[str], reached: list[str]) -> Iterator[str]:
+    """The stored spans for which more reached ones begin by their end than end before them."""
+    firsts, lasts = (sorted(int(span.split("_")[side]) for span in reached) for side in (0, 1))
+    for span in stored:
+        first, last = map(int, span.split("_"))
+        if bisect_right(firsts, last) > bisect_left(lasts, first):
+            yield span

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
-from daybook.columns import DAY, EFFECTIVE_AT, EVENT_DATE
+from daybook.columns import DAY, EFFECTIVE_AT
 from daybook.declaration import DimensionFeed, EventFeed, Feed, extended
 from daybook.operators import refine, scd2, versions
 from daybook.operators.cleaning import keep_latest
-from daybook.operators.matching import possible_matches
+from daybook.operators.matching import signed_changes
 from daybook.session import run_together
 from daybook.sources import landing
+from daybook.sources.index import KeyIndex
 from daybook.sources.published import PublishedTable
-from daybook.sources.table import Table, in_partitions, partitions_of
+from daybook.sources.scratch import materialize
+from daybook.sources.table import Table, partitions_of
 from daybook.streaming.consumer import Consumer, WholeDayConsumer
 
 
@@ -51,8 +53,9 @@ class BronzeIngest:
 class SilverEvents(Consumer):
     """Silver and quarantine from batches that may split a day and come in any order.
 
-    Silver keeps the best row, which a replay cannot change. Quarantine keeps every row, so it
-    takes each batch under its label.
+    Silver keeps the best row, which a replay cannot change. New keys are appended, and a day is
+    rewritten only if a stored row loses. Quarantine keeps every row, so it takes each batch under
+    its label, as files of its own.
     """
 
     def __init__(self, spark: SparkSession, feed: EventFeed, root: str) -> None:
@@ -62,20 +65,17 @@ class SilverEvents(Consumer):
         self.quarantine = Table(spark, f"{root}/quarantine", feed.quarantine_schema)
 
     def consume(self, batch: DataFrame, label: str) -> None:
-        days = partitions_of(batch)
-
         def merge_valid() -> None:
-            valid = refine.valid_rows(self.feed, batch)
-            begun = set(days) & set(self.silver.partitions())
-            is_begun = in_partitions(begun)
-            self.silver.overwrite(refine.best_per_drop(self.feed, valid.where(~is_begun)))
-            if begun:
-                rivals = self.silver.read(begun).drop(EVENT_DATE).unionByName(valid.where(is_begun))
-                self.silver.rewrite(refine.best_per_drop(self.feed, rivals), begun)
+            self.silver.finish_rewrite()
+            offered = materialize(refine.daily_events(self.feed, batch))
+            identity = F.struct(DAY, *self.feed.key).alias("_identity")
+            stored = self.silver.read(partitions_of(offered)).select("*", identity)
+            rivals = stored.join(offered.select(identity), "_identity", "semi").drop("_identity")
+            winners = refine.best_per_drop(self.feed, rivals.unionByName(offered))
+            self.silver.apply(materialize(signed_changes(rivals, winners)))
 
         def add_invalid() -> None:
-            rows = self.quarantine.read(days).unionByName(refine.rejected_rows(self.feed, batch))
-            self.quarantine.rewrite(rows, days, label=label)
+            self.quarantine.append_once(refine.rejected_rows(self.feed, batch), label)
 
         run_together(self.spark, [merge_valid, add_invalid])
 
@@ -108,10 +108,11 @@ class DimensionHistory(WholeDayConsumer):
         run_together(self.spark, [advance, quarantine])
 
 
-class FirstArrivals(Consumer):
+class FirstArrivals(WholeDayConsumer):
     """Appends each event once, from the first drop in which its key has a valid row.
 
-    The output is its own memory: a batch adds only keys that it lacks, so a replay adds nothing.
+    An index bucketed by key remembers what was passed on, and is written after the output. A replay
+    between the two finds the batch's own days in the output, and so adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, feed: EventFeed, root: str) -> None:
@@ -119,10 +120,13 @@ class FirstArrivals(Consumer):
         feed.check_key_is_required()
         self.feed = feed
         self.output = Table(spark, f"{root}/events", extended(feed.schema, {DAY: DateType()}))
+        keys = StructType([self.output.schema[name] for name in (*feed.key, DAY)])
+        self.index = KeyIndex(f"{root}/index", keys, feed.key)
 
-    def consume(self, batch: DataFrame, label: str) -> None:
+    def consume_days(self, batch: DataFrame, days: list[str], label: str) -> None:
         key = list(self.feed.key)
         valid = refine.valid_rows(self.feed, batch).withColumn("_earliness", -F.unix_date(DAY))
         firsts = keep_latest(valid, key, ["_earliness", *self.feed.order], cluster_by_key=True)
-        passed_on = possible_matches(self.output.read().select(*key), valid, key)
-        self.output.append(firsts.join(passed_on, key, "left_anti"))
+        unseen = materialize(self.index.look_up(firsts, "_seen").where(F.size("_seen") == 0))
+        self.output.append(unseen.join(self.output.read(days), key, "left_anti"))
+        self.index.add(unseen)

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 
 from daybook.columns import DAY, SOURCE_FILE
 from daybook.declaration import Feed, extended
-from daybook.operators.cleaning import cast_to_schema, keep_latest
+from daybook.operators.cleaning import cast_to_schema
 from daybook.sources.scratch import materialize
 from daybook.sources.table import Table, partitions_of
 from daybook.streaming.consumer import Consumer
@@ -17,8 +17,8 @@ from daybook.streaming.consumer import Consumer
 class QualityMonitor(Consumer):
     """Counts per file of rows delivered, failing each rule (``failed_<rule>``) and rejected.
 
-    ``alert`` is set while more than ``tolerated_share`` of a file's rows are rejected. Spark's
-    state store keeps the running counts, one row per file, so a file may be split over batches.
+    ``alert`` is set while more than ``tolerated_share`` of a file's rows are rejected. Each batch
+    adds its counts to the stored ones, so a file may be split over batches and no state is kept.
     """
 
     def __init__(
@@ -40,18 +40,21 @@ class QualityMonitor(Consumer):
         }
         self.counts = Table(spark, f"{root}/counts", extended(StructType(), columns))
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        rejected_share = F.col("rejected_rows") / F.col("delivered_rows")
-        return (
-            cast_to_schema(rows, self.feed.schema, keep=[DAY, SOURCE_FILE])
+    def consume(self, batch: DataFrame, label: str) -> None:
+        self.counts.finish_rewrite()
+        arrived = materialize(
+            cast_to_schema(batch, self.feed.schema, keep=[DAY, SOURCE_FILE])
             .groupBy(DAY, SOURCE_FILE)
             .agg(*(tally.alias(name) for name, tally in self._tallies.items()))
+        )
+        days = partitions_of(arrived)
+        rejected_share = F.col("rejected_rows") / F.col("delivered_rows")
+        summed = (
+            self.counts.read(days)
+            .drop("alert")
+            .unionByName(arrived)
+            .groupBy(DAY, SOURCE_FILE)
+            .agg(*(F.sum(name).alias(name) for name in self._tallies))
             .withColumn("alert", rejected_share > self.tolerated_share)
         )
-
-    def consume(self, batch: DataFrame, label: str) -> None:
-        updates = materialize(batch)
-        days = partitions_of(updates)
-        both = self.counts.read(days).unionByName(updates)
-        latest = keep_latest(both, [DAY, SOURCE_FILE], ["delivered_rows"])
-        self.counts.rewrite(latest, days, label=label)
+        self.counts.rewrite(summed, days, label=label)

@@ -9,28 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from daybook.analytics.listening import user_spans, with_user_version
-from daybook.columns import DAY, EVENT_DATE
+from daybook.columns import CHANGE, DAY, EVENT_DATE
 from daybook.declaration import extended
 from daybook.feeds import IDENTIFIED_PLAYS, PLAYS
 from daybook.functions import utc
+from daybook.functions.totals import WIDE, narrowed, wide_sum
 from daybook.operators import refine
 from daybook.operators.cleaning import split_valid_invalid
 from daybook.plans.upserts import LatestEvents
 from daybook.session import run_together
-from daybook.sources import files
 from daybook.sources.published import PublishedTable
 from daybook.sources.scratch import materialize
-from daybook.sources.table import Table, in_partitions, partitions_of
+from daybook.sources.table import Table
 from daybook.streaming.consumer import Consumer, WholeDayConsumer
 
 
-def _totals_schema(groups: str) -> StructType:
-    return StructType.fromDDL(f"{groups}, plays long, total_ms long")
+def _totals_schema(groups: str, total: str = WIDE) -> StructType:
+    return StructType.fromDDL(f"{groups}, plays long, total_ms {total}")
 
 
 def _count_plays(plays: DataFrame, *groups: Column | str) -> DataFrame:
     return plays.groupBy(*groups).agg(
-        F.count("*").alias("plays"), F.sum("ms_played").alias("total_ms")
+        F.count("*").alias("plays"), wide_sum("ms_played").alias("total_ms")
     )
 
 
@@ -41,36 +41,29 @@ def _add_up(totals: DataFrame, *groups: Column | str) -> DataFrame:
 class HourlyListening(Consumer):
     """Totals per hour over distinct plays, from batches of any size and order.
 
-    Each batch is upserted into a table of plays, and the hours of the days that changed are counted
-    again. So a correction takes back what its play added before, even in another hour.
+    Each batch is upserted into a table of plays. The winners that it displaces are subtracted and
+    the new ones added, so a correction takes back what its play counted, even in another hour. The
+    totals are published first, under the batch's label, since a replay after the upsert would find
+    nothing left to change.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, f"{root}/checkpoint")
         self.plays = LatestEvents(spark, IDENTIFIED_PLAYS, root)
-        self.touched = f"{root}/touched"
         schema = _totals_schema("hour_start timestamp")
         self.totals = PublishedTable(spark, f"{root}/totals", schema)
 
     def consume(self, batch: DataFrame, label: str) -> None:
-        incoming, contested = self.plays.match(batch)
-        # Noted before the upsert, because a replay no longer finds a moved play on its old day.
-        note = f"{self.touched}/{label}"
-        if not files.exists(self.spark, note):
-            touched = {*contested, *partitions_of(incoming, EVENT_DATE)} - {None}
-            files.write_note(self.spark, note, " ".join(sorted(touched)))
-        self.plays.upsert(incoming, contested)
-
-        days = files.read_note(self.spark, note).split()
-        hour = utc.hour_of("played_at").alias("hour_start")
-        untouched = (
-            self.totals.read()
-            .withColumn(EVENT_DATE, utc.day_of("hour_start"))
-            .where(~in_partitions(days, EVENT_DATE))
-            .drop(EVENT_DATE)
-        )
-        recounted = _count_plays(self.plays.table.read(days), hour)
-        self.totals.publish_once(untouched.unionByName(recounted).hint("rebalance"), label)
+        def adjust_totals(changes: DataFrame) -> None:
+            deltas = changes.where(F.isnotnull("played_at")).select(
+                utc.hour_of("played_at").alias("hour_start"),
+                F.col(CHANGE).alias("plays"),
+                (F.col(CHANGE) * F.col("ms_played")).alias("total_ms"),
+            )
+            adjusted = _add_up(self.totals.read().unionByName(deltas), "hour_start")
+            self.totals.publish_once(adjusted.where(F.col("plays") > 0), label)
+
+        self.plays.upsert(batch, adjust_totals)
 
 
 class ClosedDays(WholeDayConsumer):
@@ -84,9 +77,9 @@ class ClosedDays(WholeDayConsumer):
     def __init__(self, spark: SparkSession, root: str, wait_days: int = 2) -> None:
         super().__init__(spark, f"{root}/checkpoint")
         self.wait_days = wait_days
-        schema = _totals_schema("event_date date")
-        self.closed = Table(spark, f"{root}/closed", schema, EVENT_DATE)
-        self.by_drop = Table(spark, f"{root}/by_drop", extended(schema, {DAY: DateType()}))
+        final, partial = (_totals_schema("event_date date", total) for total in ("long", WIDE))
+        self.closed = Table(spark, f"{root}/closed", final, EVENT_DATE)
+        self.by_drop = Table(spark, f"{root}/by_drop", extended(partial, {DAY: DateType()}))
         self.set_aside = Table(spark, f"{root}/set_aside", PLAYS.silver_schema)
 
     def consume_days(self, batch: DataFrame, days: list[str], label: str) -> None:
@@ -110,7 +103,7 @@ class ClosedDays(WholeDayConsumer):
         day = F.col(EVENT_DATE)
         due = (day > closed_before) & (day <= self._closes(days[-1]))
         counts = self.by_drop.read(drop for drop in drops if drop > closed_before)
-        totals = _add_up(counts.where(due), EVENT_DATE)
+        totals = narrowed(_add_up(counts.where(due), EVENT_DATE))
         self.closed.append(totals.join(published, EVENT_DATE, "left_anti"))
 
     def _closes(self, drop: str) -> str:

@@ -11,11 +11,12 @@ from daybook.plans import compaction, erasure
 from daybook.plans.sampling import copy_user_sample, is_sampled
 from daybook.plans.totals import ContentTotals
 from daybook.plans.upserts import LatestEvents
-from daybook.queries import maintenance
+from daybook.queries import all_queries, inputs, maintenance
 from daybook.sources.archive import read_archive
 from daybook.sources.published import PublishedTable
 from daybook.sources.table import Table
 from tests.helpers import bag, data_files, delivered, frame, june, play, rows, run_sql, user
+from tests.odd_archive import write_archive
 
 
 def plays_of(spark, day: int, *records: dict):
@@ -43,6 +44,54 @@ def test_a_correction_moves_its_play_and_rewrites_no_other_day(spark, tmp_path):
     assert rows(events.quarantine.read(), "failed_rules") == [("play_id",)]
 
 
+def test_a_repeated_merge_writes_no_event_file(spark, archives, tmp_path):
+    events = LatestEvents(spark, IDENTIFIED_PLAYS, str(tmp_path))
+    batches = inputs.around_latest_day(inputs.records(spark, archives["odd"], PLAYS))
+    for batch in batches[:2]:
+        events.merge(batch)
+    stored = data_files(tmp_path / "events")
+
+    for batch in batches:
+        events.merge(batch)
+    assert data_files(tmp_path / "events") == stored
+
+
+def test_an_edition_stays_readable_if_its_erasure_stops_midway(spark, tmp_path, monkeypatch):
+    users = frame(spark, "user_id string", [("leaves",), ("stays",)])
+    history = PublishedTable(spark, str(tmp_path), users.schema)
+    history.publish(users)
+
+    def stop_with_the_folder_emptied(table, *_):
+        users.limit(0).write.mode("overwrite").parquet(table.folder("1"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_replace", stop_with_the_folder_emptied)
+        erasure.erase(history.storage, users.where("user_id = 'leaves'"))
+    assert rows(history.read()) == [("stays",)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_listening",
+        "listening_by_plan_country",
+        "user_listening_summary",
+        "listening_sessions",
+        "orphan_plays",
+        "daily_totals_refresh",
+        "stream_closed_days",
+        "stream_plan_listening",
+    ],
+)
+def test_an_overflowing_total_is_null_and_stops_no_job(spark, tmp_path, name):
+    endless = play("1", ms_played=str(2**63 - 1))
+    drops = delivered(1, endless, play("2")) + delivered(9, play("3", user_id=None))
+    result = all_queries()[name](spark, write_archive(tmp_path, play_drops=drops))
+
+    assert set(rows(result, "plays", "total_ms")) == {(2, None)}
+
+
 def test_an_upsert_needs_a_feed_that_rejects_null_keys(spark, tmp_path):
     with pytest.raises(DeclarationError):
         LatestEvents(spark, PLAYS, str(tmp_path))

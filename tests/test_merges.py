@@ -2,16 +2,17 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from daybook import PLAYS
-from daybook.operators.matching import possible_matches
 from daybook.plans import merges
 from daybook.sources import landing
 from daybook.sources.catalog import CatalogBronze
+from daybook.sources.index import KeyIndex
 from daybook.sources.table import Table
 from tests.helpers import bag, data_files, delivered, frame, june, play, write_drop
 
@@ -103,15 +104,17 @@ def test_an_insert_only_merge_never_matches_null_keys(spark, tmp_path):
     assert bag(table.read(), "id", "n") == {("1", 1): 1, ("", 2): 2, (None, 2): 2}
 
 
-def test_the_filter_before_a_merge_keeps_every_match_and_few_other_rows(spark):
-    stored, batch = spark.range(100_000), spark.range(95_000, 105_000)
-    kept = possible_matches(stored, batch, ["id"])
-
-    assert kept.where("id >= 95000").count() == 5_000
-    assert kept.where("id < 95000").count() < 95_000 * 0.02
-
-
-def test_the_keys_of_too_large_a_batch_are_not_broadcast(spark):
-    stored = spark.range(100)
-
-    assert possible_matches(stored, spark.range(11), ["id"], max_rows=10) is stored
+@pytest.mark.parametrize("batch_size", [10, 50_000])
+def test_a_lookup_shuffles_only_the_batch_whatever_its_size(spark, tmp_path, batch_size):
+    entries = spark.range(5, 10_000).withColumn("note", F.lit("a"))
+    KeyIndex(str(tmp_path), entries.schema, ("id",), buckets=3).add(entries)
+    reopened = KeyIndex(str(tmp_path), entries.schema, ("id",))
+    reopened.add(entries.where("id = 7"))
+    found = reopened.look_up(spark.range(batch_size), "entries")
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+
+    known = min(batch_size, 10_000) - 5
+    sizes = bag(found.select(F.size("entries")))
+    assert sizes == {(0,): batch_size - known, (1,): known - 1, (2,): 1}
+    assert all("Range" in below for step, below in pairwise(plan) if "Exchange" in step)
+    assert not any("Sort" in step or "Broadcast" in step for step in plan)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 
 from daybook import PLAYS, USERS
 from daybook.feeds import IDENTIFIED_PLAYS
+from daybook.functions.totals import narrowed
 from daybook.queries import inputs
 from daybook.queries.sql import expected_sql
+from daybook.sources import files
+from daybook.sources.index import KeyIndex
 from daybook.sources.replay import replay_in_waves
+from daybook.sources.table import Table
 from daybook.streaming import ingest, totals
 from daybook.streaming.consumer import stream_records
 from daybook.streaming.devices import DeviceSessions
@@ -37,6 +42,23 @@ SHUFFLED_DAYS = "pmod(unix_date(snapshot_date), 3)"
 DAYS_IN_ORDER = "int(snapshot_date > '2025-09-26') + int(snapshot_date > '2025-10-05')"
 
 
+def with_tables(stream, *names: str):
+    return stream, [getattr(stream, name) for name in names]
+
+
+CONSUMERS = {
+    "silver": lambda spark, root: with_tables(
+        ingest.SilverEvents(spark, PLAYS, root), "silver", "quarantine"
+    ),
+    "first arrivals": lambda spark, root: with_tables(
+        ingest.FirstArrivals(spark, IDENTIFIED_PLAYS, root), "output"
+    ),
+    "hourly": lambda spark, root: with_tables(totals.HourlyListening(spark, root), "totals"),
+    "sessions": lambda spark, root: with_tables(DeviceSessions(spark, root), "sessions"),
+    "closed days": lambda spark, root: with_tables(totals.ClosedDays(spark, root), "closed"),
+}
+
+
 @pytest.fixture
 def feed_with_crash(spark, archives, tmp_path, monkeypatch):
     """Stream the odd archive in three batches. The second is written, fails, and comes again."""
@@ -181,10 +203,11 @@ def test_a_closed_day_is_never_touched_again(spark, tmp_path, send):
 
 
 @pytest.mark.parametrize("straggling_day", [2, 3])
+@pytest.mark.parametrize("name", ["closed days", "first arrivals"])
 def test_a_split_or_overtaken_day_stops_a_stream_that_needs_whole_days(
-    spark, tmp_path, send, straggling_day
+    spark, tmp_path, send, straggling_day, name
 ):
-    stream = totals.ClosedDays(spark, str(tmp_path / "tables"))
+    stream, _ = CONSUMERS[name](spark, str(tmp_path / "tables"))
     send(stream, 3, play("1"))
     stored = data_files(tmp_path / "tables")
 
@@ -208,3 +231,61 @@ def test_an_old_file_that_appears_late_is_landed_once_under_its_day(spark, tmp_p
     stamped = stream.read().dropna(subset=["source_file", "ingested_at"])
     landed = bag(stamped, "user_id", "snapshot_date")
     assert landed == {("1", june(1)): 1, ("1", june(2)): 2, ("2", june(1)): 1}
+
+
+@pytest.mark.parametrize("name", ["silver", "first arrivals", "hourly", "sessions"])
+def test_new_ids_on_new_devices_leave_stored_files_alone(spark, tmp_path, send, name):
+    stream, _ = CONSUMERS[name](spark, str(tmp_path / "tables"))
+    same_drop = {} if name == "first arrivals" else {"snapshot_date": june(1)}
+    send(stream, 1, play("1"), play("2", user_id=None))
+    stored = data_files(tmp_path / "tables")
+    send(stream, 2, play("3", device_id="d2", **same_drop), play("4", user_id=None, **same_drop))
+
+    assert stored < data_files(tmp_path / "tables")
+
+
+@pytest.mark.parametrize("name", ["silver", "first arrivals", "hourly", "sessions"])
+def test_a_crash_between_a_consumers_writes_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, name
+):
+    later = {"played_at": at(610).isoformat(), "created_at": at(999).isoformat()}
+    elsewhen = {"played_at": at(5000).isoformat()}
+    first = delivered(1, play("1"), play("2"), play("3", user_id=None))
+    second = delivered(2 if name == "first arrivals" else 1, play("1", **later), play(None))
+    second += delivered(3, play("4", **elsewhen), play("5", user_id=None))
+    batches = [frame(spark, PLAYS.raw_schema, records) for records in (first, second)]
+    (steady, expected), (shaky, tables) = (CONSUMERS[name](spark, f"{tmp_path}/{n}") for n in "ab")
+    for number, batch in enumerate(batches):
+        steady.consume(batch, str(number))
+    shaky.consume(batches[0], "0")
+
+    def crashing(step, when=lambda *arguments: True):
+        def run(*arguments):
+            if when(*arguments):
+                raise InterruptedError("crash made up for the test")
+            return step(*arguments)
+
+        return run
+
+    crashes = [
+        (KeyIndex, "add", crashing(KeyIndex.add)),
+        (Table, "apply", crashing(Table.apply)),
+        (files, "move", crashing(files.move, lambda _, source, __: source.endswith(".parquet"))),
+        (files, "move", crashing(files.move, lambda _, __, target: "/done/" in target)),
+    ]
+    for crash in crashes:
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(*crash)
+            shaky.consume(batches[1], "1")
+    shaky.consume(batches[1], "1")
+
+    assert [bag(table.read()) for table in tables] == [bag(table.read()) for table in expected]
+
+
+def test_a_total_too_large_for_its_type_is_null_until_it_is_corrected(spark, tmp_path, send):
+    stream = totals.HourlyListening(spark, str(tmp_path))
+    send(stream, 1, play("1", ms_played=str(2**63 - 1)), play("2"))
+    assert rows(narrowed(stream.totals.read())) == [(at(600), 2, None)]
+
+    send(stream, 2, play("1", ms_played="5", created_at=at(999).isoformat()))
+    assert rows(narrowed(stream.totals.read())) == [(at(600), 2, 60_005)]
