@@ -9,12 +9,13 @@ from daybook.declaration import (
     required,
 )
 from daybook.feeds import PLAYS, USERS
-from daybook.plans.loads import Locations, load_day, open_load
+from daybook.plans.loads import CannotRestate, Locations, load_day, open_load
 from daybook.sources.landing import MissingDrop
 
 __all__ = [
     "PLAYS",
     "USERS",
+    "CannotRestate",
     "DeclarationError",
     "DimensionFeed",
     "EventFeed",

@@ -32,6 +32,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             parser.error("--to lies before --from")
     if "feeds" in options:
         options.feeds = [feed for name, feed in FEEDS.items() if name in options.feeds]
+    if "append_only" in options:
+        if options.append_only and not options.namespace:
+            parser.error("--append-only needs a --namespace")
+        options.layout = {"namespace": options.namespace, "append_only": options.append_only}
     if spark is None:
         logging.basicConfig(format="%(message)s")
         logging.getLogger("daybook").setLevel(logging.INFO)
@@ -41,7 +45,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take the drops of a range of days to Bronze, Silver and quarantine."""
-    missing = daily_run.run_days(spark, options.root, options.feeds, options.first, options.last)
+    missing = daily_run.run_days(
+        spark, options.root, options.feeds, options.first, options.last, **options.layout
+    )
     for feed, day in missing:
         print(f"{feed}: no drop for {day}; its tables were left as they were", file=sys.stderr)
     return EXIT_MISSING_DROP if missing else 0
@@ -50,7 +56,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 def _account(spark: SparkSession, options: argparse.Namespace) -> int:
     """Print what became of the rows delivered on a range of days, as tab-separated lines."""
     report = daily_run.account_for_rows(
-        spark, options.root, options.feeds, options.first, options.last
+        spark, options.root, options.feeds, options.first, options.last, **options.layout
     )
     for line in [report.columns, *report.orderBy("feed", DAY).collect()]:
         print(*line, sep="\t")
@@ -60,7 +66,7 @@ def _account(spark: SparkSession, options: argparse.Namespace) -> int:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild Silver and quarantine from stored Bronze, for example after a rule has changed."""
     for feed in options.feeds:
-        load = open_load(spark, feed, Locations.under(options.root, feed))
+        load = open_load(spark, feed, Locations.under(options.root, feed, **options.layout))
         print(f"{feed.name}: rebuilt {len(load.backfill(options.first, options.last))} day(s)")
     return 0
 
@@ -101,6 +107,10 @@ def _parser() -> argparse.ArgumentParser:
     days = argparse.ArgumentParser(add_help=False)
     days.add_argument("--from", dest="first", required=True, type=_day, help="first day")
     days.add_argument("--to", dest="last", type=_day, help="last day; default: the first")
+    days.add_argument("--namespace", help="prefix of the catalog schemas that name the tables")
+    days.add_argument(
+        "--append-only", action="store_true", help="let a re-sent day add to Bronze, not replace it"
+    )
 
     query = argparse.ArgumentParser(add_help=False)
     query.add_argument("query", type=_named_query, help="name of the query")

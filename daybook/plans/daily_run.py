@@ -1,7 +1,8 @@
 """Running several feeds over a range of days, and accounting for every delivered row.
 
 An environment is a root folder with ``landing``, ``bronze``, ``silver`` and ``quarantine`` in it.
-A run reads and writes nothing outside its root.
+A run reads and writes nothing outside its root. ``layout`` has further arguments for
+:meth:`Locations.under`, which choose catalog names and the kind of Bronze.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def landing_folder(root: str, feed: Feed) -> str:
 
 
 def run_days(
-    spark: SparkSession, root: str, feeds: Sequence[Feed], first: date, last: date
+    spark: SparkSession, root: str, feeds: Sequence[Feed], first: date, last: date, **layout
 ) -> list[tuple[str, date]]:
     """Load the days of a range for each feed, the feeds side by side.
 
@@ -42,7 +43,7 @@ def run_days(
         source = landing_folder(root, feed)
         missing = missing_days(spark, source, days)
         if delivered := set(days) - set(missing):
-            open_load(spark, feed, Locations.under(root, feed)).run(source, *delivered)
+            open_load(spark, feed, Locations.under(root, feed, **layout)).run(source, *delivered)
         return [(feed.name, day) for day in missing]
 
     outcomes = run_together(spark, (partial(run_feed, feed) for feed in feeds))
@@ -50,7 +51,7 @@ def run_days(
 
 
 def account_for_rows(
-    spark: SparkSession, root: str, feeds: Sequence[Feed], first: date, last: date
+    spark: SparkSession, root: str, feeds: Sequence[Feed], first: date, last: date, **layout
 ) -> DataFrame:
     """What became of the rows of each loaded feed and day, counted on the stored tables.
 
@@ -58,7 +59,7 @@ def account_for_rows(
     """
 
     def account(feed: Feed) -> DataFrame:
-        load = open_load(spark, feed, Locations.under(root, feed))
+        load = open_load(spark, feed, Locations.under(root, feed, **layout))
         days = days_between(load.bronze.partitions(), first, last)
         bronze = load.bronze.read(days)
         loaded = spark.range(1).select(F.explode(F.lit(days).cast("array<date>")).alias(DAY))

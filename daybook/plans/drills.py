@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import IS_CURRENT
 from daybook.declaration import DimensionFeed
-from daybook.plans.loads import DimensionLoad, EventLoad, FeedLoad, Locations, RawDays
+from daybook.plans.loads import DimensionLoad, EventLoad, Locations, RawDays
 from daybook.sources.published import PublishedTable
 
 
@@ -18,13 +18,13 @@ class Interrupted(RuntimeError):
     """A drill has stopped the run."""
 
 
-def rehearse(drill: FeedLoad, source: str, day: str) -> None:
-    """Run a day with one of the loads below, and make sure that it did break off."""
+def rehearse(drill: Callable[..., object], *arguments: object) -> None:
+    """Call a method of one of the loads below, and make sure that it did break off."""
     try:
-        drill.run(source, day)
+        drill(*arguments)
     except Interrupted:
         return
-    raise RuntimeError(f"{type(drill).__name__} ran to its end")
+    raise RuntimeError("the drill ran to its end")
 
 
 class StopsAfterBronze(EventLoad):
@@ -46,7 +46,7 @@ class FailsWritingHistory(DimensionLoad):
 
     def __init__(self, spark: SparkSession, feed: DimensionFeed, locations: Locations) -> None:
         super().__init__(spark, feed, locations)
-        self.silver = _TornTable(spark, locations.silver, feed.silver_schema)
+        self.silver = _TornTable(spark, locations.silver, feed.silver_schema, self.silver.name)
 
 
 class _TornTable(PublishedTable):

@@ -1,16 +1,17 @@
 """Taking a feed's drops to Bronze, Silver and quarantine.
 
 Bronze keeps what was delivered, and the other two tables are always derived from stored Bronze.
-The three writes commit one after another. Each replaces its days instead of adding to them, so a
+The three writes commit one after another. Each replaces its days or adds only what they lack, so a
 run that stopped anywhere is finished by running the same day again.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
@@ -18,27 +19,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import EFFECTIVE_AT
 from daybook.declaration import DimensionFeed, EventFeed, Feed
-from daybook.operators import refine, scd2
+from daybook.operators import refine, scd2, versions
+from daybook.plans.merges import merge_into_bronze
 from daybook.session import run_together
 from daybook.sources import landing
+from daybook.sources.catalog import CatalogBronze
 from daybook.sources.published import PublishedTable
 from daybook.sources.table import Table, empty_frame, in_partitions, partitions_of
 
 _log = logging.getLogger(__name__)
 
 
+class CannotRestate(RuntimeError):
+    """Restating a history would lose versions, so it was left as it was."""
+
+
 @dataclass(frozen=True)
 class Locations:
-    """Where a feed's three tables are stored."""
+    """Where a feed's three tables are stored.
+
+    With a ``bronze_namespace``, Bronze is an append-only catalog table below the ``bronze`` folder,
+    and a day that is sent again adds to its first delivery instead of replacing it. With a
+    ``history_name``, a dimension's newest history can be read by that name in plain SQL.
+    """
 
     bronze: str
     silver: str
     quarantine: str
+    bronze_namespace: str | None = None
+    history_name: str | None = None
 
     @classmethod
-    def under(cls, root: str, feed: Feed) -> Locations:
-        """The standard layout of an environment: ``<root>/<layer>/<feed>``."""
-        return cls(*(f"{root}/{layer}/{feed.name}" for layer in ("bronze", "silver", "quarantine")))
+    def under(
+        cls, root: str, feed: Feed, namespace: str | None = None, append_only: bool = False
+    ) -> Locations:
+        """The standard layout: ``<root>/<layer>/<feed>``, named ``<namespace>_<layer>.<feed>``."""
+        if append_only and not namespace:
+            raise ValueError("append-only Bronze is a catalog table, and needs a namespace")
+        return cls(
+            f"{root}/catalog" if append_only else f"{root}/bronze/{feed.name}",
+            f"{root}/silver/{feed.name}",
+            f"{root}/quarantine/{feed.name}",
+            namespace if append_only else None,
+            f"{namespace}_silver.{feed.name}" if namespace else None,
+        )
 
 
 @dataclass(frozen=True)
@@ -55,7 +79,7 @@ class _RawFrame:
         return self.rows.where(in_partitions(days))
 
 
-RawDays = Table | _RawFrame
+RawDays = Table | CatalogBronze | _RawFrame
 
 
 class FeedLoad(ABC):
@@ -64,7 +88,10 @@ class FeedLoad(ABC):
     def __init__(self, spark: SparkSession, feed: Feed, locations: Locations) -> None:
         self.spark = spark
         self.feed = feed
-        self.bronze = Table(spark, locations.bronze, feed.bronze_schema)
+        self.bronze: Table | CatalogBronze = Table(spark, locations.bronze, feed.bronze_schema)
+        if locations.bronze_namespace:
+            self.bronze = CatalogBronze(spark, feed, locations.bronze_namespace, locations.bronze)
+            self.bronze.create()
         self.quarantine = Table(spark, locations.quarantine, feed.quarantine_schema)
 
     def run(self, source: str, *days: date | str) -> None:
@@ -78,16 +105,16 @@ class FeedLoad(ABC):
             _log.info("%s: loaded %s", self.feed.name, ", ".join(landed))
 
     def land(self, source: str, *days: date | str) -> list[str]:
-        """Replace days of Bronze with their drops, without a shuffle. Returns the days' names."""
+        """Store the days' drops in Bronze, and return the days' names."""
         names = sorted(set(map(landing.day_name, days)))
         rows = landing.read_drops(self.spark, self.feed, source, names)
-        self.bronze.overwrite(rows, names, balance=False)
+        self._store(rows, names, balance=False)
         return names
 
     def deliver(self, raw: DataFrame) -> None:
-        """Load parsed records of any number of whole days, each replacing its earlier delivery."""
+        """Load parsed records of any number of whole days, as :meth:`run` loads their drops."""
         days = partitions_of(raw)
-        self.bronze.overwrite(landing.with_provenance(raw), days)
+        self._store(landing.with_provenance(raw), days, balance=True)
         self._rebuild(self.bronze, days)
 
     def backfill(
@@ -113,6 +140,13 @@ class FeedLoad(ABC):
     def write_silver(self, source: RawDays, days: Sequence[str]) -> None:
         """Bring Silver in line with what the source now holds for the days."""
 
+    def _store(self, rows: DataFrame, days: list[str], balance: bool) -> None:
+        if isinstance(self.bronze, CatalogBronze):
+            merge_into_bronze(self.bronze, self.feed, rows, days)
+            self.bronze.add_partitions(days)
+        else:
+            self.bronze.overwrite(rows, days, balance=balance)
+
     def _rebuild(self, source: RawDays, days: Sequence[str]) -> None:
         if days:
             writes = [
@@ -134,45 +168,92 @@ class EventLoad(FeedLoad):
         self.silver.overwrite(events, days, balance=len(days) > 1)
 
 
+@dataclass(frozen=True)
+class _Step:
+    """An edition's label: ``days`` were applied to ``parent``, making all up to ``through``."""
+
+    parent: int | None
+    days: list[str]
+    through: str
+
+
 class DimensionLoad(FeedLoad):
     """Silver is a type-2 history, published whole after each load.
 
-    Each edition is labelled with the days that were applied to make it. A day that comes again or
-    out of order is not applied on top of later ones: the load returns to the last edition from
-    before that day and replays Bronze from there. Versions that a faulty extract caused vanish,
-    and the history always equals that of loading each day's last delivery in order.
+    Each edition names the one it was made from and the days that were applied. A day that comes
+    again or out of order is not applied on top of later ones: the load returns to the last edition
+    from before that day and replays from there. Versions that a faulty extract caused vanish, and
+    the history always equals that of loading each day's last delivery in order.
+
+    It raises :class:`CannotRestate` instead of publishing if a day to replay is no longer stored,
+    or if the way back leads through an edition that was imported or changed by hand.
     """
 
     def __init__(self, spark: SparkSession, feed: DimensionFeed, locations: Locations) -> None:
         super().__init__(spark, feed, locations)
-        self.silver = PublishedTable(spark, locations.silver, feed.silver_schema)
+        name = locations.history_name
+        self.silver = PublishedTable(spark, locations.silver, feed.silver_schema, name)
 
     def write_silver(self, source: RawDays, days: Sequence[str]) -> None:
-        history, pending = self._starting_point(min(days), source.partitions())
-        raw = source.read(pending)
-        tracking = (self.feed.key, self.feed.tracked, EFFECTIVE_AT)
+        start, needed = self._way_back(set(days))
+        through, offered = self._through(start), set(source.partitions())
+        # Days that were landed but never applied are caught up on. An import has no known last day.
+        since = through or ("" if start is None else min(needed))
+        pending = sorted(needed | {day for day in offered if day > since})
+
+        raw = source.read(offered.intersection(pending))
+        if elsewhere := needed - offered:
+            if lost := sorted(elsewhere - set(self.bronze.partitions())):
+                raise CannotRestate(f"{self.feed.name}: the applied days {lost} are not stored")
+            raw = raw.unionByName(self.bronze.read(elsewhere), allowMissingColumns=True)
+
+        history, tracking = self._sound(start), (self.feed.key, self.feed.tracked, EFFECTIVE_AT)
         if len(pending) == 1:
             history = scd2.apply_snapshot(history, refine.snapshot(self.feed, raw), *tracking)
         else:
             snapshots = refine.daily_snapshots(self.feed, raw)
             history = scd2.replay_snapshots(history, snapshots, *tracking)
-        self.silver.publish(history, label=f"days {pending[0]} {pending[-1]}")
+        self._publish(history, _Step(start, pending, pending[-1]))
         _log.info("%s: history updated for %s to %s", self.feed.name, pending[0], pending[-1])
 
-    def _starting_point(self, day: str, stored: list[str]) -> tuple[DataFrame, list[str]]:
-        """The newest history that owes nothing to ``day`` or later, and the days to apply to it.
-
-        An edition that no load made, such as an imported or repaired one, is taken as given.
-        """
-        for edition in self.silver.editions():
-            match self.silver.label(edition).split():
-                case ["days", _, last] if last < day:
-                    return self.silver.read_edition(edition), [d for d in stored if d > last]
-                case ["days", first, _]:
-                    day = min(day, first)
-                case _:
-                    return self.silver.read_edition(edition), [d for d in stored if d >= day]
-        return empty_frame(self.spark, self.feed.silver_schema), stored
+    def history(self) -> DataFrame:
+        """The newest history as the next load will take it: repaired, if no load made it."""
+        return self._sound(next(iter(self.silver.editions()), None))
+
+    def compact_history(self) -> None:
+        """Publish the history without versions that never held. Its days can still be restated."""
+        for edition in self.silver.editions()[:1]:
+            compacted = versions.compact(self.silver.read(), self.feed.key, self.feed.tracked)
+            self._publish(compacted, _Step(edition, [], self._through(edition)))
+
+    def _way_back(self, days: set[str]) -> tuple[int | None, set[str]]:
+        """The newest edition that owes nothing to the days or later ones, and all days to apply."""
+        edition, first = next(iter(self.silver.editions()), None), min(days)
+        while self._through(edition) >= first:
+            if (step := self._step(edition)) is None:
+                raise CannotRestate(f"{first} lies behind edition {edition}, which no load made")
+            edition, days = step.parent, days | set(step.days)
+        return edition, days
+
+    def _through(self, edition: int | None) -> str:
+        """The last day applied to an edition. One that no load made keeps its predecessor's."""
+        earlier = (self._step(n) for n in self.silver.editions() if edition and n <= edition)
+        return next((step.through for step in earlier if step), "")
+
+    def _sound(self, edition: int | None) -> DataFrame:
+        if edition is None:
+            return empty_frame(self.spark, self.feed.silver_schema)
+        history = self.silver.read_edition(edition)
+        if self._step(edition):
+            return history
+        return versions.repair(history, self.feed.key).drop(versions.REPAIRED)
+
+    def _step(self, edition: int) -> _Step | None:
+        kind, _, details = self.silver.label(edition).partition(" ")
+        return _Step(**json.loads(details)) if kind == "load" else None
+
+    def _publish(self, history: DataFrame, step: _Step) -> None:
+        self.silver.publish(history, label=f"load {json.dumps(asdict(step))}")
 
 
 def open_load(spark: SparkSession, feed: Feed, locations: Locations) -> FeedLoad:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import cli
-from daybook.columns import DAY
-from daybook.declaration import EventFeed, Feed, at_least, required
+from daybook.columns import DAY, FAILED_RULES
+from daybook.declaration import EventFeed, Feed, Rule, at_least, required
 from daybook.feeds import FEEDS, PLAYS, USERS
+from daybook.functions.totals import final_sum
 from daybook.operators import refine
-from daybook.plans import daily_run, drills
+from daybook.plans import daily_run, drills, migration
+from daybook.plans.gate import QualityGate
 from daybook.plans.loads import EventLoad, FeedLoad, Locations, load_day, open_load
 from daybook.queries import inputs
 from daybook.sources.archive import read_archive
 from daybook.sources.replay import replay_lines
-from daybook.sources.scratch import scratch_folder
+from daybook.sources.scratch import materialize, scratch_folder
+from daybook.sources.table import partitions_of
 
 # A play that was retried under a new id is still the same user, device, content and instant.
 _SAME_PLAY = ("user_id", "device_id", "content_id", "played_at")
@@ -69,7 +74,7 @@ def plays_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     for day in days:
         if day == days[-1]:
             for stopping_load in (drills.StopsAfterBronze, drills.StopsAfterSilver):
-                drills.rehearse(stopping_load(spark, PLAYS, locations), source, day)
+                drills.rehearse(stopping_load(spark, PLAYS, locations).run, source, day)
         EventLoad(spark, PLAYS, locations).run(source, day)
     return _both_layers(EventLoad(spark, PLAYS, locations))
 
@@ -82,11 +87,11 @@ def users_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     for day in days[:-1]:
         load.run(source, day)
     for day in days[-1:]:
-        drills.rehearse(drills.FailsWritingHistory(spark, USERS, locations), source, day)
-    failed = load.silver.read().select(F.lit("failed").alias("stage"), "*")
+        drills.rehearse(drills.FailsWritingHistory(spark, USERS, locations).run, source, day)
+    failed = _staged("failed", load.silver.read())
     for day in days[-1:]:
         load.run(source, day)
-    return failed.unionByName(load.silver.read().withColumn("stage", F.lit("restarted")))
+    return failed.unionByName(_staged("restarted", load.silver.read()))
 
 
 def plays_redrop_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,6 +133,100 @@ def silver_partition_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inputs.day_as_text(silver.read())
 
 
+def plays_append_only_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver and quarantine from append-only Bronze, where a re-sent day adds to its first drop."""
+    root = scratch_folder(spark, "lake")
+    load = EventLoad(spark, PLAYS, Locations.under(root, PLAYS, _namespace(), append_only=True))
+    for delivery in ("play_drops", "play_redrops"):
+        load.deliver(read_archive(spark, sf_dir, delivery))
+    source, days = inputs.landing_zone(spark, sf_dir, PLAYS)
+    for day in [*days, *days[-1:]]:
+        load.run(source, day)
+    return _both_layers(load)
+
+
+def plays_rule_change_backfill(
+    spark: SparkSession,
+    sf_dir: str,
+    rules: tuple[Rule, ...] = (required("user_id"), at_least("ms_played", 30_000)),
+    first: date = date(2025, 9, 22),
+    last: date = date(2025, 10, 5),
+) -> DataFrame:
+    """Silver and quarantine after a range of stored days was rebuilt under tighter rules."""
+    locations = Locations.under(scratch_folder(spark, "lake"), PLAYS)
+    EventLoad(spark, PLAYS, locations).deliver(inputs.records(spark, sf_dir, PLAYS))
+    stricter = EventLoad(spark, replace(PLAYS, rules=rules), locations)
+    stricter.backfill(first, last)
+    return _both_layers(stricter, FAILED_RULES)
+
+
+def plays_quality_gate(spark: SparkSession, sf_dir: str, tolerated_share: float = 0.1) -> DataFrame:
+    """Whether each delivery of a day was published or held, and what Silver had after it."""
+    load = inputs.new_load(spark, PLAYS)
+    gate = QualityGate(load, scratch_folder(spark, "gate"), tolerated_share)
+    measured = []
+    for delivery, table in enumerate(("play_drops", "play_redrops"), start=1):
+        days = gate.offer(read_archive(spark, sf_dir, table), delivery)
+        stored = load.silver.read(days).groupBy(DAY)
+        sizes = F.count("*").alias("silver_rows"), final_sum("ms_played").alias("silver_ms")
+        measured.append(materialize(stored.agg(*sizes).withColumn("delivery", F.lit(delivery))))
+    report = gate.decisions.read().join(measured[0].union(measured[1]), [DAY, "delivery"], "left")
+    silver_ms = F.when(F.isnull("silver_rows"), 0).otherwise(F.col("silver_ms"))
+    return report.withColumn("silver_ms", silver_ms).fillna({"silver_rows": 0})
+
+
+def plays_schema_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver plays after the tables gained ``bitrate`` just before the latest day was loaded."""
+    source, days = inputs.landing_zone(spark, sf_dir, PLAYS)
+    locations = Locations.under(scratch_folder(spark, "lake"), PLAYS)
+    for day in days[:-1]:
+        open_load(spark, PLAYS, locations).run(source, day)
+    wider = migration.add_fields(spark, PLAYS, locations, StructType.fromDDL("bitrate long"))
+    load = open_load(spark, wider, locations)
+    for day in days[-1:]:
+        load.run(source, day)
+    return inputs.day_as_text(load.silver.as_recorded().read())
+
+
+def users_late_extract(
+    spark: SparkSession, sf_dir: str, late_day: date = date(2025, 10, 7)
+) -> DataFrame:
+    """The user history ``before`` and ``after`` an extract that later ones had overtaken."""
+    raw, load = inputs.records(spark, sf_dir, USERS), inputs.new_load(spark, USERS)
+    for punctual in (F.col(DAY) < late_day, F.col(DAY) > late_day):
+        load.deliver(raw.where(punctual))
+    before = _staged("before", load.silver.read())
+    load.deliver(raw.where(F.col(DAY) == late_day))
+    return before.unionByName(_staged("after", load.silver.read()))
+
+
+def users_catalog_publish(
+    spark: SparkSession, sf_dir: str, namespace: str | None = None, name: str = "user_history"
+) -> DataFrame:
+    """The history that plain SQL reads by name after a write ``failed``, and once ``published``."""
+    full_name = f"{namespace or _namespace()}.{name}"
+    root = scratch_folder(spark, "lake")
+    locations = replace(Locations.under(root, USERS), history_name=full_name)
+    raw, load = inputs.records(spark, sf_dir, USERS), open_load(spark, USERS, locations)
+    load.silver.publish(inputs.user_history(spark, sf_dir))
+    if days := partitions_of(raw):
+        drills.rehearse(drills.FailsWritingHistory(spark, USERS, locations).deliver, raw)
+    failed = _staged("failed", spark.sql(f"SELECT * FROM {full_name}"))
+    if days:
+        load.deliver(raw)
+    else:
+        load.silver.publish(load.history())
+    return failed.unionByName(_staged("published", spark.sql(f"SELECT * FROM {full_name}")))
+
+
+def _namespace() -> str:
+    return f"daybook_{uuid.uuid4().hex}"
+
+
+def _staged(stage: str, history: DataFrame) -> DataFrame:
+    return history.select(F.lit(stage).alias("stage"), "*")
+
+
 def _loaded_day_by_day(spark: SparkSession, sf_dir: str, feed: Feed) -> FeedLoad:
     source, days = inputs.landing_zone(spark, sf_dir, feed)
     tables = Locations.under(scratch_folder(spark, "lake"), feed)
@@ -143,9 +242,10 @@ def _delivered(spark: SparkSession, sf_dir: str, feed: Feed, *deliveries: str) -
     return load
 
 
-def _both_layers(load: EventLoad) -> DataFrame:
+def _both_layers(load: EventLoad, *more: str) -> DataFrame:
     silver, quarantine = (
-        table.read().select(F.lit(layer).alias("layer"), *load.feed.schema.names, DAY)
+        table.read().withColumn("layer", F.lit(layer))
         for layer, table in (("silver", load.silver), ("quarantine", load.quarantine))
     )
-    return inputs.day_as_text(silver.unionByName(quarantine))
+    both = silver.unionByName(quarantine, allowMissingColumns=True)
+    return inputs.day_as_text(both.select("layer", *load.feed.schema.names, DAY, *more))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.columns import DAY, SOURCE_FILE
 from daybook.feeds import IDENTIFIED_PLAYS, PLAYS, USERS
 from daybook.plans import compaction, erasure
+from daybook.plans.attribution import AttributedPlays
 from daybook.plans.sampling import copy_user_sample
 from daybook.plans.totals import ContentTotals
 from daybook.plans.upserts import LatestEvents, LatestStates
@@ -45,6 +46,17 @@ def users_latest_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return users.read()
 
 
+def plays_attribution_restate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each play's country and plan, as first stored and as corrected after later extracts."""
+    users = inputs.new_load(spark, USERS)
+    users.silver.publish(inputs.user_history(spark, sf_dir))
+    plays = AttributedPlays(spark, scratch_folder(spark, "table"))
+    plays.store(inputs.distinct_plays(spark, sf_dir), users.silver.read())
+    users.deliver(inputs.records(spark, sf_dir, USERS))
+    plays.restate(users.history())
+    return plays.read()
+
+
 def daily_totals_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Totals per event day and content, refreshed with the latest drop and the re-sent ones."""
     totals = ContentTotals(spark, scratch_folder(spark, "lake"))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from daybook import cli
@@ -40,6 +42,20 @@ def test_a_run_reports_missing_days_and_accounts_for_the_others(spark, tmp_path,
     assert data_files(tmp_path / "prod") == production
 
 
+def test_a_day_sent_again_adds_to_append_only_bronze(spark, tmp_path):
+    namespace = f"test_{uuid.uuid4().hex}"
+    options = [f"--root={tmp_path}", "--from=2025-06-01", "--append-only", "--namespace", namespace]
+    for key in ("1", "2"):
+        write_drop(tmp_path / "landing" / "plays", june(1), play(key))
+        write_drop(tmp_path / "landing" / "users", june(1), user(key))
+        assert cli.main(["load", *options], spark) == 0
+
+    assert cli.main(["backfill", *options], spark) == cli.main(["account", *options], spark) == 0
+    assert spark.table(f"{namespace}_bronze.plays").count() == 2
+    assert spark.table(f"{namespace}_silver.users").count() == 2
+    assert spark.read.parquet(str(tmp_path / "silver" / "plays")).count() == 2
+
+
 def test_a_query_can_be_written_to_a_folder(spark, archives, tmp_path):
     output = str(tmp_path / "result")
     arguments = ["query", "users_as_of", "--archive", archives["odd"], "--output", output]
@@ -63,6 +79,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         ["--root", "lake", "--from", "2025-06-02", "--to", "2025-06-01"],
         ["--root", "lake", "--feeds", "songs", *RANGE],
         ["--root", "", *RANGE],
+        ["--root", "lake", "--append-only", *RANGE],
     ],
 )
 def test_faulty_arguments_end_the_run_before_it_starts(arguments):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from daybook import (
     PLAYS,
     USERS,
+    CannotRestate,
     DimensionFeed,
     Locations,
     MissingDrop,
@@ -16,8 +18,9 @@ from daybook import (
     open_load,
     required,
 )
-from daybook.plans import drills
-from tests.helpers import bag, data_files, frame, june, play, rows, user, write_drop
+from daybook.plans import drills, migration
+from daybook.plans.gate import QualityGate
+from tests.helpers import bag, data_files, delivered, frame, june, play, rows, user, write_drop
 
 
 @pytest.fixture
@@ -192,3 +195,94 @@ def test_a_torn_history_reaches_neither_readers_nor_the_rerun(spark, source, loc
 
     load.run(str(source), june(2))
     assert plans(load) == ["basic", "plus"]
+
+
+@pytest.fixture
+def extract(spark):
+    return lambda day, plan: frame(spark, USERS.raw_schema, delivered(day, moved_to(plan, day)))
+
+
+@pytest.fixture
+def three_days(spark, locations, extract):
+    load = open_load(spark, USERS, locations)
+    for day, plan in enumerate(("basic", "wrong", "family"), start=1):
+        load.deliver(extract(day, plan))
+    return load
+
+
+def test_a_history_is_not_restated_without_the_days_that_built_it(spark, locations, extract):
+    load = open_load(spark, USERS, locations)
+    load.backfill(raw=extract(1, "basic").union(extract(2, "wrong")).union(extract(3, "family")))
+
+    with pytest.raises(CannotRestate, match="2025-06-01.*2025-06-03"):
+        load.deliver(extract(2, "plus"))
+    assert plans(load) == ["basic", "wrong", "family"]
+
+
+def test_a_backfill_of_one_day_takes_the_later_ones_from_bronze(three_days, extract):
+    three_days.backfill(raw=extract(2, "plus"))
+
+    assert plans(three_days) == ["basic", "plus", "family"]
+
+
+def test_a_compacted_history_can_still_be_restated(three_days, extract):
+    three_days.compact_history()
+    three_days.deliver(extract(2, "plus"))
+
+    assert plans(three_days) == ["basic", "plus", "family"]
+
+
+def test_a_day_behind_an_edition_made_by_hand_is_refused(three_days, extract):
+    three_days.silver.publish(three_days.silver.read())
+
+    with pytest.raises(CannotRestate, match="no load made"):
+        three_days.deliver(extract(2, "plus"))
+    three_days.deliver(extract(4, "student"))
+    assert plans(three_days) == ["basic", "wrong", "family", "student"]
+
+
+def test_a_named_history_shows_other_sessions_only_complete_editions(spark, locations, extract):
+    named = replace(locations, history_name=f"test_{uuid.uuid4().hex}.users")
+    reader = spark.newSession()
+    open_load(spark, USERS, named).deliver(extract(1, "basic"))
+
+    drills.rehearse(drills.FailsWritingHistory(spark, USERS, named).deliver, extract(2, "plus"))
+    assert rows(reader.table(named.history_name), "plan_tier") == [("basic",)]
+
+    open_load(spark, USERS, named).deliver(extract(2, "plus"))
+    assert bag(reader.table(named.history_name), "plan_tier") == bag([("basic",), ("plus",)])
+
+
+def test_a_gate_holds_broken_days_and_decides_each_delivery_once(spark, locations, tmp_path):
+    gate = QualityGate(open_load(spark, PLAYS, locations), str(tmp_path / "gate"))
+    sent = {1: play("old"), 2: play("new"), 3: play("broken", user_id=None)}
+    for delivery in (1, 2, 3, 1, 3):
+        gate.offer(frame(spark, PLAYS.raw_schema, delivered(1, sent[delivery])), delivery)
+
+    decisions = bag(gate.decisions.read(), "delivery", "decision")
+    assert decisions == bag([(1, "published"), (2, "published"), (3, "held")])
+    for table in (gate.load.bronze, gate.load.silver):
+        assert rows(table.read(), "play_id") == [("new",)]
+    assert rows(gate.held(3).read(), "play_id", "source_file") == [("broken", "1.json")]
+
+
+@pytest.mark.parametrize("append_only", [False, True])
+def test_a_new_field_reaches_all_tables_and_rewrites_no_day(spark, source, tmp_path, append_only):
+    tables = Locations.under(str(tmp_path), PLAYS, f"test_{uuid.uuid4().hex}", append_only)
+    for day in (1, 2):
+        write_drop(source, june(day), play("1", bitrate=320), play("2", bitrate="96", user_id=None))
+    open_load(spark, PLAYS, tables).run(str(source), june(1))
+    first_day, field = data_files(tmp_path), StructType.fromDDL("bitrate long")
+
+    wider = migration.add_fields(spark, PLAYS, tables, field)
+    assert migration.add_fields(spark, wider, tables, field) == wider
+    open_load(spark, wider, tables).run(str(source), june(2))
+
+    outdated = open_load(spark, PLAYS, tables)
+    bronze = outdated.bronze if append_only else outdated.bronze.as_recorded()
+    assert bag(bronze.read(), "bitrate") == {(None,): 2, ("320",): 1, ("96",): 1}
+    assert bag(outdated.silver.as_recorded().read(), "bitrate") == bag([(None,), (320,)])
+    assert bag(outdated.quarantine.as_recorded().read(), "bitrate") == bag([(None,), (96,)])
+    assert first_day < data_files(tmp_path)
+    with pytest.raises(ValueError, match="another type"):
+        migration.add_fields(spark, PLAYS, tables, StructType.fromDDL("bitrate double"))
