@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory) -> dict[str, str]:
     """Archive folders by name: the sample data, one full of odd rows, and one with no rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     samples = {size: f"{os.environ['TEST_DATA_DIR']}/{size}" for size in ("sf0.001", "sf0.01")}
     return {
         **samples,
