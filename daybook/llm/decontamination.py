@@ -127,9 +127,7 @@ class WindowSet:
             yield starts, starts + known.length, texts, known.items[listed]
 
 
-def _scan(
-    docs: DataFrame, benchmark: DataFrame, window: int, limit: int
-) -> tuple[DataFrame, str]:
+def _scan(docs: DataFrame, benchmark: DataFrame, window: int, limit: int) -> tuple[DataFrame, str]:
     """The documents with a struct of ``_RESULT``, and the name of that column."""
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -189,7 +187,7 @@ def _hits(docs: DataFrame, shared: Broadcast, earlier_spans: Column) -> Column:
 
 
 def _cut_out(texts: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts without the ranges of words. An untouched text is null, so as not to send it back."""
+    """The texts without the ranges of words. An untouched one is null, to save sending it back."""
     cut = [None] * len(texts)
     holders = words.text_of(starts)
     for spans in np.split(np.arange(len(starts)), run_starts(holders))[1:]:

@@ -65,7 +65,7 @@ def text_digest() -> Column:
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """``keep_id`` and ``group_size`` of the repeated digests with over 1/(counters + 1) of the rows.
+    """``keep_id`` and ``group_size`` of repeated digests with over 1/(counters + 1) of the rows.
 
     There are at most ``counters`` of them. Each task summarises its rows, and since such summaries
     stay valid when added up, the heaviest ``counters`` of the sum include all frequent digests.

@@ -50,8 +50,8 @@ def with_findings(
 ) -> DataFrame:
     """Bring each document the rows of ``findings`` that concern it, and add what follows from them.
 
-    ``findings`` has ``doc``, ``row`` and ``finding``. ``results`` makes a struct of new columns from
-    the array of a document's distinct findings, which is null if it has none.
+    ``findings`` has ``doc``, ``row`` and ``finding``. ``results`` makes a struct of new columns
+    from the array of a document's distinct findings, which is null if it has none.
     """
     slot = free_name(docs, "findings")
     gathered = findings.groupBy("doc", "row").agg(F.collect_set("finding").alias("all"))

@@ -93,10 +93,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, tolerance: float =
     """Add ``lang_pred``, its cosine as ``score``, and ``rejected`` to each row.
 
     A text is rejected if its cosine is below ``tolerance`` times the usual one for its size; it
-    still gets its nearest language. Only the text is read, whole, so repeated rows agree. A tie goes
-    to the language that sorts first. A text that is null or has no letter is ``und``, scores 0 and
-    is rejected. A model that learned nothing calls all other texts ``und`` too, but rejects none.
-    No rows give no rows.
+    still gets its nearest language. Only the text is read, whole, so repeated rows agree. A tie
+    goes to the language that sorts first. A text that is null or has no letter is ``und``, scores 0
+    and is rejected. A model that learned nothing calls all other texts ``und`` too, but rejects
+    none. No rows give no rows.
     """
     return with_fields(docs, _prediction(docs, model, tolerance))
 

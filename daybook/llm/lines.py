@@ -67,7 +67,7 @@ def remove_repeated_lines(
 
 @dataclass(frozen=True)
 class LineIndex:
-    """A stored table of ``shard``, its packed ``arrays`` and its ``load``, the lines it stands for."""
+    """A stored table of each ``shard``, its packed ``arrays`` and its ``load`` of lines."""
 
     shards: DataFrame
     width: int
@@ -88,9 +88,10 @@ class LineIndex:
         width = min(needed, _MOST_SHARDS)
 
         def build(shard: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
-            arrays = Shard.of(*_halves(part), part["documents"].to_numpy(), part["first"].to_numpy())
+            counts, firsts = part["documents"].to_numpy(), part["first"].to_numpy()
+            arrays = Shard.of(*_halves(part), counts, firsts).pack()
             load = pc.sum(part["lines"]).as_py()
-            return pa.table({"shard": [shard[0].as_py()], "arrays": [arrays.pack()], "load": [load]})
+            return pa.table({"shard": [shard[0].as_py()], "arrays": [arrays], "load": [load]})
 
         grouped = _with_shard(keys, width).groupBy("shard")
         shards = stored(grouped.applyInArrow(build, "shard long, arrays binary, load long"))

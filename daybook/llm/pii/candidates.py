@@ -121,14 +121,14 @@ GENERATORS = (
     Generator("card", r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"),
     Generator(
         "phone",
-        r"(?=[+(\d])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,5}[ .-])\d{3,4}[ .-]?\d{3,4}"
-        r"(?!\d)",
+        r"(?=[+(\d])(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,5}[ .-])"
+        r"\d{3,4}[ .-]?\d{3,4}(?!\d)",
     ),
 )
 
 
 def candidates(text: Column) -> Column:
-    """All proposals as ``kind`` (its place in ``KINDS``), ``start``, ``end``, ``base``, ``features``."""
+    """Structs of ``kind`` (its place in ``KINDS``), ``start``, ``end``, ``base``, ``features``."""
     proposals = let(
         text.rlike("[0-9]"),
         lambda has_digit: F.array(*(source.propose(text, has_digit) for source in GENERATORS)),

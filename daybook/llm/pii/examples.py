@@ -43,7 +43,8 @@ _FAMILIES = (
          "0## #### ####", "0#### ######"),
         _ENDINGS,
     ),
-    (True, ("1 ", "row 27 ", ""), ("!###############", "+# (!##) ###-####"), (" 12", " 2031 x", "")),
+    (True, ("1 ", "row 27 ", ""), ("!###############", "+# (!##) ###-####"),
+     (" 12", " 2031 x", "")),
     (False, _LABELS, ("################", "!### #### #### ####", "!##-###-####", "#####-######"),
      _ENDINGS),
     (

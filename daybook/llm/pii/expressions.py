@@ -17,9 +17,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """The running sums or maxima of non-negative integers, in a logarithmic number of passes."""
 
     def widen(partial: Column, step: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), step)
+        distance, zero = F.call_function("shiftleft", F.lit(1), step), F.lit(0)
         return F.transform(
-            partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - distance), F.lit(0)))
+            partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - distance), zero))
         )
 
     def scan(bound: Column) -> Column:

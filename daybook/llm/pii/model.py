@@ -66,18 +66,18 @@ class SpanModel:
         """Learn from ``text`` and ``spans``, the ``start`` and ``end`` of all its personal data.
 
         A candidate is right if it is exactly one of the spans. At most ``max_candidates`` are used,
-        chosen by their hash. Those of a quarter of the texts are held out, and each threshold is set
-        where their F-score peaks, with recall counting ``recall_weight`` times as much as precision.
+        chosen by their hash. Those of a quarter of the texts are held out. Each threshold is set
+        where their F-score peaks, recall counting ``recall_weight`` times as much as precision.
         """
         counted = sorted(_labelled_counts(labelled, max_candidates).collect())
         if not counted:
             raise ValueError("the labelled texts hold no candidate to learn from")
         held_out, kinds, features, right, total = map(np.array, zip(*counted))
-        trees, scores = [], np.zeros(len(counted))
+        trees, scores, seen = [], np.zeros(len(counted)), ~held_out
         for _ in range(rounds):
             chance = 1 / (1 + np.exp(-scores))
             slopes, curvatures = total * chance - right, total * chance * (1 - chance)
-            trees.append(_grow(features[~held_out], slopes[~held_out], curvatures[~held_out], depth))
+            trees.append(_grow(features[seen], slopes[seen], curvatures[seen], depth))
             scores += trees[-1].predict(features)
         of_kind = (held_out & (kinds == kind) for kind in range(len(KINDS)))
         limits = (_threshold(scores[own], right[own], total[own], recall_weight) for own in of_kind)
@@ -91,10 +91,10 @@ class SpanModel:
 
 
 def _labelled_counts(labelled: DataFrame, limit: int) -> DataFrame:
-    start, end = F.col("start"), F.col("end")
+    start, end, draw = F.col("start"), F.col("end"), F.xxhash64("text").alias("draw")
     is_right = F.exists("spans", lambda span: (span["start"] == start) & (span["end"] == end))
     return (
-        labelled.select(F.xxhash64("text").alias("draw"), "spans", F.inline(candidates(whole_text())))
+        labelled.select(draw, "spans", F.inline(candidates(whole_text())))
         .select("draw", "start", "kind", "features", is_right.alias("is_right"))
         .orderBy("draw", "start", "features")
         .limit(limit)
@@ -113,8 +113,8 @@ def _grow(
     best, choice = worth(slope, curvature) + _LEAST_GAIN, None
     for feature, column in enumerate(features.T if depth else ()):
         values, bins = np.unique(column, return_inverse=True)
-        low_slope, low_curvature = (np.bincount(bins, w).cumsum()[:-1] for w in (slopes, curvatures))
-        split = worth(low_slope, low_curvature) + worth(slope - low_slope, curvature - low_curvature)
+        below = [np.bincount(bins, weights).cumsum()[:-1] for weights in (slopes, curvatures)]
+        split = worth(*below) + worth(slope - below[0], curvature - below[1])
         if len(split) and split.max() > best:
             best, choice = split.max(), (feature, int(values[split.argmax()]))
     if choice is None:

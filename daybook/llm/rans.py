@@ -82,11 +82,12 @@ class FrequencyTable:
         checkpoints["position"] = written - checkpoints["position"]
 
         header = _HEADER.pack(_MAGIC, self._checksum, len(ids), segments, steps, lanes)
-        body = header + checkpoints.tobytes() + np.concatenate(emitted[::-1]).astype("<u4").tobytes()
+        stream = np.concatenate(emitted[::-1]).astype("<u4")
+        body = header + checkpoints.tobytes() + stream.tobytes()
         return body + _TRAILER.pack(zlib.crc32(body))
 
     def decode(self, block: bytes, segment: int | None = None) -> np.ndarray:
-        """The ids of a block, or of one of its segments, as little-endian unsigned 32-bit values."""
+        """The ids of a block, or of one segment of it, as little-endian unsigned 32-bit values."""
         body = memoryview(block)[: -_TRAILER.size]
         if len(body) < _HEADER.size or block[len(body) :] != _TRAILER.pack(zlib.crc32(body)):
             raise CorruptBlock("the block's checksum does not match")

@@ -131,7 +131,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
-    """Add the ``host``, with A-Z in lower case, and the ``path``. Without ``://`` both are empty."""
+    """Add ``host``, with A-Z in lower case, and ``path``. Without ``://`` both are empty."""
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)

@@ -110,7 +110,7 @@ def write_corpus(folder: Path, records: list[tuple], benchmark: list[tuple]) ->
     ]
     write("documents", described, doc_id=number, text=text, lang=text, source=text, n_chars=number)
     write("benchmark", benchmark, item_id=number, text=text)
-    write("pages", [(key, value and value[:50]) for key, value in records], page_id=number, url=text)
+    write("pages", [(key, body and body[:50]) for key, body in records], page_id=number, url=text)
     return str(folder)
 
 

@@ -29,7 +29,7 @@ def test_the_query_agrees_with_its_sql_and_does_not_shuffle(spark, corpus):
 
 
 def test_spans_or_whole_documents_are_removed(spark):
-    records = [(1, "Né: Red, FOX! then red-fox"), (2, "red foxes"), (3, None), (4, "red"), (5, "fox")]
+    records = list(enumerate(["Né: Red, FOX! then red-fox", "red foxes", None, "red", "fox"], 1))
     docs, items = with_working_names(documents(spark, records)), benchmark(spark, "red fox")
     found = decontamination.find_contamination(docs, items)
     kept = decontamination.drop_contaminated(docs, items)

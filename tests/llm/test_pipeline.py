@@ -47,7 +47,7 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, corpora, name, st
     result = stored(stage(spark, docs, corpora["odd"]))
 
     if stage is corpus_pipeline.tokenise:
-        assert bag(result, "doc_id", "intact") == bag((key, True) for (key,) in rows(docs, "doc_id"))
+        assert bag(result.where("intact"), "doc_id") == bag(docs, "doc_id")
     else:
         assert result.dtypes == docs.dtypes and keeps_working_names(result, *RESULT_NAMES)
         assert bag(result, "doc_id", "lang") <= bag(docs, "doc_id", "lang")

@@ -64,7 +64,8 @@ def test_crowded_prefixes_are_lengthened_until_they_fit(spark, monkeypatch):
 
 def test_spans_are_maximal_and_one_word_too_few_is_no_repeat(spark):
     words = PASSAGE.split()
-    records = [(1, PASSAGE), (2, f"x y {PASSAGE} z"), (3, " ".join(words[:49] + ["-"] + words[21:]))]
+    broken = " ".join([*words[:49], "-", *words[21:]])
+    records = [(1, PASSAGE), (2, f"x y {PASSAGE} z"), (3, broken)]
     cleaned = substrings.remove_repeated_passages(with_working_names(documents(spark, records)))
 
     spans = dict(rows(cleaned, "doc_id", "removed_spans"))
