@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -98,7 +99,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{package.name}-source.zip"
+        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
         system, location = files.locate(spark, path)
         stream = system.create(location, False)
         try:
