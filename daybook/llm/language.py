@@ -59,10 +59,12 @@ class LanguageModel:
         """
         rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         rows = rows.select("text", F.col("lang").cast("string"))
-        sizes = dict(rows.groupBy("lang").count().limit(_MOST_CENTROIDS + 1).collect())
+        tallies = rows.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+        counted = tallies.limit(_MOST_CENTROIDS + 1).collect()
+        total, sizes = sum(row[1] for row in counted), {lang: size for lang, _, size in counted}
         if len(sizes) * centroids > _MOST_CENTROIDS:
             raise ValueError(f"a model holds at most {_MOST_CENTROIDS} centroids of all languages")
-        idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(rows))) + 1
+        idf = np.log((1 + total) / (1 + _document_frequencies(rows))) + 1
         idf = idf.astype(np.float32)
         fitted = sorted(_fit_languages(_sample(rows, sizes, max_examples), idf, centroids))
         blocks = [np.frombuffer(row.centroids, "<f4").reshape(-1, _FEATURES) for row in fitted]
