@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from daybook.llm import tasks
 from daybook.llm.arrays import as_lists, bounds_of, owners
-from daybook.llm.frames import free_name, row_key, seniority, shuffles_freed, stored, whole_text
+from daybook.llm.components import contracted_roots, relabelled, star_roots
+from daybook.llm.frames import free_name, row_key, seniority, stored, whole_text
 from daybook.llm.minhash import MinHash
-from daybook.operators.components import component_roots
 from daybook.operators.skew import Salting, salted_join
 from daybook.sources.scratch import release
 
@@ -53,12 +53,24 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _grouped(docs: DataFrame, minhash: MinHash) -> DataFrame:
     docs = docs.select(whole_text(), F.col("doc_id").cast("long"), row_key())
-    sketches = _sketches(docs, minhash)
-    with shuffles_freed(docs.sparkSession):
-        roots = _roots(docs, sketches.where("doc_id IS NOT NULL AND n_shingles > 0"), minhash)
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    labelled = _with_component(sketches.select("doc_id", "row", "n_shingles"), roots)
-    return labelled.withColumn("kept", kept)
+    sketches = _with_first_copy(_sketches(docs, minhash))
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    copies = linkable.where("doc_id != first").select("doc_id", "first")
+
+    members = _bucket_members(linkable.where("doc_id = first"))
+    by_bucket = Salting.of(members, ["bucket"])
+    texts = stored(docs.dropDuplicates(["row"]).join(_pivots(members, by_bucket), "row"))
+    star_links = _verified(texts.withColumn("other", F.explode("pivots")), texts, minhash)
+    roots = star_roots(star_links.union(copies))
+
+    unsettled = texts.select("row", "text").join(_unsettled(members, by_bucket, roots), "row")
+    late_roots = _late_roots(stored(unsettled), minhash)
+    release(members, texts, star_links)
+
+    rows = sketches.select("doc_id", "row", "n_shingles", F.col("doc_id").alias("component_id"))
+    for found in (roots, late_roots):
+        rows = relabelled(rows, "component_id", found)
+    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -72,64 +84,79 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return stored(tasks.flat_map(docs, sketch, schema))
 
 
-def _roots(docs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    first = F.min(F.struct("doc_id", "row", "buckets")).alias("first")
-    sets = stored(sketches.groupBy("digest").agg(first).select("digest", "first.*"))
-    copies = salted_join(
-        sketches.select("digest", F.col("doc_id").alias("a")),
-        sets.select("digest", F.col("doc_id").alias("b")),
-        ["digest"],
-    ).drop("digest")
+def _with_first_copy(sketches: DataFrame) -> DataFrame:
+    """Stored, with ``first``: the least id with the same set.
 
-    members = _bucket_members(sets)
-    texts = stored(
-        docs.dropDuplicates(["row"]).join(members.select("row").distinct(), "row", "left_semi")
-    )
-    star_links = _verified(_star_pairs(members), texts, minhash)
-    roots = component_roots(copies.union(star_links))
-
-    prefixes = _prefixes(texts.join(_unsettled(members, roots), "row"), minhash)
-    late_links = _verified(_crossing_pairs(prefixes), texts, minhash)
-    if not late_links.isEmpty():
-        earlier, roots = roots, component_roots(late_links.union(roots))
-        release(earlier)
-    release(sets, members, texts, star_links, prefixes, late_links)
-    return roots
+    A very common set is split, and has one first for each part. Those meet again in their buckets.
+    """
+    salting = Salting.of(sketches, ["digest"])
+    marked = stored(salting.with_aggregates(sketches, first=F.min("doc_id")))
+    release(sketches)
+    return marked
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """Stored: the members of the buckets that have several, each with its bucket's ``size``."""
+    """Stored: the members of buckets with a ``size`` of two or more.
+
+    A member's ``centrality`` is the sum of the sizes of its buckets. That of a hot bucket is
+    estimated from one part of it.
+    """
     entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id", "row")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return stored(salted_join(entries, shared, ["bucket"]))
+    salting = Salting.of(entries, ["bucket"])
+    size = F.col("size") * F.when(salting.is_hot, salting.ways + 1).otherwise(1)
+    own_buckets = F.collect_set(F.struct("bucket", "size")).alias("own")
+    return stored(
+        salting.with_aggregates(entries, size=F.count("*"))
+        .withColumn("size", size)
+        .where("size > 1")
+        .groupBy("row", "doc_id")
+        .agg(own_buckets, F.sum("size").alias("centrality"))
+        .select("row", "doc_id", "centrality", F.inline("own"))
+    )
 
 
-def _star_pairs(members: DataFrame) -> DataFrame:
-    """Each member with its bucket's pivot: the one that meets the most others over all its bands."""
-    centrality = F.sum("size").over(Window.partitionBy("row"))
-    pivots = (
-        members.withColumn("centrality", centrality)
-        .groupBy("bucket")
-        .agg(F.max(F.struct("centrality", "row"))["row"].alias("other"))
+def _pivots(members: DataFrame, by_bucket: Salting) -> DataFrame:
+    """For each ``row`` in a bucket, the most central members of its buckets other than itself."""
+    pivot = F.max(F.struct("centrality", "row"))["row"].alias("pivot")
+    return (
+        by_bucket.join(members.select("bucket", "row"), members.groupBy("bucket").agg(pivot))
+        .groupBy("row")
+        .agg(F.collect_set(F.nullif("pivot", "row")).alias("pivots"))
     )
-    paired = salted_join(members.select("bucket", "row"), pivots, ["bucket"])
-    return paired.where("row != other").select("row", "other")
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The rows in buckets that span components. A bucket of two has been verified in full."""
-    placed = _with_component(members.where("size > 2"), roots)
-    spans_several = (F.min("component_id") < F.max("component_id")).alias("mixed")
-    mixed = placed.groupBy("bucket").agg(spans_several).where("mixed")
-    unsettled = Salting.of(members, ["bucket"]).join(placed, mixed, "left_semi")
-    return unsettled.select("row", "component_id").distinct()
+def _unsettled(members: DataFrame, by_bucket: Salting, roots: DataFrame) -> DataFrame:
+    """The rows, with their ``component``, of the buckets that may span several components.
+
+    A bucket of two has been verified in full, and a hot one is never taken to be settled.
+    """
+    placed = members.where("size > 2").select("bucket", "row", F.col("doc_id").alias("component"))
+    extremes = {"least": F.min("component"), "greatest": F.max("component")}
+    return (
+        by_bucket.with_aggregates(relabelled(placed, "component", roots), **extremes)
+        .where((F.col("least") < F.col("greatest")) | by_bucket.is_hot)
+        .groupBy("row")
+        .agg(F.min("component").alias("component"))
+    )
+
+
+def _late_roots(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The roots of the components that further links among the stored texts join."""
+    prefixes = _prefixes(texts, minhash)
+    pairs = stored(_crossing_pairs(prefixes).distinct())
+    sides = texts.withColumnRenamed("component", "doc_id")
+    asked = salted_join(pairs, sides, ["row"])
+    links = _verified(asked, sides, minhash, Salting.of(pairs, ["other"]))
+    roots = contracted_roots(links)
+    release(texts, prefixes, pairs, links)
+    return roots
 
 
 def _prefixes(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Stored: the shingles that could be the rarest that a text shares with a similar one.
 
-    Only shingles in several components count. Ordered from rare to common, those from a given one
-    on bound the overlap, and so give ``reach``, the largest ``size`` that a partner may have.
+    Only shingles that are hot or in several components count. Ordered from rare to common, those
+    from a given one on bound the overlap, and so give ``reach``, a partner's largest ``size``.
     """
 
     def explode(texts, row, component):
@@ -141,20 +168,20 @@ def _prefixes(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     shingles = stored(
         tasks.flat_map(
-            texts.select("text", "row", "component_id"),
+            texts.select("text", "row", "component"),
             explode,
             "shingle long, row long, component long, size long",
         )
     )
-    crossing = (
-        shingles.groupBy("shingle")
-        .agg(F.count("*").alias("uses"), (F.min("component") < F.max("component")).alias("crosses"))
-        .where("crosses")
+    salting = Salting.of(shingles, ["shingle"])
+    counted = salting.with_aggregates(
+        shingles, uses=F.count("*"), least=F.min("component"), greatest=F.max("component")
     )
-    rest = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("uses"), "shingle"))
+    commonest_first = Window.partitionBy("row").orderBy(F.desc_nulls_first("uses"), "shingle")
     prefixes = stored(
-        salted_join(shingles, crossing, ["shingle"])
-        .withColumn("rest", rest.cast("long"))
+        counted.where((F.col("least") < F.col("greatest")) | salting.is_hot)
+        .withColumn("uses", F.when(~salting.is_hot, F.col("uses")))
+        .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
         .where(f"100 * rest >= {minhash.percent} * size")
         .withColumn("reach", F.expr(f"rest * {100 + minhash.percent} div {minhash.percent} - size"))
         .select("shingle", "row", "component", "size", "reach")
@@ -164,7 +191,7 @@ def _prefixes(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _crossing_pairs(prefixes: DataFrame) -> DataFrame:
-    """Pairs from different components that share a prefix shingle and are within each other's reach.
+    """Pairs from different components with a prefix shingle in common, in each other's reach.
 
     A text first meets a summary of each component under the shingle, and only then the members of
     those that it could link to. So the members of one component never meet each other.
@@ -186,25 +213,17 @@ def _crossing_pairs(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Stored: the ids ``a`` and ``b`` of the pairs whose whole sets are similar."""
+def _verified(
+    asked: DataFrame, texts: DataFrame, minhash: MinHash, by_other: Salting | None = None
+) -> DataFrame:
+    """Stored links between the ids of the texts that are similar to the ``other`` row they name."""
 
-    def confirm(texts, other_texts, a, b):
+    def confirm(texts, other_texts, leaf, hub):
         sets = zip(minhash.shingle_sets(texts), minhash.shingle_sets(other_texts))
         similar = [minhash.similar(one, other) for one, other in sets]
-        return [a.filter(similar), b.filter(similar)]
-
-    pairs = stored(pairs.distinct())
-    sides = texts.select("row", "doc_id", "text")
-    one = salted_join(pairs, sides.toDF("row", "a", "text"), ["row"])
-    both = Salting.of(pairs, ["other"]).join(one, sides.toDF("other", "b", "other_text"))
-    links = stored(
-        tasks.flat_map(both.select("text", "other_text", "a", "b"), confirm, "a long, b long")
-    )
-    release(pairs)
-    return links
-
+        return [leaf.filter(similar), hub.filter(similar)]
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.select("node", "root").toDF("doc_id", "root"), "doc_id", "left")
-    return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
+    others = texts.select("row", "doc_id", "text").toDF("other", "hub", "other_text")
+    both = (by_other or Salting.of(asked, ["other"])).join(asked.drop("pivots"), others)
+    sides = both.select("text", "other_text", "doc_id", "hub")
+    return stored(tasks.flat_map(sides, confirm, "leaf long, hub long"))

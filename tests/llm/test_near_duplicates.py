@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from daybook.llm import near_duplicates, queries
+from daybook.llm import components, near_duplicates, queries
 from daybook.llm.minhash import MinHash, permutations
-from tests.helpers import bag
+from tests.helpers import bag, frame
 from tests.llm.corpora import (
     PASSAGE,
     documents,
@@ -26,7 +29,7 @@ def count_verified(monkeypatch) -> list[tuple[int, int]]:
 
     def watched(pairs, *others):
         links = verify(pairs, *others)
-        rounds.append((pairs.distinct().count(), links.count()))
+        rounds.append((pairs.count(), links.count()))
         return links
 
     monkeypatch.setattr(near_duplicates, "_verified", watched)
@@ -42,8 +45,10 @@ def test_the_prefix_filter_finds_every_link_that_the_pivots_miss(spark, tmp_path
     variants = [edited(base, key, draw.randint(4, 9)) for key in range(150)]
     offspring = [edited(text, 1000 + key, draw.randint(3, 6)) for key, text in enumerate(variants)]
     folder = write_corpus(tmp_path, list(enumerate(variants + offspring)), [])
-    pair_up = near_duplicates._star_pairs
-    monkeypatch.setattr(near_duplicates, "_star_pairs", lambda rows: pair_up(rows).limit(0))
+    choose, none = near_duplicates._pivots, F.slice("pivots", 1, 0)
+    monkeypatch.setattr(
+        near_duplicates, "_pivots", lambda *given: choose(*given).withColumn("pivots", none)
+    )
     rounds = count_verified(monkeypatch)
 
     assert bag(queries.near_dedup(spark, folder)) == bag(stated(folder, "near_dedup"))
@@ -89,3 +94,15 @@ def test_coordinates_are_circular_shifts_and_estimate_similarity():
 
     assert one.tolist() == [second[(places + k) % len(second)].min() for k in range(len(one))]
     assert abs((one == other).mean() - jaccard) < 0.1
+
+
+@pytest.mark.parametrize("links_per_task", [10**6, 40])
+def test_components_of_a_chain_a_hub_and_a_pair_spread_over_tasks(spark, links_per_task):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chain = random.Random(0).sample(range(200), 200)
+    links = [*pairwise(chain), *((leaf, 700) for leaf in range(300, 900)), (1001, 1000)]
+    roots = components.star_roots(frame(session, "leaf long, hub long", links), links_per_task)
+
+    groups = (range(200), range(300, 900), (1000, 1001))
+    assert bag(roots) == bag((node, group[0]) for group in groups for node in group)
