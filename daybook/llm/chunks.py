@@ -1,7 +1,8 @@
 """Tokenising each distinct word once.
 
-Texts are cut into chunks before the last white space in front of a word. The tokenizers used here
-never look across such a cut, so a text's ids are those of its chunks, and most chunks recur.
+Texts are cut into chunks before the last white space in front of a word, and between a letter and a
+punctuation mark. The tokenizers used here never look across such a cut, so a text's ids are those
+of its chunks, and most chunks recur.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from daybook.llm.words import byte_class
 _SPACE = byte_class(rb"[\x20\x09-\x0D]")
 # Bytes that cannot begin white space, whether ASCII or not.
 _SOLID = byte_class(rb"[^\x20\x09-\x0D\xC2\xE1-\xE3]")
-_GENERATION = 250_000
+_LETTER = byte_class(rb"[A-Za-z]")
+_MARK = byte_class(rb'[!"#$%&()*,./:;?-]')
+_GENERATION = 400_000
 _LONGEST_REMEMBERED = 48
 _CHUNKS_PER_CALL = 2048
 
@@ -63,11 +66,13 @@ def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """All chunks, and the bounds of each text among them. Only a plain space joins its word."""
     data, text_bounds = buffers(texts)
     raw = data.tobytes()
-    is_space, is_solid = (np.frombuffer(raw.translate(kind), np.bool_) for kind in (_SPACE, _SOLID))
+    is_space, is_solid, is_letter, is_mark = (
+        np.frombuffer(raw.translate(kind), np.bool_) for kind in (_SPACE, _SOLID, _LETTER, _MARK)
+    )
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_bounds] = True
     before_word = is_space[:-1] & is_solid[1:] & ~is_cut[1:-1]
     is_cut[:-2] |= before_word
-    is_cut[1:-1] |= before_word & (data[:-1] != ord(" "))
+    is_cut[1:-1] |= (before_word & (data[:-1] != ord(" "))) | (is_letter[:-1] & is_mark[1:])
     cuts = np.flatnonzero(is_cut)
     return cut_at(raw, cuts), np.searchsorted(cuts, text_bounds)

@@ -10,6 +10,7 @@ written last, so a folder without it is an unfinished write.
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -42,8 +43,9 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, by its JSON, and the id that ends each document.
 
-    Set ``by_word`` if the tokenizer drops white space and never looks across it. Each distinct word
-    is then encoded only once, which gives the same ids many times faster.
+    Set ``by_word`` if the tokenizer drops white space, hands its model each run of letters as one
+    word, and has no added token of letters alone. Each distinct word is then encoded only once, and
+    a plain one goes straight to the model. That gives the same ids many times faster.
     """
 
     definition: str
@@ -70,15 +72,14 @@ class TextEncoder:
         if self.by_word:
             lists = self._chunks.encode(texts)
         else:
-            lists = pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
+            lists = pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
         lengths = pc.list_value_length(lists).to_numpy()
         ids = lists.flatten().to_numpy().astype(self.id_type)
         ended = np.insert(ids, bounds_of(lengths)[1:], self.end_id)
         return cut_at(ended, bounds_of(lengths + 1) * ended.itemsize)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encode = self._tokenizer.encode
-        return [encode(text, add_special_tokens=False).ids for text in texts]
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -89,7 +90,29 @@ class TextEncoder:
 
     @cached_property
     def _chunks(self) -> ChunkEncoder:
-        return ChunkEncoder(self._ids)
+        tokenize, spellings = self._tokenizer.model.tokenize, _Spellings(self._tokenizer)
+
+        def ids(chunk: str) -> list[int]:
+            word = chunk.lstrip(" ")
+            is_plain = word.isalpha() and unicodedata.is_normalized("NFC", word)
+            if is_plain and " " not in (spelled := word.translate(spellings)):
+                return [token.id for token in tokenize(spelled)]
+            return self._ids(chunk)
+
+        return ChunkEncoder(lambda chunks: map(ids, chunks))
+
+
+class _Spellings(dict):
+    """What a tokenizer's model gets for each letter, or a space if the letter breaks a word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        doubled, normalizer = 2 * chr(letter), self._tokenizer.normalizer
+        normal = normalizer.normalize_str(doubled) if normalizer else doubled
+        words = [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        return self.setdefault(letter, words[0][: len(words[0]) // 2] if len(words) == 1 else " ")
 
 
 def write_tokens(
@@ -113,8 +136,9 @@ def write_tokens(
         for part in _in_blocks(batches, block_tokens * id_type.itemsize):
             data, bounds = buffers(part["ids"])
             ids, lengths = data.view(id_type), np.diff(bounds) // id_type.itemsize
-            index = [part["shard"][0].as_py(), offset, len(ids), part["doc_id"].to_pylist(), lengths]
-            yield tasks.as_batch([[value] for value in (*index, shared.value.encode(ids))], schema)
+            place = (part["shard"][0].as_py(), offset, len(ids))
+            row = (*place, part["doc_id"].to_pylist(), lengths, shared.value.encode(ids))
+            yield tasks.as_batch([[value] for value in row], schema)
             offset += len(ids)
 
     # The serial number lets even identical rows spread over several shards.
@@ -122,7 +146,8 @@ def write_tokens(
     ordered = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
     sharded = ordered.select("ids", "doc_id", F.spark_partition_id().alias("shard"))
     with shuffles_freed(spark):
-        sharded.mapInArrow(encode_shard, _BLOCKS).write.parquet(f"{path}/blocks", compression="none")
+        blocks = sharded.mapInArrow(encode_shard, _BLOCKS)
+        blocks.write.parquet(f"{path}/blocks", compression="none")
     release(tokens)
 
     sizes = dict(_blocks(spark, path).groupBy("shard").sum("n_tokens").collect())

@@ -5,7 +5,8 @@ from __future__ import annotations
 from hypothesis import strategies as st
 
 _PARTS = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b\u0301\x00'.1²Σİé漢😀"]
-_PARTS += ["'s", "'LL", "the", "Tokenisation", "<|endoftext|>", "2025", "«"]
+_PARTS += ["'s", "'LL", "the", "Tokenisation", "<|endoftext|>", "2025", "«", ",", "?!"]
+_PARTS += ["\u1100\u1161", "ΟΔΟΣ"]
 
 awkward_texts = st.lists(
     st.lists(st.sampled_from(_PARTS) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join),
