@@ -8,11 +8,14 @@ rows into no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import bpe, decontamination, language, lines, near_duplicates, queries
 from daybook.llm.frames import stored
+from daybook.session import build_session
 from daybook.sources.scratch import release
 
 
@@ -80,3 +83,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*earlier)
         earlier = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="folder or URI with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
