@@ -3,13 +3,13 @@
 The corpus's suffix tree is never built whole. Its suffixes (see ``suffix_tree``) are divided by
 their first words, and each task builds the subtrees below a memory-sized group of prefixes.
 
-1. Only the hashes of the prefixes are shuffled at first. A prefix that one document has to itself
-   cannot lead to a repeat across documents, and most are of that kind.
-2. The other suffixes are cut out with the words of their windows, and grouped by prefix.
-3. A prefix with too many suffixes for one group is made longer. Identical suffixes are first
-   reduced to that of the smallest document, by an aggregation. The others are split by how far back
-   their windows start, which leaves each part a longer phrase in common. This repeats until the
-   prefix is a whole window, where the aggregation settles everything.
+1. Only hashes are shuffled at first. A prefix that one document has to itself cannot lead to a
+   repeat across documents. Suffixes with identical words around them end in one leaf, so all but
+   those of the smallest document are repeats outright. That settles nearly all suffixes.
+2. Those below a prefix that branches are cut out with the words of their windows, and grouped.
+3. A prefix with too many suffixes for one group is made longer: they are split by how far back
+   their windows start, which leaves each part a longer phrase in common, and go through step 1
+   again. At the latest this ends when the prefix is a whole window, with nothing below it.
 4. The ranges that the subtrees report are merged in each document into its maximal repeats.
 """
 
@@ -22,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm import tasks
@@ -30,11 +30,12 @@ from daybook.llm.arrays import ranges
 from daybook.llm.frames import row_key, seniority, stored, whole_text, with_findings
 from daybook.llm.suffix_tree import Anchors, repeats
 from daybook.llm.words import SPAN, Words
-from daybook.operators.skew import salted_join
+from daybook.operators.skew import SALT, Salting, salted_join
 from daybook.session import shuffle_width
 from daybook.sources.scratch import release
 
 _RESULT = f"n_words long, n_removed long, removed_spans array<{SPAN}>, kept_text string"
+_RANGE = "doc long, row long, start int, end int"
 # Splitting a prefix with fewer suffixes than this would cost more than it could even out.
 _NEVER_CROWDED = 256
 _GROUPS_PER_TASK = 4
@@ -57,8 +58,12 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     prefix_words = math.ceil(0.3 * window)
-    suffixes = _shared_suffixes(docs.select("doc_id", "text"), window, prefix_words)
-    found = reduce(DataFrame.union, _repeats_by_depth(suffixes, window, prefix_words, group_size))
+    texts = docs.select("doc_id", "text")
+    anchors = _anchors(texts, window, prefix_words)
+    suffixes = _cut_out(texts, anchors.where("NOT copy"), window, prefix_words)
+    deeper = _repeats_by_depth(suffixes, window, prefix_words, group_size)
+    found = reduce(DataFrame.union, deeper, _copies(anchors))
+    release(suffixes)
 
     def remove(texts, spans):
         words = Words(texts)
@@ -74,76 +79,82 @@ def remove_repeated_passages(
     )
 
 
-def _shared_suffixes(docs: DataFrame, window: int, prefix_words: int) -> DataFrame:
-    """The suffixes whose prefix is in several documents, stored.
+def _anchors(docs: DataFrame, window: int, prefix_words: int) -> DataFrame:
+    """The suffixes that matter, by their hashes and the ``start`` and ``end`` of their windows."""
 
-    Each has its ``context``, the words of its windows, which begin at ``start`` in the document.
-    The suffix itself begins ``lead`` words later.
-    """
-
-    def prefixes(texts, doc, row):
+    def hashes(texts, doc, row):
         words = Words(texts)
         anchors = Anchors.of(words, window, prefix_words)
-        text = words.text_of(anchors.positions)
-        position = anchors.positions - words.bounds[text]
-        return [anchors.prefixes, doc.take(text), row.take(text), position]
+        text = words.text_of(anchors.starts)
+        spans = (bound - words.bounds[text] for bound in (anchors.starts, anchors.ends))
+        digests = anchors.digests(words, window)
+        return [anchors.prefixes, digests, doc.take(text), row.take(text), *spans]
+
+    keyed = docs.select(whole_text(), seniority(), row_key())
+    everything = stored(tasks.flat_map(keyed, hashes, f"prefix long, digest long, {_RANGE}"))
+    shared = _at_leaves(everything)
+    release(everything)
+    return shared
 
-    def cut_out(texts, doc, row, wanted):
+
+def _at_leaves(suffixes: DataFrame) -> DataFrame:
+    """Stored: each suffix that is a ``copy`` of a smaller document's, or needs a subtree to tell.
+
+    A hot prefix is spread over tasks. What survives in each of them meets again in its subtree.
+    """
+    salting = Salting.of(suffixes, ["prefix"])
+    below, leaf = Window.partitionBy("prefix", SALT), Window.partitionBy("prefix", SALT, "digest")
+    is_shared, branches = (F.min(c).over(below) < F.max(c).over(below) for c in ("doc", "digest"))
+    return stored(
+        salting.deal(suffixes)
+        .withColumn("contested", salting.is_hot | (is_shared & branches))
+        .withColumn("shared", is_shared)
+        .where("contested OR shared")
+        .withColumn("copy", F.col("doc") > F.min("doc").over(leaf))
+        .where("contested OR copy")
+        .select(*suffixes.columns, "copy")
+    )
+
+
+def _cut_out(docs: DataFrame, anchors: DataFrame, window: int, prefix_words: int) -> DataFrame:
+    """Stored: each suffix with ``context``, its windows' words, ``lead`` of them before it."""
+
+    def contexts(texts, doc, row, wanted):
         words = Words(texts)
-        anchors = Anchors.of(words, window, prefix_words)
+        found = Anchors.of(words, window, prefix_words)
         text = pc.list_parent_indices(wanted).to_numpy()
         first = words.bounds[text]
-        chosen = np.searchsorted(anchors.positions, np.sort(first + wanted.flatten().to_numpy()))
-        positions, hashes, starts, ends = (values[chosen] for values in anchors)
-        contexts = words.joined(ranges(starts, ends - starts), ends - starts)
-        return [hashes, doc.take(text), row.take(text), starts - first, positions - starts, contexts]
-
-    keyed = (whole_text(), seniority(), row_key())
-    anchors = stored(
-        tasks.flat_map(docs.select(*keyed), prefixes, "prefix long, doc long, row long, finding int")
-    )
-    in_several = (F.min("doc") < F.max("doc")).alias("shared")
-    shared = anchors.groupBy("prefix").agg(in_several).where("shared")
-    marked = with_findings(
-        docs,
-        positions := stored(salted_join(anchors, shared, ["prefix"], "left_semi").drop("prefix")),
-        lambda wanted: F.struct(wanted.alias("wanted")),
-    )
-    release(anchors)
-    suffixes = stored(
-        tasks.flat_map(
-            marked.where(F.isnotnull("wanted")).select(*keyed, "wanted"),
-            cut_out,
-            "prefix long, doc long, row long, start int, lead int, context string",
-        )
-    )
-    release(positions)
-    return suffixes
+        chosen = np.searchsorted(found.starts, np.sort(first + wanted.flatten().to_numpy()))
+        positions, hashes, starts, ends = (values[chosen] for values in found)
+        phrases = words.joined(ranges(starts, ends - starts), ends - starts)
+        return [hashes, doc.take(text), row.take(text), starts - first, positions - starts, phrases]
+
+    starts = anchors.withColumnRenamed("start", "finding")
+    marked = with_findings(docs, starts, lambda wanted: F.struct(wanted.alias("wanted")))
+    keyed = marked.dropna(subset="wanted").select(whole_text(), seniority(), row_key(), "wanted")
+    schema = "prefix long, doc long, row long, start int, lead int, context string"
+    return stored(tasks.flat_map(keyed, contexts, schema))
 
 
 def _repeats_by_depth(
     suffixes: DataFrame, window: int, prefix_words: int, group_size: int
 ) -> Iterator[DataFrame]:
-    """Stored ranges of repeated words, one table for each length of prefix that was needed."""
-    per_task = suffixes.count() // shuffle_width(suffixes.sparkSession)
-    limit = min(group_size, max(per_task, _NEVER_CROWDED))
-    windows = window - prefix_words + 1
-    for windows_per_part in (math.isqrt(windows), 1):
+    """Stored ranges of repeated words, for each length of prefix that turns out to be needed."""
+    width = shuffle_width(suffixes.sparkSession)
+    for windows_per_part in (math.isqrt(window - prefix_words + 1), 1):
+        count = suffixes.count()
+        limit = min(group_size, max(count // width, _NEVER_CROWDED))
         crowded = stored(suffixes.groupBy("prefix").count().where(F.col("count") > limit))
+        fitting, rest = (suffixes.join(crowded, "prefix", how) for how in ("anti", "semi"))
+        yield stored(_subtree_repeats(fitting, count, window, group_size))
         if crowded.isEmpty():
-            yield stored(_subtree_repeats(suffixes, suffixes.count(), window, group_size))
-            release(suffixes, crowded)
             return
-        fitting = suffixes.join(crowded, "prefix", "left_anti")
-        ranked = _with_first_holder(suffixes.join(crowded, "prefix", "left_semi"))
-        in_subtrees = _subtree_repeats(fitting, suffixes.count(), window, group_size)
-        yield stored(in_subtrees.union(_whole_copies(ranked)))
-        release(suffixes, crowded)
-        suffixes = stored(_lengthened(ranked.where("doc = first"), window, windows_per_part))
-        release(ranked)
-    ranked = _with_first_holder(suffixes)
-    yield stored(_whole_copies(ranked))
-    release(suffixes, ranked)
+        longer = _at_leaves(_lengthened(rest, window, windows_per_part))
+        yield _copies(longer)
+        suffixes = longer.where("NOT copy")
+    firsts = suffixes.groupBy("context").agg(F.min("doc").alias("first"))
+    ranked = salted_join(suffixes, firsts, ["context"])
+    yield stored(_copies(ranked.withColumn("copy", F.col("doc") > F.col("first"))))
 
 
 def _subtree_repeats(suffixes: DataFrame, count: int, window: int, group_size: int) -> DataFrame:
@@ -160,20 +171,12 @@ def _subtree_repeats(suffixes: DataFrame, count: int, window: int, group_size: i
     return (
         suffixes.withColumn("group", F.pmod("prefix", F.lit(groups)))
         .groupBy("group")
-        .applyInArrow(search, "doc long, row long, start int, end int")
+        .applyInArrow(search, _RANGE)
     )
 
 
-def _with_first_holder(suffixes: DataFrame) -> DataFrame:
-    """Stored, with ``first``: the smallest document that has the very same context."""
-    keyed = suffixes.withColumn("digest", F.unhex(F.sha2("context", 256)))
-    firsts = keyed.groupBy("digest").agg(F.min("doc").alias("first"))
-    return stored(salted_join(keyed, firsts, ["digest"]).drop("digest"))
-
-
-def _whole_copies(ranked: DataFrame) -> DataFrame:
-    end = F.col("start") + F.size(_context_words())
-    return ranked.where("doc > first").select("doc", "row", "start", end.alias("end"))
+def _copies(suffixes: DataFrame) -> DataFrame:
+    return suffixes.where("copy").select("doc", "row", "start", "end")
 
 
 def _lengthened(suffixes: DataFrame, window: int, windows_per_part: int) -> DataFrame:
@@ -189,20 +192,16 @@ def _lengthened(suffixes: DataFrame, window: int, windows_per_part: int) -> Data
     origin = lead - back
     first, last = F.greatest(origin - windows_per_part + 1, F.lit(0)), F.least(origin, last_window)
     return (
-        suffixes.select("doc", "row", "start", "lead", "context")
-        .distinct()
-        .withColumn("words", _context_words())
+        suffixes.withColumn("words", F.split("context", " "))
         .withColumn("back", F.explode(parts))
         .select(
             F.xxhash64(F.slice(words, origin + 1, window - windows_per_part + 1)).alias("prefix"),
             "doc",
             "row",
             (F.col("start") + first).alias("start"),
+            (F.col("start") + last + window).alias("end"),
             (origin - first).alias("lead"),
             F.array_join(F.slice(words, first + 1, last - first + window), " ").alias("context"),
         )
+        .withColumn("digest", F.xxhash64("context"))
     )
-
-
-def _context_words() -> Column:
-    return F.split("context", " ")

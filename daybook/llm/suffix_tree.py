@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from daybook.llm.arrays import run_starts
+from daybook.llm.arrays import mix, run_starts
 from daybook.llm.words import Words
 
 
@@ -39,9 +39,14 @@ class Anchors(NamedTuple):
         ends = windows[firsts] + np.diff(firsts, append=len(windows)) - 1 + window
         return cls(chosen[firsts], phrases[chosen[firsts]].view(np.int64), windows[firsts], ends)
 
+    def digests(self, words: Words, window: int) -> np.ndarray:
+        """A hash of all the words of each, which its first and last window cover between them."""
+        hashes, lengths = words.window_hashes(window), (self.ends - self.starts).astype(np.uint64)
+        return (mix(hashes[self.starts] + lengths) ^ hashes[self.ends - window]).view(np.int64)
+
 
 class Subtree:
-    """A compacted trie, held as its leaves in order and the depth of the node between neighbours."""
+    """A compacted trie: its leaves in order, and the depth of the node between neighbours."""
 
     def __init__(self, paths: np.ndarray):
         self._leaves = np.argsort(paths.view(f"V{paths.shape[1] * paths.itemsize}").ravel())
