@@ -51,7 +51,8 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         lambda characters: let(_reach(spans), lambda reach: rebuilt(characters, reach)),
     )
     redacted = F.when(F.size(spans) > 0, replaced).otherwise(F.col("text"))
-    return find_personal_data(docs, model).withColumn("redacted_text", redacted)
+    # Spark cannot plan a Python UDF into which this has been inlined. A generator keeps it apart.
+    return find_personal_data(docs, model).withColumn("redacted_text", F.explode(F.array(redacted)))
 
 
 def _outermost(spans: Column) -> Column:

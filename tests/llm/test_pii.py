@@ -8,7 +8,7 @@ from hashlib import sha256
 
 import pytest
 
-from daybook.llm import pii, queries
+from daybook.llm import bpe, pii, queries
 from tests.helpers import bag, frame, rows
 from tests.llm.corpora import (
     documents,
@@ -121,6 +121,13 @@ def test_the_search_is_one_projection_without_python(spark, model, corpora):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
 
 
+def test_redacted_texts_can_go_straight_into_another_operator(spark, model, tmp_path):
+    docs = queries.read_table(spark, write_corpus(tmp_path, [(1, "at 192.0.2.7")], []))
+    texts = pii.redact(docs, model).selectExpr("doc_id", "redacted_text AS text")
+
+    assert rows(bpe.round_trip(texts, queries.byte_codec()), "decoded") == [(b"at <IP>",)]
+
+
 def test_training_needs_candidates(spark):
     labelled = frame(spark, "text string, spans array<struct<start:int,end:int>>", [("none", [])])
 
