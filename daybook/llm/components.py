@@ -1,12 +1,14 @@
 """Connected components by contraction, for graphs that are mostly stars.
 
-Each task joins up the links that it is dealt. A node that comes out of several tasks bridges their
-results, and those bridges form the next, much smaller graph. That is contracted in the same way
-until what is left has been counted and found to fit in one task.
+Each task joins up the links that it is dealt, a bounded part at a time. A node that comes out of
+several parts bridges their results, and those bridges form the next, much smaller graph. That is
+contracted in the same way until what is left has been counted and found to be a single part.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm import tasks
 from daybook.llm.frames import stored
-from daybook.operators.skew import SALT, Salting
+from daybook.operators.skew import SALT, Salting, salted_join
+from daybook.sources.scratch import release
 
 LINKS_PER_TASK = 1_000_000
 
@@ -22,17 +25,21 @@ _ENDS = ("leaf", "hub")
 
 
 def star_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``node`` of stored links ``(leaf, hub)`` with ``root``, the least of its component.
+    """Stored: each ``node`` of links ``(leaf, hub)`` with ``root``, the least of its component.
 
-    A node gets at most one label from each task, so its list of labels is short.
+    A task holds ``links_per_task`` links at once, however many it is dealt. A node gets at most one
+    label from each such part, so its list of labels is short. The links are read twice.
     """
     dealt = Salting.of(links, ["hub"]).deal(links).repartition("hub", SALT)
+    partial = _roots_in_parts(dealt.sortWithinPartitions("hub"), links_per_task)
     labels = F.sort_array(F.collect_set("root")).alias("labels")
-    labelled = stored(_roots_in_tasks(dealt).groupBy("node").agg(labels))
+    labelled = stored(partial.groupBy("node").agg(labels))
     least, others = F.col("labels")[0], F.slice("labels", 2, F.size("labels"))
     bridges = labelled.select(F.explode(others).alias("leaf"), least.alias("hub"))
     merged = contracted_roots(bridges, links_per_task)
-    return relabelled(labelled.select("node", least.alias("root")), "root", merged)
+    roots = stored(relabelled(labelled.select("node", least.alias("root")), "root", merged))
+    release(labelled, merged)
+    return roots
 
 
 def contracted_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -42,29 +49,47 @@ def contracted_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     """
     count = links.count()
     if count <= links_per_task:
-        return stored(_roots_in_tasks(links.coalesce(1)))
+        return stored(_roots_in_parts(links.coalesce(1), links_per_task))
     one, other = (F.struct(F.xxhash64(F.lit(count), end), F.col(end).alias("id")) for end in _ENDS)
     redrawn = links.select(F.greatest(one, other)["id"], F.least(one, other)["id"]).toDF(*_ENDS)
-    return stored(star_roots(redrawn, links_per_task))
+    return star_roots(redrawn, links_per_task)
+
+
+def chained_roots(roots: DataFrame, later: DataFrame) -> DataFrame:
+    """Each node's root once ``later`` has joined up some of the roots and some further nodes."""
+    return relabelled(roots, "root", later).union(later.join(roots, "node", "left_anti"))
 
 
 def relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace each value of a column by its root, if it has one."""
-    joined = rows.join(roots.select("node", "root").toDF(column, "new"), column, "left")
+    """Replace each value of a stored column by its root, if it has one. Hot values are spread."""
+    joined = salted_join(rows, roots.select("node", "root").toDF(column, "new"), [column], "left")
     return joined.withColumn(column, F.coalesce("new", column)).select(rows.columns)
 
 
-def _roots_in_tasks(links: DataFrame) -> DataFrame:
+def _roots_in_parts(links: DataFrame, size: int) -> DataFrame:
     def join_up(batches):
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if parts:
-            nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+        for part in _in_parts(batches, size):
+            nodes, ends = np.unique(part, return_inverse=True)
             yield pa.record_batch({"node": nodes, "root": nodes[_least_reached(ends, len(nodes))]})
 
     tasks.ship_package(links.sparkSession)
     return links.select(*_ENDS).mapInArrow(join_up, "node long, root long")
 
 
+def _in_parts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """The links in their order, ``size`` at a time, as a row of leaves and a row of hubs."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(np.stack([column.to_numpy() for column in batch.columns]))
+        count += len(batch)
+        if count > size:
+            *full, rest = np.hsplit(np.hstack(waiting), range(size, count, size))
+            yield from full
+            waiting, count = [rest], rest.shape[1]
+    if count:
+        yield np.hstack(waiting)
+
+
 def _least_reached(ends: np.ndarray, count: int) -> np.ndarray:
     """Hook each root to its least neighbour and flatten the trees, until no link joins two."""
     parents = np.arange(count)

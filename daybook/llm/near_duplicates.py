@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import tasks
 from daybook.llm.arrays import as_lists, bounds_of, owners
-from daybook.llm.components import contracted_roots, relabelled, star_roots
+from daybook.llm.components import chained_roots, contracted_roots, relabelled, star_roots
 from daybook.llm.frames import free_name, row_key, seniority, stored, whole_text
 from daybook.llm.minhash import MinHash
 from daybook.operators.skew import Salting, salted_join
@@ -68,8 +68,7 @@ def _grouped(docs: DataFrame, minhash: MinHash) -> DataFrame:
     release(members, texts, star_links)
 
     rows = sketches.select("doc_id", "row", "n_shingles", F.col("doc_id").alias("component_id"))
-    for found in (roots, late_roots):
-        rows = relabelled(rows, "component_id", found)
+    rows = relabelled(rows, "component_id", chained_roots(roots, late_roots))
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -106,3 +106,28 @@ def test_components_of_a_chain_a_hub_and_a_pair_spread_over_tasks(spark, links_p
 
     groups = (range(200), range(300, 900), (1000, 1001))
     assert bag(roots) == bag((node, group[0]) for group in groups for node in group)
+
+
+@pytest.mark.parametrize(
+    ("batches", "parts"),
+    [([], []), ([0, 4, 6], [10]), ([7, 7, 0, 7], [10, 10, 1]), ([30], [10, 10, 10])],
+)
+def test_a_task_holds_a_bounded_part_of_its_links(batches, parts):
+    links = pa.record_batch({"leaf": np.arange(sum(batches)), "hub": -np.arange(sum(batches))})
+    dealt = [links[start:end] for start, end in pairwise(np.cumsum([0, *batches]))]
+    found = list(components._in_parts(dealt, 10))
+
+    assert [part.shape for part in found] == [(2, size) for size in parts]
+    assert [link for part in found for link in zip(*part)] == [(n, -n) for n in range(sum(parts))]
+
+
+def test_the_members_of_a_huge_component_are_relabelled_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    members = frame(session, "node long, root long", [(node, 7) for node in range(7, 8007)])
+    later = frame(session, "node long, root long", [(7, 3), (3, 3)])
+    roots = components.chained_roots(members, later)
+
+    assert bag(roots, "root") == {(3,): 8001}
+    assert max(bag(roots.select(F.spark_partition_id())).values()) < 4500
