@@ -3,7 +3,7 @@
 Texts are normalised to words: A-Z in lower case, cut at every ASCII character other than a letter
 or digit. The windows of all benchmark items form a hash set that is broadcast. Each task slides
 over the words of its documents, probes the set, and verifies every hit word by word, so a hash
-collision never marks a document. The documents are not shuffled.
+collision never marks a document. While the set fits in one broadcast, nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,16 @@ from pyspark.sql import functions as F
 
 from daybook.llm import tasks
 from daybook.llm.arrays import as_lists, ranges, run_starts
-from daybook.llm.frames import free_name, stored, whole_text, with_fields
+from daybook.llm.frames import (
+    free_name,
+    row_key,
+    seniority,
+    stored,
+    whole_text,
+    with_fields,
+    with_findings,
+)
 from daybook.llm.words import SPAN, Words, byte_class
-from daybook.sources.scratch import release
 
 WINDOW = 10
 BROADCAST_BYTES = 8 * 2**20
@@ -53,7 +61,8 @@ def find_contamination(
     hits but is not listed. Either table may be empty.
 
     A benchmark of more than ``broadcast_bytes`` is applied in parts of at most that size, with one
-    scan of the documents for each. The result is the same.
+    scan of the documents for each. Only the hits are stored in between, and they are joined to the
+    documents once. The result is the same.
     """
     scanned, found = _scan(docs, benchmark, window, broadcast_bytes)
     results = F.col(found).withField("clean_text", F.coalesce(F.col(found)["clean_text"], "text"))
@@ -131,25 +140,35 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, limit: int) -> tup
     """The documents with a struct of ``_RESULT``, and the name of that column."""
     if window < 1:
         raise ValueError("a window has at least one word")
-    found = free_name(docs, "found")
+    found, fresh = free_name(docs, "found"), free_name(docs, "fresh")
     spans, ids = F.array().cast(f"array<{SPAN}>"), F.array().cast("array<string>")
-    parts, earlier = _bounded_parts(benchmark, limit), []
-    for part in parts:
-        items = [column.combine_chunks() for column in part.toArrow().columns]
-        shared = docs.sparkSession.sparkContext.broadcast(WindowSet(*items, window))
-        fresh = free_name(docs, "fresh")
-        all_ids = F.array_sort(F.array_compact(F.array_union(ids, F.col(fresh)["item_ids"])))
-        docs = (
-            docs.withColumn(fresh, _hits(docs, shared, spans))
-            .withColumn(found, F.col(fresh).withField("item_ids", all_ids))
-            .drop(fresh)
-        )
-        if part is not parts[-1]:
-            docs = stored(docs)
-            shared.destroy()
-            release(*earlier)
-            spans, ids, earlier = F.col(found)["hit_spans"], F.col(found)["item_ids"], [docs]
-    return docs, found
+    *others, last = _bounded_parts(benchmark, limit)
+    if others:
+        findings = reduce(DataFrame.union, (_findings(docs, part, window) for part in others))
+        docs = with_findings(docs, findings, lambda earlier: F.struct(earlier.alias(found)))
+        spans = F.coalesce(F.flatten(F.col(found)["hit_spans"]), spans)
+        ids = F.coalesce(F.flatten(F.col(found)["item_ids"]), ids)
+    all_ids = F.array_sort(F.array_compact(F.array_union(ids, F.col(fresh)["item_ids"])))
+    scanned = docs.withColumn(fresh, _hits(docs, _shared_windows(last, window), spans))
+    return scanned.withColumn(found, F.col(fresh).withField("item_ids", all_ids)).drop(fresh), found
+
+
+def _findings(docs: DataFrame, part: DataFrame, window: int) -> DataFrame:
+    """Stored: the spans and items of each document that one part of the benchmark hits."""
+    shared = _shared_windows(part, window)
+    hits = _hits(docs, shared, F.array().cast(f"array<{SPAN}>"))
+    findings = stored(
+        docs.select(seniority(), row_key(), hits.alias("hits"))
+        .where("hits.n_hit > 0")
+        .select("doc", "row", F.struct("hits.hit_spans", "hits.item_ids").alias("finding"))
+    )
+    shared.destroy()
+    return findings
+
+
+def _shared_windows(part: DataFrame, window: int) -> Broadcast:
+    items = [column.combine_chunks() for column in part.toArrow().columns]
+    return part.sparkSession.sparkContext.broadcast(WindowSet(*items, window))
 
 
 def _bounded_parts(benchmark: DataFrame, limit: int) -> list[DataFrame]:

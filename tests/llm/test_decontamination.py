@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 
 from daybook.llm import decontamination, queries
+from daybook.llm.frames import stored
 from daybook.llm.words import Words
 from tests.helpers import bag, frame, rows
 from tests.llm.corpora import (
+    BENCHMARK,
+    ODD_ROWS,
     documents,
     keeps_working_names,
     plan_of,
@@ -52,6 +55,24 @@ def test_a_large_benchmark_is_applied_in_parts(spark):
         decontamination.find_contamination(docs, items, broadcast_bytes=20)
 
 
+def test_parts_store_only_hits_and_agree_on_odd_rows(spark, monkeypatch):
+    docs = with_working_names(documents(spark, [*ODD_ROWS, *[(None, "a quagga")] * 2]))
+    items, between = frame(spark, "item_id long, text string", BENCHMARK), []
+
+    def watched(step):
+        between.append(stored(step))
+        return between[-1]
+
+    def outcomes(**options) -> list[str]:
+        found = decontamination.find_contamination(docs, items, **options)
+        return sorted(map(repr, rows(found)))
+
+    monkeypatch.setattr(decontamination, "stored", watched)
+
+    assert outcomes(broadcast_bytes=200) == outcomes()
+    assert between and all("text" not in step.columns and step.count() <= 3 for step in between)
+
+
 def test_hits_are_verified_even_if_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.zeros(len(words), np.uint64)))
     known = decontamination.WindowSet(pa.array(["p", "q"]), pa.array(["a b", "c d"]), 10)
