@@ -6,6 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
 
@@ -99,7 +100,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+        # An executor that replaces a lost one fetches this later, so no scratch scope may own it.
+        folder = Context().run(scratch_folder, spark, "code")
+        path = f"{folder}/{package.name}-{uuid.uuid4().hex}.zip"
         system, location = files.locate(spark, path)
         stream = system.create(location, False)
         try:
