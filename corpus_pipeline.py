@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import bpe, decontamination, language, lines, near_duplicates, queries
-from daybook.llm.frames import stored
+from daybook.llm.stages import resume_stages, run_stages
 from daybook.session import build_session
-from daybook.sources.scratch import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +45,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and one of each repeated row.
 
-    Texts without words and rows without an id belong to no group, so they stay.
+    Texts are linked if they share 80% of their 5-word shingles. Texts without words and rows
+    without an id belong to no group, so they stay.
     """
-    return near_duplicates.drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,20 +77,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is written to shared storage and read back."""
-    docs, earlier = queries.read_table(spark, sf_dir), []
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-        release(*earlier)
-        earlier = [docs]
-    return docs
+    return run_stages(queries.read_table(spark, sf_dir), STAGES, sf_dir)
+
+
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, with the results kept in ``work``, so that a rerun skips finished stages."""
+    inputs = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    return resume_stages(queries.read_table(spark, sf_dir), STAGES, sf_dir, work, inputs)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("folder", help="folder or URI with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token ids, as Parquet")
-    options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.folder).write.parquet(options.output)
+    parser.add_argument("--work", help="folder that keeps each stage's result for a rerun to use")
+    options, spark = parser.parse_args(), build_session("corpus-pipeline")
+    if options.work:
+        tokens = resume(spark, options.folder, options.work)
+    else:
+        tokens = run(spark, options.folder)
+    tokens.write.parquet(options.output)
 
 
 if __name__ == "__main__":
