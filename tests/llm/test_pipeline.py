@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+from weakref import WeakSet
+
 import pytest
 
 import corpus_pipeline
-from daybook.llm import queries
+from daybook.llm import queries, stages, tasks
 from daybook.llm.frames import stored
 from tests.helpers import bag, rows
 from tests.llm.corpora import (
     BENCHMARK,
+    documents,
     edited,
     keeps_working_names,
     prose,
@@ -56,3 +59,51 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, corpora, name, st
 
 def test_no_documents_give_no_rows(spark, corpora):
     assert corpus_pipeline.run(spark, corpora["empty"]).isEmpty()
+
+
+def test_near_duplicates_are_judged_by_five_word_shingles(spark):
+    def text(letter: str, words: int) -> str:
+        return " ".join(f"{letter}{number}" for number in range(words))
+
+    # The second pair shares 80 of 100 shingles of four words, but only 79 of 99 of five.
+    records = [(1, text("a", 104)), (2, text("a", 84)), (3, text("b", 103)), (4, text("b", 83))]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, records), "")
+
+    assert bag(kept, "doc_id") == bag([(1,), (3,), (4,)])
+
+
+def test_only_the_last_result_and_the_shipped_code_outlive_a_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("daybook.sources.scratch._shared_root", lambda spark: str(tmp_path))
+    monkeypatch.setattr(tasks, "_supplied", WeakSet())
+    line = prose("line", 9)
+    chain = [("lines", corpus_pipeline.remove_repeated_lines)] * 2
+
+    result = stages.run_stages(documents(spark, [(1, line), (2, line)]), chain, "")
+
+    assert bag(result) == bag([(1, line), (2, "")])
+    assert sorted(path.name.split("-")[1] for path in tmp_path.iterdir()) == ["code", "step"]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, work = write_corpus(tmp_path, [(1, "a"), (2, "b"), (3, "c")], []), tmp_path / "work"
+    calls, rule = [], "assert_true(doc_id < 3) IS NULL"
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        return docs.where(rule)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.resume(spark, folder, str(work))
+    rule = "doc_id < 3"
+    for _ in range(2):
+        assert rows(corpus_pipeline.resume(spark, folder, str(work)), "doc_id") == [(2,)]
+    assert calls == ["first", "second", "second"]
+
+    write_corpus(tmp_path, [(4, "another corpus")], [])
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.resume(spark, folder, str(work))
