@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import utc
@@ -24,12 +24,14 @@ SLICE = "_slice"
 _EDGE = "_edge"
 
 
-def with_next(rows: DataFrame, key: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+def with_next(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], name: str, *tie_break: Column
+) -> DataFrame:
     """Add a struct of ``columns`` from the key's next row, or null in its last row.
 
-    Rows are ordered by ``columns``, of which the first is a timestamp.
+    Rows are ordered by ``columns``, of which the first is a timestamp, and then by ``tie_break``.
     """
-    return _with_neighbour(rows, key, columns, name, side=1)
+    return _with_neighbour(rows, key, columns, name, *tie_break, side=1)
 
 
 def with_previous(
@@ -74,7 +76,12 @@ def with_running_totals(
 
 
 def _with_neighbour(
-    rows: DataFrame, key: Sequence[str], columns: Sequence[str], name: str, side: int
+    rows: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    name: str,
+    *tie_break: Column,
+    side: int,
 ) -> DataFrame:
     nearest, shift = (F.min, F.lead) if side > 0 else (F.max, F.lag)
     own = rows.withColumns(
@@ -87,7 +94,7 @@ def _with_neighbour(
         .withColumns({name: shift(name).over(across), _EDGE: F.lit(side)})
         .where(F.isnotnull(name))
     )
-    within = Window.partitionBy(*key, SLICE).orderBy(_EDGE, *columns)
+    within = Window.partitionBy(*key, SLICE).orderBy(_EDGE, *columns, *tie_break)
     return (
         own.unionByName(handed_over, allowMissingColumns=True)
         .withColumn(name, shift(name).over(within))

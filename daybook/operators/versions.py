@@ -3,22 +3,23 @@
 Nothing is assumed about its soundness. A key's versions are taken in *stored order*: by
 ``valid_from``, ``valid_to`` and then the other columns, all ascending with nulls last.
 
-Of the versions that begin at one instant, only the last is followed by a later start. An
-aggregation finds it, and only these last versions are put in order, in time slices. So neither a
-heap of copies nor a key with a very long history ends up in one task.
+Of the versions that begin at one instant, only the last is followed by a later start. So a heap of
+them is thinned out first, and the rest are put in order in time slices. Neither a heap of copies
+nor a key with a very long history ends up in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.columns import IS_CURRENT, VALID_FROM, VALID_TO
 from daybook.operators.scd2 import differs
-from daybook.operators.skew import repeat_rows
+from daybook.operators.skew import SALT, Salting
 from daybook.operators.sliced import with_next, with_previous
+from daybook.sources.scratch import materialize
 
 REPAIRED = "repaired"
 
@@ -26,18 +27,19 @@ REPAIRED = "repaired"
 def repair(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """End every version where the next begins, and make only the last one current.
 
-    No row is added or removed. ``repaired`` marks the rows that changed.
+    No row is added or removed. ``repaired`` marks the rows that changed. Whole rows are shuffled
+    once. A start with too many for one task is dealt out first, and the last of each part goes on.
     """
-    lasts = _last_per_start(history, key)
-    # This is exceptAll, but for spreading a row with very many copies over several tasks.
-    remainder = (
-        history.withColumn("_copies", F.lit(1))
-        .unionByName(lasts.withColumn("_copies", F.lit(-1)))
-        .groupBy(*history.columns)
-        .agg(F.sum("_copies").alias("_copies"))
-    )
-    others = repeat_rows(remainder, F.col("_copies"), "_copy").select(*history.columns)
-    rows = _with_next_start(lasts, key).unionByName(others.withColumn("_next", F.col(VALID_FROM)))
+    ties = [VALID_TO, *_other_columns(history, key)]
+    salting = Salting.of(history, [*key, VALID_FROM])
+    last_first = Window.partitionBy(*key, VALID_FROM, SALT).orderBy(*map(F.desc_nulls_first, ties))
+    followed_at = F.when(F.row_number().over(last_first) > 1, F.col(VALID_FROM)).alias("_next")
+    heaps = salting.deal(history.where(salting.is_hot))
+    thinned = materialize(heaps.select(*history.columns, followed_at))
+
+    lasts, followed = thinned.where("_next IS NULL"), thinned.where("_next IS NOT NULL")
+    rest = history.where(~salting.is_hot).unionByName(lasts.drop("_next"))
+    rows = _with_next_start(rest, key, *map(F.asc_nulls_last, ties)).unionByName(followed)
 
     is_open = F.isnull("_next")
     intact = F.col(VALID_TO).eqNullSafe(F.col("_next")) & F.col(IS_CURRENT).eqNullSafe(is_open)
@@ -100,8 +102,12 @@ def compact(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> D
     return _with_next_start(changes(history, key, tracked), key).withColumns(ends).drop("_next")
 
 
+def _other_columns(history: DataFrame, key: Sequence[str]) -> list[str]:
+    return [name for name in history.columns if name not in (*key, VALID_FROM, VALID_TO)]
+
+
 def _last_per_start(history: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    others = [name for name in history.columns if name not in (*key, VALID_FROM, VALID_TO)]
+    others = _other_columns(history, key)
     nulls_last = [part for name in (VALID_TO, *others) for part in (F.isnull(name), F.col(name))]
     groups = history.groupBy(*key, VALID_FROM).agg(
         F.max(F.struct(*nulls_last)).alias("_last"), *aggregates
@@ -110,6 +116,6 @@ def _last_per_start(history: DataFrame, key: Sequence[str], *aggregates: Column)
     return groups.select("*", "_last.*").select(*history.columns, *added)
 
 
-def _with_next_start(lasts: DataFrame, key: Sequence[str]) -> DataFrame:
-    linked = with_next(lasts, key, [VALID_FROM], "_next")
+def _with_next_start(rows: DataFrame, key: Sequence[str], *tie_break: Column) -> DataFrame:
+    linked = with_next(rows, key, [VALID_FROM], "_next", *tie_break)
     return linked.withColumn("_next", F.col("_next")[VALID_FROM])

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from daybook import USERS
-from daybook.operators import refine, scd2
+from daybook.operators import refine, scd2, versions
 from daybook.queries import cleaning, inputs, listening, quality
 
 
@@ -56,6 +56,13 @@ def test_a_daily_history_load_is_one_join_and_shuffles_no_closed_version(large,
     assert joined.count("Exchange") == 2
 
 
+def test_a_repair_shuffles_the_versions_once_and_their_hours_twice(large, archives, plan_of):
+    plan = plan_of(versions.repair(inputs.user_history(large, archives["odd"]), USERS.key))
+
+    assert plan.count("Exchange") == 3
+    assert not re.search(r"Aggregate.*email", plan)
+
+
 def test_a_report_reads_only_the_columns_it_needs(large, archives, plan_of):
     plan = plan_of(quality.drop_health_report(large, archives["odd"]))
 

@@ -89,6 +89,28 @@ def test_a_repaired_history_is_sound_and_needs_no_second_repair(spark, archives)
     assert set(rows(versions.repair(repaired, ["user_id"]), "repaired")) == {(False,)}
 
 
+def test_a_repair_follows_the_stored_order_through_ties_and_heaps(spark):
+    draw = Random(3)
+
+    def version(key: int | None, minute: int) -> tuple:
+        end, flag = draw.choice([None, at(0), at(70)]), draw.choice([None, False, True])
+        return key, draw.choice([None, "a", "b"]), str(draw.randrange(30)), at(minute), end, flag
+
+    def stored_order(row: tuple) -> list:
+        return [(row[place] is None, row[place]) for place in (3, 4, 1, 2, 5)]
+
+    keys = [None, *range(50)]
+    stored = [version(draw.choice(keys), draw.choice([0, 1, 70])) for _ in range(300)]
+    stored += [version(key, minute) for key, minute in ((1, 1), (2, 70)) for _ in range(400)]
+    expected = []
+    for key in keys:
+        chain = sorted((row for row in stored if row[0] == key), key=stored_order)
+        for row, end in zip(chain, [later[3] for later in chain[1:]] + [None]):
+            expected.append((*row[:4], end, end is None, row[4:] != (end, end is None)))
+
+    assert bag(versions.repair(frame(spark, HISTORY, stored), ["id"])) == bag(expected)
+
+
 def test_a_compacted_history_is_sound_and_cannot_shrink_further(spark, archives):
     stored = read_archive(spark, archives["odd"], "user_versions")
     compacted = materialize(versions.compact(stored, ["user_id"], ["plan_tier"]))
