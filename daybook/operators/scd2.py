@@ -22,10 +22,14 @@ from daybook.columns import DAY, IS_CURRENT, VALID_FROM, VALID_TO
 ACTION = "_action"
 
 
+def is_closed() -> Column:
+    """Whether a version is not the current one; never null. No snapshot changes such a version."""
+    return ~F.col(IS_CURRENT).eqNullSafe(True)
+
+
 def split_current(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The current versions and the closed ones."""
-    current = F.col(IS_CURRENT).eqNullSafe(True)
-    return history.where(current), history.where(~current)
+    return history.where(~is_closed()), history.where(is_closed())
 
 
 def differs(old: Column, new: Column, columns: Sequence[str]) -> Column:

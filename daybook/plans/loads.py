@@ -176,9 +176,13 @@ class _Step:
     days: list[str]
     through: str
 
+    @property
+    def label(self) -> str:
+        return f"load {json.dumps(asdict(self))}"
+
 
 class DimensionLoad(FeedLoad):
-    """Silver is a type-2 history, published whole after each load.
+    """Silver is a type-2 history with an edition for each load. Editions share closed versions.
 
     Each edition names the one it was made from and the days that were applied. A day that comes
     again or out of order is not applied on top of later ones: the load returns to the last edition
@@ -207,28 +211,32 @@ class DimensionLoad(FeedLoad):
                 raise CannotRestate(f"{self.feed.name}: the applied days {lost} are not stored")
             raw = raw.unionByName(self.bronze.read(elsewhere), allowMissingColumns=True)
 
-        history, tracking = self._sound(start), (self.feed.key, self.feed.tracked, EFFECTIVE_AT)
-        if len(pending) == 1:
-            history = scd2.apply_snapshot(history, refine.snapshot(self.feed, raw), *tracking)
+        def applied(history: DataFrame) -> DataFrame:
+            tracking = (self.feed.key, self.feed.tracked, EFFECTIVE_AT)
+            if len(pending) == 1:
+                return scd2.apply_snapshot(history, refine.snapshot(self.feed, raw), *tracking)
+            return scd2.replay_snapshots(history, refine.daily_snapshots(self.feed, raw), *tracking)
+
+        label = _Step(start, pending, pending[-1]).label
+        if start is None or self._step(start):
+            self.silver.advance(start, scd2.is_closed(), applied, label)
         else:
-            snapshots = refine.daily_snapshots(self.feed, raw)
-            history = scd2.replay_snapshots(history, snapshots, *tracking)
-        self._publish(history, _Step(start, pending, pending[-1]))
+            self.silver.publish(applied(self._sound(start)), label)
         _log.info("%s: history updated for %s to %s", self.feed.name, pending[0], pending[-1])
 
     def history(self) -> DataFrame:
         """The newest history as the next load will take it: repaired, if no load made it."""
-        return self._sound(next(iter(self.silver.editions()), None))
+        return self._sound(self.silver.newest())
 
     def compact_history(self) -> None:
         """Publish the history without versions that never held. Its days can still be restated."""
         for edition in self.silver.editions()[:1]:
             compacted = versions.compact(self.silver.read(), self.feed.key, self.feed.tracked)
-            self._publish(compacted, _Step(edition, [], self._through(edition)))
+            self.silver.publish(compacted, _Step(edition, [], self._through(edition)).label)
 
     def _way_back(self, days: set[str]) -> tuple[int | None, set[str]]:
         """The newest edition that owes nothing to the days or later ones, and all days to apply."""
-        edition, first = next(iter(self.silver.editions()), None), min(days)
+        edition, first = self.silver.newest(), min(days)
         while self._through(edition) >= first:
             if (step := self._step(edition)) is None:
                 raise CannotRestate(f"{first} lies behind edition {edition}, which no load made")
@@ -252,9 +260,6 @@ class DimensionLoad(FeedLoad):
         kind, _, details = self.silver.label(edition).partition(" ")
         return _Step(**json.loads(details)) if kind == "load" else None
 
-    def _publish(self, history: DataFrame, step: _Step) -> None:
-        self.silver.publish(history, label=f"load {json.dumps(asdict(step))}")
-
 
 def open_load(spark: SparkSession, feed: Feed, locations: Locations) -> FeedLoad:
     """The load that suits the kind of feed."""

@@ -101,9 +101,10 @@ def insert_into(name: str, rows: DataFrame) -> None:
     rows.sparkSession.sql(statement, rows=rows)
 
 
-def point_view(spark: SparkSession, name: str, folder: str) -> None:
-    """Make a view show the Parquet files of a folder. An existing one is switched in one step."""
-    query = f"SELECT * FROM parquet.`{files.make_folder(spark, folder).replace('`', '``')}`"
+def point_view(spark: SparkSession, name: str, root: str, folders: list[str]) -> None:
+    """Make a view show some Parquet folders in ``root``. An existing one switches in one step."""
+    pattern = files.make_folder(spark, root) + "/{" + ",".join(folders) + "}"
+    query = f"SELECT * FROM parquet.`{pattern.replace('`', '``')}`"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
     spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 

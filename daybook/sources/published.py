@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from daybook.declaration import extended
+from daybook.session import run_together
 from daybook.sources import catalog, files
 from daybook.sources.table import Table, empty_frame
 
 EDITION = "edition"
 
+_SETTLED = "settled-"
+
 
 @dataclass(frozen=True)
 class PublishedTable:
@@ -22,6 +27,9 @@ class PublishedTable:
     is overwritten: a running reader keeps its edition, and how long superseded editions stay is up
     to the store's retention policy. A table has one writer at a time.
 
+    Rows that will never change again can be moved to a folder ``edition=settled-N``, which later
+    editions share instead of copying it. The retention policy must leave those folders alone.
+
     With a ``name``, a catalog view of that name follows the newest edition for plain SQL readers.
     """
 
@@ -37,7 +45,7 @@ class PublishedTable:
     @property
     def storage(self) -> Table:
         """Every stored row of every edition, for jobs that must reach superseded ones too."""
-        schema = extended(self.schema, {EDITION: IntegerType()})
+        schema = extended(self.schema, {EDITION: StringType()})
         return Table(self.spark, self.path, schema, EDITION)
 
     def editions(self) -> list[int]:
@@ -45,53 +53,107 @@ class PublishedTable:
 
         A folder with other data in it is refused, so that it is never mistaken for an empty table.
         """
-        markers = files.names_in(self.spark, f"{self.path}/_published")
-        editions = sorted((int(name) for name in markers if name.isdigit()), reverse=True)
+        editions = sorted(self._numbers_in("_published"), reverse=True)
         if not editions:
             for name in files.names_in(self.spark, self.path):
                 if not name.startswith((f"{EDITION}=", "_", ".")):
                     raise ValueError(f"{self.path} holds {name} but no published edition")
         return editions
 
+    def newest(self) -> int | None:
+        """The newest edition, if any has been published."""
+        return next(iter(self.editions()), None)
+
     def label(self, edition: int) -> str:
         """The label that an edition was published with."""
         return files.read_note(self.spark, self._marker(edition))
 
     def read(self) -> DataFrame:
         """The newest edition, or no rows if nothing has been published yet."""
-        editions = self.editions()
-        return self.read_edition(editions[0]) if editions else empty_frame(self.spark, self.schema)
+        newest = self.newest()
+        return self.read_edition(newest) if newest else empty_frame(self.spark, self.schema)
 
     def read_edition(self, edition: int) -> DataFrame:
         """One edition. Missing or unreadable files are an error, never an empty table."""
-        if self.storage.is_pending(str(edition)):
-            return self.storage.read([str(edition)]).drop(EDITION)
-        return self.spark.read.schema(self.schema).parquet(self.storage.folder(str(edition)))
+        return self._read(str(edition), *self._shared(edition))
 
     def publish(self, rows: DataFrame, label: str = "") -> None:
         """Replace the table. The rows may be computed from the present edition."""
-        self.storage.finish_rewrite()
-        used = [*self.editions(), *map(int, self.storage.partitions())]
-        edition = max(used, default=0) + 1
-        self.write_files(rows.select(*self.schema.names), self.storage.folder(str(edition)))
-        files.write_note(self.spark, self._marker(edition), label)
-        self._announce(edition)
+        edition = self._begin()
+        self._write(rows, str(edition))
+        self._finish(edition, label)
+
+    def advance(
+        self,
+        parent: int | None,
+        settled: Column,
+        change: Callable[[DataFrame], DataFrame],
+        label: str = "",
+    ) -> None:
+        """Publish an edition's ``settled`` rows together with what ``change`` makes of the rest.
+
+        The condition is never null, and the same on each call. Rows that an earlier call found
+        settled are neither read nor written again. Without a ``parent``, ``change`` gets no rows.
+        """
+        if parent is None:
+            self.publish(change(empty_frame(self.spark, self.schema)), label)
+            return
+        edition = self._begin()
+        own, newly_settled = self._read(str(parent)), f"{_SETTLED}{edition}"
+        writes = [
+            partial(self._write, change(own.where(~settled)), str(edition)),
+            partial(self._write, own.where(settled), newly_settled),
+        ]
+        run_together(self.spark, writes)
+        shared = " ".join([*self._shared(parent), newly_settled])
+        files.write_note(self.spark, f"{self.path}/_shared/{edition}", shared)
+        self._finish(edition, label)
 
     def publish_once(self, rows: DataFrame, label: str) -> None:
         """Publish unless the newest edition has this label, as after a replayed stream batch."""
-        editions = self.editions()
-        if not editions or self.label(editions[0]) != label:
-            self.publish(rows, label)
+        if self.ends_with(label):
+            self._announce(self.newest())
         else:
-            self._announce(editions[0])
+            self.publish(rows, label)
+
+    def ends_with(self, label: str) -> bool:
+        """Whether the newest edition has this label."""
+        newest = self.newest()
+        return newest is not None and self.label(newest) == label
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write the files of an edition that no reader can see yet."""
         rows.write.parquet(folder)
 
+    def _begin(self) -> int:
+        """Make the table ready for a write, and choose a number that no attempt has used."""
+        self.storage.finish_rewrite()
+        written = (int(part.removeprefix(_SETTLED)) for part in self.storage.partitions())
+        return max([*self.editions(), *self._numbers_in("_shared"), *written], default=0) + 1
+
+    def _write(self, rows: DataFrame, part: str) -> None:
+        self.write_files(rows.select(*self.schema.names), self.storage.folder(part))
+
+    def _finish(self, edition: int, label: str) -> None:
+        files.write_note(self.spark, self._marker(edition), label)
+        self._announce(edition)
+
+    def _read(self, *parts: str) -> DataFrame:
+        if self.storage.is_pending(*parts):
+            return self.storage.read(parts).drop(EDITION)
+        return self.spark.read.schema(self.schema).parquet(*map(self.storage.folder, parts))
+
+    def _shared(self, edition: int) -> list[str]:
+        return (files.read_note(self.spark, f"{self.path}/_shared/{edition}") or "").split()
+
+    def _numbers_in(self, notes: str) -> list[int]:
+        names = files.names_in(self.spark, f"{self.path}/{notes}")
+        return [int(name) for name in names if name.isdigit()]
+
     def _announce(self, edition: int) -> None:
         if self.name:
-            catalog.point_view(self.spark, self.name, self.storage.folder(str(edition)))
+            folders = [f"{EDITION}={part}" for part in (edition, *self._shared(edition))]
+            catalog.point_view(self.spark, self.name, self.path, folders)
 
     def _marker(self, edition: int) -> str:
         return f"{self.path}/_published/{edition}"

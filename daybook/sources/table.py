@@ -190,10 +190,10 @@ class Table:
             done = f"{self._journal}/done/{plan['label']}"
             files.move(self.spark, f"{self._journal}/pending", done)
 
-    def is_pending(self, partition: Partition) -> bool:
-        """Whether a stopped rewrite has left the partition's folder unfit for reading directly."""
+    def is_pending(self, *partitions: Partition) -> bool:
+        """Whether a stopped rewrite has left one of these folders unfit for reading directly."""
         plan = self._note("pending")
-        return plan is not None and partition in _touched(plan)
+        return plan is not None and not set(partitions).isdisjoint(_touched(plan))
 
     def record_schema(self) -> None:
         """Note beside the data that the table has these columns. It may only ever gain some."""

@@ -95,12 +95,15 @@ class DimensionHistory(WholeDayConsumer):
             self.history.publish(versions.repair(history, self.feed.key))
 
     def consume_days(self, batch: DataFrame, days: list[str], label: str) -> None:
-        def advance() -> None:
+        def applied(history: DataFrame) -> DataFrame:
             snapshots = refine.daily_snapshots(self.feed, batch)
-            advanced = scd2.replay_snapshots(
-                self.history.read(), snapshots, self.feed.key, self.feed.tracked, EFFECTIVE_AT
+            return scd2.replay_snapshots(
+                history, snapshots, self.feed.key, self.feed.tracked, EFFECTIVE_AT
             )
-            self.history.publish_once(advanced, label)
+
+        def advance() -> None:
+            if not self.history.ends_with(label):
+                self.history.advance(self.history.newest(), scd2.is_closed(), applied, label)
 
         def quarantine() -> None:
             self.quarantine.overwrite(refine.rejected_rows(self.feed, batch), days)

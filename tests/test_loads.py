@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from daybook import (
@@ -18,7 +19,7 @@ from daybook import (
     open_load,
     required,
 )
-from daybook.plans import drills, migration
+from daybook.plans import drills, erasure, migration
 from daybook.plans.gate import QualityGate
 from tests.helpers import bag, data_files, delivered, frame, june, play, rows, user, write_drop
 
@@ -253,6 +254,45 @@ def test_a_named_history_shows_other_sessions_only_complete_editions(spark, loca
     assert bag(reader.table(named.history_name), "plan_tier") == bag([("basic",), ("plus",)])
 
 
+def test_a_load_does_not_copy_versions_that_closed_long_ago(three_days, extract, tmp_path):
+    for day in (4, 5):
+        before = data_files(tmp_path / "silver")
+        three_days.deliver(extract(day, f"plan {day}"))
+    written = map(str, data_files(tmp_path / "silver") - before)
+
+    expected = [("family",), ("plan 4",), ("plan 5",)]
+    assert bag(three_days.spark.read.parquet(*written), "plan_tier") == bag(expected)
+    assert plans(three_days) == ["basic", "wrong", "family", "plan 4", "plan 5"]
+
+
+def test_a_history_needs_its_settled_folders_and_no_superseded_edition(three_days, tmp_path):
+    for part in ("1", "2"):
+        (tmp_path / "silver" / f"edition={part}").rename(tmp_path / part)
+    assert plans(three_days) == ["basic", "wrong", "family"]
+
+    (tmp_path / "silver" / "edition=settled-3").rename(tmp_path / "settled")
+    with pytest.raises(AnalysisException):
+        plans(three_days)
+
+
+def test_erasure_reaches_the_versions_that_editions_share(spark, three_days, extract):
+    erasure.erase(three_days.silver.storage, frame(spark, "user_id string", [("1",)]))
+    assert spark.read.parquet(three_days.silver.path).isEmpty()
+
+    three_days.deliver(extract(4, "student"))
+    assert plans(three_days) == ["student"]
+
+
+def test_a_named_history_shows_shared_versions_and_new_fields(spark, three_days, locations, source):
+    named = replace(locations, history_name=f"test_{uuid.uuid4().hex}.users")
+    wider = migration.add_fields(spark, USERS, named, StructType.fromDDL("age long"))
+    write_drop(source, june(4), moved_to("plus", 4) | {"age": 30})
+    open_load(spark, wider, named).run(str(source), june(4))
+
+    expected = [("basic", None), ("wrong", None), ("family", None), ("plus", 30)]
+    assert bag(spark.newSession().table(named.history_name), "plan_tier", "age") == bag(expected)
+
+
 def test_a_gate_holds_broken_days_and_decides_each_delivery_once(spark, locations, tmp_path):
     gate = QualityGate(open_load(spark, PLAYS, locations), str(tmp_path / "gate"))
     sent = {1: play("old"), 2: play("new"), 3: play("broken", user_id=None)}
