@@ -76,6 +76,14 @@ class LatestEvents:
             self.table.apply(changes)
             files.move(self.spark, f"{self._writes}/begun/{write}", f"{self._writes}/done/{write}")
 
+    def rebuild_index(self, buckets: int | None = None) -> None:
+        """Index the stored rows afresh, which sheds small files and the entries of replaced rows.
+
+        Run it between merges, with more ``buckets`` once the table has outgrown the old number.
+        """
+        self.table.finish_rewrite()
+        self.index.replace(self._entries(self.table.read(), "rebuilt"), buckets)
+
     def _changes(self, incoming: DataFrame) -> DataFrame:
         key, names = list(self.feed.key), self.table.schema.names
         unfinished = files.names_in(self.spark, f"{self._writes}/begun")

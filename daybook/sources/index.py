@@ -15,13 +15,17 @@ from daybook.session import shuffle_width
 from daybook.sources import files
 from daybook.sources.catalog import insert_into, quoted
 
+_FIRST = "first"
+
 
 @dataclass(frozen=True)
 class KeyIndex:
     """Entries of the given ``schema`` as a Spark table at ``path``, bucketed by ``key``.
 
-    The number of buckets is fixed by the first use: ``buckets``, or else the session's number of
-    shuffle partitions. One bucket's share of a batch's keys must fit in a task's memory.
+    The first use sets the number of buckets until :meth:`compact` changes it: ``buckets``, or else
+    the session's number of shuffle partitions. One bucket's share of a batch's keys must fit in a
+    task's memory. The highest marker in ``_generations`` names the folder that is in force. An
+    index has one writer at a time.
     """
 
     path: str
@@ -31,8 +35,7 @@ class KeyIndex:
 
     def add(self, entries: DataFrame) -> None:
         """Append entries, as one file for each bucket."""
-        with self._registered(entries.sparkSession) as (name, buckets):
-            insert_into(name, entries.select(*self.schema.names).repartition(buckets, *self.key))
+        self._insert(entries, *self._current(entries.sparkSession))
 
     def look_up(self, batch: DataFrame, column: str) -> DataFrame:
         """Give each row of a batch with distinct keys the array of its key's entries.
@@ -42,7 +45,8 @@ class KeyIndex:
         """
         key = list(self.key)
         entry = StructType([field for field in self.schema if field.name not in key]).toNullable()
-        with self._registered(batch.sparkSession) as (name, buckets):
+        folder, buckets = self._current(batch.sparkSession)
+        with self._registered(batch.sparkSession, folder, buckets) as name:
             stored, dealt = batch.sparkSession.table(name), batch.repartition(buckets, *key)
         matches = (
             stored.join(dealt.select(*key).hint("shuffle_hash"), key, "left_semi")
@@ -52,19 +56,60 @@ class KeyIndex:
         found = F.coalesce(column, F.array().cast(ArrayType(entry)))
         return dealt.join(matches.hint("shuffle_hash"), key, "left").withColumn(column, found)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All entries."""
+        folder, _ = self._current(spark)
+        return spark.read.schema(self.schema).parquet(folder)
+
+    def compact(self, spark: SparkSession, buckets: int | None = None) -> None:
+        """Join the files that appends have left, and optionally change the number of buckets."""
+        self.replace(self.read(spark), buckets)
+
+    def replace(self, entries: DataFrame, buckets: int | None = None) -> None:
+        """Go on with just these entries. If the write stops, the old ones stay in force.
+
+        They go to a new folder, and the superseded one is left to the store's retention policy.
+        """
+        spark, name = entries.sparkSession, uuid.uuid4().hex
+        buckets = buckets or self._current(spark)[1]
+        self._insert(entries, files.make_folder(spark, f"{self.path}/{name}"), buckets)
+        self._switch_to(spark, name, buckets)
+
+    def _insert(self, entries: DataFrame, folder: str, buckets: int) -> None:
+        with self._registered(entries.sparkSession, folder, buckets) as name:
+            insert_into(name, entries.select(*self.schema.names).repartition(buckets, *self.key))
+
+    def _current(self, spark: SparkSession) -> tuple[str, int]:
+        """The folder in force and its buckets. A lost folder must not pass for an empty index."""
+        if not self._generation(spark):
+            files.make_folder(spark, f"{self.path}/{_FIRST}")
+            self._switch_to(spark, _FIRST, self.buckets or shuffle_width(spark))
+        name, buckets = files.read_note(spark, f"{self._markers}/{self._generation(spark)}").split()
+        system, location = files.locate(spark, f"{self.path}/{name}")
+        if not system.exists(location):
+            raise FileNotFoundError(f"the index {self.path} has lost its folder {name}")
+        return system.makeQualified(location).toString(), int(buckets)
+
+    def _switch_to(self, spark: SparkSession, name: str, buckets: int) -> None:
+        marker = f"{self._markers}/{self._generation(spark) + 1}"
+        files.write_note(spark, marker, f"{name} {buckets}")
+
+    def _generation(self, spark: SparkSession) -> int:
+        return max(map(int, filter(str.isdigit, files.names_in(spark, self._markers))), default=0)
+
+    @property
+    def _markers(self) -> str:
+        return f"{self.path}/_generations"
+
     @contextmanager
-    def _registered(self, spark: SparkSession) -> Iterator[tuple[str, int]]:
+    def _registered(self, spark: SparkSession, folder: str, buckets: int) -> Iterator[str]:
         """Spark knows buckets only through its catalog, so the files get a name for a moment."""
-        if (noted := files.read_note(spark, f"{self.path}/_buckets")) is None:
-            noted = str(self.buckets or shuffle_width(spark))
-            files.write_note(spark, f"{self.path}/_buckets", noted)
         name, key = f"daybook_index_{uuid.uuid4().hex}", ", ".join(f"`{k}`" for k in self.key)
         spark.sql(
             f"CREATE TABLE {name} ({self.schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({key}) INTO {int(noted)} BUCKETS "
-            f"LOCATION {quoted(files.make_folder(spark, self.path))}"
+            f"CLUSTERED BY ({key}) INTO {int(buckets)} BUCKETS LOCATION {quoted(folder)}"
         )
         try:
-            yield name, int(noted)
+            yield name
         finally:
             spark.sql(f"DROP TABLE {name}")
