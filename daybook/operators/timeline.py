@@ -67,6 +67,12 @@ def disjoint_spans(history: DataFrame, key: Sequence[str], attributes: Sequence[
     return materialize(spans.select(*key, SINCE, F.col("_next")[SINCE].alias(UNTIL), *values))
 
 
+def sound_spans(history: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """The same rows for a history without overlaps, where each version that holds is a span."""
+    bounds = F.col(VALID_FROM).alias(SINCE), F.col(VALID_TO).alias(UNTIL)
+    return history.where(holds_at(F.col(VALID_FROM))).select(*key, *bounds, *attributes, VALID_FROM)
+
+
 def join_as_of(events: DataFrame, spans: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Give each event the values that :func:`disjoint_spans` has for its key and time, or nulls.
 

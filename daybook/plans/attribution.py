@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
-from daybook.analytics.listening import PLAN_AND_COUNTRY, user_spans, with_user_version
+from daybook.analytics.listening import PLAN_AND_COUNTRY, with_user_version
 from daybook.columns import CHANGE, EVENT_DATE
 from daybook.declaration import extended
 from daybook.feeds import PLAYS
@@ -27,14 +27,14 @@ class AttributedPlays:
         schema = extended(play, {EVENT_DATE: DateType(), **values})
         self.table = Table(spark, path, schema, EVENT_DATE)
 
-    def store(self, plays: DataFrame, history: DataFrame) -> None:
-        """Write whole event days of plays, attributed by the history."""
+    def store(self, plays: DataFrame, spans: DataFrame) -> None:
+        """Write whole event days of plays, attributed by the spans of a user history."""
         with scratch_scope(self.spark):
-            attributed = with_user_version(plays.select(*_PLAY, EVENT_DATE), user_spans(history))
+            attributed = with_user_version(plays.select(*_PLAY, EVENT_DATE), spans)
             originals = {original: F.col(name) for original, name in _ORIGINALS.items()}
             self.table.overwrite(attributed.withColumns(originals))
 
-    def restate(self, history: DataFrame) -> list[Partition]:
+    def restate(self, spans: DataFrame) -> list[Partition]:
         """Attribute the stored plays anew. Rewrites and returns the days where one changed."""
         self.table.finish_rewrite()
         names = self.table.schema.names
@@ -43,7 +43,7 @@ class AttributedPlays:
         exchange = F.stack(F.lit(2), *old, F.lit(-1), *names, F.lit(1))
         with scratch_scope(self.spark):
             changes = (
-                with_user_version(stored, user_spans(history))
+                with_user_version(stored, spans)
                 .where(F.col("_old") != F.struct(*names))
                 .select(exchange.alias(*names, CHANGE))
             )

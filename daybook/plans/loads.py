@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import EFFECTIVE_AT
 from daybook.declaration import DimensionFeed, EventFeed, Feed
-from daybook.operators import refine, scd2, versions
+from daybook.operators import refine, scd2, timeline, versions
 from daybook.plans.merges import merge_into_bronze
 from daybook.session import run_together
 from daybook.sources import landing
@@ -228,6 +228,13 @@ class DimensionLoad(FeedLoad):
         """The newest history as the next load will take it: repaired, if no load made it."""
         return self._sound(self.silver.newest())
 
+    def spans(self) -> DataFrame:
+        """When the tracked values of :meth:`history` were in force, for ``timeline.join_as_of``.
+
+        A load never publishes overlaps, so its editions are read as they are, without a shuffle.
+        """
+        return timeline.sound_spans(self.history(), self.feed.key, self.feed.tracked)
+
     def compact_history(self) -> None:
         """Publish the history without versions that never held. Its days can still be restated."""
         for edition in self.silver.editions()[:1]:

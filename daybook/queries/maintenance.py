@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.analytics.listening import user_spans
 from daybook.columns import DAY, SOURCE_FILE
 from daybook.feeds import IDENTIFIED_PLAYS, PLAYS, USERS
 from daybook.plans import compaction, erasure
@@ -51,9 +52,9 @@ def plays_attribution_restate(spark: SparkSession, sf_dir: str) -> DataFrame:
     users = inputs.new_load(spark, USERS)
     users.silver.publish(inputs.user_history(spark, sf_dir))
     plays = AttributedPlays(spark, scratch_folder(spark, "table"))
-    plays.store(inputs.distinct_plays(spark, sf_dir), users.silver.read())
+    plays.store(inputs.distinct_plays(spark, sf_dir), user_spans(users.silver.read()))
     users.deliver(inputs.records(spark, sf_dir, USERS))
-    plays.restate(users.history())
+    plays.restate(users.spans())
     return plays.read()
 
 
