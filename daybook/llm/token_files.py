@@ -3,24 +3,26 @@
 ``<path>/blocks`` has a Parquet file for each range of ids, called a shard. Each row is a ``rans``
 block of whole documents, with their ids and lengths and the block's offset in its shard. Parquet
 only frames the blocks, which gives them Spark's commit protocol and lets any task decode any block.
-``<path>/manifest.json`` has the frequency table and where each shard starts in the stream. It is
-written last, so a folder without it is an unfinished write.
+``<path>/manifest.json`` has the frequency table, where each shard starts in the stream, and a
+digest of the files' names. It is written last, so a folder without it is an unfinished write.
 """
 
 from __future__ import annotations
 
 import json
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -32,7 +34,7 @@ from daybook.llm.rans import FrequencyTable
 from daybook.sources import files
 from daybook.sources.scratch import release
 
-_FORMAT = "rans-blocks-1"
+_FORMAT = "rans-blocks-2"
 _BLOCKS = (
     "shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
 )
@@ -150,26 +152,37 @@ def write_tokens(
         blocks.write.parquet(f"{path}/blocks", compression="none")
     release(tokens)
 
-    sizes = dict(_blocks(spark, path).groupBy("shard").sum("n_tokens").collect())
+    written = _blocks(spark, path)
+    sizes = dict(written.groupBy("shard").sum("n_tokens").collect())
     starts = accumulate((sizes.get(shard, 0) for shard in range(max(sizes, default=0))), initial=0)
     manifest = {
         "format": _FORMAT,
         "n_tokens": sum(sizes.values()),
         "end_id": encoder.end_id,
         "shard_starts": list(starts),
+        "files": _listing(written),
         "frequencies": table.frequencies.tolist(),
     }
     files.write_note(spark, f"{path}/manifest.json", json.dumps(manifest))
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, path: str, stretch: tuple[int, int] | None = None
+) -> DataFrame:
     """Each written document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids``.
 
-    The ids are little-endian unsigned 32-bit integers. A damaged block fails its task.
+    The ids are little-endian unsigned 32-bit integers. A damaged block fails its task, and a
+    folder that has lost or gained a file is refused.
+
+    With a ``stretch`` of positions in the stream, its end excluded, only the documents that have a
+    token in it are returned, each whole. No other block is decoded.
     """
     manifest = json.loads(files.read_note(spark, f"{path}/manifest.json") or "{}")
     if manifest.get("format") != _FORMAT:
         raise FileNotFoundError(f"{path} holds no finished token stream")
+    blocks = _blocks(spark, path)
+    if _listing(blocks) != manifest["files"]:
+        raise FileNotFoundError(f"the files in {path}/blocks are not those that were written")
     tasks.ship_package(spark)
     table = FrequencyTable(np.array(manifest["frequencies"], np.int64))
     shared = spark.sparkContext.broadcast((table, manifest["shard_starts"]))
@@ -185,7 +198,29 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ids = cut_at(frequencies.decode(row["block"]), 4 * bounds)
                 yield tasks.as_batch([row["doc_ids"], starts, row["lengths"], ids], schema)
 
-    return _blocks(spark, path).mapInArrow(decode, _DOCUMENTS)
+    if stretch is None:
+        return blocks.mapInArrow(decode, _DOCUMENTS)
+    begin, end = map(F.lit, stretch)
+    overlaps = F.greatest("start", begin) < F.least(F.col("start") + F.col("n_tokens"), end)
+    needed = blocks.where(_reaches_into(manifest["shard_starts"], *stretch))
+    return needed.mapInArrow(decode, _DOCUMENTS).where(overlaps)
+
+
+def _reaches_into(shard_starts: list[int], begin: int, end: int) -> Column:
+    """Whether a block has a token in the stretch. Parquet's statistics skip the other shards."""
+    first, last = (max(bisect_right(shard_starts, at) - 1, 0) for at in (begin, end - 1))
+    shard, offset = F.col("shard"), F.col("offset")
+    return (
+        shard.between(first, last)
+        & ((shard > first) | (offset + F.col("n_tokens") > begin - shard_starts[first]))
+        & ((shard < last) | (offset < end - shard_starts[last]))
+    )
+
+
+def _listing(blocks: DataFrame) -> str:
+    """A digest of the files' names, which stays the same when the folder is copied elsewhere."""
+    names = sorted(uri.rpartition("/")[2] for uri in blocks.inputFiles())
+    return sha256("/".join(names).encode()).hexdigest()
 
 
 def _tokenised(docs: DataFrame, encoder: TextEncoder) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 import zlib
 from dataclasses import replace
 
@@ -28,6 +29,16 @@ def library(encoder):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+@pytest.fixture(scope="module")
+def sharded(spark, tmp_path_factory, encoder):
+    """A stream of several shards with several blocks each."""
+    session, path = spark.newSession(), tmp_path_factory.mktemp("sharded") / "stream"
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = documents(session, [(key, prose(key, 30)) for key in range(120)])
+    token_files.write_tokens(docs, str(path), encoder, block_tokens=300)
+    return path
+
+
 def skewed_ids(count: int) -> np.ndarray:
     return np.random.default_rng(count).zipf(1.3, count) % 50_000
 
@@ -65,6 +76,29 @@ def test_files_hold_ordered_blocks_and_are_never_replaced(spark, tmp_path, encod
         token_files.read_tokens(spark, str(tmp_path))
 
 
+def test_a_copy_is_read_unless_it_has_lost_or_gained_a_file(spark, tmp_path, sharded):
+    shard = sorted(sharded.glob("blocks/*.parquet"))[1]
+    whole, grown = (shutil.copytree(sharded, tmp_path / name) for name in ("whole", "grown"))
+    shutil.copy(shard, grown / "blocks" / "stray.parquet")
+    short = shutil.copytree(sharded, tmp_path / "short", ignore=shutil.ignore_patterns(shard.name))
+
+    assert token_files.read_tokens(spark, str(whole)).count() == 120
+    for faulty in (grown, short):
+        with pytest.raises(FileNotFoundError, match="not those that were written"):
+            token_files.read_tokens(spark, str(faulty))
+
+
+def test_a_stretch_gives_exactly_the_documents_with_a_token_in_it(spark, sharded):
+    everything = sorted(rows(token_files.read_tokens(spark, str(sharded))))
+    total = sum(size for _, _, size, _ in everything)
+    border = sum(pq.read_table(min(sharded.glob("blocks/*.parquet")))["n_tokens"].to_pylist())
+    at_a_border = [(border - 1, border), (border, border + 1), (border - 400, 3 * border)]
+
+    for begin, end in (*at_a_border, (-5, 1), (7, 7), (total - 1, 2**40), (total, total + 1)):
+        expected = [row for row in everything if max(row[1], begin) < min(row[1] + row[2], end)]
+        assert sorted(rows(token_files.read_tokens(spark, str(sharded), (begin, end)))) == expected
+
+
 @settings(max_examples=300, deadline=None)
 @given(texts=awkward_texts)
 def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, library, texts):
