@@ -9,18 +9,23 @@ so no user is ever paired with the whole catalogue.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.columns import EVENT_DATE
 from daybook.operators.numbering import consecutive_rows, numbered
-from daybook.operators.skew import Salting, repeat_rows, salted_join
+from daybook.operators.screening import screen
+from daybook.operators.skew import SALT, Salting, repeat_rows, salted_join
+from daybook.session import tasks_for
 from daybook.sources.scratch import materialize, release
 
 # Listeners added to each content's audience, which tempers what rare contents suggest.
 _PRIOR_LISTENERS = 10
 _WIDENING = 16
+# A task ranks the offers that so many played contents bring.
+_TASK_CONTENTS = 200_000
 
 
 def recommend(plays: DataFrame, cut_off: date, picks: int = 10, first_links: int = 16) -> DataFrame:
@@ -58,47 +63,59 @@ def _links(steps: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def _follow_links(links: DataFrame, played: DataFrame, picks: int, depth: int) -> DataFrame:
-    """Each user's best picks, widening the lists whose next link would still beat the last pick."""
+    """Each user's best picks, widening the lists of those who have not found enough.
+
+    A user's ``bar`` is the best link that lies beyond the depth in any of their lists. Only links
+    that beat it are offered. None of those is missing, so the picks that they give are final.
+    """
     order = Window.partitionBy("content_id").orderBy(F.desc("strength"), "neighbour")
     ranked = links.withColumn("closeness", F.row_number().over(order))
-    unsettled, earlier = played, []
+    link = F.struct((-F.col("strength")).alias("weakness"), "neighbour")
+    unsettled, settled = played, []
     while True:
+        by_content, by_user = (Salting.of(unsettled, [key]) for key in ("content_id", "user_id"))
         heads = materialize(ranked.where(F.col("closeness") <= depth + 1))
-        offers = salted_join(unsettled, heads.where(F.col("closeness") <= depth), ["content_id"])
-        offers = offers.select("user_id", F.col("neighbour").alias("content_id"), "strength")
-        for best in earlier[:1]:
-            offers = offers.union(best.select(offers.columns))
-        best = materialize(_best_unplayed(offers.withColumn("place", F.lit(None)), played, picks))
-
-        next_links = heads.where(F.col("closeness") > depth)
-        last_picks = best.where(F.col("pick_rank") == picks).select(
-            "user_id", F.struct(-F.col("strength"), "content_id").alias("last_pick")
+        bars = materialize(
+            by_content.join(unsettled, heads.where(F.col("closeness") > depth))
+            .groupBy("user_id")
+            .agg(F.min(link).alias("bar"))
         )
-        beats_it = F.struct(-F.col("strength"), "neighbour") < F.col("last_pick")
-        waiting = salted_join(unsettled, next_links, ["content_id"])
-        unsettled = materialize(
-            Salting.of(unsettled, ["user_id"])
-            .join(waiting, last_picks, "left")
-            .where(F.isnull("last_pick") | beats_it)
-            .select("user_id", "content_id")
+        barred = by_user.join(unsettled, bars, "left")
+        offers = (
+            by_content.join(barred, heads.where(F.col("closeness") <= depth))
+            .where(F.isnull("bar") | (link < F.col("bar")))
+            .select("user_id", F.col("neighbour").alias("content_id"), "strength")
+            .withColumn("place", F.lit(None))
         )
-        release(heads, *earlier)
-        if unsettled.isEmpty():
-            return best
-        depth, earlier = depth * _WIDENING, [best, unsettled]
-
-
-def _best_unplayed(offers: DataFrame, played: DataFrame, picks: int) -> DataFrame:
+        best = materialize(_best_unplayed(offers, unsettled, picks, by_user))
+
+        served = best.where(F.col("pick_rank") == picks)
+        waiting = materialize(bars.select("user_id").join(served, "user_id", "left_anti"))
+        release(heads, bars)
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, settled, best)
+        settled.append(materialize(best.join(waiting, "user_id", "left_anti")))
+        unsettled = materialize(by_user.join(unsettled, waiting, "left_semi"))
+        depth *= _WIDENING
+
+
+def _best_unplayed(offers: DataFrame, played: DataFrame, picks: int, users: Salting) -> DataFrame:
+    """A user's offers meet in one task, or a busy user's in several, and only the best move on."""
+    salt = F.pmod(F.hash("content_id"), F.when(users.is_hot, users.ways).otherwise(1))
+    tasks = tasks_for(played.sparkSession, played.count(), _TASK_CONTENTS)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("strength"), "place", "content_id")
     return (
         offers.unionByName(played.withColumn("known", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "content_id")
+        .withColumn(SALT, salt)
+        .repartition(tasks, "user_id", SALT)
+        .groupBy("user_id", SALT, "content_id")
         .agg(
             F.max("strength").alias("strength"),
             F.min(F.col("place").cast("long")).alias("place"),
             F.max("known").alias("known"),
         )
         .where(F.isnull("known"))
+        .drop(SALT)
         .withColumn("pick_rank", F.row_number().over(best_first))
         .where(F.col("pick_rank") <= picks)
     )
@@ -114,4 +131,6 @@ def _fill_from_chart(
     popular = salted_join(places, chart, ["place"]).withColumn("strength", F.lit(0.0))
     partial, complete = (learned.join(short, "user_id", how) for how in ("left_semi", "left_anti"))
     offers = partial.unionByName(popular, allowMissingColumns=True)
-    return complete.unionByName(_best_unplayed(offers, played, picks))
+    known, _ = screen(played, short, ["user_id"])
+    filled = _best_unplayed(offers, known, picks, Salting.of(known, ["user_id"]))
+    return complete.unionByName(filled)

@@ -60,8 +60,18 @@ def best_per_drop(feed: EventFeed, valid: DataFrame) -> DataFrame:
     return with_event_date(feed, winners).select(*feed.silver_schema.names)
 
 
-def distinct_events(feed: EventFeed, raw: DataFrame) -> DataFrame:
-    """The winning valid row of each key over all drops, with the first and last day it came."""
+def distinct_events(feed: EventFeed, raw: DataFrame, through: str | None = None) -> DataFrame:
+    """The winning valid row of each key over all drops, with the first and last day it came.
+
+    ``through`` names the last field that is needed, and leaves later ones and those days out of the
+    shuffle and the result. Later fields only break ties between rows equal in all earlier ones.
+    """
+    if through:
+        leading = feed.schema.names[: feed.schema.names.index(through) + 1]
+        fields = list(dict.fromkeys([*leading, *feed.key, *feed.order]))
+        candidates = valid_rows(feed, raw).select(*fields)
+        winners = keep_latest(candidates, feed.key, feed.order, cluster_by_key=True)
+        return with_event_date(feed, winners) if feed.event_time in fields else winners
     days = {FIRST_DELIVERED: F.col(DAY), LAST_DELIVERED: F.col(DAY)}
     return best_overall(feed, valid_rows(feed, raw).withColumns(days))
 

@@ -17,7 +17,7 @@ CUT_OFF = date(2025, 10, 6)
 
 def content_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten contents for each listener that they had not played before the cut-off."""
-    return recommend(inputs.distinct_plays(spark, sf_dir), CUT_OFF)
+    return recommend(inputs.distinct_plays(spark, sf_dir, through="played_at"), CUT_OFF)
 
 
 def churn_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
