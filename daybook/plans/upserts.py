@@ -18,6 +18,7 @@ from daybook.declaration import DimensionFeed, EventFeed, extended
 from daybook.operators import refine
 from daybook.operators.cleaning import keep_latest
 from daybook.operators.matching import signed_changes
+from daybook.operators.screening import screen
 from daybook.session import run_together
 from daybook.sources import files
 from daybook.sources.index import KeyIndex
@@ -43,7 +44,8 @@ class LatestEvents:
         self.feed = feed
         self._writes = f"{root}/writes"
         days = dict.fromkeys((EVENT_DATE, FIRST_DELIVERED, LAST_DELIVERED), DateType())
-        self.table = Table(spark, f"{root}/events", extended(feed.schema, days), EVENT_DATE)
+        schema = extended(feed.schema, days)
+        self.table = Table(spark, f"{root}/events", schema, EVENT_DATE, files.PARQUET_CODEC)
         self.quarantine = Table(spark, f"{root}/quarantine", feed.quarantine_schema)
         entries = self._entries(empty_frame(spark, self.table.schema), "")
         self.index = KeyIndex(f"{root}/index", entries.schema, feed.key)
@@ -103,7 +105,8 @@ class LatestEvents:
         fresh = news.where(F.size("_entries") == 0).select(*names, F.lit(1).alias(CHANGE))
         if not days:
             return fresh
-        rivals = self.table.read(days).join(contested.select(*key), key, "left_semi")
+        suspects, _ = screen(self.table.read(days), contested, key)
+        rivals = materialize(suspects.join(contested.select(*key), key, "left_semi"))
         winners = refine.best_overall(self.feed, rivals.unionByName(contested.select(*names)))
         return fresh.unionByName(materialize(signed_changes(rivals, winners)))
 

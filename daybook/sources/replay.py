@@ -28,7 +28,8 @@ def replay_in_waves(rows: DataFrame, wave: Column, inbox: str) -> Iterator[int]:
     """Deliver rows in order of their ``wave`` number, one finished folder at each iteration."""
     spark = rows.sparkSession
     staging = f"{scratch_folder(spark, 'waves')}/files"
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
+    writer = rows.withColumn("wave", wave).write.partitionBy("wave")
+    writer.parquet(staging, compression=files.PARQUET_CODEC)
     folders = {int(number): folder for number, folder in _partition_folders(spark, staging)}
     for number in sorted(folders):
         files.move(spark, folders[number], f"{inbox}/wave-{number}")
