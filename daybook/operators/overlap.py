@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 
 from daybook.operators.numbering import numbered
 from daybook.operators.skew import Salting, repeat_rows, salted_join
-from daybook.session import shuffle_width
+from daybook.session import tasks_for
 from daybook.sources.scratch import materialize
 
 # An item and its partner, by their codes, each with its number of members.
 _PAIR = ["a", "size_a", "b", "size_b"]
 _AS_PARTNER = {"a": "b", "size_a": "size_b"}
+# In a basket, an item is one number: its size above this many bits of its code.
+_CODE_BITS = 32
+_TASK_PAIRS = 3_000_000
 
 
 def top_overlaps(
@@ -78,18 +81,34 @@ def _ranked(counts: DataFrame, top: int, min_shared: int) -> DataFrame:
 
 
 def _count_small(small: DataFrame) -> DataFrame:
-    """Shared small members of each pair, with the lesser item as ``a``."""
-    baskets = (
-        small.repartition(shuffle_width(small.sparkSession), "member")
-        .groupBy("member")
-        .agg(F.sort_array(F.collect_list(F.struct("a", "size_a"))).alias("basket"))
-    )
+    """Shared small members of each pair, with the rarer item as ``a``.
+
+    Each item is sent the more popular items of its baskets as arrays. So pairs are formed only in
+    the task that counts them, and the items with the most members get the shortest arrays.
+    """
+    spark = small.sparkSession
+    rows, partners = small.agg(F.count("*"), F.sum(F.col("reach") - 1)).first()
+    packed = F.col("size_a") * 2**_CODE_BITS + F.col("a")
     later = F.slice("basket", F.col("position") + 2, F.size("basket"))
+
+    def unpacked(name: str) -> tuple[Column, Column]:
+        return F.col(name) % 2**_CODE_BITS, F.shiftright(name, _CODE_BITS)
+
     return (
-        baskets.select("basket", F.posexplode("basket").alias("position", "one"))
-        .select("one.*", F.inline(later).alias("b", "size_b"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared"))
+        small.select("member", packed.alias("one"))
+        .repartition(tasks_for(spark, rows), "member")
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_list("one")).alias("basket"))
+        .select("basket", F.posexplode("basket").alias("position", "one"))
+        .where(F.col("position") + 1 < F.size("basket"))
+        .select("one", later.alias("later"))
+        .repartition(tasks_for(spark, (partners or 0) // 2, _TASK_PAIRS), "one")
+        .sortWithinPartitions("one")
+        .select("one", F.explode("later").alias("other"))
+        .groupBy("one", "other")
+        .count()
+        .select(*unpacked("one"), *unpacked("other"), "count")
+        .toDF(*_PAIR, "shared")
     )
 
 

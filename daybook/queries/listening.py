@@ -77,7 +77,7 @@ def simultaneous_device_use(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_content(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each content, the ten others whose audiences overlap most with its own."""
-    return networks.shared_audiences(inputs.distinct_plays(spark, sf_dir))
+    return networks.shared_audiences(inputs.distinct_plays(spark, sf_dir, through="content_id"))
 
 
 def linked_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
