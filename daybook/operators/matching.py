@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.columns import CHANGE, DAY
-from daybook.operators.skew import salted_join
+from daybook.operators.skew import salted_join, thin_hot_keys
 from daybook.sources.table import in_partitions, partitions_of
 
 
@@ -31,21 +31,29 @@ def unmatched_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     return salted_join(batch, stored.select(*key).distinct(), key, "left_anti")
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
+def unseen_rows(
+    batch: DataFrame, stored: DataFrame, identity: Sequence[str], *, in_ranges: bool = False
+) -> DataFrame:
     """One batch row for each identity that is not stored, null being equal to null.
 
-    Structs compare nulls as equal. Grouping and joining on the same hash and struct lets the join
-    reuse the shuffle that collapses the batch's copies.
+    One shuffle collapses the batch's copies and brings them together with the stored rows. With
+    ``in_ranges``, it leaves each task a range of identities, and so few values of their first part.
     """
-    others = [name for name in batch.columns if name not in identity]
-    packed = [F.xxhash64(*identity).alias("_hash"), F.struct(*identity).alias("_identity")]
-    return (
-        batch.groupBy(*packed)
-        .agg(F.min(F.struct(*others)).alias("_others"))
-        .join(stored.select(*packed), ["_hash", "_identity"], "left_anti")
-        .select("_identity.*", "_others.*")
+    others = F.struct(*(name for name in batch.columns if name not in identity))
+    sides = batch.select(*identity, others.alias("_others")).unionByName(
+        stored.select(*identity, F.lit(True).alias("_stored")), allowMissingColumns=True
     )
 
+    def collapse(rows: DataFrame) -> DataFrame:
+        grouping = identity if in_ranges else [F.xxhash64(*identity), *identity]
+        return rows.groupBy(*grouping).agg(
+            F.min("_others").alias("_others"), F.max("_stored").alias("_stored")
+        )
+
+    if in_ranges:
+        sides = thin_hot_keys(sides, identity, collapse).repartitionByRange(*identity)
+    return collapse(sides).where(F.isnull("_stored")).select(*identity, "_others.*")
+
 
 def copy_differences(before: DataFrame, after: DataFrame, fields: Sequence[str]) -> DataFrame:
     """On the days of ``after``: the rows that two deliveries hold a different number of times."""

@@ -20,6 +20,7 @@ from daybook.columns import (
 from daybook.declaration import DimensionFeed, EventFeed, Feed
 from daybook.functions import utc
 from daybook.operators.cleaning import cast_to_schema, keep_latest, split_valid_invalid
+from daybook.operators.skew import thin_hot_keys
 
 
 def typed_rows(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -49,15 +50,24 @@ def with_change_time(feed: DimensionFeed, typed: DataFrame) -> DataFrame:
     return typed.withColumn(EFFECTIVE_AT, F.coalesce(*feed.change_time))
 
 
-def daily_events(feed: EventFeed, raw: DataFrame) -> DataFrame:
-    """Silver events: the winning valid row of each key in each drop."""
-    return best_per_drop(feed, valid_rows(feed, raw))
+def daily_events(feed: EventFeed, raw: DataFrame, *, in_ranges: bool = False) -> DataFrame:
+    """Silver events: the winning valid row of each key in each drop.
+
+    With ``in_ranges``, each task ends up with few days, so they can be written as they lie.
+    """
+    return best_per_drop(feed, valid_rows(feed, raw), in_ranges=in_ranges)
 
 
-def best_per_drop(feed: EventFeed, valid: DataFrame) -> DataFrame:
+def best_per_drop(feed: EventFeed, valid: DataFrame, *, in_ranges: bool = False) -> DataFrame:
     """Silver events from rows that are typed and valid already."""
-    winners = keep_latest(valid.select(*feed.schema.names, DAY), [DAY, *feed.key], feed.order)
-    return with_event_date(feed, winners).select(*feed.silver_schema.names)
+    key, candidates = [DAY, *feed.key], valid.select(*feed.schema.names, DAY)
+
+    def winners(rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, key, feed.order, cluster_by_key=in_ranges)
+
+    if in_ranges:
+        candidates = thin_hot_keys(candidates, key, winners).repartitionByRange(*key)
+    return with_event_date(feed, winners(candidates)).select(*feed.silver_schema.names)
 
 
 def distinct_events(feed: EventFeed, raw: DataFrame, through: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -93,6 +93,17 @@ def salted_join(
     return Salting.of(rows, key).join(rows, lookup, how)
 
 
+def thin_hot_keys(
+    rows: DataFrame, key: Sequence[str], collapse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Collapse the rows of hot keys, ahead of a repartitioning that would gather them in one task.
+
+    ``collapse`` reduces rows to one per key, keeps their columns, and can take its own results.
+    """
+    is_hot = Salting.of(rows, key).is_hot
+    return rows.where(~is_hot).unionByName(collapse(rows.where(is_hot)))
+
+
 def repeat_rows(rows: DataFrame, times: Column, index: str) -> DataFrame:
     """Repeat each row, numbering its copies from 0. Large counts are shared among tasks."""
     counted = rows.withColumn("_times", times.cast("long")).where(F.col("_times") > 0)

@@ -22,7 +22,7 @@ from daybook.declaration import DimensionFeed, EventFeed, Feed
 from daybook.operators import refine, scd2, timeline, versions
 from daybook.plans.merges import merge_into_bronze
 from daybook.session import run_together
-from daybook.sources import landing
+from daybook.sources import files, landing
 from daybook.sources.catalog import CatalogBronze
 from daybook.sources.published import PublishedTable
 from daybook.sources.table import Table, empty_frame, in_partitions, partitions_of
@@ -161,11 +161,11 @@ class EventLoad(FeedLoad):
 
     def __init__(self, spark: SparkSession, feed: EventFeed, locations: Locations) -> None:
         super().__init__(spark, feed, locations)
-        self.silver = Table(spark, locations.silver, feed.silver_schema)
+        self.silver = Table(spark, locations.silver, feed.silver_schema, codec=files.PARQUET_CODEC)
 
     def write_silver(self, source: RawDays, days: Sequence[str]) -> None:
-        events = refine.daily_events(self.feed, source.read(days))
-        self.silver.overwrite(events, days, balance=len(days) > 1)
+        events = refine.daily_events(self.feed, source.read(days), in_ranges=len(days) > 1)
+        self.silver.overwrite(events, days, balance=False)
 
 
 @dataclass(frozen=True)

@@ -31,9 +31,10 @@ def merge_into_bronze(
     A row is identified by its day and its delivered text, never by file or load time. So a rerun
     adds nothing, identical lines collapse, and an id that comes with other values is kept again.
     """
-    stored = bronze.read(partitions_of(batch) if days is None else days)
+    days = partitions_of(batch) if days is None else days
     identity = [DAY, *feed.schema.names, CORRUPTED]
-    bronze.append(unseen_rows(landing.with_provenance(batch), stored, identity))
+    rows, stored = landing.with_provenance(batch), bronze.read(days)
+    bronze.append(unseen_rows(rows, stored, identity, in_ranges=len(days) > 1), balance=False)
 
 
 def merge_drop(bronze: Table | CatalogBronze, feed: Feed, source: str, day: str) -> None:

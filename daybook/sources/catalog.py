@@ -67,14 +67,17 @@ class CatalogBronze:
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(in_partitions(partitions))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Parquet does not enforce NOT NULL, so the write itself fails on a null."""
+    def append(self, rows: DataFrame, *, balance: bool = True) -> None:
+        """Add rows. Parquet does not enforce NOT NULL, so the write itself fails on a null.
+
+        ``balance=False`` saves a shuffle where the rows' tasks already make good files.
+        """
         guards = {
             column: F.coalesce(column, F.raise_error(F.lit(f"{self.name}.{column} is null")))
             for column in _PROVENANCE
         }
         checked = rows.withColumns(guards).select(*self.feed.bronze_schema.names)
-        insert_into(self.name, checked.hint("rebalance", DAY))
+        insert_into(self.name, checked.hint("rebalance", DAY) if balance else checked)
 
     def partitions(self) -> list[Partition]:
         """The stored days in order, those of empty drops included."""
@@ -96,7 +99,8 @@ class CatalogBronze:
 
 def insert_into(name: str, rows: DataFrame) -> None:
     """Append to a catalog table. Only the SQL form of an insert takes write options."""
-    options = ", ".join(f"'{option}' = '{value}'" for option, value in append_options().items())
+    settings = append_options() | {"compression": files.PARQUET_CODEC}
+    options = ", ".join(f"'{option}' = '{value}'" for option, value in settings.items())
     statement = f"INSERT INTO {name} WITH ({options}) BY NAME SELECT * FROM {{rows}}"
     rows.sparkSession.sql(statement, rows=rows)
 
