@@ -10,10 +10,13 @@ from daybook.analytics.listening import PLAN_AND_COUNTRY, with_user_version
 from daybook.columns import CHANGE, EVENT_DATE
 from daybook.declaration import extended
 from daybook.feeds import PLAYS
+from daybook.operators.screening import screen
+from daybook.sources.files import PARQUET_CODEC
 from daybook.sources.scratch import materialize, scratch_scope
 from daybook.sources.table import Partition, Table
 
 _PLAY = ("play_id", "user_id", "content_id", "played_at", "ms_played")
+_MOMENT = ("user_id", "played_at")
 _ORIGINALS = {f"original_{name}": name for name in PLAN_AND_COUNTRY}
 
 
@@ -25,7 +28,7 @@ class AttributedPlays:
         values = dict.fromkeys([*PLAN_AND_COUNTRY, *_ORIGINALS], StringType())
         play = StructType([PLAYS.schema[name] for name in _PLAY])
         schema = extended(play, {EVENT_DATE: DateType(), **values})
-        self.table = Table(spark, path, schema, EVENT_DATE)
+        self.table = Table(spark, path, schema, EVENT_DATE, PARQUET_CODEC)
 
     def store(self, plays: DataFrame, spans: DataFrame) -> None:
         """Write whole event days of plays, attributed by the spans of a user history."""
@@ -35,16 +38,28 @@ class AttributedPlays:
             self.table.overwrite(attributed.withColumns(originals))
 
     def restate(self, spans: DataFrame) -> list[Partition]:
-        """Attribute the stored plays anew. Rewrites and returns the days where one changed."""
+        """Attribute the stored plays anew. Rewrites and returns the days where one changed.
+
+        Only the user, time and values of each play meet the history. Whole rows are fetched for
+        those that turn out to be outdated.
+        """
         self.table.finish_rewrite()
-        names = self.table.schema.names
-        stored = self.table.read().withColumn("_old", F.struct(*names)).drop(*PLAN_AND_COUNTRY)
-        old = (F.col("_old")[name] for name in names)
-        exchange = F.stack(F.lit(2), *old, F.lit(-1), *names, F.lit(1))
+        names, stored = self.table.schema.names, self.table.read()
+        values = F.struct(*PLAN_AND_COUNTRY)
+        claim = F.struct(*_MOMENT, "_old").alias("_claim")
+        new = (F.col("_new")[name] if name in PLAN_AND_COUNTRY else name for name in names)
+        exchange = F.stack(F.lit(2), *names, F.lit(-1), *new, F.lit(1))
         with scratch_scope(self.spark):
+            outdated = materialize(
+                with_user_version(stored.select(*_MOMENT, values.alias("_old")), spans)
+                .where(F.col("_old") != values)
+                .select(*_MOMENT, "_old", values.alias("_new"))
+                .distinct()
+            )
+            suspects, _ = screen(stored.withColumn("_old", values), outdated, _MOMENT)
             changes = (
-                with_user_version(stored, spans)
-                .where(F.col("_old") != F.struct(*names))
+                suspects.select(*names, claim)
+                .join(outdated.select(claim, "_new"), "_claim")
                 .select(exchange.alias(*names, CHANGE))
             )
             return self.table.apply(materialize(changes))
