@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -17,8 +18,7 @@ from daybook.functions.json_fields import STRICT_JSON
 from daybook.functions.text import to_text
 from daybook.session import run_together
 from daybook.sources import files
-from daybook.sources.scratch import scratch_folder, scratch_scope
-from daybook.sources.table import Table
+from daybook.sources.table import empty_frame
 
 _READ_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -26,6 +26,11 @@ _READ_OPTIONS = {
     "lineSep": "\n",
     **STRICT_JSON,
 }
+# An overwrite with no rows then empties a folder and does not mark it as finished.
+_CLEAR_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 class MissingDrop(FileNotFoundError):
@@ -89,22 +94,31 @@ def source_folder() -> Column:
 def write_drops(rows: DataFrame, target: str) -> list[str]:
     """Export typed rows as all-text drops, replacing each day's folder. Returns the days.
 
-    Spark cannot name partition folders by a bare date, so the rows are split by day in one pass
-    and each day is then written from its own files.
+    Spark cannot name partition folders by a bare date, so all days are written in one pass to a
+    hidden folder of this export's own, and their files are then moved into place.
     """
     spark = rows.sparkSession
     fields = [field for field in rows.schema if field.name != DAY]
     spelled = [to_text(F.col(field.name), field.dataType).alias(field.name) for field in fields]
-
-    def export(folder: str, day: str) -> None:
-        records = spark.read.schema(rows.schema).parquet(folder).select(*spelled)
-        records.write.mode("overwrite").json(f"{target}/{day}")
-
-    with scratch_scope(spark):
-        by_day = Table(spark, scratch_folder(spark, "export"), rows.schema)
-        by_day.append(rows)
-        days = [day_name(day) for day in by_day.partitions()]
-        run_together(spark, (partial(export, by_day.folder(day), day) for day in days))
+    records = rows.sortWithinPartitions(DAY).select(*spelled, DAY)
+    staging, prefix = f"{target}/_export-{uuid.uuid4().hex}", f"{DAY}="
+
+    def install(day: str) -> None:
+        written, folder = f"{staging}/{prefix}{day}", f"{target}/{day}"
+        nothing = empty_frame(spark, records.schema).write.partitionBy(DAY)
+        nothing.mode("overwrite").options(**_CLEAR_OPTIONS).json(folder)
+        for name in files.names_in(spark, written):
+            files.move(spark, f"{written}/{name}", f"{folder}/{name}")
+        files.write_note(spark, f"{folder}/_SUCCESS", "")
+
+    try:
+        records.write.partitionBy(DAY).json(staging)
+        folders = [name for name in files.names_in(spark, staging) if name.startswith(prefix)]
+        days = [day_name(name.removeprefix(prefix)) for name in folders]
+        run_together(spark, (partial(install, day) for day in days))
+    finally:
+        system, own_staging = files.locate(spark, staging)
+        system.delete(own_staging, True)
     return days
 
 
