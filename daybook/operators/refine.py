@@ -87,10 +87,13 @@ def distinct_events(feed: EventFeed, raw: DataFrame, through: str | None = None)
 
 
 def best_overall(feed: EventFeed, events: DataFrame) -> DataFrame:
-    """Reduce events with their delivery days to one per key. Results can be reduced again."""
+    """Reduce events with their delivery days to one per key. Results can be reduced again.
+
+    They come out clustered by key, so a look-up in a key index needs no shuffle of its own.
+    """
     days = {FIRST_DELIVERED: F.min, LAST_DELIVERED: F.max}
     candidates = events.select(*feed.schema.names, *days)
-    winners = keep_latest(candidates, feed.key, feed.order, combine=days)
+    winners = keep_latest(candidates, feed.key, feed.order, combine=days, cluster_by_key=True)
     return with_event_date(feed, winners).select(*feed.schema.names, EVENT_DATE, *days)
 
 
