@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
-from daybook.columns import DAY, EFFECTIVE_AT
+from daybook.columns import CHANGE, DAY, EFFECTIVE_AT
 from daybook.declaration import DimensionFeed, EventFeed, Feed, extended
 from daybook.operators import refine, scd2, versions
 from daybook.operators.cleaning import keep_latest
 from daybook.operators.matching import signed_changes
+from daybook.operators.screening import screen
 from daybook.session import run_together
 from daybook.sources import landing
+from daybook.sources.files import PARQUET_CODEC
 from daybook.sources.index import KeyIndex
 from daybook.sources.published import PublishedTable
 from daybook.sources.scratch import materialize
-from daybook.sources.table import Table, partitions_of
+from daybook.sources.table import Table, in_partitions, partitions_of
 from daybook.streaming.consumer import Consumer, WholeDayConsumer
 
 
@@ -61,24 +63,34 @@ class SilverEvents(Consumer):
     def __init__(self, spark: SparkSession, feed: EventFeed, root: str) -> None:
         super().__init__(spark, f"{root}/checkpoint")
         self.feed = feed
-        self.silver = Table(spark, f"{root}/silver", feed.silver_schema)
+        self.silver = Table(spark, f"{root}/silver", feed.silver_schema, codec=PARQUET_CODEC)
         self.quarantine = Table(spark, f"{root}/quarantine", feed.quarantine_schema)
 
     def consume(self, batch: DataFrame, label: str) -> None:
         def merge_valid() -> None:
             self.silver.finish_rewrite()
-            offered = materialize(refine.daily_events(self.feed, batch))
-            identity = F.struct(DAY, *self.feed.key).alias("_identity")
-            stored = self.silver.read(partitions_of(offered)).select("*", identity)
-            rivals = stored.join(offered.select(identity), "_identity", "semi").drop("_identity")
-            winners = refine.best_per_drop(self.feed, rivals.unionByName(offered))
-            self.silver.apply(materialize(signed_changes(rivals, winners)))
+            self.silver.apply(self._changes(materialize(refine.daily_events(self.feed, batch))))
 
         def add_invalid() -> None:
             self.quarantine.append_once(refine.rejected_rows(self.feed, batch), label)
 
         run_together(self.spark, [merge_valid, add_invalid])
 
+    def _changes(self, offered: DataFrame) -> DataFrame:
+        """Only rows that may have a stored rival are compared; all others are simply new."""
+        known_days = set(partitions_of(offered)) & set(self.silver.partitions())
+        if not known_days:
+            return offered.withColumn(CHANGE, F.lit(1))
+        key = [DAY, *self.feed.key]
+        identity = F.struct(*key).alias("_identity")
+        stored = self.silver.read(known_days).select("*", identity)
+        claimed = offered.where(in_partitions(known_days)).select(identity)
+        rivals = materialize(stored.join(claimed, "_identity", "semi").drop("_identity"))
+        contested, fresh = screen(offered, rivals, key)
+        winners = refine.best_per_drop(self.feed, rivals.unionByName(contested))
+        decided = materialize(signed_changes(rivals, winners))
+        return fresh.withColumn(CHANGE, F.lit(1)).unionByName(decided)
+
 
 class DimensionHistory(WholeDayConsumer):
     """A type-2 history from batches of whole extracts, in order of their days."""
