@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import utc
-from daybook.sources.scratch import materialize
+from daybook.session import tasks_for
+from daybook.sources.scratch import materialize, release
 
 SLICE = "_slice"
 
@@ -52,13 +53,18 @@ def with_running_totals(
 
     Each key must extend the one before it, so that all totals share one shuffle of the rows.
     Without ``slice_seconds``, the slices are cut from a sample to hold equally many rows, which
-    also spreads a burst within a single hour.
+    also spreads a burst within a single hour. Their number then grows with the rows, and so does
+    that of the tasks, which keeps each task's sorts small.
     """
+    first_key, tasks = next(iter(totals.values())), None
     if slice_seconds:
         own = rows.withColumn(SLICE, utc.slot(time, slice_seconds))
     else:
-        ranges = rows.repartitionByRange(*next(iter(totals.values())), time)
+        stored = materialize(rows)
+        tasks = tasks_for(rows.sparkSession, stored.count())
+        ranges = stored.repartitionByRange(tasks, *first_key, time)
         own = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        release(stored)
     result = own.withColumns({_EDGE: F.lit(0), **{name: F.col(value) for name in totals}})
     for name, key in totals.items():
         earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -69,6 +75,8 @@ def with_running_totals(
             .where(F.col(name) != 0)
         )
         result = result.unionByName(openings, allowMissingColumns=True)
+    if tasks:
+        result = result.repartition(tasks, *first_key, SLICE)
     for name, key in totals.items():
         so_far = Window.partitionBy(*key, SLICE).orderBy(_EDGE, time)
         result = result.withColumn(name, F.sum(name).over(so_far))
