@@ -12,14 +12,24 @@ from daybook.columns import CORRUPTED, DAY
 from daybook.declaration import Feed
 from daybook.functions.json_fields import field_types
 from daybook.functions.text import from_text
-from daybook.operators.skew import frequent_hashes
+from daybook.operators.skew import frequent_hashes, thin_hot_keys
+from daybook.session import tasks_for
 
 
 def profile_columns(feed: Feed, raw: DataFrame) -> DataFrame:
     """Per drop and column: null, empty, unreadable and distinct values, and the longest text.
 
-    Values are counted first, so each distinct text is parsed once.
+    Values are counted first, so each distinct text is parsed once. They are dealt out before they
+    are counted, to more tasks the more there are, so that no task has to remember many.
     """
+    key = [DAY, "column_name", "text"]
+
+    def counted(values: DataFrame) -> DataFrame:
+        return values.groupBy(*key).agg(F.sum("count").alias("count"))
+
+    values = raw.unpivot(DAY, feed.schema.names, "column_name", "text")
+    thinned = thin_hot_keys(values.withColumn("count", F.lit(1)), key, counted)
+    tasks = tasks_for(raw.sparkSession, raw.count() * len(feed.schema))
     text = F.col("text")
     unreadable = F.lit(False)
     for field in feed.schema:
@@ -32,9 +42,7 @@ def profile_columns(feed: Feed, raw: DataFrame) -> DataFrame:
         "unreadable_values": unreadable,
     }
     return (
-        raw.unpivot(DAY, feed.schema.names, "column_name", "text")
-        .groupBy(DAY, "column_name", "text")
-        .count()
+        counted(thinned.repartition(tasks, *key))
         .groupBy(DAY, "column_name")
         .agg(
             F.sum("count").alias("row_count"),
