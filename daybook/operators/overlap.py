similar_content: reread fewer pairs when adding large listeners

Symptom: similar_content read 106.9 million rows for 2.35 million plays, most of them while adding large listeners to the pair counts.
Evidence: The 19.3 million stored pairs were scanned four times, twice only to find hot contents. Large listeners were filtered out of all holdings nine times, and 1.9 million candidate pairs were stored and read again.
Fix: Take the hot contents from the holdings and use them for both sides of a pair, store the large listeners' rows once, and keep no candidate whose partner has too few large listeners to reach the top ten.
Effect: at 1 GB of input CPU 1856 -> 1344 s, shuffle 7.02 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 2.89 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 10606 -> 8748 s, shuffle 75.07 -> 66.76 GB, spill 24.28 -> 20.86 GB, read 29.55 -> 16.78 GB, longest task 71 -> 77 s, peak JVM execution memory of a task 1191 -> 1150 MB; with hot keys, at 1 GB of input CPU 2602 -> 2259 s, shuffle 12.74 -> 9.87 GB, spill 1.55 -> 0.98 GB, read 5.16 -> 3.41 GB, longest task 35 -> 44 s, peak JVM execution memory of a task 873 -> 721 MB.

@@ -20,6 +20,8 @@ only a few.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,12 +54,16 @@ def top_overlaps(
     coded = Salting.of(distinct, ["item"]).join(distinct, items).drop("item")
     held = materialize(Salting.of(distinct, ["member"]).join(coded, reaches))
 
-    pairs = _count_small(held.where(F.col("reach") <= small_reach))
+    small = held.where(F.col("reach") <= small_reach)
     large = held.where(F.col("reach") > small_reach)
+    pairs = _count_small(small)
     if large.isEmpty():
         counts = _both_ways(pairs)
     else:
-        counts = _add_large(_both_ways(materialize(pairs)), large, top, min_shared, small_reach)
+        # Many partners take many small members, so the hot items are found without the pairs.
+        popular = Salting.of(small, ["a"])
+        so_far = _both_ways(materialize(pairs))
+        counts = _add_large(so_far, popular, materialize(large), top, min_shared, small_reach)
 
     best = materialize(_ranked(counts, top, min_shared))
     names = items.select(F.col("a").alias("b"), F.col("item").alias("neighbour"))
@@ -118,9 +124,18 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _add_large(
-    counts: DataFrame, large: DataFrame, top: int, min_shared: int, chunk_items: int
+    counts: DataFrame,
+    popular: Salting,
+    large: DataFrame,
+    top: int,
+    min_shared: int,
+    chunk_items: int,
 ) -> DataFrame:
-    """Exact counts for every pair that can be among an item's best."""
+    """Exact counts for every pair that can be among an item's best.
+
+    ``counts`` is read once for the floors and once for the candidates. Its joins spread the
+    ``popular`` items, on whichever side of a pair they are.
+    """
 
     def can_reach_floor(uncounted: str) -> Column:
         at_most = F.least(F.col("shared") + F.col(uncounted), F.col("size_b"))
@@ -132,13 +147,15 @@ def _add_large(
     is_left_out = (F.col("reach") >= F.col("left_out_from")).eqNullSafe(True)
 
     followers = materialize(_followers(large, top))
-    leaders = materialize(by_item.join(large, followers, "left_anti"))
-    with_floor = Salting.of(counts, ["a"]).join(counts, plan, "left").fillna(0)
-    hopeful = Salting.of(counts, ["b"]).join(
+    leaders = materialize(by_item.join(large, followers.where("follows"), "left_anti"))
+    with_floor = popular.join(counts, plan, "left").fillna(0)
+    with_partner = replace(popular, key=("b",)).join(
         with_floor.where(can_reach_floor("large_members")),
-        followers.select(F.col("a").alias("b"), F.lit(True).alias("follows")),
+        followers.withColumnsRenamed({"a": "b", "large_members": "large_members_b"}),
         "left",
     )
+    # A pair shares no more large members than either of its items has.
+    hopeful = with_partner.fillna(0).where(can_reach_floor("large_members_b"))
     # No probe meets a follower, so for such a partner every large member is still uncounted.
     uncounted = F.when(F.col("follows"), F.col("large_members")).otherwise(F.col("left_out"))
     candidates = materialize(
@@ -161,12 +178,18 @@ def _add_large(
 
 
 def _followers(large: DataFrame, top: int) -> DataFrame:
-    """The items that are not leaders. A class is known by 128 bits hashed from its members."""
+    """Per item: its number of large members, and ``follows``, which is null for a leader.
+
+    A class is known by 128 bits hashed from its members.
+    """
     halves = {f"half_{n}": F.bit_xor(F.xxhash64(F.lit(n), "member")) for n in range(2)}
-    classed = large.groupBy("a", "size_a").agg(*(half.alias(n) for n, half in halves.items()))
+    classed = large.groupBy("a", "size_a").agg(
+        F.count("*").alias("large_members"), *(half.alias(n) for n, half in halves.items())
+    )
     place = F.row_number().over(Window.partitionBy(*halves).orderBy("size_a", "a"))
     leaders = classed.withColumn("place", place).where(F.col("place") <= top + 1)
-    return classed.join(leaders, "a", "left_anti").select("a")
+    placed = classed.join(leaders.select("a", "place"), "a", "left")
+    return placed.select("a", "large_members", F.when(F.isnull("place"), True).alias("follows"))
 
 
 def _plan(counts: DataFrame, large: DataFrame, top: int, min_shared: int) -> DataFrame:

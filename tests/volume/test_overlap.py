@@ -4,8 +4,10 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
-from daybook.operators.overlap import _count_small
-from tests.helpers import frame, rows
+from daybook.analytics.networks import shared_audiences
+from daybook.operators.overlap import _count_small, top_overlaps
+from daybook.operators.skew import SALT, Salting
+from tests.helpers import bag, frame, rows
 from tests.workload import measured
 
 
@@ -23,3 +25,47 @@ def test_pairs_are_counted_without_being_shuffled(large, tmp_path):
     assert {frozenset((a, b)): shared for a, _, b, _, shared in found} == expected
     assert all((size_a, size_b) == (sizes[a], sizes[b]) for a, size_a, b, size_b, _ in found)
     assert work.shuffled_rows < 3 * len(held)
+
+
+def test_the_pairs_are_read_only_for_floors_and_candidates(large, tmp_path):
+    draw = Random(3)
+    baskets = [draw.sample(range(600), 100) for _ in range(60)]
+    pairs = {frozenset(pair) for basket in baskets for pair in combinations(basket, 2)}
+    held = [(n, item) for n, basket in enumerate([*baskets, range(300)]) for item in basket]
+
+    with measured(large, tmp_path) as work:
+        found = rows(top_overlaps(frame(large, "member int, item int", held)))
+
+    assert len(found) > 5000
+    assert work.read_rows < 3.5 * len(pairs)
+
+
+def test_an_item_in_every_pair_is_spread_on_both_sides(large, monkeypatch):
+    held = [(n, item) for n in range(1, 601) for item in (0, n)] + [(0, n) for n in range(601)]
+    fullest, join = {}, Salting.join
+
+    def watched(salting, joined, lookup, how="inner"):
+        if how == "left":
+            groups = salting.deal(joined).groupBy(*salting.key, SALT).count()
+            (fullest[salting.key],) = max(rows(groups, "count"))
+        return join(salting, joined, lookup, how)
+
+    monkeypatch.setattr(Salting, "join", watched)
+
+    assert top_overlaps(frame(large, "member int, item int", held)).count() == 610
+    assert max(fullest["a",], fullest["b",]) < 150
+
+
+def test_nulls_and_repeats_do_not_count_beside_a_large_listener(large):
+    plays = [("large", str(n)) for n in range(300)] + [("large", "")]
+    plays += [(user, content) for user in ("u1", None) for content in ("1", "", "rare", None)] * 2
+    plays += [("u2", "1"), ("u2", "rare")]
+
+    assert bag(shared_audiences(frame(large, "user_id string, content_id string", plays))) == bag(
+        [
+            ("1", 1, "", 2, 2 / 3),
+            ("1", 2, "rare", 2, 2 / 3),
+            ("", 1, "1", 2, 2 / 3),
+            ("rare", 1, "1", 2, 2 / 3),
+        ]
+    )

@@ -1,4 +1,4 @@
-"""What Spark's tasks shuffle and write while a block runs, taken from an event log of its own."""
+"""What Spark's tasks read, shuffle and write while a block runs, from an event log of its own."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
+    read_rows: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
     most_rows_received: int = 0
@@ -49,6 +50,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
         listener.stop()
     for line in (log / "tasks").read_bytes().splitlines():
         if task := json.loads(line).get("Task Metrics"):
+            work.read_rows += task["Input Metrics"]["Records Read"]
             work.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.written_rows += task["Output Metrics"]["Records Written"]
             received = task["Shuffle Read Metrics"]["Total Records Read"]
